@@ -1,0 +1,61 @@
+"""Scratch space in the cluster's shared folder, for results that outlive lost executors."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from innledger.sources.storage import Location
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="innledger-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder) / "innledger"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return shared_folder(spark).new_scratch_folder(purpose)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch Parquet table, and continue from there.
+
+    Unlike a cache, the table survives lost executors, cuts the lineage, lets each later pass
+    read only its columns and gives the optimizer a true size for choosing joins.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` and the number of rows, counted during the write."""
+    counter = Observation()
+    stored = materialize(rows.observe(counter, F.count("*").alias("rows")))
+    return stored, counter.get["rows"]
+
+
+@contextmanager
+def materialized(
+    rows: DataFrame, *partition_by: str, session: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, optionally continuing in another ``session``."""
+    with shared_folder(session or rows.sparkSession).temporary_folder("step") as folder:
+        yield _store(rows, folder, *partition_by)
+
+
+def _store(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
+    path = (folder / "rows").uri
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,97 @@
+"""Listing and marker files on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder named by a URI. Table data never passes through this class."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified_uri(self) -> str:
+        """The full, percent-encoded URI, with the default file system filled in."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._file_system.makeQualified(self._path).toUri().getPath()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def modified_at(self) -> float:
+        """The time of the last write, in seconds since the epoch."""
+        return self._file_system.getFileStatus(self._path).getModificationTime() / 1000
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str = "", *, exclusive: bool = False) -> None:
+        """Write a small file. With ``exclusive``, raise ``FileExistsError`` if it is there."""
+        try:
+            stream = self._file_system.create(self._path, not exclusive)
+        except Py4JJavaError as error:
+            if exclusive and self.exists():
+                raise FileExistsError(self.uri) from error
+            raise
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def new_scratch_folder(self, purpose: str) -> Location:
+        """Create a uniquely named folder in this one, to be removed when the application ends."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        folder._file_system.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[Location]:
+        """Like ``new_scratch_folder``, but the new folder is removed as soon as the block ends."""
+        folder = self.new_scratch_folder(purpose)
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._path, True)
+            folder._file_system.cancelDeleteOnExit(folder._path)
