@@ -1,0 +1,254 @@
+"""The command line: one subcommand per job, for ``python -m innledger`` or ``spark-submit``."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from innledger import schemas
+from innledger.jobs import bronze, gold, incremental, price_model, refresh, silver, summaries
+from innledger.operators import features, records
+from innledger.plans.catalog import named_queries
+from innledger.pricing import experiments
+from innledger.pricing.forest import ForestSettings, importance_ranking
+from innledger.pricing.registry import ModelRegistry
+from innledger.session import build_session
+from innledger.sources.feeds import read_feed
+from innledger.sources.lake import Lake
+from innledger.sources.landing import LandingFolder
+from innledger.sources.storage import Location
+from innledger.streaming import ingest, scoring
+from innledger.streaming import kpis as live_kpis
+from innledger.streaming.job import StreamJob
+
+_SHOWN_ROWS = 50
+
+_STREAMS = (
+    "bronze",
+    "booking-history",
+    "payment-flags",
+    "daily-revenue",
+    "cancellation-rate",
+    "collection-rate",
+    "overbooking",
+    "price-scoring",
+)
+
+_OPTIONS = {
+    "--lake": {"required": True, "help": "URI of the lake's root folder"},
+    "--format": {"default": "parquet", "choices": ["parquet", "orc", "csv", "json"]},
+    "--landing": {"required": True, "help": "URI of the folder with the delivered CSV files"},
+    "--tables-are-folders": {
+        "action": "store_true",
+        "help": "take a file's table from its top folder instead of its name",
+    },
+    "--run-time": {
+        "type": datetime.fromisoformat,
+        "help": "the ingestion date to stamp (default: now, in UTC)",
+    },
+    "--by-line-no": {
+        "dest": "order",
+        "action": "store_const",
+        "const": schemas.EXPORT_ORDER,
+        "default": schemas.LANDING_ORDER,
+        "help": "let the line_no column, not the order of landing, decide which row is first",
+    },
+    "--start-over": {"action": "store_true", "help": "do not resume an unfinished run"},
+    "--write-empty": {"action": "store_true", "help": "let an empty KPI replace the earlier one"},
+    "--changes": {"required": True, "help": "URI of a Parquet batch of the reservation feed"},
+    "--trees": {"type": int, "default": ForestSettings.trees},
+    "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--seed": {"type": int, "default": ForestSettings.seed},
+    "stream": {"choices": _STREAMS},
+    "--source": {
+        "required": True,
+        "help": "the landing folder for 'bronze'; else a folder with one Parquet feed per table",
+    },
+    "--every": {"help": "keep running, with a batch every '1 minute' or so (default: catch up)"},
+    "query": {"choices": sorted(named_queries()), "metavar": "NAME"},
+    "--data": {"required": True, "help": "URI of the folder with the raw <table>.parquet"},
+    "--output": {"help": "a new folder for the whole result as Parquet (default: show its top)"},
+}
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake.at(spark, args.lake, args.format)
+
+
+def _landing(spark: SparkSession, args: Namespace) -> LandingFolder:
+    return LandingFolder(Location(spark, args.landing), args.tables_are_folders)
+
+
+def _registry(lake: Lake) -> ModelRegistry:
+    return ModelRegistry(lake.models("price"))
+
+
+def _star_tables(lake: Lake) -> dict[str, DataFrame]:
+    return lake.read("silver", *features.STAR_TABLES)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the landed files without loading them."""
+    landing = _landing(spark, args)
+    return records.file_audit(landing.listing(), landing.records())
+
+
+def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the landed CSV files into Bronze."""
+    lake, run_time = _lake(spark, args), args.run_time or bronze.utc_now()
+    loaded = bronze.ingest(_landing(spark, args), lake, run_time)
+    return summaries.bronze_summary(lake, loaded, run_time)
+
+
+def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean Bronze into Silver and log the repairs to bookings."""
+    lake = _lake(spark, args)
+    silver.refresh(lake, args.order)
+    silver.log_repairs(lake.bronze("bookings").read(), lake, args.order)
+    return summaries.silver_summary(lake)
+
+
+def _gold(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the five KPIs from Silver."""
+    lake = _lake(spark, args)
+    return summaries.gold_summary(lake, gold.publish(lake, skip_empty=not args.write_empty))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Bronze, Silver and Gold in turn, or resume such a run."""
+    lake, run_time = _lake(spark, args), args.run_time or bronze.utc_now()
+    kpi_rows = refresh.full_refresh(
+        _landing(spark, args), lake, run_time, order=args.order, resume=not args.start_over
+    )
+    return summaries.control_totals(lake, kpi_rows)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a batch of booking changes to bookings, payment flags and daily revenue."""
+    changes = spark.read.schema(schemas.ddl(schemas.RAW_TABLES["booking_changes"]))
+    return incremental.apply_booking_changes(_lake(spark, args), changes.parquet(args.changes))
+
+
+def _add_customers(spark: SparkSession, args: Namespace) -> None:
+    """Add newly landed customers to Silver."""
+    run_time = args.run_time or bronze.utc_now()
+    incremental.load_new_customers(_landing(spark, args), _lake(spark, args), run_time)
+
+
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Describe the price model's input in Gold tables."""
+    lake = _lake(spark, args)
+    price_model.publish_profiles(features.training_rows(_star_tables(lake)), lake)
+    return lake.gold("target_profile").read()
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the price forest on Silver and publish it."""
+    lake = _lake(spark, args)
+    settings = ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
+    return price_model.train(_star_tables(lake), _registry(lake), settings)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose the forest's depth by cross-validation and publish the winner."""
+    lake = _lake(spark, args)
+    rows = features.with_split(features.training_rows(_star_tables(lake)))
+    return experiments.tune_depth(rows, _registry(lake))
+
+
+def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the published forest's predictions, importances and error tables to Gold."""
+    lake = _lake(spark, args)
+    model, rows = _registry(lake).load(), features.training_rows(_star_tables(lake))
+    lake.gold("price_feature_importance").replace(importance_ranking(spark, model.importances()))
+    return price_model.publish_diagnostics(price_model.publish_predictions(model, rows, lake), lake)
+
+
+def _price(spark: SparkSession, args: Namespace) -> None:
+    """Write price anomalies, the rate card and nightly recommendations to Gold."""
+    lake = _lake(spark, args)
+    price_model.publish_pricing(_star_tables(lake), lake, args.order)
+
+
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    lake, source = _lake(spark, args), Location(spark, args.source)
+
+    def feed(table: str) -> DataFrame:
+        return read_feed(source / table, table)
+
+    match args.stream:
+        case "bronze":
+            return ingest.bronze_stream(LandingFolder(source), lake)
+        case "booking-history":
+            return ingest.booking_history_stream(feed("booking_changes"), lake)
+        case "payment-flags":
+            totals = ingest.stored_booking_totals(lake.silver("bookings").read(), args.order)
+            return ingest.payment_flags_stream(feed("payments"), totals, lake)
+        case "daily-revenue":
+            return live_kpis.daily_revenue_stream(feed("booking_changes"), lake)
+        case "cancellation-rate":
+            return live_kpis.cancellation_rate_stream(feed("booking_changes"), lake)
+        case "collection-rate":
+            return live_kpis.collection_rate_stream(feed("bookings"), feed("payments"), lake)
+        case "overbooking":
+            return live_kpis.overbooking_stream(feed("bookings"), lake)
+        case _:
+            rooms, hotels = lake.read("silver", "rooms", "hotels").values()
+            return scoring.price_scoring_stream(
+                feed("booking_changes"), _registry(lake).load(), rooms, hotels, lake, args.order
+            )
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job, from where it last stopped."""
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    _stream_job(spark, args).start(**trigger).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of raw tables."""
+    return named_queries()[args.query](spark, args.data)
+
+
+_LAKE = ("--lake", "--format")
+_LANDING = ("--landing", "--tables-are-folders")
+_COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
+    "audit": (_audit, (*_LANDING, "--output")),
+    "bronze": (_bronze, (*_LANDING, *_LAKE, "--run-time")),
+    "silver": (_silver, (*_LAKE, "--by-line-no")),
+    "gold": (_gold, (*_LAKE, "--write-empty")),
+    "refresh": (_refresh, (*_LANDING, *_LAKE, "--run-time", "--by-line-no", "--start-over")),
+    "merge": (_merge, (*_LAKE, "--changes")),
+    "add-customers": (_add_customers, (*_LANDING, *_LAKE, "--run-time")),
+    "profile": (_profile, _LAKE),
+    "train": (_train, (*_LAKE, "--trees", "--max-depth", "--seed")),
+    "tune": (_tune, _LAKE),
+    "predict": (_predict, _LAKE),
+    "price": (_price, (*_LAKE, "--by-line-no")),
+    "stream": (_stream, ("stream", "--source", *_LAKE, "--every", "--by-line-no")),
+    "query": (_query, ("query", "--data", "--output")),
+}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="innledger", description="Hotel booking analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, output=None)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("innledger").setLevel(logging.INFO)
+    report = args.run(build_session(), args)
+    if args.output:
+        report.write.parquet(args.output)
+    elif report is not None:
+        report.show(_SHOWN_ROWS, truncate=False)

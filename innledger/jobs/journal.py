@@ -122,12 +122,12 @@ class RunJournal:
 
 
 def _record(entry: Location, result: object) -> None:
-    entry.write_text(json.dumps({"result": result}))
+    entry.write_json({"result": result})
 
 
 def _recorded(entry: Location) -> dict | None:
     """The entry's content; ``None`` if it is absent or a crash cut its write short."""
     try:
-        return json.loads(entry.read_text()) if entry.exists() else None
+        return entry.read_json() if entry.exists() else None
     except json.JSONDecodeError:
         return None

@@ -1,7 +1,7 @@
 """Training and publishing the price model, and the Gold tables made with it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from innledger.operators import features, profiling
 from innledger.operators.features import TARGET, in_split
 from innledger.operators.keys import union_all
-from innledger.pricing import anomalies, evaluation
-from innledger.pricing.evaluation import PREDICTION, RESIDUAL, with_residuals
-from innledger.pricing.model import ModelSettings, PriceModel
+from innledger.pricing import anomalies, evaluation, quotes
+from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_residuals
+from innledger.pricing.forest import ForestSettings, PriceForest
+from innledger.pricing.rates import RateModel
 from innledger.pricing.registry import ModelRegistry
 from innledger.session import map_concurrently
 from innledger.sources.lake import Lake
@@ -48,7 +49,7 @@ _REPORT_COLUMNS = (
 
 
 def train(
-    tables: Mapping[str, DataFrame], registry: ModelRegistry, settings: ModelSettings
+    tables: Mapping[str, DataFrame], registry: ModelRegistry, settings: ForestSettings
 ) -> DataFrame:
     """Train on the four clean tables, publish the model, and return its scores on both splits."""
     rows = features.with_split(features.training_rows(tables))
@@ -56,7 +57,7 @@ def train(
     for gap in profiling.null_profile(rows, listed).where("has_missing").collect():
         log.warning("%s is missing in %d of %d rows", gap.feature, gap.missing_count, gap.row_count)
 
-    model = PriceModel.fit(in_split(rows, "train"), settings)
+    model = PriceForest.fit(in_split(rows, "train"), settings)
     scores = materialize(evaluation.regression_metrics(with_residuals(model.predict(rows))))
     version = registry.publish(model, scores.first().asDict())
     log.info("Published price model %d in %s", version, registry.folder)
@@ -104,8 +105,35 @@ def publish_diagnostics(predictions: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
+def publish_profiles(rows: DataFrame, lake: Lake) -> None:
+    """Write to Gold the tables that describe the training ``rows`` and their prices."""
+    profiles = {
+        "feature_null_profile": profiling.null_profile,
+        "target_profile": profiling.target_profile,
+        "feature_correlations": profiling.correlations,
+        "price_histogram": profiling.price_histogram,
+        "price_density": profiling.price_density,
+        "price_box_stats": profiling.price_box_stats,
+    }
+    map_concurrently(
+        lake.spark, lambda name: lake.gold(name).replace(profiles[name](rows)), profiles
+    )
+
+
 def publish_anomalies(model: PriceModel, rows: DataFrame, lake: Lake) -> DataFrame:
     """Write the oddly priced ``rows`` to Gold ``price_anomalies``; returns all rows, marked."""
     marked = materialize(anomalies.price_anomalies(model, rows))
     lake.gold("price_anomalies").replace(marked.where(F.col("anomaly") != "none"))
     return marked
+
+
+def publish_pricing(tables: Mapping[str, DataFrame], lake: Lake, order: Sequence[str]) -> None:
+    """Fit the rate model on the four clean tables and write all that is priced with it to Gold."""
+    rows = anomalies.with_outlier_split(features.valid_rows(tables))
+    model = RateModel.fit(in_split(rows, "train"))
+    offers = quotes.offers(tables["rooms"], tables["hotels"], order)
+    publish_anomalies(model, rows, lake)
+    lake.gold("price_rate_card").replace(quotes.rate_card(model, offers))
+    lake.gold("price_recommendations").replace(
+        quotes.recommend_prices(model, offers, tables["rooms"], tables["bookings"])
+    )

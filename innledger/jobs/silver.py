@@ -29,7 +29,7 @@ def read_bronze(lake: Lake, order: Sequence[str] = LANDING_ORDER) -> dict[str, D
         needed.update(order if table in _ORDERED_TABLES else ())
         if missing := sorted(needed - set(rows.columns)):
             raise MissingColumnError(f"Bronze table {table} lacks {', '.join(missing)}")
-    return bronze
+    return {table: cleaning.apply_types(rows, schemas.LINE_NO) for table, rows in bronze.items()}
 
 
 def refresh(lake: Lake, order: Sequence[str] = LANDING_ORDER, run: Stages = run_directly) -> None:

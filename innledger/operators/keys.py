@@ -22,7 +22,10 @@ def _keep_one(
 ) -> DataFrame:
     # An aggregate shuffles one row per key and task, however often the key repeats. Picking
     # column by column lets Catalyst prune from the scan what the caller does not use.
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    position = F.struct(*order)
+    if rows.select(*order).dtypes == [(order[0], "bigint")]:
+        # A plain number allows a hash aggregate. Null sorts first, as it does in a struct.
+        position = F.coalesce(order[0], F.lit(-(2**63)))
     picks = [pick(name, position).alias(name) for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*picks).select(*rows.columns)
 

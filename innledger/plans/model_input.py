@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger import schemas
-from innledger.operators import cleaning, distributions, features, profiling
-from innledger.operators.features import ROW_KEY, TARGET, in_split
+from innledger.operators import cleaning, features, profiling
+from innledger.operators.features import ROW_KEY, in_split
 from innledger.operators.keys import union_all
 from innledger.plans.inputs import clean_table, split_rows, star_tables
 from innledger.pricing.encoding import OneHot, Scaling
@@ -91,13 +91,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of prices in 50 bins of equal width."""
-    return distributions.histogram(price_training_rows(spark, data_dir), TARGET, bins=50)
+    return profiling.price_histogram(price_training_rows(spark, data_dir))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve of prices."""
-    curve = distributions.density(price_training_rows(spark, data_dir), TARGET)
-    return curve.withColumnRenamed("point", "price")
+    return profiling.price_density(price_training_rows(spark, data_dir))
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators.features import in_split
 from innledger.plans.inputs import clean, clean_table, split_rows
-from innledger.pricing.model import COMPACT, PriceModel
+from innledger.pricing.rates import RateModel
 from innledger.sources.exports import read_export, read_exports
 from innledger.sources.lake import Lake
 from innledger.sources.scratch import scratch_folder
@@ -72,8 +72,8 @@ def stream_overbooking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages, each priced on arrival by a saved model."""
     folder = scratch_folder(spark, "model")
-    PriceModel.fit(in_split(split_rows(spark, data_dir), "train"), COMPACT).save(folder)
+    RateModel.fit(in_split(split_rows(spark, data_dir), "train")).save(folder)
     dimensions = clean(spark, data_dir, "rooms", "hotels")
-    stream = partial(scoring.price_scoring_stream, model=PriceModel.load(folder), **dimensions)
+    stream = partial(scoring.price_scoring_stream, model=RateModel.load(folder), **dimensions)
     lake = _backfilled(spark, data_dir, stream, "booking_changes")
     return lake.live("gold", "scored_bookings").read()

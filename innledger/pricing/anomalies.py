@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from innledger.functions.arithmetic import ratio
 from innledger.operators import features
 from innledger.operators.features import TARGET
-from innledger.pricing.evaluation import PREDICTION
-from innledger.pricing.model import PriceModel
+from innledger.pricing.evaluation import PREDICTION, PriceModel
 
 
 def with_outlier_split(valid: DataFrame) -> DataFrame:

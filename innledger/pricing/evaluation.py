@@ -7,6 +7,7 @@ in exact arithmetic wherever a comparison decides which group a row belongs to.
 from collections.abc import Sequence
 from decimal import Decimal
 from statistics import NormalDist, linear_regression
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ PRICE_BANDS = (("Budget", 0), ("Standard", 200), ("Premium", 500), ("Luxury", 10
 _SMALLEST_P_VALUE = 1e-300
 
 
+class PriceModel(Protocol):
+    """Anything that prices rows which have the model features."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``predicted_price``, which is never null and above 0."""
+
+
 def with_residuals(predictions: DataFrame) -> DataFrame:
     """Add actual minus predicted price, also as a percentage of the actual price."""
     residual = (F.col(TARGET) - F.col(PREDICTION)).cast(predictions.schema[PREDICTION].dataType)

@@ -12,13 +12,16 @@ from innledger.functions.rows import small_table
 from innledger.operators.features import TARGET, in_split
 from innledger.pricing import evaluation
 from innledger.pricing.evaluation import PREDICTION, with_residuals
-from innledger.pricing.model import COMPACT, ModelSettings, PriceModel
+from innledger.pricing.forest import ForestSettings, PriceForest
 from innledger.pricing.registry import ModelRegistry
 from innledger.session import map_concurrently
 from innledger.sources.scratch import materialized
 
+# Few trees suffice to rank settings, and an experiment trains up to ten forests.
+TRIAL_FOREST = ForestSettings(trees=8, max_depth=10)
 
-def compare_variants(rows: DataFrame, base: ModelSettings = COMPACT) -> DataFrame:
+
+def compare_variants(rows: DataFrame, base: ForestSettings = TRIAL_FOREST) -> DataFrame:
     """Test scores of the ``base`` model, of one on log prices, and of one with the country."""
     variants = {
         "base": base,
@@ -28,14 +31,15 @@ def compare_variants(rows: DataFrame, base: ModelSettings = COMPACT) -> DataFram
     train, test = in_split(rows, "train"), in_split(rows, "test")
     train_count = train.count()
 
-    def judge(settings: ModelSettings) -> dict:
-        predictions = PriceModel.fit(train, settings).predict(test)
+    def judge(settings: ForestSettings) -> dict:
+        predictions = PriceForest.fit(train, settings).predict(test)
         with materialized(predictions.select("split", TARGET, PREDICTION)) as stored:
             scores = evaluation.regression_metrics(with_residuals(stored)).first()
             spread = evaluation.heteroskedasticity(with_residuals(stored)).first()
         return scores.asDict() | spread.asDict()
 
-    results = dict(zip(variants, map_concurrently(rows.sparkSession, judge, variants.values())))
+    judged = map_concurrently(rows.sparkSession, judge, variants.values())
+    results = dict(zip(variants, judged, strict=True))
     best = min(results, key=lambda name: (results[name]["test_rmse"], name))
     figures = ("test_count", "test_r2", "test_rmse", "test_mae", "std_ratio")
     return small_table(
@@ -54,7 +58,7 @@ def tune_depth(
     registry: ModelRegistry,
     depths: Sequence[int] = (5, 10, 15),
     folds: int = 3,
-    base: ModelSettings = COMPACT,
+    base: ForestSettings = TRIAL_FOREST,
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation on the train split, and publish the winner.
 
@@ -67,7 +71,7 @@ def tune_depth(
 
     def fold_error(trial: tuple[int, int]) -> float:
         depth, fold = trial
-        model = PriceModel.fit(train.where(fold_of_row != fold), replace(base, max_depth=depth))
+        model = PriceForest.fit(train.where(fold_of_row != fold), replace(base, max_depth=depth))
         error = _rmse(model, train.where(fold_of_row == fold))
         if error is None:
             raise ValueError(f"There are too few bookings for {folds} folds")
@@ -78,7 +82,7 @@ def tune_depth(
     cv_rmse = {depth: fmean(errors[depth, fold] for fold in range(folds)) for depth in depths}
     best = min(depths, key=lambda depth: (cv_rmse[depth], depth))
 
-    winner = PriceModel.fit(train, replace(base, max_depth=best))
+    winner = PriceForest.fit(train, replace(base, max_depth=best))
     train_count, test_rmse = train.count(), _rmse(winner, in_split(rows, "test"))
     registry.publish(
         winner, {"train_count": train_count, "cv_rmse": cv_rmse, "test_rmse": test_rmse}
@@ -93,5 +97,5 @@ def tune_depth(
     )
 
 
-def _rmse(model: PriceModel, rows: DataFrame) -> float | None:
+def _rmse(model: PriceForest, rows: DataFrame) -> float | None:
     return with_residuals(model.predict(rows)).agg(evaluation.rmse()).first()[0]

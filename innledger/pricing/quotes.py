@@ -11,8 +11,7 @@ from innledger.functions.arithmetic import clamp, holds, ratio
 from innledger.operators.keys import keep_first, lookup
 from innledger.operators.overbooking import STAY, comparable
 from innledger.operators.reports import with_nights
-from innledger.pricing.evaluation import PREDICTION
-from innledger.pricing.model import PriceModel
+from innledger.pricing.evaluation import PREDICTION, PriceModel
 from innledger.schemas import CANCELLED, EXPORT_ORDER
 from innledger.sources.scratch import materialize
 

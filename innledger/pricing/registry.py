@@ -1,12 +1,11 @@
 """Published price models: numbered versions in a folder, of which the newest is current."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import count
 
 from innledger.operators.features import TARGET
-from innledger.pricing.model import PriceModel
+from innledger.pricing.forest import PriceForest
 from innledger.sources.storage import Location
 
 
@@ -20,32 +19,32 @@ class ModelRegistry:
         """The complete versions, oldest first."""
         return [n for n in self._claimed() if (self.folder / str(n) / "_SUCCESS").exists()]
 
-    def publish(self, model: PriceModel, scores: Mapping[str, object]) -> int:
+    def publish(self, model: PriceForest, scores: Mapping[str, object]) -> int:
         """Save ``model`` with its feature lists, scores and importances; returns its version."""
         version = self._claim()
         folder = self.folder / str(version)
         model.save(folder)
         feature_lists = {
-            "numeric": list(model.scaling.means),
-            "categorical": list(model.one_hot.categories),
-            "all": model.inputs,
+            "numeric": list(model.encoding.scaling.means),
+            "categorical": list(model.encoding.one_hot.categories),
+            "all": model.encoding.inputs,
             "target": TARGET,
         }
         metrics = {**scores, "importances": model.importances()}
-        (folder / "features.json").write_text(json.dumps(feature_lists, indent=2))
-        (folder / "metrics.json").write_text(json.dumps(metrics, indent=2))
+        (folder / "features.json").write_json(feature_lists)
+        (folder / "metrics.json").write_json(metrics)
         (folder / "_SUCCESS").write_text()
         return version
 
-    def load(self, version: int | None = None) -> PriceModel:
+    def load(self, version: int | None = None) -> PriceForest:
         """The model of a version, by default of the current one."""
-        return PriceModel.load(self._published(version))
+        return PriceForest.load(self._published(version))
 
     def features(self, version: int | None = None) -> dict:
-        return json.loads((self._published(version) / "features.json").read_text())
+        return (self._published(version) / "features.json").read_json()
 
     def metrics(self, version: int | None = None) -> dict:
-        return json.loads((self._published(version) / "metrics.json").read_text())
+        return (self._published(version) / "metrics.json").read_json()
 
     def _published(self, version: int | None) -> Location:
         candidates = [n for n in self.versions() if version in (None, n)]

@@ -85,15 +85,15 @@ EXPORT_ORDER = ("line_no",)
 LANDING_ORDER = ("_landed_at", "_file_path", "_record_no")
 VERSION_ORDER = ("changed_at", "change_id")
 
-_LINE_NO = {"line_no": "bigint"}
+LINE_NO = {"line_no": "bigint"}
 _BOOKINGS_AS_TYPED_IN = BOOKINGS | dict.fromkeys(BOOKING_DATES, "string")
 _MESSAGE = {"change_id": "bigint", "changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"}
 
 RAW_TABLES = {
-    "hotels": _LINE_NO | HOTELS,
-    "rooms": _LINE_NO | ROOMS,
-    "customers": _LINE_NO | CUSTOMERS,
-    "bookings": _LINE_NO | _BOOKINGS_AS_TYPED_IN,
+    "hotels": LINE_NO | HOTELS,
+    "rooms": LINE_NO | ROOMS,
+    "customers": LINE_NO | CUSTOMERS,
+    "bookings": LINE_NO | _BOOKINGS_AS_TYPED_IN,
     "payments": PAYMENTS,
     "booking_changes": _MESSAGE | _BOOKINGS_AS_TYPED_IN,
     "landing_files": {"file_path": "string", "modified_at": "timestamp_ntz", "file_text": "string"},

@@ -55,6 +55,10 @@ class Lake:
         """Records set aside by a load. They hold arrays, so they are always Parquet."""
         return Table(self.root / "quarantine" / name)
 
+    def models(self, name: str) -> Location:
+        """Where the versions of a model are published."""
+        return self.root / "models" / name
+
     def live(self, layer: str, name: str) -> BatchFolders:
         """A table that a stream writes batch by batch."""
         return BatchFolders(self.root / "live" / layer / storage_name(name))

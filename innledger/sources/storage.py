@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -76,6 +77,12 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> dict:
+        return json.loads(self.read_text())
+
+    def write_json(self, content: Mapping) -> None:
+        self.write_text(json.dumps(content, indent=2))
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 
@@ -18,15 +17,17 @@ log = logging.getLogger(__name__)
 # CSV as senders write it: a header, doubled quotes, and nothing trimmed or escaped otherwise.
 _CSV = {"header": "true", "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 _READ_OPTIONS = {"csv": _CSV | {"multiLine": "true", "mode": "FAILFAST"}}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {
-    "csv": _CSV
-    | {
+    "json": _MICROSECONDS,
+    "csv": {
+        **_CSV,
+        **_MICROSECONDS,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         # A CSV file with line breaks in its values is read by a single task.
         "maxRecordsPerFile": "100000",
-    }
+    },
 }
 
 
@@ -88,7 +89,7 @@ class Table:
         """The rows of the last ``replace``, without later changes."""
         if not self.exists():
             raise MissingTableError(f"No complete table at {self.folder}")
-        schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
+        schema = StructType.fromJson(self._schema_file.read_json())
         reader = self.folder.spark.read.options(**_READ_OPTIONS.get(self.file_format, {}))
         return reader.load(self.folder.uri, self.file_format, schema)
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from innledger.operators import cleaning, features
 from innledger.operators.keys import keep_first, lookup
-from innledger.pricing.evaluation import PREDICTION, RESIDUAL, with_residuals
-from innledger.pricing.model import PriceModel
+from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_residuals
 from innledger.schemas import EXPORT_ORDER
 from innledger.sources.lake import Lake
 from innledger.sources.scratch import materialize, materialized

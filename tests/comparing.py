@@ -55,3 +55,12 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return got == wanted
+
+
+def groups_by_search(links: Iterable[tuple]) -> list[frozenset]:
+    """The connected groups of the linked items, found the plain way."""
+    group_of: dict[object, frozenset] = {}
+    for a, b in links:
+        merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of |= dict.fromkeys(merged, merged)
+    return list(set(group_of.values()))
