@@ -92,7 +92,7 @@ def _star_tables(lake: Lake) -> dict[str, DataFrame]:
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the landed files without loading them."""
     landing = _landing(spark, args)
-    return records.file_audit(landing.listing(), landing.records())
+    return records.file_audit(landing.listing(), landing.chunks())
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -12,10 +12,18 @@ from innledger.operators.keys import keep_first, keep_last, lookup
 from innledger.schemas import EXPORT_ORDER
 
 
+def typed_columns(rows: DataFrame, columns: schemas.Columns) -> dict[str, Column]:
+    """The dates and numbers of ``columns`` that ``rows`` has, parsed where they are still text."""
+    return {
+        name: parse(F.col(name), columns[name]) if kind == "string" else F.col(name)
+        for name, kind in rows.dtypes
+        if columns.get(name, "string") != "string"
+    }
+
+
 def apply_types(rows: DataFrame, columns: schemas.Columns) -> DataFrame:
     """Give those of ``columns`` that are still text their types; unreadable values turn null."""
-    pending = [name for name, kind in rows.dtypes if kind == "string" != columns.get(name, kind)]
-    return rows.withColumns({name: parse(F.col(name), columns[name]) for name in pending})
+    return rows.withColumns(typed_columns(rows, columns))
 
 
 def has_invalid_country() -> Column:
@@ -29,7 +37,7 @@ def has_valid_currency() -> Column:
 
 
 def has_swapped_dates() -> Column:
-    """Whether a typed booking checks in after it checks out; null if a date is missing."""
+    """Whether a booking checks in after it checks out; null if a date is missing."""
     return F.col("checkin_date") > F.col("checkout_date")
 
 
@@ -60,11 +68,15 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
 
     No row is dropped and nothing is shuffled, so this works on streams too.
     """
-    checkin, checkout = F.col("checkin_date"), F.col("checkout_date")
-    return apply_types(bookings, schemas.BOOKINGS).withColumns(
+    typed = typed_columns(bookings, schemas.BOOKINGS)
+    checkin, checkout = typed["checkin_date"], typed["checkout_date"]
+    # Readable dates sort as their text does. Comparing the text first spares nearly every row
+    # from parsing both dates wherever Catalyst inlines one of them into a filter.
+    swap = has_swapped_dates() & checkin.isNotNull() & checkout.isNotNull()
+    typed["checkin_date"] = F.when(swap, checkout).otherwise(checkin)
+    typed["checkout_date"] = F.when(swap, checkin).otherwise(checkout)
+    return bookings.withColumns(typed).withColumns(
         {
-            "checkin_date": F.when(has_swapped_dates(), checkout).otherwise(checkin),
-            "checkout_date": F.when(has_swapped_dates(), checkin).otherwise(checkout),
             "total_amount": F.when(~has_negative_total(), F.col("total_amount")),
             "currency": F.when(has_valid_currency(), F.col("currency")),
         }

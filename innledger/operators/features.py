@@ -108,15 +108,22 @@ def is_valid() -> Column:
     return (F.col(TARGET) > 0) & is_priceable()
 
 
-def valid_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The valid joined bookings with their features, price outliers included.
+def joined_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The joined bookings with their features, valid or not.
 
     The result is materialized: every use takes several passes, which would repeat the joins.
+    Filters belong after it. Before it, Catalyst would copy the parsing of the dates into each
+    of their conditions.
     """
-    rows = with_stay_features(star_join(tables)).where(is_valid())
+    rows = with_stay_features(star_join(tables))
     return materialize(rows.select(*present(rows, ROW_KEY + TRAINING_COLUMNS)))
 
 
+def valid_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The valid joined bookings with their features, price outliers included."""
+    return joined_rows(tables).where(is_valid())
+
+
 def price_quartiles(valid: DataFrame) -> tuple[Column, Column]:
     """The exact first and third quartile of the price as literals; null without rows."""
     q1, q3 = quantiles(valid, TARGET, [QUARTILES["q1"], QUARTILES["q3"]])

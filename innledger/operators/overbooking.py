@@ -62,7 +62,7 @@ def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     Copies of a booking are compared once and multiplied out afterwards, so they are never
     compared with each other.
     """
-    stays = comparable(bookings).groupBy(*STAY).agg(F.count("*").alias("copies"))
+    stays = materialize(comparable(bookings).groupBy(*STAY).agg(F.count("*").alias("copies")))
     copies = (F.col("first.copies") * F.col("second.copies")).alias("copies")
     return repeat_rows(conflicts(stays, stays).select(*alert_columns(), copies), "copies")
 

@@ -1,22 +1,17 @@
-"""From landed CSV text to numbered records, and from records to table columns.
-
-A frame of records has the columns of ``FILE``, a ``record_no``, and the arrays ``header`` and
-``fields``. A file's header is its record 0; empty lines have no number.
-"""
+"""From chunks of landed CSV text to numbered records, table columns and file reports."""
 
 import hashlib
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger import schemas
 from innledger.functions import csv_text
 from innledger.functions.parsing import parse
-from innledger.operators.keys import lookup
+from innledger.operators.chunks import FILE
 
-FILE = ("file_path", "modified_at", "table_name")
 INGESTION_DATE = "ingestion_date"
 
 
@@ -26,118 +21,23 @@ def table_of_file(file_path: Column) -> Column:
     return F.when(name.endswith(".csv"), F.left(name, F.length(name) - len(".csv")))
 
 
-def records_of_texts(files: DataFrame) -> DataFrame:
-    """The records of files that each fit in one ``file_text``. Nothing is shuffled."""
-    text = F.col("text")
+def records_of(chunks: DataFrame) -> DataFrame:
+    """Each record with its ``record_no``, its ``fields`` and their ``surplus`` over the header."""
+    record = F.col("record")
+    # No chunk is empty, but to check that, the inner form would split each file a second time.
+    numbered = F.posexplode_outer("records").alias("offset", "record")
     return (
-        files.select(*FILE, csv_text.without_byte_order_mark(F.col("file_text")).alias("text"))
-        .withColumn("header", csv_text.first_record(text))
-        .withColumn("header", csv_text.fields(F.col("header")))
-        .select(*FILE, "header", F.posexplode(csv_text.records(text)).alias("record_no", "record"))
+        chunks.select("*", F.size("header").alias("width"))
+        .select("*", numbered)
         .select(
-            *FILE,
-            F.col("record_no").cast("bigint"),
-            "header",
-            csv_text.fields(F.col("record")).alias("fields"),
+            *chunks.drop("first_record_no", "records").columns,
+            (F.col("first_record_no") + F.col("offset")).alias("record_no"),
+            csv_text.fields(record).alias("fields"),
+            (csv_text.field_count(record) - F.col("width")).alias("surplus"),
         )
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records of files of any size, from their lines as many tasks read them.
-
-    ``lines`` has the columns of ``FILE``, the ``block`` of the file that a task read, and each
-    ``line`` with a ``position`` that rises within its block. A block cannot know whether it
-    begins inside a quoted field, so it is summarised for both cases. Chaining the summaries,
-    one row per block, then tells each block its case and its first record number.
-    """
-    line, before = F.col("line"), (Window.unboundedPreceding, -1)
-    block = ["file_path", "block"]
-    in_block = Window.partitionBy(*block).orderBy("position")
-    earlier_lines = in_block.rowsBetween(*before)
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(*before)
-
-    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    lines = lines.withColumn(
-        "line", F.when(opens_file, csv_text.without_byte_order_mark(line)).otherwise(line)
-    ).withColumns(
-        {
-            "opens": csv_text.ends_in_quotes(line, starts_in_quotes=False),
-            "stays_open": csv_text.ends_in_quotes(line, starts_in_quotes=True),
-        }
-    )
-    lines = _with_quote_state(lines, earlier_lines)
-
-    def starts_record(quoted: Column) -> Column:
-        return ~quoted & ~csv_text.is_empty_line(line)
-
-    def ends_quoted(quoted: Column) -> Column:
-        return F.when(quoted, F.col("stays_open")).otherwise(F.col("opens"))
-
-    if_plain, if_quoted = F.col("quoted_if_plain"), F.col("quoted_if_quoted")
-    summaries = lines.groupBy(*block).agg(
-        F.max_by(ends_quoted(if_plain), "position").alias("opens"),
-        F.max_by(ends_quoted(if_quoted), "position").alias("stays_open"),
-        F.count_if(starts_record(if_plain)).alias("records_if_plain"),
-        F.count_if(starts_record(if_quoted)).alias("records_if_quoted"),
-    )
-    started = F.when(if_plain, F.col("records_if_quoted")).otherwise(F.col("records_if_plain"))
-    blocks = _with_quote_state(summaries, earlier_blocks).select(
-        *block,
-        if_plain.alias("block_is_quoted"),
-        F.coalesce(F.sum(started).over(earlier_blocks), F.lit(0)).alias("records_before"),
-    )
-
-    quoted = F.when(F.col("block_is_quoted"), if_quoted).otherwise(if_plain)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    record_no = F.col("records_before") + F.count_if(starts_record(quoted)).over(so_far) - 1
-    numbered = lines.join(blocks, block).select(
-        *FILE,
-        record_no.alias("record_no"),
-        F.struct("block", "position", "line").alias("part"),
-        (quoted | ends_quoted(quoted)).alias("is_part"),
-    )
-    return _with_headers(_joined_parts(numbered))
-
-
-def _with_quote_state(pieces: DataFrame, earlier: WindowSpec) -> DataFrame:
-    """Whether each piece of text begins in quotes, if the first does not and if it does.
-
-    A piece ``opens`` a quote if begun outside one, and ``stays_open`` if begun inside. Where
-    the two agree it settles the state; otherwise it either flips the state or passes it on.
-    """
-    opens, stays_open, is_flipped = F.col("opens"), F.col("stays_open"), F.col("is_flipped")
-    settled = F.last(F.when(opens == stays_open, opens != is_flipped), True).over(earlier)
-    return pieces.withColumn(
-        "is_flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
-    ).withColumns(
-        {
-            "quoted_if_plain": F.coalesce(settled, F.lit(False)) != is_flipped,
-            "quoted_if_quoted": F.coalesce(settled, F.lit(True)) != is_flipped,
-        }
-    )
-
-
-def _joined_parts(numbered: DataFrame) -> DataFrame:
-    """One ``record`` per number. Only the lines of multi-line records are shuffled for it."""
-    line = F.col("part.line")
-    whole = numbered.where(~F.col("is_part") & ~csv_text.is_empty_line(line))
-    lines_in_order = F.sort_array(F.collect_list("part"))["line"]
-    return whole.select(*FILE, "record_no", line.alias("record")).unionByName(
-        numbered.where("is_part")
-        .groupBy(*FILE, "record_no")
-        .agg(F.array_join(lines_in_order, "\n").alias("record"))
-    )
-
-
-def _with_headers(records: DataFrame) -> DataFrame:
-    fields = csv_text.fields(F.col("record"))
-    headers = records.where(F.col("record_no") == 0).select("file_path", fields.alias("header"))
-    return lookup(records, headers, "file_path").select(
-        *FILE, "record_no", "header", fields.alias("fields")
-    )
-
-
 def is_record() -> Column:
     """Whether a row is a record proper and not its file's header."""
     return F.col("record_no") > 0
@@ -145,12 +45,12 @@ def is_record() -> Column:
 
 def is_over_long() -> Column:
     """Whether a record has more fields than its header, so that none can be trusted."""
-    return F.size("fields") > F.size("header")
+    return F.col("surplus") > 0
 
 
-def quarantined(records: DataFrame) -> DataFrame:
+def quarantined(chunks: DataFrame) -> DataFrame:
     """The over-long records, each with its file, number, header and all its fields."""
-    return records.where(is_over_long())
+    return records_of(chunks).where(is_over_long()).select(*FILE, "record_no", "header", "fields")
 
 
 def storage_name(name: str) -> str:
@@ -165,19 +65,25 @@ def storage_name(name: str) -> str:
     return f"{'_'.join(words)[:100]}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
 
 
-def as_table(records: DataFrame, columns: Iterable[str]) -> DataFrame:
+def as_table(chunks: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The loadable records with ``columns`` as text, found by header name, and their origin.
 
     A field is null if it is empty, if its record is too short, or if its file lacks it.
     """
+    slots = {name: f"slot_{number}" for number, name in enumerate(columns)}
+    located = chunks.withColumns(
+        {slot: F.array_position("header", name).cast("int") - 1 for name, slot in slots.items()}
+    )
 
     def field(name: str) -> Column:
-        text = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-        return F.nullif(text, F.lit("")).alias(storage_name(name), metadata={"header": name})
+        text = F.nullif(F.get("fields", slots[name]), F.lit(""))
+        return text.alias(storage_name(name), metadata={"header": name})
 
     origin = zip(("modified_at", "file_path", "record_no"), schemas.LANDING_ORDER, strict=True)
-    return records.where(is_record() & ~is_over_long()).select(
-        *map(field, columns), *(F.col(name).alias(alias) for name, alias in origin)
+    return (
+        records_of(located)
+        .where(is_record() & ~is_over_long())
+        .select(*map(field, slots), *(F.col(name).alias(alias) for name, alias in origin))
     )
 
 
@@ -186,9 +92,9 @@ def header_columns(table: DataFrame) -> dict[str, str]:
     return {f.metadata["header"]: f.name for f in table.schema if "header" in f.metadata}
 
 
-def typed_scan(records: DataFrame, columns: schemas.Columns) -> DataFrame:
+def typed_scan(chunks: DataFrame, columns: schemas.Columns) -> DataFrame:
     """The loadable records with typed ``columns``, and how many values were unreadable."""
-    texts = as_table(records, columns)
+    texts = as_table(chunks, columns)
     values = {name: parse(F.col(name), kind) for name, kind in columns.items()}
     losses = [
         (F.col(name).isNotNull() & value.isNull()).cast("int")
@@ -203,11 +109,12 @@ def typed_scan(records: DataFrame, columns: schemas.Columns) -> DataFrame:
     )
 
 
-def file_audit(files: DataFrame, records: DataFrame) -> DataFrame:
+def file_audit(files: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each of ``files``, whether it counts, its records, and how its header is off."""
-    contents = records.groupBy("file_path").agg(
+    per_file = records_of(chunks).groupBy("file_path")
+    contents = per_file.agg(
         F.count_if(is_record()).alias("record_count"),
-        F.count_if(F.size("fields") < F.size("header")).alias("short_count"),
+        F.count_if(F.col("surplus") < 0).alias("short_count"),
         F.count_if(is_over_long()).alias("long_count"),
         F.max(F.when(~is_record(), F.col("header"))).alias("header"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innledger import schemas
 from innledger.jobs import bronze, gold, refresh, silver, summaries
 from innledger.jobs.journal import RunStopped
-from innledger.operators import cleaning, records
+from innledger.operators import chunks, cleaning, records
 from innledger.plans.inputs import RUN_TIME, clean, lake_with, landing_folder
 from innledger.schemas import EXPORT_ORDER
 from innledger.sources.exports import read_export, read_exports
@@ -21,7 +21,7 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file: whether it counts, its records, and how its header is off."""
     files = read_export(spark, data_dir, "landing_files")
     files = files.withColumn("table_name", records.table_of_file(F.col("file_path")))
-    return records.file_audit(files, records.records_of_texts(files.dropna(subset="table_name")))
+    return records.file_audit(files, chunks.chunks_of_files(files.dropna(subset="table_name")))
 
 
 def landing_bookings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
