@@ -67,22 +67,25 @@ def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     return repeat_rows(conflicts(stays, stays).select(*alert_columns(), copies), "copies")
 
 
-def new_alerts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The alerts that ``new`` rows add to those among ``old`` ones, with both line numbers.
+def new_alerts(rows: DataFrame) -> DataFrame:
+    """The alerts in which at least one row ``is_new``, with the line numbers of both.
 
-    Both are ``comparable`` bookings. Old rows are not compared with each other again.
+    ``rows`` are ``comparable`` bookings. Old and new arrivals are kept apart as if in two
+    rooms, and old stays enter only that of the new ones, so old rows never meet again.
     """
-    old, new = old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
-    identity = [*STAY, "is_new"]
-    old_stays, new_stays = old.select(*identity).distinct(), new.select(*identity).distinct()
-    pairs = conflicts(old_stays.union(new_stays), new_stays).union(conflicts(new_stays, old_stays))
 
-    for number, side in enumerate(("first", "second"), start=1):
-        lines = old.unionByName(new).select(
-            "room_id",
-            F.struct(*identity[1:]).alias(side),
-            F.col("line_no").alias(f"line_no_{number}"),
-        )
+    def in_room_of(new_arrivals: Column, stays: DataFrame) -> DataFrame:
+        return stays.withColumn("room_id", F.struct("room_id", new_arrivals.alias("new_arrivals")))
+
+    stays, is_new = rows.select(*STAY, "is_new").distinct(), F.col("is_new")
+    meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+    hosts = in_room_of(F.col("meets"), stays.withColumn("meets", meets)).drop("meets")
+    pairs = conflicts(hosts, in_room_of(is_new, stays))
+    pairs = pairs.withColumn("room_id", F.col("room_id.room_id"))
+
+    stay = F.struct(*stays.drop("room_id").columns)
+    for side, line_no in (("first", "line_no_1"), ("second", "line_no_2")):
+        lines = rows.select("room_id", stay.alias(side), F.col("line_no").alias(line_no))
         pairs = pairs.join(lines, ["room_id", side])
     return pairs.select("line_no_1", "line_no_2", *alert_columns())
 
@@ -100,7 +103,7 @@ def _has_id_other_than(booking_id: Column) -> Column:
 
 def with_overbooked_flag(bookings: DataFrame) -> DataFrame:
     """``bookings`` with ``is_overbooked``: whether the row is in at least one alert."""
-    spans = _spans(comparable(bookings))
+    spans = materialize(_spans(comparable(bookings)))
     earlier, later = F.col("earlier"), F.col("later")
 
     def seen_from(own: Column, other: Column) -> Column:

@@ -47,4 +47,4 @@ def lake_with(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) ->
 def landing_folder(spark: SparkSession, data_dir: str) -> LandingFolder:
     """A scratch landing folder that holds the archived deliveries as files."""
     files = read_export(spark, data_dir, "landing_files")
-    return archive.restore(files, scratch_folder(spark, "landing"))
+    return archive.restore(files, LandingFolder(scratch_folder(spark, "landing")))

@@ -1,7 +1,7 @@
 """A light price model in which each feature multiplies the price by a learned factor.
 
 Hotels build their prices that way, so this comes close to the forest on held-out bookings. It
-trains in a few passes, scores a row with one dot product, and gives smooth prices for offers
+reads the bookings once, scores a row with one dot product, and gives smooth prices for offers
 that were never booked, which suits quoting and streaming.
 """
 
@@ -13,17 +13,18 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.functions.arithmetic import clamp
+from innledger.functions.arithmetic import clamp, mean
 from innledger.operators.features import CATEGORICAL_FEATURES, TARGET
 from innledger.pricing.encoding import Encoding
 from innledger.pricing.evaluation import PREDICTION
+from innledger.sources.scratch import materialize
 from innledger.sources.storage import Location
 
-_NUMERIC = ("log_nights", "log_days_ahead", "max_occupancy")
+_NUMERIC = ("log_nights", "lead_band", "max_occupancy")
 _CATEGORICAL = ("stars", "booking_month", *CATEGORICAL_FEATURES)
 
 # Just enough shrinkage to settle the factors of features that always occur together.
-_REGULARISATION = 1e-4
+_SHRINKAGE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,20 @@ class RateModel:
 
     @classmethod
     def fit(cls, train: DataFrame) -> RateModel:
-        train = _with_logarithms(train)
-        encoding = Encoding.fit(train, _NUMERIC, _CATEGORICAL)
-        examples = train.select(
-            encoding.vector().alias("features"), F.col(TARGET).cast("double").alias("label")
-        ).persist()
-        try:
-            solver = GeneralizedLinearRegression(family="poisson", regParam=_REGULARISATION, tol=1e-3)
-            return cls(encoding, solver.fit(examples))
-        finally:
-            examples.unpersist()
+        """Learn from the mean price and the number of rows of each combination of features.
+
+        These determine a Poisson regression exactly, so its iterations never touch the bookings.
+        """
+        cells = materialize(
+            _with_logarithms(train)
+            .groupBy(*_NUMERIC, *_CATEGORICAL)
+            .agg(mean(F.col(TARGET)).alias(TARGET), F.count("*").alias("weight"))
+        )
+        encoding = Encoding.fit(cells, _NUMERIC, _CATEGORICAL)
+        solver = GeneralizedLinearRegression(
+            family="poisson", labelCol=TARGET, weightCol="weight", regParam=_SHRINKAGE, tol=1e-3
+        )
+        return cls(encoding, solver.fit(cells.withColumn("features", encoding.vector())))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Priceable ``rows`` with ``predicted_price``, held within the prices of the train rows."""
@@ -63,6 +68,6 @@ class RateModel:
 
 
 def _with_logarithms(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"log_nights": F.log("duration_of_stay"), "log_days_ahead": F.log1p("days_in_advance")}
-    )
+    """Lead times fall in bands that begin at 0, 1, 3, 7, 15 and so on weeks."""
+    lead_band = F.floor(F.log2(1 + F.col("days_in_advance") / 7))
+    return rows.withColumns({"log_nights": F.log("duration_of_stay"), "lead_band": lead_band})

@@ -67,7 +67,7 @@ class Lake:
         """The tables of a layer to which a stream has written a complete batch."""
         folder = self.root / "live" / layer
         tables = [BatchFolders(folder / name) for name in folder.names()]
-        return [table for table in tables if table.ids()]
+        return [table for table in tables if table.newest_id() is not None]
 
     def progress(self, stream: str) -> Location:
         """Where a stream keeps its offsets and state between runs."""

@@ -127,14 +127,19 @@ class BatchFolders:
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"_batch={batch_id}"
 
-    def _started_ids(self) -> list[int]:
+    def _started_ids(self, before: int | None = None) -> list[int]:
         names = [name for name in self.folder.names() if name.startswith("_batch=")]
-        return sorted(int(name.removeprefix("_batch=")) for name in names)
+        ids = sorted(int(name.removeprefix("_batch=")) for name in names)
+        return [n for n in ids if before is None or n < before]
 
-    def ids(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, rising, optionally only those ``before`` one."""
-        earlier = [n for n in self._started_ids() if before is None or n < before]
-        return [n for n in earlier if _is_complete(self._batch(n))]
+    def ids(self, since: int = 0, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches, rising, from ``since`` to just ``before`` one."""
+        return [n for n in self._started_ids(before) if n >= since and _is_complete(self._batch(n))]
+
+    def newest_id(self, before: int | None = None) -> int | None:
+        """The last of ``ids``, found without checking the others."""
+        newest_first = reversed(self._started_ids(before))
+        return next((n for n in newest_first if _is_complete(self._batch(n))), None)
 
     def next_id(self) -> int:
         return max(self._started_ids(), default=-1) + 1
@@ -163,10 +168,11 @@ class BatchFolders:
             raise MissingTableError(f"No complete batch in {self.folder}")
         if not ids:
             return like.limit(0)
-        reader = reader.option("mergeSchema", "true") if like is None else reader.schema(like.schema)
+        reader = reader.option("mergeSchema", True) if like is None else reader.schema(like.schema)
         rows = reader.parquet(*(self._batch(batch_id).uri for batch_id in ids))
         return rows if numbered else rows.drop("_batch")
 
     def latest(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         """The newest batch, for tables of which every batch holds the whole new state."""
-        return self.read(self.ids(before)[-1:], like)
+        newest = self.newest_id(before)
+        return self.read([] if newest is None else [newest], like)

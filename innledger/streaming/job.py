@@ -1,18 +1,23 @@
-"""What all streaming jobs share: saved progress, state on disk, and running totals."""
+"""What all streaming jobs share: saved progress, and Spark's own state kept on disk."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innledger.operators.keys import lookup
 from innledger.sources.storage import Location
-from innledger.sources.tables import BatchFolders
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Redeliveries can come at any time, so the ids seen are never forgotten. They are kept in RocksDB
+# instead of the heap, and each batch saves only its changes to them.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -30,19 +35,20 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with one of Spark's triggers, such as ``processingTime="1 minute"``.
 
-        Unless the session names a state store, state is kept in RocksDB instead of the heap:
-        redeliveries can come at any time, so the ids seen are never forgotten.
+        A query copies the session's settings as it starts. The defaults for its state are set
+        only for that moment, and only where the session has no value of its own.
         """
         settings = self.rows.sparkSession.conf
         writer = self.rows.writeStream.foreachBatch(self.handle).trigger(**trigger)
-        writer = writer.option("checkpointLocation", self.progress.uri)
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+        with _starting:
+            unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+            for name in unset:
+                settings.set(name, _STATE_DEFAULTS[name])
+            try:
+                return writer.start(checkpointLocation=self.progress.uri)
+            finally:
+                for name in unset:
+                    settings.unset(name)
 
     def drain(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -52,21 +58,3 @@ class StreamJob:
 def once_per_message(changes: DataFrame) -> DataFrame:
     """The reservation feed without redeliveries, however much later they come."""
     return changes.dropDuplicates(["change_id"])
-
-
-def running_totals(
-    table: BatchFolders, batch_id: int, deltas: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The totals in ``table`` before a batch plus its ``deltas``, added up per ``keys``."""
-    sums = [
-        F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in deltas.schema
-        if field.name not in keys
-    ]
-    return table.latest(batch_id, like=deltas).unionByName(deltas).groupBy(*keys).agg(*sums)
-
-
-def earlier_rows(log: BatchFolders, batch_id: int, batch: DataFrame, key: str) -> DataFrame:
-    """The rows that earlier batches added to ``log`` under any ``key`` of this ``batch``."""
-    history = log.read(log.ids(before=batch_id), like=batch)
-    return lookup(history, batch.select(key).distinct(), key, "left_semi")

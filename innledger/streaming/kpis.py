@@ -1,11 +1,12 @@
 """Streams that keep Gold KPIs current.
 
-Messages count however late they come, so nothing here uses a watermark. Where a batch has to
-meet the past, the past is a narrow log in the lake, from which only the batch's own keys are
-joined. Each batch of a totals table holds its whole new state: read it with ``latest()``.
+Messages count however late they come, so nothing here uses a watermark. Each batch of a totals
+table holds its whole new state: read it with ``latest()``.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import money_or_zero, money_sum, ratio_or_zero
@@ -15,36 +16,47 @@ from innledger.operators.keys import keep_last, lookup, union_all
 from innledger.operators.overbooking import STAY
 from innledger.schemas import VERSION_ORDER
 from innledger.sources.lake import Lake
-from innledger.streaming.job import StreamJob, earlier_rows, once_per_message, running_totals
+from innledger.sources.scratch import materialized
+from innledger.streaming.job import StreamJob, once_per_message
+from innledger.streaming.state import History, added_up, running_totals
 
 LATE_AFTER_HOURS = 72
 
 
 def daily_revenue_stream(changes: DataFrame, lake: Lake) -> StreamJob:
-    """Keep live Gold ``daily_revenue`` equal to that of every booking's newest message.
-
-    For the bookings in a batch, the revenue of their former versions is taken back and that
-    of their newest versions is added.
-    """
-    versions, gold = lake.live("state", "revenue_versions"), lake.live("gold", "daily_revenue")
-    needed = ("booking_id", *VERSION_ORDER, "checkin_date", "status", "total_amount")
-
-    def revenue_of(rows: DataFrame, sign: int) -> DataFrame:
-        days = kpis.daily_revenue(keep_last(rows, "booking_id", VERSION_ORDER))
-        return days.select(
-            "date",
-            money_or_zero(sign * F.col("gross_revenue")).alias("gross_revenue"),
-            (sign * F.col("bookings_count")).alias("bookings_count"),
-        )
+    """Keep live Gold ``daily_revenue`` equal to that of every booking's newest message."""
+    newest = partial(keep_last, key="booking_id", order=VERSION_ORDER)
+    versions = History(lake, "revenue_versions", "booking_id", fold=newest)
+    gold = lake.live("gold", "daily_revenue")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = versions.write(cleaning.latest_versions(batch).select(*needed), batch_id)
-        former = earlier_rows(versions, batch_id, arrived, "booking_id")
-        deltas = union_all([revenue_of(former, -1), revenue_of(union_all([former, arrived]), 1)])
+        deltas = _revenue_deltas(versions.record(newest(batch), batch_id))
         days = running_totals(gold, batch_id, deltas, ["date"])
         gold.write(days.where(F.col("bookings_count") > 0), batch_id)
 
-    return StreamJob(changes, lake.progress("daily_revenue"), update)
+    messages = cleaning.clean_bookings(changes).select(
+        "booking_id", *VERSION_ORDER, "checkin_date", "status", "total_amount"
+    )
+    return StreamJob(messages, lake.progress("daily_revenue"), update)
+
+
+def _revenue_deltas(versions: DataFrame) -> DataFrame:
+    """Per day, minus the revenue of each booking's former version, and plus that of its newest."""
+
+    def newest_of(counted: Column, sign: int) -> Column:
+        values = versions.drop("booking_id", "is_new", *VERSION_ORDER).columns
+        return F.max(F.when(counted, F.struct(*VERSION_ORDER, *values, F.lit(sign).alias("sign"))))
+
+    signed = (
+        versions.groupBy("booking_id")
+        .agg(F.array(newest_of(~F.col("is_new"), -1), newest_of(F.lit(True), 1)).alias("both"))
+        .select("booking_id", F.inline("both"))
+    )
+    return kpis.daily_revenue(signed, "sign").select(
+        "date",
+        money_or_zero(F.col("sign") * F.col("gross_revenue")).alias("gross_revenue"),
+        (F.col("sign") * F.col("bookings_count")).alias("bookings_count"),
+    )
 
 
 def cancellation_rate_stream(
@@ -55,7 +67,8 @@ def cancellation_rate_stream(
     A message that took longer than ``late_after_hours`` to arrive is only counted as late,
     and is kept in live Silver ``late_messages``.
     """
-    gold, side_table = lake.live("gold", "weekly_cancellations"), lake.live("silver", "late_messages")
+    gold = lake.live("gold", "weekly_cancellations")
+    week = week_start(F.col("changed_at")).alias("week_start")
     deadline = F.col("changed_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
     is_late = F.col("received_at") > deadline
     share = ratio_or_zero(100 * F.col("cancelled_count"), F.col("message_count"))
@@ -64,8 +77,8 @@ def cancellation_rate_stream(
         # Cached, so that the second write does not run the stateful deduplication again.
         batch = batch.persist()
         try:
-            side_table.write(batch.where(is_late), batch_id)
-            deltas = batch.groupBy(week_start(F.col("changed_at")).alias("week_start"), "source").agg(
+            lake.live("silver", "late_messages").write(batch.where(is_late), batch_id)
+            deltas = batch.groupBy(week, "source").agg(
                 F.count_if(~is_late).alias("message_count"),
                 F.count_if(~is_late & kpis.is_cancelled()).alias("cancelled_count"),
                 F.count_if(is_late).alias("late_count"),
@@ -83,55 +96,60 @@ def collection_rate_stream(bookings: DataFrame, payments: DataFrame, lake: Lake)
     """Keep live Gold ``collection_rate_by_hotel`` while bookings and payments arrive apart.
 
     Both go into one ledger, added up per booking id, where a payment waits for its booking as
-    long as it takes. A batch credits each hotel with the new payments of all its bookings and
-    the earlier payments of its new ones.
+    long as it takes. A ledger row with a hotel stands for bookings, one without for payments.
     """
-    ledger, gold = lake.live("state", "ledger"), lake.live("gold", "collection_rate_by_hotel")
-    placed = cleaning.clean_bookings(bookings).dropna(subset="hotel_id")
-    entries = union_all(
-        [
-            placed.select("booking_id", "hotel_id", "total_amount"),
-            payments.dropna(subset="booking_id").select("booking_id", "amount"),
-        ]
-    )
-
-    def credits(booked: DataFrame, paid: DataFrame) -> DataFrame:
-        amounts = kpis.paid_per_booking(paid.where(F.col("hotel_id").isNull()))
-        return lookup(booked.dropna(subset="hotel_id"), amounts, "booking_id").select(
-            "hotel_id", (F.col("booking_rows") * money_or_zero("paid")).alias("credit")
-        )
+    per_booking = partial(added_up, keys=["booking_id", "hotel_id"])
+    ledger = History(lake, "ledger", "booking_id", fold=per_booking)
+    gold = lake.live("gold", "collection_rate_by_hotel")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("booking_id", "hotel_id").agg(
-            F.count("hotel_id").alias("booking_rows"),
-            money_sum("total_amount").alias("total_amount"),
-            money_sum("amount").alias("amount"),
-        )
-        new = ledger.write(sums, batch_id)
-        old = earlier_rows(ledger, batch_id, new, "booking_id")
-        movements = [new.dropna(subset="hotel_id"), credits(old, new)]
-        deltas = (
-            union_all([*movements, credits(new, union_all([old, new]))])
-            .groupBy("hotel_id")
-            .agg(
-                money_sum("total_amount").alias("total_bookings_value"),
-                money_sum("credit").alias("total_payments_value"),
-            )
-        )
+        deltas = _collection_deltas(ledger.record(per_booking(batch), batch_id))
         hotels = running_totals(gold, batch_id, deltas, ["hotel_id"])
         gold.write(kpis.with_collection_rate(hotels), batch_id)
 
+    booked = cleaning.clean_bookings(bookings).dropna(subset="hotel_id")
+    entries = union_all([booked, payments.dropna(subset="booking_id")]).select(
+        "booking_id",
+        "hotel_id",
+        F.lit(1).cast("bigint").alias("rows"),
+        money_or_zero(F.coalesce("total_amount", "amount")).alias("amount"),
+    )
     return StreamJob(entries, lake.progress("collection_rate"), update)
 
 
+def _collection_deltas(ledger: DataFrame) -> DataFrame:
+    """Per hotel, its new bookings with all their payments, and the new payments of its old ones."""
+    is_new, amount = F.col("is_new"), F.col("amount")
+    paid = (
+        ledger.where(F.col("hotel_id").isNull())
+        .groupBy("booking_id")
+        .agg(money_sum(amount).alias("ever"), money_sum(F.when(is_new, amount)).alias("newly"))
+    )
+    credit = F.col("rows") * F.when(is_new, F.col("ever")).otherwise(F.col("newly"))
+    return (
+        lookup(ledger.dropna(subset="hotel_id"), paid, "booking_id", "left")
+        .groupBy("hotel_id")
+        .agg(
+            money_sum(F.when(is_new, amount)).alias("total_bookings_value"),
+            money_sum(credit).alias("total_payments_value"),
+        )
+    )
+
+
 def overbooking_stream(bookings: DataFrame, lake: Lake) -> StreamJob:
-    """Append an alert to live Gold ``overbooking_alerts`` when a pair's second row arrives."""
-    log, alerts = lake.live("state", "stays"), lake.live("gold", "overbooking_alerts")
+    """Append an alert to live Gold ``overbooking_alerts`` when a pair's second row arrives.
+
+    Stays that ended before a batch's first check-in cannot matter to it. Snapshots are sorted
+    by check-out, so Parquet's statistics let the scan skip nearly all of them.
+    """
+    history = History(lake, "stays", "room_id", fold=lambda stays: stays.orderBy("checkout_date"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = log.write(batch, batch_id)
-        old = earlier_rows(log, batch_id, new, "room_id")
-        alerts.write(overbooking.new_alerts(old, new), batch_id)
+        rows = history.record(batch, batch_id)
+        (first_checkin,) = rows.where("is_new").agg(F.min("checkin_date").cast("string")).first()
+        may_overlap = F.col("checkout_date") >= F.lit(first_checkin).cast("date")
+        with materialized(rows.where(may_overlap)) as rivals:
+            lake.live("gold", "overbooking_alerts").write(overbooking.new_alerts(rivals), batch_id)
 
     stays = overbooking.comparable(cleaning.clean_bookings(bookings)).select(*STAY, "line_no")
     return StreamJob(stays, lake.progress("overbooking_alerts"), append)

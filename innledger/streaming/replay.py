@@ -42,12 +42,12 @@ def replay_tables(tables: Mapping[str, DataFrame], job: Callable[..., StreamJob]
 
 def replay_files(files: DataFrame, job: Callable[[LandingFolder, int], StreamJob]) -> None:
     """Land archived ``files`` for the ``job``, made from the folder and its files per batch."""
-    folder = scratch_folder(files.sparkSession, "landing")
+    landing = LandingFolder(scratch_folder(files.sparkSession, "landing"))
     batches = arrival_batches(files, "landing_files", _BATCHES)
     for run in _RUNS:
-        is_due = reduce(or_, (batches[batch] for batch in run))
-        landing = archive.restore(files, folder, is_due)
-        job(landing, _share(files.where(is_due).count(), run)).drain()
+        due = files.where(reduce(or_, (batches[batch] for batch in run)))
+        landing = archive.restore(due, landing)
+        job(landing, _share(due.count(), run)).drain()
 
 
 def _share(files: int, run: tuple[int, ...]) -> int:

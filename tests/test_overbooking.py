@@ -57,10 +57,9 @@ def test_flagged_rows_are_those_in_an_alert(bookings):
 
 
 def test_new_alerts_are_those_with_a_new_row(bookings):
-    stays = overbooking.comparable(bookings)
-    old, new = stays.where(F.col("line_no") < 300), stays.where(F.col("line_no") >= 300)
+    rows = overbooking.comparable(bookings).withColumn("is_new", F.col("line_no") >= 300)
     pairs = [(a.line_no, b.line_no) for a, b, _, _ in all_conflicts(bookings.collect())]
-    alerts = overbooking.new_alerts(old, new).select("line_no_1", "line_no_2")
+    alerts = overbooking.new_alerts(rows).select("line_no_1", "line_no_2")
     assert_same_rows(alerts, [pair for pair in pairs if max(pair) >= 300])
 
 
