@@ -11,6 +11,7 @@ from innledger.jobs.stages import Stages, run_directly
 from innledger.operators import kpis
 from innledger.operators.overbooking import overbooking_alerts
 from innledger.sources.lake import Lake
+from innledger.sources.scratch import cached
 from innledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -55,11 +56,8 @@ def publish(lake: Lake, *, skip_empty: bool = True, run: Stages = run_directly)
 
 def _store(rows: DataFrame, order: list[Column], table: Table, skip_empty: bool) -> int:
     # Cached, because the test for rows, the sort's sampling and the write each run the query.
-    rows = rows.persist()
-    try:
+    with cached(rows):
         if skip_empty and rows.isEmpty():
             log.warning("The KPI for %s is empty; the earlier table stays", table.folder)
             return 0
         return table.replace(rows.orderBy(*order) if order else rows)
-    finally:
-        rows.unpersist()

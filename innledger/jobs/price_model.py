@@ -52,7 +52,7 @@ def train(
     tables: Mapping[str, DataFrame], registry: ModelRegistry, settings: ForestSettings
 ) -> DataFrame:
     """Train on the four clean tables, publish the model, and return its scores on both splits."""
-    rows = features.with_split(features.training_rows(tables))
+    rows = features.training_rows(tables, settings.columns)
     listed = features.present(rows, settings.numeric + settings.categorical)
     for gap in profiling.null_profile(rows, listed).where("has_missing").collect():
         log.warning("%s is missing in %d of %d rows", gap.feature, gap.missing_count, gap.row_count)
@@ -77,7 +77,8 @@ def publish_diagnostics(predictions: DataFrame, lake: Lake) -> DataFrame:
 
     Price bands and the summary cover all rows, everything else only the held-out ones.
     """
-    test = in_split(features.with_split(predictions), "test")
+    held_out = in_split(features.with_split(predictions), "test")
+    test = materialize(held_out.select(TARGET, PREDICTION, RESIDUAL))
     diagnostics = {
         "prediction_summary": (evaluation.prediction_summary, predictions),
         "error_by_price_band": (evaluation.error_by_price_band, predictions),
@@ -86,6 +87,7 @@ def publish_diagnostics(predictions: DataFrame, lake: Lake) -> DataFrame:
         "residual_histogram": (evaluation.residual_histogram, test),
         "residual_density": (evaluation.residual_density, test),
         "residual_qq": (evaluation.residual_qq, test),
+        "prediction_scatter": (evaluation.prediction_scatter, test),
         "heteroskedasticity": (evaluation.heteroskedasticity, test),
         "error_by_price_quintile": (evaluation.error_by_price_quintile, test),
     }
@@ -113,6 +115,7 @@ def publish_profiles(rows: DataFrame, lake: Lake) -> None:
         "feature_correlations": profiling.correlations,
         "price_histogram": profiling.price_histogram,
         "price_density": profiling.price_density,
+        "price_scatter": profiling.price_scatter,
         "price_box_stats": profiling.price_box_stats,
     }
     map_concurrently(
@@ -129,7 +132,7 @@ def publish_anomalies(model: PriceModel, rows: DataFrame, lake: Lake) -> DataFra
 
 def publish_pricing(tables: Mapping[str, DataFrame], lake: Lake, order: Sequence[str]) -> None:
     """Fit the rate model on the four clean tables and write all that is priced with it to Gold."""
-    rows = anomalies.with_outlier_split(features.valid_rows(tables))
+    rows = anomalies.rows_to_check(tables)
     model = RateModel.fit(in_split(rows, "train"))
     offers = quotes.offers(tables["rooms"], tables["hotels"], order)
     publish_anomalies(model, rows, lake)

@@ -1,16 +1,18 @@
-"""The tables behind histograms, density curves and box plots of any numeric column."""
+"""The tables behind histograms, scatter plots, density curves and box plots of numeric columns."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.functions.arithmetic import count_sum, whole_quotient
-from innledger.functions.rows import small_table
-from innledger.operators.keys import lookup
-from innledger.operators.quantiles import QUARTILES, fences, grouped_quantiles
+from innledger.functions.arithmetic import whole_quotient
+from innledger.functions.rows import rows_of, small_table
+from innledger.operators.keys import combined_key
+from innledger.operators.quantiles import QUARTILES, Number, fences, grouped_quantiles
+from innledger.sources.scratch import materialize
 
 _HISTOGRAM = "bin_no int, bin_start double, bin_end double, row_count bigint"
 _DENSITY = "point_no int, point double, bandwidth double, density double"
@@ -19,41 +21,86 @@ _DENSITY = "point_no int, point double, bandwidth double, density double"
 _KERNEL_REACH = 39
 
 
+class _Extent(NamedTuple):
+    """The range that a column's bins cover; both ends are ``None`` if it has no values."""
+
+    low: Number | None
+    high: Number | None
+
+    def bin_no(self, column: str, bins: int) -> Column:
+        """A bin holds its start, and the last one its end too. Decimals are binned exactly."""
+        if self.low is None:
+            return F.lit(None).cast("int")
+        is_float = isinstance(self.low, float)
+        low, high = (end if is_float else Decimal(end) for end in self)
+        offset, width = (F.col(column) - low) * bins, F.lit(high - low)
+        whole_bins = F.floor(offset / width) if is_float else whole_quotient(offset, width)
+        return F.when(whole_bins >= bins, bins).otherwise(whole_bins + 1).cast("int")
+
+
+def _extents(rows: DataFrame, columns: Iterable[str]) -> dict[str, _Extent]:
+    """Each column's smallest and largest value, in one pass. A constant gets a range of 1."""
+    ends = [F.array(F.min(name), F.max(name)).alias(name) for name in columns]
+    extents = {}
+    for name, (low, high) in rows.agg(*ends).first().asDict().items():
+        if low is not None and low == high:
+            half = 0.5 if isinstance(low, float) else Decimal("0.5")
+            low, high = low - half, high + half
+        extents[name] = _Extent(low, high)
+    return extents
+
+
 def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     """Counts in ``bins`` bins of equal width from the smallest to the largest value.
 
-    A bin holds its start, and the last one its end too. Empty bins are listed. A constant
-    column is given a range of one unit. Decimals are binned in exact arithmetic.
+    Empty bins are listed.
     """
-    value = F.col(column)
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    if low is None:
+    extent = _extents(rows, [column])[column]
+    if extent.low is None:
         return small_table(rows.sparkSession, [], _HISTOGRAM)
-    is_float = isinstance(low, float)
-    if low == high:
-        half = 0.5 if is_float else Decimal("0.5")
-        low, high = low - half, high + half
-
-    offset, extent = (value - low) * bins, F.lit(high - low)
-    whole_bins = F.floor(offset / extent) if is_float else whole_quotient(offset, extent)
-    hits = rows.where(value.isNotNull()).select(
-        F.least(whole_bins + 1, F.lit(bins)).alias("bin_no"), F.lit(1).alias("hit")
-    )
-    every_bin = rows.sparkSession.range(1, bins + 1, numPartitions=1).select("id", F.lit(0))
-    width = float(high - low) / bins
+    hits = rows.dropna(subset=column).select(extent.bin_no(column, bins), F.lit(1))
+    every_bin = rows.sparkSession.range(1, bins + 1, numPartitions=1).withColumn("hit", F.lit(0))
+    low, width = float(extent.low), float(extent.high - extent.low) / bins
     return (
-        hits.union(every_bin)
-        .groupBy(F.col("bin_no").cast("int").alias("bin_no"))
+        every_bin.union(hits)
+        .groupBy(F.col("id").cast("int").alias("bin_no"))
         .agg(F.sum("hit").alias("row_count"))
         .select(
             "bin_no",
-            (float(low) + (F.col("bin_no") - 1) * width).alias("bin_start"),
-            (float(low) + F.col("bin_no") * width).alias("bin_end"),
+            (low + (F.col("bin_no") - 1) * width).alias("bin_start"),
+            (low + F.col("bin_no") * width).alias("bin_end"),
             "row_count",
         )
     )
 
 
+def scatter(rows: DataFrame, axes: Sequence[tuple[str, str]], bins: int = 30) -> DataFrame:
+    """A scatter plot for each pair of ``axes`` that stands for all rows, however many they are.
+
+    Both axes are cut into ``bins`` as in a histogram. The rows of a cell become one dot, with
+    their number and their mean position. Empty cells have no row.
+    """
+    extents = _extents(rows, {name for pair in axes for name in pair})
+    bin_nos = {name: extent.bin_no(name, bins) for name, extent in extents.items()}
+    dots = rows_of(
+        {
+            "x_name": F.lit(x),
+            "y_name": F.lit(y),
+            "x_bin": bin_nos[x],
+            "y_bin": bin_nos[y],
+            "x": F.col(x).cast("double"),
+            "y": F.col(y).cast("double"),
+        }
+        for x, y in axes
+    )
+    return (
+        rows.select(dots)
+        .dropna()
+        .groupBy("x_name", "y_name", "x_bin", "y_bin")
+        .agg(F.count("*").alias("row_count"), *(F.avg(axis).alias(f"{axis}_mean") for axis in "xy"))
+    )
+
+
 def density(
     rows: DataFrame, column: str, points: int = 200, resolution: int | None = None
 ) -> DataFrame:
@@ -103,24 +150,31 @@ def density(
 def box_stats(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group, the exact quartiles, the whiskers and the number of outliers.
 
-    Whiskers are the furthest values on or within the fences. The first of ``keys`` is text.
-    Rows with a null key or value are left out.
+    Whiskers are the furthest values on or within the fences. Rows with a null key or value are
+    left out.
     """
-    value, frequency = F.col("value"), F.col("frequency")
-    counts = (
-        rows.dropna(subset=[*keys, column])
-        .groupBy(*keys, F.col(column).alias("value"))
-        .agg(F.count("*").alias("frequency"))
+    value = F.col("value")
+    values = rows.dropna(subset=[*keys, column]).select(
+        *keys, combined_key(keys).alias("group"), F.col(column).alias("value")
+    )
+    lower, upper = fences(F.col("q1"), F.col("q3"))
+    boxes = materialize(
+        grouped_quantiles(values, QUARTILES).select(
+            "group",
+            *(F.col(name).cast("double") for name in QUARTILES),
+            lower.alias("lower"),
+            upper.alias("upper"),
+        )
     )
-    is_inside = value.between(*fences(F.col("q1"), F.col("q3")))
+    is_inside = value.between(F.col("lower"), F.col("upper"))
     return (
-        lookup(counts, grouped_quantiles(counts, keys, QUARTILES), keys)
+        values.join(boxes, "group")
         .groupBy(*keys)
         .agg(
-            F.sum(frequency).alias("row_count"),
-            *(F.max(name).cast("double").alias(name) for name in QUARTILES),
+            F.count("*").alias("row_count"),
+            *(F.max(name).alias(name) for name in QUARTILES),
             F.min(F.when(is_inside, value)).alias("whisker_low"),
             F.max(F.when(is_inside, value)).alias("whisker_high"),
-            count_sum(F.when(~is_inside, frequency)).alias("outlier_count"),
+            F.count_if(~is_inside).alias("outlier_count"),
         )
     )

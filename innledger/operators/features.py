@@ -30,7 +30,15 @@ MODEL_FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 ROW_KEY = ("line_no", "hotel_line_no")
 BUSINESS_IDS = ("booking_id", "customer_id", "hotel_id", "room_id")
-TRAINING_COLUMNS = (*BUSINESS_IDS, "status", "nights", TARGET, *MODEL_FEATURES, "hotel_country")
+TRAINING_COLUMNS = (
+    *ROW_KEY,
+    *BUSINESS_IDS,
+    "status",
+    "nights",
+    TARGET,
+    *MODEL_FEATURES,
+    "hotel_country",
+)
 
 # The key of each dimension, the prefix for its ambiguous columns, and what it contributes.
 _DIMENSIONS = {
@@ -108,20 +116,25 @@ def is_valid() -> Column:
     return (F.col(TARGET) > 0) & is_priceable()
 
 
-def joined_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The joined bookings with their features, valid or not.
+def joined_rows(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The joined bookings with their price, ``is_valid`` and those of ``columns`` that exist.
 
-    The result is materialized: every use takes several passes, which would repeat the joins.
-    Filters belong after it. Before it, Catalyst would copy the parsing of the dates into each
-    of their conditions.
+    ``columns`` may name any column of the ``star_join``, any stay feature, and ``split``. The
+    result is materialized, because every use takes several passes; name no more than is needed.
+    Filters belong after it, or Catalyst would copy the parsing of dates into each condition.
     """
     rows = with_stay_features(star_join(tables))
-    return materialize(rows.select(*present(rows, ROW_KEY + TRAINING_COLUMNS)))
+    if "split" in columns:
+        rows = with_split(rows)
+    kept = dict.fromkeys(present(rows, [*columns, TARGET]))
+    return materialize(rows.select(*kept, is_valid().alias("is_valid")))
 
 
-def valid_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The valid joined bookings with their features, price outliers included."""
-    return joined_rows(tables).where(is_valid())
+def valid_rows(
+    tables: Mapping[str, DataFrame], columns: Sequence[str] = TRAINING_COLUMNS
+) -> DataFrame:
+    """The valid ``joined_rows``, price outliers included."""
+    return joined_rows(tables, columns).where("is_valid").drop("is_valid")
 
 
 def price_quartiles(valid: DataFrame) -> tuple[Column, Column]:
@@ -135,9 +148,11 @@ def is_ordinary_price(valid: DataFrame) -> Column:
     return F.col(TARGET).between(*fences(*price_quartiles(valid)))
 
 
-def training_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The valid joined bookings without price outliers."""
-    valid = valid_rows(tables)
+def training_rows(
+    tables: Mapping[str, DataFrame], columns: Sequence[str] = TRAINING_COLUMNS
+) -> DataFrame:
+    """The valid ``joined_rows`` without price outliers."""
+    valid = valid_rows(tables, columns)
     return valid.where(is_ordinary_price(valid))
 
 

@@ -12,9 +12,13 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from innledger.functions.arithmetic import clamp, ratio
+from innledger.functions.rows import small_table
+from innledger.sources.scratch import materialize
+
 Number = Decimal | float
 
 QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.5"), "q3": Decimal("0.75")}
@@ -48,9 +52,8 @@ def quantiles(
     thousandfold until it holds a single value. Prices take two passes. Only band counts are
     collected, and their number does not depend on the number of rows.
     """
-    value = F.col(column)
-    values = rows.select(value).where(value.isNotNull())
-    bands = _count_bands(values, F.struct(F.lit(0).alias("base"), _band_of(value).alias("slice")))
+    values = rows.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    bands = _count_slices(values.withColumns({"base": F.lit(0), "slice": _band_of(F.col("value"))}))
     if not bands:
         return [None] * len(probabilities)
 
@@ -59,7 +62,7 @@ def quantiles(
     wanted = {rounded(position) for position in positions for rounded in (math.floor, math.ceil)}
     found = _bands_holding(wanted, bands)
     while unsettled := {rank: band for rank, band in found.items() if band.low < band.high}:
-        finer = _count_bands(values, _slice_of(value, sorted(set(unsettled.values()))))
+        finer = _count_slices(_sliced(values, set(unsettled.values())))
         found |= _bands_holding(set(unsettled), finer)
 
     def interpolate(position: Decimal) -> Number:
@@ -70,77 +73,73 @@ def quantiles(
     return [interpolate(position) for position in positions]
 
 
-def _count_bands(values: DataFrame, place: Column) -> list[_Band]:
-    """Count ``values`` by ``place``: the first rank of the enclosing band, and a slice of it."""
-    value = values.columns[0]
-    counts = values.groupBy(place.alias("place")).agg(F.count("*"), F.min(value), F.max(value))
+def _sliced(values: DataFrame, bands: set[_Band]) -> DataFrame:
+    """The ``values`` in ``bands``, each with its band's first rank as ``base`` and its ``slice``.
+
+    What is broadcast holds at most two rows per probability.
+    """
+    kind = values.schema["value"].dataType.simpleString()
+    bounds = small_table(
+        values.sparkSession, bands, f"base bigint, size bigint, low {kind}, high {kind}"
+    )
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    is_inside = (_band_of(value) == _band_of(low)) & value.between(low, high)
+    return values.join(F.broadcast(bounds), is_inside).withColumn(
+        "slice", F.floor(ratio(value - low, high - low) * _SLICES_PER_BAND)
+    )
+
+
+def _count_slices(sliced: DataFrame) -> list[_Band]:
+    counts = sliced.groupBy("base", "slice").agg(F.count("*"), F.min("value"), F.max("value"))
     bands, next_rank = [], 0
-    for (base, _), size, low, high in sorted(row for row in counts.collect() if row.place):
+    for base, _, size, low, high in sorted(counts.collect()):
         next_rank = max(next_rank, base)
         bands.append(_Band(next_rank, size, low, high))
         next_rank += size
     return bands
 
 
-def _slice_of(value: Column, bands: Sequence[_Band]) -> Column:
-    """The place of a value in one of the sorted ``bands``, found by bisection, or null."""
-    if len(bands) > 1:
-        middle = len(bands) // 2
-        lower, upper = _slice_of(value, bands[:middle]), _slice_of(value, bands[middle:])
-        return F.when(value < bands[middle].low, lower).otherwise(upper)
-    (band,) = bands
-    share = (value - band.low).cast("double") / float(band.high - band.low)
-    base = F.lit(band.first_rank).cast("bigint")
-    place = F.struct(base.alias("base"), F.floor(share * _SLICES_PER_BAND).alias("slice"))
-    return F.when(value.between(band.low, band.high), place)
-
-
 def _bands_holding(ranks: set[int], bands: Sequence[_Band]) -> dict[int, _Band]:
     starts = [band.first_rank for band in bands]
     return {rank: bands[bisect_right(starts, rank) - 1] for rank in ranks}
 
 
-def grouped_quantiles(
-    counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, Decimal]
-) -> DataFrame:
-    """One row per group with a column for each named probability, for any number of groups.
+def grouped_quantiles(values: DataFrame, probabilities: Mapping[str, Decimal]) -> DataFrame:
+    """One row per ``group`` with the named quantiles of ``value``, for any number of groups.
 
-    ``counts`` has a row per group and ``value`` with its ``frequency``, none of them null.
-    One window runs over a group's bands and one over the distinct values of a single band,
-    so neither grows with the rows of a group.
+    Neither column may be null. One pass counts each group's bands, and a second the distinct
+    values of the bands in which a wanted rank falls. Both count on the map side, so neither the
+    shuffles nor the windows grow with the rows of a group.
     """
-    banded = counts.withColumn("band", _band_of(F.col("value")))
-    group = Window.partitionBy(*keys)
-    positions = {name: F.col("last_rank") * p for name, p in probabilities.items()}
-
-    def ranks_before(window: Window, size: str) -> Column:
-        running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(size).over(running) - F.col(size)
-
-    start, size = F.col("band_rank"), F.col("band_size")
-    is_wanted = [(at > start - 1) & (at < start + size) for at in positions.values()]
-    wanted_bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("frequency").alias("band_size"))
-        .withColumn("band_rank", ranks_before(group.orderBy("band"), "band_size"))
-        .withColumn("last_rank", F.sum("band_size").over(group) - 1)
-        .where(F.array_contains(F.array(*is_wanted), True))
-    )
-    within_band = Window.partitionBy(*keys, "band").orderBy("value")
-    ranked = banded.join(wanted_bands, [*keys, "band"]).withColumn(
-        "first_rank", start + ranks_before(within_band, "frequency")
+    band, size, first_rank = _band_of(F.col("value")), F.col("count"), F.col("first_rank")
+    group = Window.partitionBy("group")
+
+    def ranks_before(order: WindowSpec) -> Column:
+        return F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size
+
+    def share(probability: Decimal) -> Column:
+        """The weight in a quantile of ``size`` ranks: 1 if it is among them, 0 a rank away."""
+        position = F.col("last_rank") * probability
+        distance = F.greatest(first_rank - position, position - (first_rank + size - 1))
+        return clamp(1 - distance, 0, 1).cast("decimal(10,9)")
+
+    shares = {name: share(probability) for name, probability in probabilities.items()}
+    banded = values.withColumn("band", band)
+    wanted_bands = materialize(
+        banded.groupBy("group", "band")
+        .count()
+        .withColumn("first_rank", ranks_before(group.orderBy("band")))
+        .withColumn("last_rank", F.sum(size).over(group) - 1)
+        .where(F.array_max(F.array(*shares.values())) > 0)
     )
-
-    def value_at(rank: Column) -> Column:
-        holds_rank = (rank - F.col("first_rank")).between(0, F.col("frequency") - 1)
-        return F.max(F.when(holds_rank, F.col("value")))
-
-    def interpolate(position: Column) -> Column:
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
-
-    return ranked.groupBy(*keys).agg(
-        *(interpolate(position).alias(name) for name, position in positions.items())
+    within_band = Window.partitionBy("group", first_rank).orderBy("value")
+    return (
+        banded.join(wanted_bands, ["group", "band"])
+        .groupBy("group", first_rank, "last_rank", "value")
+        .count()
+        .withColumn("first_rank", first_rank + ranks_before(within_band))
+        .groupBy("group")
+        .agg(*(F.sum(F.col("value") * weight).alias(name) for name, weight in shares.items()))
     )
 
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators.features import ROW_KEY, TARGET, in_split
-from innledger.plans.inputs import split_rows
+from innledger.plans.inputs import training_rows
 from innledger.pricing import evaluation
-from innledger.pricing.baseline import baseline_predictions
+from innledger.pricing.baseline import BASELINE_INPUTS, baseline_predictions
 from innledger.pricing.evaluation import PREDICTION, RESIDUAL
 from innledger.sources.scratch import materialize
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baseline_predictions(split_rows(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return baseline_predictions(training_rows(spark, data_dir, *columns, *BASELINE_INPUTS))
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def _stored_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row priced at the nightly rate of its stars, room type and season."""
     prices = (TARGET, "nightly_rate", PREDICTION, RESIDUAL, "price_difference_pct")
-    return _scored(spark, data_dir).select(*ROW_KEY, "hotel_id", "split", *prices)
+    ids = (*ROW_KEY, "hotel_id")
+    return _scored(spark, data_dir, *ids).select(*ids, "split", *prices)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,11 @@ def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residual_density(_stored_held_out(spark, data_dir))
 
 
+def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter plots of held-out predictions against actual prices and against their errors."""
+    return evaluation.prediction_scatter(_stored_held_out(spark, data_dir))
+
+
 def heteroskedasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether held-out errors spread much wider for dear predictions than for cheap ones."""
     return evaluation.heteroskedasticity(_stored_held_out(spark, data_dir))
@@ -81,4 +87,4 @@ def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hotel sells above or below the price expected of it."""
-    return evaluation.hotel_price_gap(_scored(spark, data_dir))
+    return evaluation.hotel_price_gap(_scored(spark, data_dir, "hotel_id"))

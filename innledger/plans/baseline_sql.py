@@ -3,7 +3,14 @@
 from statistics import NormalDist
 
 from innledger.plans.kpis_sql import total
-from innledger.plans.model_input_sql import SPLIT_ROWS, box_stats, density, histogram, quantile
+from innledger.plans.model_input_sql import (
+    SPLIT_ROWS,
+    box_stats,
+    density,
+    histogram,
+    quantile,
+    scatter,
+)
 
 _RATE = """((200 * sum(total_amount))::HUGEINT + sum(duration_of_stay))
     // (2 * sum(duration_of_stay)) * 0.01"""
@@ -79,6 +86,10 @@ RESIDUAL_HISTOGRAM = histogram(_HELD_OUT, "price_difference", 30)
 
 EXACT_RESIDUAL_DENSITY = density(_HELD_OUT, "price_difference", "residual")
 
+PREDICTION_SCATTER = scatter(
+    _HELD_OUT, [("total_amount", "predicted_price"), ("predicted_price", "price_difference")]
+)
+
 HETEROSKEDASTICITY = f"""
 WITH held_out AS MATERIALIZED ({_HELD_OUT}),
 cuts AS (

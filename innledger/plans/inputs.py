@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators import features
 from innledger.operators.cleaning import clean_tables
+from innledger.pricing.rates import RateModel
 from innledger.session import map_concurrently
 from innledger.sources import archive
 from innledger.sources.exports import read_export, read_exports
@@ -32,9 +33,15 @@ def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return clean(spark, data_dir, *features.STAR_TABLES)
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price model's training rows with their split."""
-    return features.with_split(features.training_rows(star_tables(spark, data_dir)))
+def training_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The price model's training rows with their price and the named ``columns``."""
+    return features.training_rows(star_tables(spark, data_dir), columns)
+
+
+def rate_model(spark: SparkSession, data_dir: str) -> RateModel:
+    """The rate model, fitted on the train split."""
+    rows = training_rows(spark, data_dir, "split", *features.MODEL_FEATURES)
+    return RateModel.fit(features.in_split(rows, "train"))
 
 
 def lake_with(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> Lake:

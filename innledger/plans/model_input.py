@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from innledger import schemas
 from innledger.operators import cleaning, features, profiling
-from innledger.operators.features import ROW_KEY, in_split
+from innledger.operators.features import ROW_KEY, TARGET, in_split
 from innledger.operators.keys import union_all
-from innledger.plans.inputs import clean_table, split_rows, star_tables
+from innledger.plans.inputs import clean_table, star_tables, training_rows
 from innledger.pricing.encoding import OneHot, Scaling
 from innledger.session import map_concurrently
 from innledger.sources.exports import read_exports
@@ -52,19 +52,19 @@ def training_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the repeatable 80/20 split on which each training row falls."""
-    return split_rows(spark, data_dir).select(*ROW_KEY, "booking_id", "split")
+    return training_rows(spark, data_dir, *ROW_KEY, "booking_id", "split").drop(TARGET)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features as z-scores by the mean and spread of the train split."""
-    rows = split_rows(spark, data_dir)
+    rows = training_rows(spark, data_dir, *ROW_KEY, "split", *features.NUMERIC_FEATURES)
     z_scores = Scaling.fit(in_split(rows, "train"), features.NUMERIC_FEATURES).z_scores()
     return rows.select(*ROW_KEY, "split", *(z.alias(f"{name}_z") for name, z in z_scores.items()))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator that each categorical feature sets, among those of the train split."""
-    rows = split_rows(spark, data_dir)
+    rows = training_rows(spark, data_dir, *ROW_KEY, "split", *features.CATEGORICAL_FEATURES)
     one_hot = OneHot.fit(in_split(rows, "train"), features.CATEGORICAL_FEATURES)
     return rows.select(
         *ROW_KEY,
@@ -76,37 +76,43 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of each model feature."""
-    return profiling.null_profile(price_training_rows(spark, data_dir))
+    return profiling.null_profile(training_rows(spark, data_dir, *features.MODEL_FEATURES))
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, extremes and spread of the prices that the model learns from."""
-    return profiling.target_profile(price_training_rows(spark, data_dir))
+    return profiling.target_profile(training_rows(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the price moves with each numeric feature."""
-    return profiling.correlations(price_training_rows(spark, data_dir))
+    return profiling.correlations(training_rows(spark, data_dir, *profiling.CORRELATED_FEATURES))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of prices in 50 bins of equal width."""
-    return profiling.price_histogram(price_training_rows(spark, data_dir))
+    return profiling.price_histogram(training_rows(spark, data_dir))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve of prices."""
-    return profiling.price_density(price_training_rows(spark, data_dir))
+    return profiling.price_density(training_rows(spark, data_dir))
+
+
+def price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter plots of the price against each numeric feature, as grids of counts."""
+    return profiling.price_scatter(training_rows(spark, data_dir, *profiling.CORRELATED_FEATURES))
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of prices overall and by room type, country, season and status."""
-    return profiling.price_box_stats(price_training_rows(spark, data_dir))
+    return profiling.price_box_stats(training_rows(spark, data_dir, *profiling.PRICE_DIMENSIONS))
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles and outlier fences from a single-pass sketch."""
-    return profiling.approximate_fences(features.valid_rows(star_tables(spark, data_dir)))
+    prices = features.valid_rows(star_tables(spark, data_dir), [TARGET])
+    return profiling.approximate_fences(prices)
 
 
 def approx_hotel_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

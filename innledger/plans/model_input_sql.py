@@ -1,5 +1,7 @@
 """The price model's input and its profiles restated in DuckDB SQL over the raw tables."""
 
+from collections.abc import Iterable
+
 from innledger.operators.features import MODEL_FEATURES, NUMERIC_FEATURES
 from innledger.operators.profiling import CORRELATED_FEATURES
 from innledger.plans.cleaning_sql import CLEAN_BOOKINGS, CLEAN_TABLES, typed_bookings
@@ -24,6 +26,26 @@ def histogram(rows: str, money: str, bins: int) -> str:
     FROM items, extent, range(1, {bins} + 1) AS bins (n) GROUP BY n, lo, hi"""
 
 
+def scatter(rows: str, axes: Iterable[tuple[str, str]]) -> str:
+    """SQL for scatter plots in 30 by 30 cells, worked out in whole hundredths."""
+    dots = " UNION ALL ".join(
+        f"""SELECT '{x}' AS x_name, '{y}' AS y_name, ({x}::DECIMAL(18, 2) * 100)::HUGEINT AS x,
+            ({y}::DECIMAL(18, 2) * 100)::HUGEINT AS y FROM items"""
+        for x, y in axes
+    )
+    bins = ", ".join(
+        f"""least(30, 1 + coalesce(30 * ({axis} - min({axis}) OVER plot)
+            // nullif(max({axis}) OVER plot - min({axis}) OVER plot, 0), 15))::INT AS {axis}_bin"""
+        for axis in "xy"
+    )
+    return f"""
+    WITH items AS MATERIALIZED ({rows}),
+    cells AS (SELECT *, {bins} FROM ({dots}) WINDOW plot AS (PARTITION BY x_name, y_name))
+    SELECT x_name, y_name, x_bin, y_bin, count(*) AS row_count, avg(x) / 100 AS x_mean,
+        avg(y) / 100 AS y_mean
+    FROM cells WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
+
+
 def density(rows: str, money: str, point: str) -> str:
     """SQL for an exact Gaussian kernel density at 200 points."""
     return f"""
@@ -169,6 +191,8 @@ PRICE_HISTOGRAM = histogram(PRICE_TRAINING_ROWS, "total_amount", 50)
 
 PRICE_DENSITY = density(PRICE_TRAINING_ROWS, "total_amount", "price")
 
+PRICE_SCATTER = scatter(PRICE_TRAINING_ROWS, [(x, "total_amount") for x in CORRELATED_FEATURES])
+
 _PRICES_BY_CATEGORY = f"""
 UNPIVOT (
     SELECT total_amount AS x, room_type_desc, hotel_country, season, status, 'all' AS "all"

@@ -5,8 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger.operators.features import in_split
-from innledger.plans.inputs import clean, clean_table, split_rows
+from innledger.plans.inputs import clean, clean_table, rate_model
 from innledger.pricing.rates import RateModel
 from innledger.sources.exports import read_export, read_exports
 from innledger.sources.lake import Lake
@@ -72,7 +71,7 @@ def stream_overbooking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages, each priced on arrival by a saved model."""
     folder = scratch_folder(spark, "model")
-    RateModel.fit(in_split(split_rows(spark, data_dir), "train")).save(folder)
+    rate_model(spark, data_dir).save(folder)
     dimensions = clean(spark, data_dir, "rooms", "hotels")
     stream = partial(scoring.price_scoring_stream, model=RateModel.load(folder), **dimensions)
     lake = _backfilled(spark, data_dir, stream, "booking_changes")

@@ -1,5 +1,7 @@
 """Bookings whose price is far from what the model expects."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from innledger.operators import features
 from innledger.operators.features import TARGET
 from innledger.pricing.evaluation import PREDICTION, PriceModel
 
+_KEPT = (*features.ROW_KEY, "booking_id", "hotel_id", "split", TARGET)
+
 
-def with_outlier_split(valid: DataFrame) -> DataFrame:
-    """Valid rows with their ``split``, which is 'outlier' for those kept out of training."""
-    split = F.when(features.is_ordinary_price(valid), features.split_label()).otherwise("outlier")
+def rows_to_check(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The valid rows of four clean tables; ``split`` is 'outlier' where training skips them."""
+    valid = features.valid_rows(tables, _KEPT + features.MODEL_FEATURES)
+    split = F.when(features.is_ordinary_price(valid), F.col("split")).otherwise("outlier")
     return valid.withColumn("split", split)
 
 
@@ -23,9 +28,8 @@ def price_anomalies(model: PriceModel, rows: DataFrame, tolerance: float = 2.0)
     """
     price_ratio = ratio(F.col(TARGET), F.col(PREDICTION))
     anomaly = F.when(price_ratio > tolerance, "high").when(price_ratio < 1 / tolerance, "low")
-    kept = (*features.ROW_KEY, "booking_id", "hotel_id", "split", TARGET)
     return model.predict(rows).select(
-        *features.present(rows, kept),
+        *features.present(rows, _KEPT),
         PREDICTION,
         price_ratio.alias("price_ratio"),
         anomaly.otherwise("none").alias("anomaly"),

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import whole_quotient
 from innledger.operators.features import TARGET, in_split
-from innledger.operators.keys import combined_key, lookup
+from innledger.operators.keys import combined_key
 from innledger.pricing.evaluation import PREDICTION, with_residuals
 from innledger.schemas import MONEY
+from innledger.sources.scratch import materialize
 
 RATE_GROUP = ("stars", "room_type_desc", "season")
+BASELINE_INPUTS = ("split", "duration_of_stay", *RATE_GROUP)
 
 
 def baseline_predictions(rows: DataFrame, group: Sequence[str] = RATE_GROUP) -> DataFrame:
@@ -20,18 +22,31 @@ def baseline_predictions(rows: DataFrame, group: Sequence[str] = RATE_GROUP) ->
     A group without train rows takes the overall rate, and no prediction exceeds the dearest
     train row. Without any train rows there is nothing to predict from, and no result.
     """
-    train = in_split(rows, "train")
-    nights = F.sum("duration_of_stay")
-    cents_half_up = whole_quotient(200 * F.sum(TARGET) + nights, 2 * nights)
-    rate = (cents_half_up.cast("decimal(14,0)") / 100).cast(MONEY)
-
-    overall_rate, ceiling = map(F.lit, train.agg(rate, F.max(TARGET)).first())
+    # Stored, the groups have a known size, so Spark can broadcast them before it shuffles a row.
+    groups = materialize(
+        in_split(rows, "train")
+        .groupBy(*group)
+        .agg(
+            F.sum(TARGET).alias("amount"),
+            F.sum("duration_of_stay").alias("nights"),
+            F.max(TARGET).alias("dearest"),
+        )
+    )
+    overall = groups.agg(_nightly_rate(F.sum("amount"), F.sum("nights")), F.max("dearest"))
+    overall_rate, ceiling = map(F.lit, overall.first())
     rate_group = combined_key(group).alias("rate_group")
-    rates = train.groupBy(*group).agg(rate.alias("group_rate")).select(rate_group, "group_rate")
-    nightly_rate = F.coalesce("group_rate", overall_rate).cast(MONEY)
+    rates = groups.select(rate_group, _nightly_rate(F.col("amount"), F.col("nights")).alias("rate"))
+    nightly_rate = F.coalesce("rate", overall_rate).cast(MONEY)
     prediction = F.least(nightly_rate * F.col("duration_of_stay"), ceiling).cast(MONEY)
     return with_residuals(
-        lookup(rows.select("*", rate_group), rates, "rate_group", "left")
+        rows.select("*", rate_group)
+        .join(rates, "rate_group", "left")
         .where(overall_rate.isNotNull())
         .select(*rows.columns, nightly_rate.alias("nightly_rate"), prediction.alias(PREDICTION))
     )
+
+
+def _nightly_rate(amount: Column, nights: Column) -> Column:
+    """``amount`` over ``nights``, rounded to cents with halves up."""
+    cents = whole_quotient(200 * amount + nights, 2 * nights)
+    return (cents.cast("decimal(14,0)") / 100).cast(MONEY)

@@ -164,6 +164,11 @@ def residual_density(scored: DataFrame) -> DataFrame:
     return curve.withColumnRenamed("point", "residual")
 
 
+def prediction_scatter(scored: DataFrame) -> DataFrame:
+    """Scatter plots of predicted against actual prices and of residuals against predictions."""
+    return distributions.scatter(scored, [(TARGET, PREDICTION), (PREDICTION, RESIDUAL)])
+
+
 def heteroskedasticity(scored: DataFrame) -> DataFrame:
     """One row: the residuals' spread in the dearest third of predictions against the cheapest."""
     low_cut, high_cut = map(F.lit, quantiles(scored, PREDICTION, SPREAD_CUTS))
@@ -201,8 +206,8 @@ def error_by_price_quintile(
         mean(F.col("error")).alias("mean_error"),
         sample_deviation(F.col("error")).alias("std_error"),
     )
-    boxes = distributions.box_stats(errors, ["label", "quintile"], "error").drop("row_count")
-    return moments.join(boxes, ["quintile", "label"])
+    boxes = distributions.box_stats(errors, ["quintile"], "error").drop("row_count")
+    return moments.join(boxes, "quintile")
 
 
 def error_by_price_band(

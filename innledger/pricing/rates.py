@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from innledger.functions.arithmetic import clamp, mean
 from innledger.operators.features import CATEGORICAL_FEATURES, TARGET
 from innledger.pricing.encoding import Encoding
 from innledger.pricing.evaluation import PREDICTION
-from innledger.sources.scratch import materialize
+from innledger.sources.scratch import cached, materialize
 from innledger.sources.storage import Location
 
 _NUMERIC = ("log_nights", "lead_band", "max_occupancy")
@@ -32,7 +32,8 @@ class RateModel:
     """A Poisson regression with log link, which estimates the mean price without bias."""
 
     encoding: Encoding
-    regression: GeneralizedLinearRegressionModel
+    intercept: float
+    coefficients: list[float]
 
     @classmethod
     def fit(cls, train: DataFrame) -> RateModel:
@@ -49,22 +50,26 @@ class RateModel:
         solver = GeneralizedLinearRegression(
             family="poisson", labelCol=TARGET, weightCol="weight", regParam=_SHRINKAGE, tol=1e-3
         )
-        return cls(encoding, solver.fit(cells.withColumn("features", encoding.vector())))
+        examples = cells.select(TARGET, "weight", encoding.vector().alias("features"))
+        with cached(examples):
+            fitted = solver.fit(examples)
+        return cls(encoding, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Priceable ``rows`` with ``predicted_price``, held within the prices of the train rows."""
-        encoded = _with_logarithms(rows).withColumn("features", self.encoding.vector())
-        estimate = clamp(F.col("prediction"), *self.encoding.price_range)
-        return self.regression.transform(encoded).select(*rows.columns, estimate.alias(PREDICTION))
+        estimate = F.exp(self.intercept + self.encoding.dot(self.coefficients))
+        price = clamp(F.col(PREDICTION), *self.encoding.price_range)
+        estimated = _with_logarithms(rows).withColumn(PREDICTION, estimate)
+        return estimated.select(*rows.columns, price.alias(PREDICTION))
 
     def save(self, folder: Location) -> None:
-        self.regression.save((folder / "regression").uri)
+        weights = {"intercept": self.intercept, "coefficients": self.coefficients}
+        (folder / "weights.json").write_json(weights)
         self.encoding.save(folder)
 
     @classmethod
     def load(cls, folder: Location) -> RateModel:
-        regression = GeneralizedLinearRegressionModel.load((folder / "regression").uri)
-        return cls(Encoding.load(folder), regression)
+        return cls(Encoding.load(folder), **(folder / "weights.json").read_json())
 
 
 def _with_logarithms(rows: DataFrame) -> DataFrame:

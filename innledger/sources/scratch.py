@@ -55,6 +55,16 @@ def materialized(
         yield _store(rows, folder, *partition_by)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _store(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
     path = (folder / "rows").uri
     rows.write.partitionBy(*partition_by).parquet(path)

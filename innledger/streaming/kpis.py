@@ -16,7 +16,7 @@ from innledger.operators.keys import keep_last, lookup, union_all
 from innledger.operators.overbooking import STAY
 from innledger.schemas import VERSION_ORDER
 from innledger.sources.lake import Lake
-from innledger.sources.scratch import materialized
+from innledger.sources.scratch import cached, materialized
 from innledger.streaming.job import StreamJob, once_per_message
 from innledger.streaming.state import History, added_up, running_totals
 
@@ -75,8 +75,7 @@ def cancellation_rate_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Cached, so that the second write does not run the stateful deduplication again.
-        batch = batch.persist()
-        try:
+        with cached(batch):
             lake.live("silver", "late_messages").write(batch.where(is_late), batch_id)
             deltas = batch.groupBy(week, "source").agg(
                 F.count_if(~is_late).alias("message_count"),
@@ -85,8 +84,6 @@ def cancellation_rate_stream(
             )
             weeks = running_totals(gold, batch_id, deltas, ["week_start", "source"])
             gold.write(weeks.withColumn("cancelled_pct", share), batch_id)
-        finally:
-            batch.unpersist()
 
     messages = once_per_message(changes.dropna(subset="source"))
     return StreamJob(messages, lake.progress("weekly_cancellations"), update)

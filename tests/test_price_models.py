@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from innledger.jobs import price_model
-from innledger.operators.features import MODEL_FEATURES, ROW_KEY, in_split
+from innledger.operators.features import MODEL_FEATURES, ROW_KEY, TRAINING_COLUMNS, in_split
 from innledger.plans import models, streams
 from innledger.plans.baseline_sql import REGRESSION_METRICS
-from innledger.plans.inputs import split_rows, star_tables
+from innledger.plans.inputs import star_tables, training_rows
 from innledger.plans.model_input_sql import SPLIT_ROWS, VALID_ROWS
 from innledger.plans.streams_sql import PRICEABLE_MESSAGES
 from innledger.pricing import experiments
@@ -27,7 +27,7 @@ SMALL_FOREST = ForestSettings(trees=28, max_depth=9)
 
 @pytest.fixture(scope="module")
 def rows(spark, data_dir):
-    return split_rows(spark, data_dir)
+    return training_rows(spark, data_dir, *TRAINING_COLUMNS, "split")
 
 
 @pytest.fixture(scope="module")
