@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_
 from innledger.pricing.forest import ForestSettings, PriceForest
 from innledger.pricing.rates import RateModel
 from innledger.pricing.registry import ModelRegistry
-from innledger.session import map_concurrently
 from innledger.sources.lake import Lake
 from innledger.sources.scratch import materialize
 
@@ -80,23 +80,18 @@ def publish_diagnostics(predictions: DataFrame, lake: Lake) -> DataFrame:
     held_out = in_split(features.with_split(predictions), "test")
     test = materialize(held_out.select(TARGET, PREDICTION, RESIDUAL))
     diagnostics = {
-        "prediction_summary": (evaluation.prediction_summary, predictions),
-        "error_by_price_band": (evaluation.error_by_price_band, predictions),
-        "residual_summary": (evaluation.residual_summary, test),
-        "residual_normality": (evaluation.residual_normality, test),
-        "residual_histogram": (evaluation.residual_histogram, test),
-        "residual_density": (evaluation.residual_density, test),
-        "residual_qq": (evaluation.residual_qq, test),
-        "prediction_scatter": (evaluation.prediction_scatter, test),
-        "heteroskedasticity": (evaluation.heteroskedasticity, test),
-        "error_by_price_quintile": (evaluation.error_by_price_quintile, test),
+        "prediction_summary": partial(evaluation.prediction_summary, predictions),
+        "error_by_price_band": partial(evaluation.error_by_price_band, predictions),
+        "residual_summary": partial(evaluation.residual_summary, test),
+        "residual_normality": partial(evaluation.residual_normality, test),
+        "residual_histogram": partial(evaluation.residual_histogram, test),
+        "residual_density": partial(evaluation.residual_density, test),
+        "residual_qq": partial(evaluation.residual_qq, test),
+        "prediction_scatter": partial(evaluation.prediction_scatter, test),
+        "heteroskedasticity": partial(evaluation.heteroskedasticity, test),
+        "error_by_price_quintile": partial(evaluation.error_by_price_quintile, test),
     }
-
-    def write(name: str) -> None:
-        diagnose, rows = diagnostics[name]
-        lake.gold(name).replace(diagnose(rows))
-
-    map_concurrently(lake.spark, write, diagnostics)
+    lake.publish("gold", diagnostics)
     one_liners = lake.read(
         "gold", "prediction_summary", "residual_summary", "residual_normality", "heteroskedasticity"
     )
@@ -118,9 +113,7 @@ def publish_profiles(rows: DataFrame, lake: Lake) -> None:
         "price_scatter": profiling.price_scatter,
         "price_box_stats": profiling.price_box_stats,
     }
-    map_concurrently(
-        lake.spark, lambda name: lake.gold(name).replace(profiles[name](rows)), profiles
-    )
+    lake.publish("gold", {name: partial(profile, rows) for name, profile in profiles.items()})
 
 
 def publish_anomalies(model: PriceModel, rows: DataFrame, lake: Lake) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 
 from innledger.jobs import bronze, gold, silver
 from innledger.jobs.journal import RunJournal, exclusive_lease
+from innledger.operators.cleaning import STANDARD_SPELLING, Spelling
 from innledger.schemas import LANDING_ORDER
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
@@ -17,6 +18,7 @@ def full_refresh(
     run_time: datetime,
     *,
     order: Sequence[str] = LANDING_ORDER,
+    spelling: Spelling = STANDARD_SPELLING,
     resume: bool = True,
     should_stop: Callable[[str], bool] = lambda stage: False,
 ) -> dict[str, int]:
@@ -27,12 +29,12 @@ def full_refresh(
     ingestion date; pass ``resume=False`` to start over, as after correcting a delivery.
     ``should_stop`` is asked before each stage and ends the run with ``RunStopped``.
     """
-    with exclusive_lease(lake.root / "_leases"):
+    with exclusive_lease(lake.leases):
         journal = RunJournal.open(
             lake.root / "_runs", run_time, resume=resume, should_stop=should_stop
         )
         journal.run(lake.spark, {"bronze": partial(bronze.ingest, landing, lake, journal.run_time)})
-        silver.refresh(lake, order, run=journal.run)
+        silver.refresh(lake, order, spelling, run=journal.run)
         kpi_rows = gold.publish(lake, run=journal.run)
         journal.finish()
     return kpi_rows

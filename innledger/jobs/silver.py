@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from innledger import schemas
 from innledger.jobs.stages import Stages, run_directly
 from innledger.operators import cleaning, quality
+from innledger.operators.cleaning import STANDARD_SPELLING, Spelling
 from innledger.operators.records import INGESTION_DATE
 from innledger.schemas import LANDING_ORDER
 from innledger.sources.lake import Lake
@@ -21,23 +22,32 @@ class MissingColumnError(ValueError):
     """A Bronze table lacks a column that cleaning needs."""
 
 
-def read_bronze(lake: Lake, order: Sequence[str] = LANDING_ORDER) -> dict[str, DataFrame]:
-    """The five Bronze tables, checked to be there with all their columns."""
+def read_bronze(
+    lake: Lake, order: Sequence[str] = LANDING_ORDER, spelling: Spelling = STANDARD_SPELLING
+) -> dict[str, DataFrame]:
+    """The five Bronze tables in standard spelling, checked to be there with all their columns."""
     bronze = lake.read("bronze", *schemas.TABLES)
     for table, rows in bronze.items():
         needed = {*schemas.TABLES[table], INGESTION_DATE}
         needed.update(order if table in _ORDERED_TABLES else ())
         if missing := sorted(needed - set(rows.columns)):
             raise MissingColumnError(f"Bronze table {table} lacks {', '.join(missing)}")
-    return {table: cleaning.apply_types(rows, schemas.LINE_NO) for table, rows in bronze.items()}
+        rows = spelling.standardise(rows, schemas.TABLES[table])
+        bronze[table] = cleaning.apply_types(rows, schemas.LINE_NO)
+    return bronze
 
 
-def refresh(lake: Lake, order: Sequence[str] = LANDING_ORDER, run: Stages = run_directly) -> None:
+def refresh(
+    lake: Lake,
+    order: Sequence[str] = LANDING_ORDER,
+    spelling: Spelling = STANDARD_SPELLING,
+    run: Stages = run_directly,
+) -> None:
     """Replace the five Silver tables. Nothing is written unless all of Bronze is usable.
 
     ``order`` names the columns that decide which of several rows is the first.
     """
-    bronze = read_bronze(lake, order)
+    bronze = read_bronze(lake, order, spelling)
     payments = bronze.pop("payments")
     cleaned = cleaning.clean_tables(bronze, order)
     run(

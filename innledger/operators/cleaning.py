@@ -1,6 +1,7 @@
 """The rules that turn raw rows into Silver rows. Cleaning a clean table changes nothing."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,38 @@ from innledger.operators.keys import keep_first, keep_last, lookup
 from innledger.schemas import EXPORT_ORDER
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """How senders write values, where that is not empty for missing and ``YYYY-MM-DD`` for a day.
+
+    Attributes:
+        null_words: Texts that stand for a missing value, such as 'N/A'. There are none by
+            default, because 'NA' is a country and 'Null' a name.
+        date_format: A second pattern by which dates are read, such as 'dd/MM/yyyy'.
+    """
+
+    null_words: Sequence[str] = ()
+    date_format: str | None = None
+
+    def standardise(self, rows: DataFrame, columns: schemas.Columns) -> DataFrame:
+        """Rewrite those of ``columns`` that are still text in the standard spelling."""
+        texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
+        if self.null_words:
+            rows = rows.replace(list(self.null_words), None, texts)
+        if self.date_format:
+            rows = rows.withColumns(
+                {
+                    name: F.coalesce(F.try_to_date(name, self.date_format).cast("string"), name)
+                    for name in texts
+                    if columns[name] == "date"
+                }
+            )
+        return rows
+
+
+STANDARD_SPELLING = Spelling()
+
+
 def typed_columns(rows: DataFrame, columns: schemas.Columns) -> dict[str, Column]:
     """The dates and numbers of ``columns`` that ``rows`` has, parsed where they are still text."""
     return {

@@ -81,20 +81,21 @@ def scatter(rows: DataFrame, axes: Sequence[tuple[str, str]], bins: int = 30) ->
     their number and their mean position. Empty cells have no row.
     """
     extents = _extents(rows, {name for pair in axes for name in pair})
-    bin_nos = {name: extent.bin_no(name, bins) for name, extent in extents.items()}
+    bin_nos = {f"{name}_bin": extent.bin_no(name, bins) for name, extent in extents.items()}
     dots = rows_of(
         {
             "x_name": F.lit(x),
             "y_name": F.lit(y),
-            "x_bin": bin_nos[x],
-            "y_bin": bin_nos[y],
+            "x_bin": F.col(f"{x}_bin"),
+            "y_bin": F.col(f"{y}_bin"),
             "x": F.col(x).cast("double"),
             "y": F.col(y).cast("double"),
         }
         for x, y in axes
     )
     return (
-        rows.select(dots)
+        rows.withColumns(bin_nos)
+        .select(dots)
         .dropna()
         .groupBy("x_name", "y_name", "x_bin", "y_bin")
         .agg(F.count("*").alias("row_count"), *(F.avg(axis).alias(f"{axis}_mean") for axis in "xy"))
@@ -151,19 +152,17 @@ def box_stats(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group, the exact quartiles, the whiskers and the number of outliers.
 
     Whiskers are the furthest values on or within the fences. Rows with a null key or value are
-    left out.
+    left out. Fences of money are found exactly, and have few enough digits to compare as doubles.
     """
     value = F.col("value")
     values = rows.dropna(subset=[*keys, column]).select(
         *keys, combined_key(keys).alias("group"), F.col(column).alias("value")
     )
     lower, upper = fences(F.col("q1"), F.col("q3"))
+    figures = {name: F.col(name) for name in QUARTILES} | {"lower": lower, "upper": upper}
     boxes = materialize(
         grouped_quantiles(values, QUARTILES).select(
-            "group",
-            *(F.col(name).cast("double") for name in QUARTILES),
-            lower.alias("lower"),
-            upper.alias("upper"),
+            "group", *(figure.cast("double").alias(name) for name, figure in figures.items())
         )
     )
     is_inside = value.between(F.col("lower"), F.col("upper"))

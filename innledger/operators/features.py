@@ -140,12 +140,13 @@ def valid_rows(
 def price_quartiles(valid: DataFrame) -> tuple[Column, Column]:
     """The exact first and third quartile of the price as literals; null without rows."""
     q1, q3 = quantiles(valid, TARGET, [QUARTILES["q1"], QUARTILES["q3"]])
-    return F.lit(q1).cast("decimal(18,4)"), F.lit(q3).cast("decimal(18,4)")
+    return F.lit(q1).cast("decimal(14,4)"), F.lit(q3).cast("decimal(14,4)")
 
 
 def is_ordinary_price(valid: DataFrame) -> Column:
     """Whether a row's price lies on or within the outlier fences of all ``valid`` rows."""
-    return F.col(TARGET).between(*fences(*price_quartiles(valid)))
+    lower, upper = (fence.cast("decimal(18,5)") for fence in fences(*price_quartiles(valid)))
+    return F.col(TARGET).between(lower, upper)
 
 
 def training_rows(

@@ -46,7 +46,7 @@ def cancellation_rate_by_source(bookings: DataFrame) -> DataFrame:
     """The percentage of cancelled bookings per sales channel, to two places."""
     share = ratio_or_zero(F.col("cancelled"), F.col("total_bookings"))
     return (
-        bookings.dropna(subset="source")
+        bookings.where(F.col("source").isNotNull())
         .groupBy("source")
         .agg(
             F.count("booking_id").alias("total_bookings"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators.records import storage_name
+from innledger.session import map_concurrently
 from innledger.sources.scratch import scratch_folder
 from innledger.sources.storage import Location
 from innledger.sources.tables import BatchFolders, Table
@@ -35,6 +37,11 @@ class Lake:
     def spark(self) -> SparkSession:
         return self.root.spark
 
+    @property
+    def leases(self) -> Location:
+        """Where jobs that rewrite the layers record that they are at work."""
+        return self.root / "_leases"
+
     def table(self, layer: str, name: str) -> Table:
         return Table(self.root / layer / storage_name(name), self.file_format)
 
@@ -51,6 +58,12 @@ class Lake:
         """Several tables of a layer by name; a missing one is an error."""
         return {name: self.table(layer, name).read() for name in names}
 
+    def publish(self, layer: str, makers: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """Make several tables side by side, each replacing the layer's table of its name."""
+        map_concurrently(
+            self.spark, lambda name: self.table(layer, name).replace(makers[name]()), makers
+        )
+
     def quarantine(self, name: str) -> Table:
         """Records set aside by a load. They hold arrays, so they are always Parquet."""
         return Table(self.root / "quarantine" / name)

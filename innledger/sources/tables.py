@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ _WRITE_OPTIONS = {
     },
 }
 
+# Every so many upserts, one takes in all before it, which bounds the folders that a read opens.
+UPSERTS_PER_FOLD = 20
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs is absent, or its last write did not finish."""
@@ -83,7 +86,11 @@ class Table:
         if delete is not None:
             parts.append(delete.select(key, F.lit(True).alias("_deleted")))
         changes = BatchFolders(self.folder / "_changes" / key)
-        changes.write(union_all(parts), changes.next_id())
+        batch, batch_id = union_all(parts), changes.next_id()
+        if batch_id % UPSERTS_PER_FOLD == 0 and (earlier := _unfolded(changes)) is not None:
+            numbered = batch.withColumn("_batch", F.lit(batch_id))
+            batch = _newest_per_key(union_all([earlier, numbered]), key)
+        changes.write(batch, batch_id)
 
     def read_base(self) -> DataFrame:
         """The rows of the last ``replace``, without later changes."""
@@ -97,21 +104,33 @@ class Table:
         """The rows as they are now. Later upserts do not alter the returned frame."""
         rows = self.read_base()
         for key in (self.folder / "_changes").names():
-            changes = BatchFolders(self.folder / "_changes" / key)
-            if changes.ids():
-                rows = _with_changes(rows, changes.read(numbered=True), key)
+            if (changes := _unfolded(BatchFolders(self.folder / "_changes" / key))) is not None:
+                touched = changes.select(_text_key(key)).distinct()
+                untouched = lookup(rows.select("*", _text_key(key)), touched, "_key", "left_anti")
+                current = _newest_per_key(changes, key).where(~F.col("_deleted"))
+                rows = union_all([untouched, current]).drop("_key", "_deleted")
         return rows
 
 
-def _with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """For each key, the rows of the newest batch of changes that mentions it."""
-    text_key = F.col(key).cast("string").alias("_key")
-    newest = changes.groupBy(text_key).agg(F.max("_batch").alias("_newest"))
-    untouched = lookup(rows.select("*", text_key), newest, "_key", "left_anti")
-    current = lookup(changes.select("*", text_key), newest, "_key", "left").where(
-        ~F.col("_deleted") & (F.col("_batch") == F.coalesce("_newest", "_batch"))
+def _text_key(key: str) -> Column:
+    return F.col(key).cast("string").alias("_key")
+
+
+def _unfolded(changes: BatchFolders) -> DataFrame | None:
+    """The numbered batches of changes that no later one has taken in, if there are any."""
+    ids = changes.ids()
+    last_fold = max((n for n in ids if n % UPSERTS_PER_FOLD == 0), default=0)
+    return changes.read([n for n in ids if n >= last_fold], numbered=True) if ids else None
+
+
+def _newest_per_key(changes: DataFrame, key: str) -> DataFrame:
+    """For each key, the rows of the newest batch that mentions it; and all rows without a key."""
+    newest = changes.groupBy(_text_key(key)).agg(F.max("_batch").alias("_newest"))
+    return (
+        lookup(changes.select("*", _text_key(key)), newest, "_key", "left")
+        .where(F.col("_batch") == F.coalesce("_newest", "_batch"))
+        .drop("_key", "_batch", "_newest")
     )
-    return union_all([untouched, current]).drop("_key", "_batch", "_newest", "_deleted")
 
 
 @dataclass(frozen=True)

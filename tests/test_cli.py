@@ -4,11 +4,15 @@ import pytest
 
 from innledger import schemas
 from innledger.cli import main
+from innledger.jobs.journal import LakeBusyError, exclusive_lease
+from innledger.jobs.reporting import QualityError
+from innledger.plans import kpis_sql
+from innledger.plans.cleaning_sql import FOREIGN_KEY_CHECK
 from innledger.sources.exports import read_exports
 from innledger.sources.lake import Lake
 from innledger.sources.landing import deliver_exports
 from tests.building import DELIVERY, day, land, stay, write_raw
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def test_the_layers_run_one_by_one_and_take_changes(spark, tmp_path, lake, capsys):
@@ -30,6 +34,23 @@ def test_the_layers_run_one_by_one_and_take_changes(spark, tmp_path, lake, capsy
     assert lake.silver("customers").read().count() == 2
 
 
+def test_a_senders_own_spelling_is_read_on_request(spark, tmp_path, lake):
+    bookings = DELIVERY["bookings.csv"].replace("2025-03-01", "01/03/2025").replace("web", "N/A")
+    landing = land(spark, tmp_path / "in", DELIVERY | {"bookings.csv": bookings})
+    spelling = ["--null-words", "N/A", "NaN", "--date-format", "dd/MM/yyyy"]
+    main(["refresh", "--landing", landing.folder.uri, "--lake", lake.root.uri, *spelling])
+    assert lake.bronze("bookings").read().first().source == "N/A"
+    assert_same_rows(
+        lake.silver("bookings").read().select("checkin_date", "source"),
+        [(day(1), None), (day(4), None), (day(7), None)],
+    )
+
+
+def test_no_layer_is_rewritten_beside_another_run(lake):
+    with exclusive_lease(lake.leases), pytest.raises(LakeBusyError):
+        main(["gold", "--lake", lake.root.uri])
+
+
 def test_a_query_is_written_to_a_new_folder(spark, data_dir, tmp_path):
     main(["query", "load_audit", "--data", data_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
@@ -45,10 +66,26 @@ def trained_lake(spark, data_dir):
     return lake
 
 
+def test_the_quality_check_writes_its_reports_and_names_the_broken_rules(trained_lake, data_dir):
+    command = ["check", "--lake", trained_lake.root.uri, "--by-line-no", "--max-failed-pct"]
+    main([*command, "10"])
+    report = trained_lake.table("quality", "foreign_key_check").read()
+    assert_matches_sql(report, FOREIGN_KEY_CHECK, data_dir)
+    with pytest.raises(QualityError, match="payments.orphan"):
+        main([*command, "2"])
+
+
+def test_reports_from_the_lake_equal_those_from_the_raw_tables(trained_lake, data_dir):
+    main(["report", "--lake", trained_lake.root.uri, "--by-line-no"])
+    for name in ("booking_payment_balance", "customer_identity_groups", "hotel_daily_occupancy"):
+        sql = getattr(kpis_sql, name.upper())
+        assert_matches_sql(trained_lake.gold(name).read(), sql, data_dir)
+
+
 @pytest.mark.parametrize(
     ("command", "tables"),
     [
-        ("profile", ["price_histogram", "price_box_stats"]),
+        ("profile", ["price_histogram", "price_scatter", "price_box_stats"]),
         ("predict", ["bookings_with_predictions", "price_feature_importance", "residual_qq"]),
         ("price", ["price_anomalies", "price_rate_card", "price_recommendations"]),
     ],

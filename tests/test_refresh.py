@@ -160,7 +160,7 @@ def test_a_stage_whose_record_was_cut_short_runs_again(spark, lake):
 
 
 def test_only_one_run_is_active_per_lake(landing, lake):
-    with exclusive_lease(lake.root / "_leases"), pytest.raises(LakeBusyError):
+    with exclusive_lease(lake.leases), pytest.raises(LakeBusyError):
         full_refresh(landing, lake, MONDAY)
 
 

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from innledger.functions.rows import small_table
-from innledger.sources import scratch
+from innledger.sources import scratch, tables
 from innledger.sources.lake import Lake
 from innledger.sources.tables import MissingTableError
 from tests.building import raw
@@ -68,6 +68,18 @@ def test_upserts_replace_insert_and_delete_by_key(spark, lake):
     assert_same_rows(table.read(), [("z", 0)])
 
 
+def test_folded_upserts_give_the_same_table_from_fewer_folders(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_FOLD", 2)
+    table = lake.silver("pairs")
+    table.replace(pairs(spark, ("a", 0), ("b", 0), ("c", 0)))
+    table.upsert(pairs(spark, ("a", 1), ("d", 1), (None, 1)), "key", pairs(spark, ("b", 0)))
+    for value in (2, 3, 4):
+        table.upsert(pairs(spark, ("a", value)), "key")
+    assert_same_rows(table.read(), [("a", 4), ("c", 0), ("d", 1), (None, 1)])
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"pairs", "_batch=2", "_batch=3"}
+
+
 def test_a_stopped_upsert_leaves_the_table_readable_and_can_be_repeated(spark, lake):
     table = lake.silver("pairs")
     table.replace(pairs(spark, ("a", 1)))
