@@ -25,7 +25,7 @@ from innledger.pricing.registry import ModelRegistry
 from innledger.sources.feeds import read_feed
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
-from innledger.sources.storage import Location
+from innledger.storage import Location
 from innledger.streaming import ingest, scoring
 from innledger.streaming import kpis as live_kpis
 from innledger.streaming.job import StreamJob

@@ -1,6 +1,6 @@
 """Seasons, weekends and reporting periods."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SATURDAY = 5
@@ -35,3 +35,9 @@ def month_label(day: Column) -> Column:
 def year_label(day: Column) -> Column:
     """The year of a date as ``YYYY``."""
     return F.format_string("%04d", F.year(day))
+
+
+def date_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The first and last day in ``column`` as literals, which a scan can prune by; null if none."""
+    first, last = rows.agg(F.min(F.unix_date(column)), F.max(F.unix_date(column))).first()
+    return F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))

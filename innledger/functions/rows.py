@@ -1,5 +1,6 @@
-"""Making rows: several from one, and a handful from figures that were already collected."""
+"""Making several rows from one, and rows or arrays from figures that were already collected."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -22,3 +23,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def array_literal(values: Iterable[str | float], kind: str) -> Column:
+    """A constant array, sent in one call. ``lit`` would make one for each of the ``values``."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from innledger.jobs.stages import Stages, run_directly
 from innledger.operators import kpis
 from innledger.operators.overbooking import overbooking_alerts
+from innledger.scratch import cached
 from innledger.sources.lake import Lake
-from innledger.sources.scratch import cached
 from innledger.sources.tables import Table
 
 log = logging.getLogger(__name__)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger import schemas
+from innledger.functions.calendar import date_range
 from innledger.jobs import bronze
 from innledger.operators import cleaning, kpis, records
 from innledger.operators.keys import keep_last, lookup, union_all
 from innledger.schemas import LANDING_ORDER, VERSION_ORDER
+from innledger.scratch import materialize
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
-from innledger.sources.scratch import materialize
 
 
 def newest_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -38,14 +39,18 @@ def merge_booking_changes(lake: Lake, changes: DataFrame) -> None:
 def update_daily_revenue(lake: Lake, bookings: DataFrame, versions: DataFrame) -> None:
     """Recompute the Gold days on which ``versions`` take revenue from or add it to ``bookings``.
 
-    Days are recomputed, not adjusted, so repeating an update cannot count anything twice.
+    Days are recomputed, not adjusted, so repeating an update cannot count anything twice. Their
+    range reaches the scan, which skips the stored bookings of other times.
     """
     changed = versions.select("booking_id")
     old_and_new = union_all([lookup(bookings, changed, "booking_id", "left_semi"), versions])
     days = materialize(kpis.daily_revenue(old_and_new).select("date"))
-    current = union_all([lookup(bookings, changed, "booking_id", "left_anti"), versions])
-    on_those_days = current.join(days, F.col("checkin_date") == F.col("date"), "left_semi")
-    lake.gold("daily_revenue").upsert(kpis.daily_revenue(on_those_days), "date", delete=days)
+    checkin = F.col("checkin_date")
+    on_those_days = bookings.where(checkin.between(*date_range(days, "date"))).join(
+        days, checkin == F.col("date"), "left_semi"
+    )
+    current = union_all([lookup(on_those_days, changed, "booking_id", "left_anti"), versions])
+    lake.gold("daily_revenue").upsert(kpis.daily_revenue(current), "date", delete=days)
 
 
 def update_payment_flags(lake: Lake, versions: DataFrame) -> DataFrame:

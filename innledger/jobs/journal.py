@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from innledger.jobs.stages import run_directly
-from innledger.sources.storage import Location
+from innledger.storage import Location
 
 log = logging.getLogger(__name__)
 

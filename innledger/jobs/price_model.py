@@ -15,8 +15,8 @@ from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_
 from innledger.pricing.forest import ForestSettings, PriceForest
 from innledger.pricing.rates import RateModel
 from innledger.pricing.registry import ModelRegistry
+from innledger.scratch import materialize
 from innledger.sources.lake import Lake
-from innledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

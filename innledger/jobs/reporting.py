@@ -56,6 +56,7 @@ def publish_management(
         "hotel_monthly_scorecard": partial(
             reports.hotel_monthly_scorecard, bookings, payments, hotels, order
         ),
+        "hotel_monthly_yield": partial(reports.hotel_monthly_yield, bookings, rooms),
         "hotel_daily_occupancy": partial(reports.hotel_daily_occupancy, bookings, rooms),
         "booking_payment_balance": partial(
             reports.booking_payment_balance, bookings, raw_payments, order

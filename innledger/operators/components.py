@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.keys import lookup
-from innledger.sources.scratch import materialize, materialize_counted
+from innledger.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

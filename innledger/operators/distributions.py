@@ -12,7 +12,7 @@ from innledger.functions.arithmetic import whole_quotient
 from innledger.functions.rows import rows_of, small_table
 from innledger.operators.keys import combined_key
 from innledger.operators.quantiles import QUARTILES, Number, fences, grouped_quantiles
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 _HISTOGRAM = "bin_no int, bin_start double, bin_end double, row_count bigint"
 _DENSITY = "point_no int, point double, bandwidth double, density double"

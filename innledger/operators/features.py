@@ -10,7 +10,7 @@ from innledger.functions import calendar
 from innledger.functions.arithmetic import ratio
 from innledger.operators.keys import lookup
 from innledger.operators.quantiles import QUARTILES, fences, quantiles
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from innledger.functions.arithmetic import money_or_zero, money_sum
 from innledger.operators.components import connected_components
 from innledger.operators.keys import lookup
 from innledger.operators.kpis import spend_per_customer
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 PLACEHOLDER_IDS = 20
 

@@ -2,7 +2,7 @@
 
 Two clean bookings of any status conflict if they have the same room and different ids, and
 each checks in strictly before the other checks out. Only the alerts enumerate booking pairs.
-Flags and clusters work on a room's distinct date spans, which the calendar bounds.
+Flags and clusters sweep over a room's distinct date spans, which the calendar bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from innledger.functions.arithmetic import holds
 from innledger.operators.components import connected_components
 from innledger.operators.intervals import arrivals_during
 from innledger.operators.keys import lookup, repeat_rows
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 SPAN = ("room_id", "checkin_date", "checkout_date")
 STAY = (*SPAN, "booking_id")
@@ -101,25 +101,39 @@ def _has_id_other_than(booking_id: Column) -> Column:
     return (F.col("low_id") != booking_id) | (F.col("high_id") != booking_id)
 
 
-def with_overbooked_flag(bookings: DataFrame) -> DataFrame:
-    """``bookings`` with ``is_overbooked``: whether the row is in at least one alert."""
-    spans = materialize(_spans(comparable(bookings)))
-    earlier, later = F.col("earlier"), F.col("later")
+def _rivals(spans: DataFrame) -> DataFrame:
+    """For each span in conflict, one id that overlaps it, and whether several ids do.
 
-    def seen_from(own: Column, other: Column) -> Column:
-        dates = [own[name].alias(name) for name in ("checkin_date", "checkout_date")]
-        return F.struct(*dates, *(other[name].alias(name) for name in ("low_id", "high_id")))
-
-    low_id = F.least(earlier["low_id"], later["low_id"])
-    rivals = (
-        arrivals_during(spans, spans)
-        .where(low_id != F.greatest(earlier["high_id"], later["high_id"]))
-        .select("room_id", F.inline(F.array(seen_from(earlier, later), seen_from(later, earlier))))
-        .groupBy(*SPAN)
-        .agg(F.min("low_id").alias("low_id"), F.max("high_id").alias("high_id"))
+    A sweep over a room's arrivals and departures tracks the guest who stays longest, and until
+    when two different ids stay. At its departure a span has seen all that arrived in time, so
+    it only has to ask whether they stayed beyond its own arrival.
+    """
+    checkin, checkout, arrives = F.col("checkin_date"), F.col("checkout_date"), F.col("arrives")
+    earlier = (
+        Window.partitionBy("room_id")
+        .orderBy(F.when(arrives, checkin).otherwise(checkout), arrives, checkin, checkout)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rival_id, rival_checkout = F.col("longest.low_id"), F.col("longest.checkout_date")
+    shared_until = F.when(F.col("low_id") != F.col("high_id"), checkout).when(
+        F.col("low_id") != rival_id, F.least(checkout, rival_checkout)
     )
-    flag = holds(_has_id_other_than(F.col("booking_id"))).alias("is_overbooked")
-    return lookup(bookings, rivals, SPAN, "left").select(*bookings.columns, flag)
+    return (
+        spans.withColumn("arrives", F.explode(F.lit([True, False])))
+        .withColumn("longest", F.max(F.when(arrives, F.struct(checkout, "low_id"))).over(earlier))
+        .withColumn("has_several", F.max(F.when(arrives, shared_until)).over(earlier) > checkin)
+        .where(~arrives & (rival_checkout > checkin))
+        .where(F.col("has_several") | _has_id_other_than(rival_id))
+        .select(*SPAN, rival_id.alias("rival_id"), "has_several")
+    )
+
+
+def with_overbooked_flag(bookings: DataFrame) -> DataFrame:
+    """``bookings`` with ``is_overbooked``: whether the row is in at least one alert."""
+    flag = holds(F.col("has_several") | (F.col("rival_id") != F.col("booking_id")))
+    flag &= F.col("booking_id").isNotNull()
+    flagged = lookup(bookings, _rivals(_spans(comparable(bookings))), SPAN, "left")
+    return flagged.select(*bookings.columns, flag.alias("is_overbooked"))
 
 
 def _contested_spans(stays: DataFrame) -> DataFrame:
@@ -161,7 +175,7 @@ def overbooking_clusters(bookings: DataFrame) -> DataFrame:
     A cluster is named after its smallest booking id. A sweep finds chains of any length at
     once; only an id with rows in several runs of one room needs the graph search.
     """
-    stays = comparable(bookings).select(*STAY).distinct()
+    stays = comparable(bookings).select(*STAY)
     member = ["room_id", "booking_id"]
     window = [
         F.min("conflict_start").alias("conflict_start"),

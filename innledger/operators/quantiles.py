@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import clamp, ratio
 from innledger.functions.rows import small_table
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 Number = Decimal | float
 

@@ -1,13 +1,20 @@
 """Management reports that build on the KPIs. Inputs are clean unless stated otherwise."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger import schemas
 from innledger.functions import calendar
-from innledger.functions.arithmetic import money_or_zero, money_sum, ratio, ratio_or_zero
+from innledger.functions.arithmetic import (
+    money_or_zero,
+    money_sum,
+    ratio,
+    ratio_or_zero,
+    whole_quotient,
+)
 from innledger.operators import kpis
 from innledger.operators.keys import keep_first, lookup
 from innledger.operators.overbooking import STAY, comparable, with_overbooked_flag
@@ -191,6 +198,48 @@ def hotel_daily_occupancy(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+def hotel_monthly_yield(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Nights sold, revenue per sold night and revenue per available night, by hotel and month.
+
+    Unlike the daily revenue, this spreads the price of a confirmed stay over the months of its
+    nights, in shares that add up to the cent. A booking counts for the hotel of its room, and
+    one without a price counts for the nights but not for the average rate.
+    """
+    checkin, checkout, month = F.col("checkin_date"), F.col("checkout_date"), F.col("month_start")
+    rooms = rooms.select("room_id", "hotel_id").dropna()
+
+    def earned_before(day: Column) -> Column:
+        share = F.col("total_amount") * 100 * F.datediff(day, checkin)
+        return whole_quotient(share, F.datediff(checkout, checkin)) * Decimal("0.01")
+
+    first_month = F.trunc(checkin, "month")
+    further_months = F.months_between(F.trunc(F.date_sub(checkout, 1), "month"), first_month)
+    offsets = F.when(checkin < checkout, F.sequence(F.lit(0), further_months.cast("int")))
+    start, end = F.greatest(checkin, month), F.least(checkout, F.add_months(month, 1))
+    nights = F.datediff(end, start)
+    months = (
+        lookup(bookings.where(kpis.is_confirmed()).drop("hotel_id"), rooms, "room_id")
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("month_start", F.add_months(first_month, F.col("offset")))
+        .groupBy("hotel_id", month)
+        .agg(
+            F.sum(nights).alias("sold_nights"),
+            F.sum(F.when(F.col("total_amount").isNotNull(), nights)).alias("priced_nights"),
+            money_sum(earned_before(end) - earned_before(start)).alias("revenue"),
+        )
+    )
+    revenue, available = F.col("revenue"), F.col("count") * F.day(F.last_day(month))
+    return months.join(rooms.groupBy("hotel_id").count(), "hotel_id").select(
+        "hotel_id",
+        month,
+        available.alias("available_nights"),
+        "sold_nights",
+        revenue,
+        ratio(revenue, F.col("priced_nights")).alias("average_daily_rate"),
+        ratio(revenue, available).alias("revenue_per_available_night"),
+    )
+
+
 def top_customers_by_hotel(bookings: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """Each hotel's ``top`` complete customers by revenue, ties in order of id.
 

@@ -7,7 +7,7 @@ from innledger.plans.inputs import training_rows
 from innledger.pricing import evaluation
 from innledger.pricing.baseline import BASELINE_INPUTS, baseline_predictions
 from innledger.pricing.evaluation import PREDICTION, RESIDUAL
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 
 def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

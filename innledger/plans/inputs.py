@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.operators import features
 from innledger.operators.cleaning import clean_tables
 from innledger.pricing.rates import RateModel
+from innledger.scratch import scratch_folder
 from innledger.session import map_concurrently
 from innledger.sources import archive
 from innledger.sources.exports import read_export, read_exports
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
-from innledger.sources.scratch import scratch_folder
 
 # Plans stamp a fixed time, so that the same tables always give the same result.
 RUN_TIME = datetime(2025, 1, 1)

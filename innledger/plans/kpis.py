@@ -64,6 +64,11 @@ def hotel_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hotel_daily_occupancy(**clean(spark, data_dir, "bookings", "rooms"))
 
 
+def hotel_monthly_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per sold and per available night by hotel and month, with stays split by night."""
+    return reports.hotel_monthly_yield(**clean(spark, data_dir, "bookings", "rooms"))
+
+
 def top_customers_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's ten most valuable customers."""
     return reports.top_customers_by_hotel(**clean(spark, data_dir, "bookings", "customers"))

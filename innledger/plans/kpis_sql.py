@@ -124,6 +124,20 @@ SELECT hotel_id, stay_date, room_count, count(*) AS occupied_rooms,
     count(*) FILTER (ids > 1) AS overbooked_rooms, occupied_rooms / room_count AS occupancy_rate
 FROM claims JOIN sizes USING (hotel_id) GROUP BY 1, 2, 3"""
 
+HOTEL_MONTHLY_YIELD = f"""
+WITH known AS (SELECT * FROM ({CLEAN_ROOMS}) WHERE room_id IS NOT NULL),
+sizes AS (SELECT hotel_id, count(*) AS room_count FROM known GROUP BY hotel_id),
+nights AS (
+    SELECT known.hotel_id, checkin_date, (total_amount * 100)::BIGINT AS cents,
+        checkout_date - checkin_date AS stay, unnest(range(checkout_date - checkin_date)) AS n
+    FROM ({CLEAN_BOOKINGS}) JOIN known USING (room_id) WHERE status = 'confirmed')
+SELECT hotel_id, date_trunc('month', checkin_date + n::INT)::DATE AS month_start,
+    room_count * day(last_day(month_start)) AS available_nights, count(*) AS sold_nights,
+    {total("(cents * (n + 1) // stay - cents * n // stay) * 0.01")} AS revenue,
+    revenue / nullif(count(cents), 0) AS average_daily_rate,
+    revenue / available_nights AS revenue_per_available_night
+FROM nights JOIN sizes USING (hotel_id) GROUP BY 1, 2, room_count"""
+
 TOP_CUSTOMERS_BY_HOTEL = f"""
 WITH spend AS (
     SELECT hotel_id, customer_id, count(booking_id) AS bookings_count,

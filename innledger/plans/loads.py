@@ -11,10 +11,10 @@ from innledger.jobs.journal import RunStopped
 from innledger.operators import chunks, cleaning, records
 from innledger.plans.inputs import RUN_TIME, clean, lake_with, landing_folder
 from innledger.schemas import EXPORT_ORDER
+from innledger.scratch import scratch_folder
 from innledger.sources.exports import read_export, read_exports
 from innledger.sources.lake import Lake
 from innledger.sources.landing import deliver_exports
-from innledger.sources.scratch import scratch_folder
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

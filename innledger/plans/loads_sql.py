@@ -54,7 +54,9 @@ def landed(table: str, columns: schemas.Columns) -> str:
     FROM ({LOADED_RECORDS}) WHERE table_name = '{table}'"""
 
 
-_EXPECTED_COLUMNS = ", ".join(f"('{name}', {list(names)})" for name, names in schemas.TABLES.items())
+_EXPECTED_COLUMNS = ", ".join(
+    f"('{name}', {list(names)})" for name, names in schemas.TABLES.items()
+)
 
 LANDING_FILE_AUDIT = f"""
 WITH contents AS (
@@ -69,7 +71,8 @@ SELECT file_path,
     coalesce(records, 0) AS record_count, coalesce(short, 0) AS short_count,
     coalesce(long, 0) AS long_count,
     if(expected IS NULL, NULL, coalesce(array_to_string(list_sort(
-        list_filter(expected, lambda c: NOT list_contains(header, c))), ','), '')) AS missing_columns,
+        list_filter(expected, lambda c: NOT list_contains(header, c))), ','), ''))
+        AS missing_columns,
     if(expected IS NULL, NULL, coalesce(array_to_string(list_sort(
         list_filter(header, lambda c: NOT list_contains(expected, c))), ','), '')) AS extra_columns
 FROM landing_files LEFT JOIN contents USING (file_path)

@@ -17,7 +17,8 @@ def histogram(rows: str, money: str, bins: int) -> str:
     return f"""
     WITH items AS MATERIALIZED (SELECT {money} AS x FROM ({rows})),
     extent AS (
-        SELECT min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi
+        SELECT min(x) - if(min(x) = max(x), 0.5, 0) AS lo,
+            max(x) + if(min(x) = max(x), 0.5, 0) AS hi
         FROM items)
     SELECT n::INT AS bin_no, lo + (n - 1) * ((hi - lo) / {bins}) AS bin_start,
         lo + n * ((hi - lo) / {bins}) AS bin_end,
@@ -127,7 +128,8 @@ SELECT valid.* FROM valid, ({_FENCES}) WHERE total_amount BETWEEN lower_bound AN
 TRAINING_ROW_FUNNEL = " UNION ALL ".join(
     f"""(WITH valid AS MATERIALIZED ({_valid(layer)})
     SELECT '{layer}' AS input_layer, (SELECT count(*) FROM bookings) AS booking_rows,
-        (SELECT count(*) FROM ({joined})) AS joined_rows, (SELECT count(*) FROM valid) AS valid_rows,
+        (SELECT count(*) FROM ({joined})) AS joined_rows,
+        (SELECT count(*) FROM valid) AS valid_rows,
         f.q1::DOUBLE AS q1, f.q3::DOUBLE AS q3, f.lower_bound::DOUBLE AS lower_bound,
         f.upper_bound::DOUBLE AS upper_bound,
         (SELECT count(*) FROM valid WHERE total_amount NOT BETWEEN f.lower_bound AND f.upper_bound)
@@ -170,8 +172,9 @@ GROUP BY 1, 2, 3"""
 _TRAINING = f"WITH training AS MATERIALIZED ({PRICE_TRAINING_ROWS}) "
 
 FEATURE_NULL_PROFILE = _TRAINING + " UNION ALL ".join(
-    f"""SELECT '{name}' AS feature, count(*) AS row_count, count(*) - count({name}) AS missing_count,
-        missing_count > 0 AS has_missing FROM training"""
+    f"""SELECT '{name}' AS feature, count(*) AS row_count,
+        count(*) - count({name}) AS missing_count, missing_count > 0 AS has_missing
+    FROM training"""
     for name in MODEL_FEATURES
 )
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.plans.inputs import clean, clean_table, rate_model
 from innledger.pricing.rates import RateModel
+from innledger.scratch import scratch_folder
 from innledger.sources.exports import read_export, read_exports
 from innledger.sources.lake import Lake
-from innledger.sources.scratch import scratch_folder
 from innledger.streaming import ingest, kpis, scoring
 from innledger.streaming.replay import replay_files, replay_tables
 

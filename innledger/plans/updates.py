@@ -7,9 +7,9 @@ from innledger import schemas
 from innledger.jobs import incremental
 from innledger.operators import cleaning, kpis, reports
 from innledger.plans.inputs import RUN_TIME, clean, clean_table, lake_with, landing_folder
+from innledger.scratch import materialize
 from innledger.sources.exports import read_export
 from innledger.sources.feeds import arrival_batches
-from innledger.sources.scratch import materialize
 
 MERGE_BATCHES = 3
 

@@ -10,7 +10,7 @@ from innledger.operators.features import TARGET, in_split
 from innledger.operators.keys import combined_key
 from innledger.pricing.evaluation import PREDICTION, with_residuals
 from innledger.schemas import MONEY
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 RATE_GROUP = ("stars", "room_type_desc", "season")
 BASELINE_INPUTS = ("split", "duration_of_stay", *RATE_GROUP)

@@ -14,8 +14,8 @@ from innledger.pricing import evaluation
 from innledger.pricing.evaluation import PREDICTION, with_residuals
 from innledger.pricing.forest import ForestSettings, PriceForest
 from innledger.pricing.registry import ModelRegistry
+from innledger.scratch import materialize
 from innledger.session import map_concurrently
-from innledger.sources.scratch import materialized
 
 # Few trees suffice to rank settings, and an experiment trains up to ten forests.
 TRIAL_FOREST = ForestSettings(trees=8, max_depth=10)
@@ -33,9 +33,9 @@ def compare_variants(rows: DataFrame, base: ForestSettings = TRIAL_FOREST) -> Da
 
     def judge(settings: ForestSettings) -> dict:
         predictions = PriceForest.fit(train, settings).predict(test)
-        with materialized(predictions.select("split", TARGET, PREDICTION)) as stored:
-            scores = evaluation.regression_metrics(with_residuals(stored)).first()
-            spread = evaluation.heteroskedasticity(with_residuals(stored)).first()
+        scored = with_residuals(materialize(predictions.select("split", TARGET, PREDICTION)))
+        scores = evaluation.regression_metrics(scored).first()
+        spread = evaluation.heteroskedasticity(scored).first()
         return scores.asDict() | spread.asDict()
 
     judged = map_concurrently(rows.sparkSession, judge, variants.values())

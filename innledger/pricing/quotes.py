@@ -13,7 +13,7 @@ from innledger.operators.overbooking import STAY, comparable
 from innledger.operators.reports import with_nights
 from innledger.pricing.evaluation import PREDICTION, PriceModel
 from innledger.schemas import CANCELLED, EXPORT_ORDER
-from innledger.sources.scratch import materialize
+from innledger.scratch import materialize
 
 # The stay that a rate card quotes.
 QUOTED_NIGHTS = 3
@@ -48,9 +48,8 @@ def quote(model: PriceModel, offers: DataFrame) -> DataFrame:
 
 def rate_card(model: PriceModel, offers: DataFrame) -> DataFrame:
     """The price of the standard stay for every offer, month and kind of arrival day."""
-    return quote(model, offers).select(
-        *_ROOM_TYPE, "max_occupancy", "booking_month", "is_weekend", "stars", "season", "quoted_price"
-    )
+    key = (*_ROOM_TYPE, "max_occupancy", "booking_month", "is_weekend")
+    return quote(model, offers).select(*key, "stars", "season", "quoted_price")
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from innledger.functions.arithmetic import clamp, mean
 from innledger.operators.features import CATEGORICAL_FEATURES, TARGET
 from innledger.pricing.encoding import Encoding
 from innledger.pricing.evaluation import PREDICTION
-from innledger.sources.scratch import cached, materialize
-from innledger.sources.storage import Location
+from innledger.scratch import cached, materialize
+from innledger.storage import Location
 
 _NUMERIC = ("log_nights", "lead_band", "max_occupancy")
 _CATEGORICAL = ("stars", "booking_month", *CATEGORICAL_FEATURES)

@@ -6,7 +6,7 @@ from itertools import count
 
 from innledger.operators.features import TARGET
 from innledger.pricing.forest import PriceForest
-from innledger.sources.storage import Location
+from innledger.storage import Location
 
 
 @dataclass(frozen=True)

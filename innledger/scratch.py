@@ -1,13 +1,17 @@
 """Scratch space in the cluster's shared folder, for results that outlive lost executors."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.sources.storage import Location
+from innledger.storage import Location
+
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -30,13 +34,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark).new_scratch_folder(purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within a block as soon as it ends, not with the application."""
+    with shared_folder(spark).temporary_folder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def materialize(
+    rows: DataFrame, *partition_by: str, session: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and continue from there.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, lets each later pass
-    read only its columns and gives the optimizer a true size for choosing joins.
+    read only its columns and gives the optimizer a true size for choosing joins. It is read
+    back in ``session``, by default that of ``rows``.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+    spark = session or rows.sparkSession
+    table = (_scope.get() or scratch_folder(spark, "step")) / uuid.uuid4().hex
+    rows.write.partitionBy(*partition_by).parquet(table.uri)
+    return spark.read.schema(rows.schema).parquet(table.uri)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -46,15 +67,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, counter.get["rows"]
 
 
-@contextmanager
-def materialized(
-    rows: DataFrame, *partition_by: str, session: SparkSession | None = None
-) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, optionally continuing in another ``session``."""
-    with shared_folder(session or rows.sparkSession).temporary_folder("step") as folder:
-        yield _store(rows, folder, *partition_by)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
@@ -63,9 +75,3 @@ def cached(rows: DataFrame) -> Iterator[None]:
         yield
     finally:
         rows.unpersist()
-
-
-def _store(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
-    path = (folder / "rows").uri
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return folder.spark.read.schema(rows.schema).parquet(path)

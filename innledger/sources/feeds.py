@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.schemas import RAW_TABLES, ddl
-from innledger.sources.storage import Location
+from innledger.storage import Location
 
 # By default a file stream ignores files more than a week older than its newest.
 NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.operators.records import storage_name
+from innledger.scratch import scratch_folder
 from innledger.session import map_concurrently
-from innledger.sources.scratch import scratch_folder
-from innledger.sources.storage import Location
 from innledger.sources.tables import BatchFolders, Table
+from innledger.storage import Location
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innledger.operators.keys import lookup, union_all
-from innledger.sources.storage import Location
+from innledger.storage import Location
 
 log = logging.getLogger(__name__)
 

@@ -11,9 +11,9 @@ from innledger.jobs import bronze
 from innledger.operators import cleaning, records
 from innledger.operators.keys import union_all
 from innledger.schemas import EXPORT_ORDER
+from innledger.scratch import materialize
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
-from innledger.sources.scratch import materialize
 from innledger.streaming.job import StreamJob, once_per_message
 
 

@@ -7,7 +7,8 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from innledger.sources.storage import Location
+from innledger.scratch import scratch_scope
+from innledger.storage import Location
 
 # Redeliveries can come at any time, so the ids seen are never forgotten. They are kept in RocksDB
 # instead of the heap, and each batch saves only its changes to them.
@@ -39,7 +40,7 @@ class StreamJob:
         only for that moment, and only where the session has no value of its own.
         """
         settings = self.rows.sparkSession.conf
-        writer = self.rows.writeStream.foreachBatch(self.handle).trigger(**trigger)
+        writer = self.rows.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         with _starting:
             unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
             for name in unset:
@@ -54,6 +55,10 @@ class StreamJob:
         """Process everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.rows.sparkSession):
+            self.handle(batch, batch_id)
+
 
 def once_per_message(changes: DataFrame) -> DataFrame:
     """The reservation feed without redeliveries, however much later they come."""

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import money_or_zero, money_sum, ratio_or_zero
-from innledger.functions.calendar import week_start
+from innledger.functions.calendar import date_range, week_start
 from innledger.operators import cleaning, kpis, overbooking
 from innledger.operators.keys import keep_last, lookup, union_all
 from innledger.operators.overbooking import STAY
 from innledger.schemas import VERSION_ORDER
+from innledger.scratch import cached, materialize
 from innledger.sources.lake import Lake
-from innledger.sources.scratch import cached, materialized
 from innledger.streaming.job import StreamJob, once_per_message
 from innledger.streaming.state import History, added_up, running_totals
 
@@ -143,10 +143,10 @@ def overbooking_stream(bookings: DataFrame, lake: Lake) -> StreamJob:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = history.record(batch, batch_id)
-        (first_checkin,) = rows.where("is_new").agg(F.min("checkin_date").cast("string")).first()
-        may_overlap = F.col("checkout_date") >= F.lit(first_checkin).cast("date")
-        with materialized(rows.where(may_overlap)) as rivals:
-            lake.live("gold", "overbooking_alerts").write(overbooking.new_alerts(rivals), batch_id)
+        first_checkin, _ = date_range(rows.where("is_new"), "checkin_date")
+        may_overlap = F.col("checkout_date") >= first_checkin
+        alerts = overbooking.new_alerts(materialize(rows.where(may_overlap)))
+        lake.live("gold", "overbooking_alerts").write(alerts, batch_id)
 
     stays = overbooking.comparable(cleaning.clean_bookings(bookings)).select(*STAY, "line_no")
     return StreamJob(stays, lake.progress("overbooking_alerts"), append)

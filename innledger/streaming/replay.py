@@ -11,11 +11,11 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 
+from innledger.scratch import scratch_folder
 from innledger.session import map_concurrently
 from innledger.sources import archive
 from innledger.sources.feeds import arrival_batches, read_feed
 from innledger.sources.landing import LandingFolder
-from innledger.sources.scratch import scratch_folder
 from innledger.streaming.job import StreamJob
 
 _RUNS = ((0,), (1, 2))

@@ -8,8 +8,8 @@ from innledger.operators import cleaning, features
 from innledger.operators.keys import keep_first, lookup
 from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_residuals
 from innledger.schemas import EXPORT_ORDER
+from innledger.scratch import materialize
 from innledger.sources.lake import Lake
-from innledger.sources.scratch import materialize, materialized
 from innledger.streaming.job import StreamJob, once_per_message
 
 _SCORED_COLUMNS = (
@@ -42,10 +42,10 @@ def price_scoring_stream(
     def append(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. Continuing in the lake's
         # session lets the joins be split when a batch is dominated by one room or hotel.
-        with materialized(batch, session=lake.spark) as messages:
-            stays = lookup(lookup(messages, rooms, "room_id"), stars, "hotel_id")
-            scored = with_residuals(model.predict(stays.where(features.is_priceable())))
-            lake.live("gold", "scored_bookings").write(scored.select(*_SCORED_COLUMNS), batch_id)
+        stays = materialize(batch, session=lake.spark)
+        stays = lookup(lookup(stays, rooms, "room_id"), stars, "hotel_id")
+        scored = with_residuals(model.predict(stays.where(features.is_priceable())))
+        lake.live("gold", "scored_bookings").write(scored.select(*_SCORED_COLUMNS), batch_id)
 
     messages = features.with_stay_features(cleaning.clean_bookings(once_per_message(changes)))
     return StreamJob(messages, lake.progress("scored_bookings"), append)

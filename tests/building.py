@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger import schemas
 from innledger.sources.landing import LandingFolder
-from innledger.sources.storage import Location
+from innledger.storage import Location
 
 _ARROW_TYPES = {
     "string": pa.string(),

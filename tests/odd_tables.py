@@ -9,8 +9,14 @@ from pathlib import Path
 from innledger import schemas
 from tests.building import day, write_raw
 
-_TEXTS = ["Ada", "", " padded ", "NA", "null", 'a "quote"', "a,b", "two\nlines", "back\\", "雪😀", None]
-_BAD_DATES = ["tbd", "", "2025-02-30", "2025-3-1", " 2025-03-01", "2025-03-01\n", "0000-01-01", None]
+_TEXTS = [
+    *("Ada", "", " padded ", "NA", "null"),
+    *('a "quote"', "a,b", "two\nlines", "back\\", "雪😀", None),
+]
+_BAD_DATES = [
+    *("tbd", "", "2025-02-30", "2025-3-1"),
+    *(" 2025-03-01", "2025-03-01\n", "0000-01-01", None),
+]
 _CURRENCIES = ["EUR", "EUR", "USD", "GBP", "eur", "CHF", "", None]
 
 
@@ -135,8 +141,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     tables["booking_changes"] = [change(number) for number in range(1, 200)]
     for table in ("bookings", "payments", "booking_changes"):
         tables[table] += rng.choices(tables[table], k=30)
+    landing_times = [datetime(2025, 1, 1), datetime(2025, 1, 1, microsecond=1)]
     tables["landing_files"] = [
-        {"file_path": path, "modified_at": datetime(2025, 1, 1, 0, 0, 0, pick([0, 1])), "file_text": text}
+        {"file_path": path, "modified_at": pick(landing_times), "file_text": text}
         for path, text in files.items()
     ]
     for table, rows in tables.items():

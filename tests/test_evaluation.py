@@ -70,7 +70,8 @@ def test_equal_prices_share_a_quintile(spark):
 def test_equal_residuals_have_no_shape_and_no_spread_ratio(spark):
     rows = scored(spark, *[("10.10", 10)] * 3, *[("20.10", 20)] * 3)
     assert_same_rows(evaluation.residual_normality(rows), [(6, *[None] * 5)])
-    assert_same_rows(evaluation.heteroskedasticity(rows), [(10.0, 20.0, 3, 3, 0.0, 0.0, None, False)])
+    spread = evaluation.heteroskedasticity(rows)
+    assert_same_rows(spread, [(10.0, 20.0, 3, 3, 0.0, 0.0, None, False)])
 
 
 def test_diagnostics_of_no_rows(spark):
@@ -78,7 +79,8 @@ def test_diagnostics_of_no_rows(spark):
     assert_same_rows(evaluation.residual_summary(nothing), [(0, *[None] * 6)])
     assert_same_rows(evaluation.residual_normality(nothing), [(0, *[None] * 5)])
     assert_same_rows(evaluation.prediction_summary(nothing), [(0, *[None] * 5)])
-    assert_same_rows(evaluation.heteroskedasticity(nothing), [(None, None, 0, 0, *[None] * 3, False)])
+    spread = evaluation.heteroskedasticity(nothing)
+    assert_same_rows(spread, [(None, None, 0, 0, None, None, None, False)])
     assert evaluation.residual_qq(nothing).isEmpty()
     assert evaluation.error_by_price_quintile(nothing).isEmpty()
 

@@ -15,10 +15,10 @@ EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
 @pytest.fixture
 def stored(spark, lake):
     """A lake with three bookings on days 1 and 2, one of them twice, and their payments."""
-    bookings = [stay("B1", 1, 3), stay("B1", 1, 3), stay("B2", 2, 3), stay(None, 2, 3)]
-    payments = [{}, {"payment_id": "P2", "booking_id": "B2"}, {"payment_id": "P3", "booking_id": "B3"}]
+    stays = [stay("B1", 1, 3), stay("B1", 1, 3), stay("B2", 2, 3), stay(None, 2, 3)]
+    paid = [{"payment_id": f"P{n}", "booking_id": f"B{n}"} for n in (1, 2, 3)]
     tables = clean_tables(
-        {"bookings": raw(spark, "bookings", *bookings), "payments": raw(spark, "payments", *payments)}
+        {"bookings": raw(spark, "bookings", *stays), "payments": raw(spark, "payments", *paid)}
     )
     for table, rows in tables.items():
         lake.silver(table).replace(rows)
@@ -31,8 +31,9 @@ def test_an_older_change_that_arrives_late_never_wins(spark, stored):
     older = raw(spark, "booking_changes", {"change_id": 2, "changed_at": EARLY})
     for batch in (newer, older, newer, older):
         incremental.merge_booking_changes(stored, batch)
+    merged = stored.silver("bookings").read()
     assert_same_rows(
-        stored.silver("bookings").read().select("booking_id", "line_no", "change_id", "total_amount"),
+        merged.select("booking_id", "line_no", "change_id", "total_amount"),
         [("B1", None, 1, None), ("B2", 3, None, 400), (None, 4, None, 400)],
     )
 

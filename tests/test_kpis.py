@@ -53,7 +53,8 @@ def test_daily_revenue_counts_bookings_without_an_amount(gold):
 
 
 def test_cancellation_rate_leaves_out_bookings_without_a_source(gold):
-    assert_same_rows(gold["cancellation_rate_by_source"], [("ota", 2, 0, 0.0), ("web", 3, 1, 33.33)])
+    expected = [("ota", 2, 0, 0.0), ("web", 3, 1, 33.33)]
+    assert_same_rows(gold["cancellation_rate_by_source"], expected)
 
 
 def test_collection_rate_can_exceed_one_and_keeps_unpaid_hotels(gold):
@@ -96,6 +97,24 @@ def test_instalments_can_overpay_a_booking_that_no_single_payment_exceeds(spark)
     assert_same_rows(figures, [(2, Decimal("-50.50"), "overpaid")])
 
 
+def test_a_stay_is_split_between_its_months_to_the_cent(spark):
+    stays = [
+        stay("B1", 0, 3, total_amount="100", hotel_id="H9"),
+        stay("B2", 31, 32, total_amount=None),
+        stay("B3", 5, 5),
+        stay("B4", 5, 9, status="cancelled"),
+    ]
+    bookings = clean_bookings(raw(spark, "bookings", *stays))
+    months = reports.hotel_monthly_yield(bookings, raw(spark, "rooms", {}, {"room_id": "R2"}))
+    assert_same_rows(
+        months,
+        [
+            ("H1", day(-27), 56, 1, Decimal("33.33"), 33.33, 33.33 / 56),
+            ("H1", day(1), 62, 3, Decimal("66.67"), 66.67 / 2, 66.67 / 62),
+        ],
+    )
+
+
 def test_estimated_customers_are_close_to_the_exact_count(spark, data_dir):
     exact = {row[:2]: row[2:] for row in sql_rows(EXACT_DISTINCT_CUSTOMERS, data_dir)}
     estimates = plans.approx_distinct_customers(spark, data_dir).collect()

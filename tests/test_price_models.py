@@ -51,9 +51,9 @@ def test_the_default_forest_has_200_deep_trees_open_to_every_feature(spark):
     settings = ForestSettings()
     groves = [settings.regressor(n) for n in range(len(settings.grove_sizes()))]
     assert sum(grove.getNumTrees() for grove in groves) == 200
-    assert {(grove.getMaxDepth(), grove.getFeatureSubsetStrategy()) for grove in groves} == {
-        (15, "all")
-    }
+    for grove in groves:
+        assert (grove.getMaxDepth(), grove.getMinInstancesPerNode()) == (15, 2)
+        assert grove.getFeatureSubsetStrategy() == "all"
     assert len({grove.getSeed() for grove in groves}) == len(groves)
 
 

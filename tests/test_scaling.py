@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from innledger.operators import cleaning, features, kpis, overbooking
 from innledger.plans.catalog import named_queries
+from innledger.scratch import materialize
 from innledger.sources.exports import read_exports
-from innledger.sources.scratch import materialize
 from tests.building import land, raw, session_settings, stay
 
 # Thresholds at which the small test tables count as too large to broadcast, and as skewed.

@@ -6,8 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from innledger.functions.rows import small_table
-from innledger.sources import scratch, tables
+from innledger.jobs import bronze
+from innledger.scratch import materialize, scratch_scope
+from innledger.session import map_concurrently
+from innledger.sources import tables
 from innledger.sources.lake import Lake
+from innledger.sources.landing import deliver_exports
 from innledger.sources.tables import MissingTableError
 from tests.building import raw
 from tests.comparing import assert_same_rows
@@ -38,6 +42,13 @@ def test_a_table_comes_back_as_written_with_nothing_of_the_earlier(spark, tmp_pa
     assert_same_rows(table.read(), changes)
 
 
+def test_exported_text_reaches_bronze_unchanged(spark, lake):
+    hotels = raw(spark, "hotels", *({"hotel_id": t, "country": t} for t in AWKWARD_TEXTS))
+    texts = hotels.select("hotel_id", "country")
+    bronze.ingest(deliver_exports({"hotels": texts}, lake.root / "in"), lake, bronze.utc_now())
+    assert_same_rows(lake.bronze("hotels").read().select(texts.columns), texts)
+
+
 def test_an_empty_table_keeps_its_columns(spark, lake):
     assert lake.gold("kpi").replace(pairs(spark)) == 0
     assert lake.gold("kpi").read().columns == ["key", "value"]
@@ -100,8 +111,11 @@ def test_a_batch_written_twice_is_stored_once(spark, lake):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_given_back(spark):
-    with scratch.materialized(pairs(spark, ("a", 1))) as rows:
+    lasting = materialize(pairs(spark, ("a", 1)))
+    with scratch_scope(spark):
+        (rows,) = map_concurrently(spark, materialize, [lasting])
         files = [Path.from_uri(uri) for uri in rows.inputFiles()]
         assert_same_rows(rows, [("a", 1)])
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     assert files and not any(file.exists() for file in files)
+    assert_same_rows(lasting, [("a", 1)])
