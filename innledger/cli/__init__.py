@@ -81,6 +81,7 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "predict": (commands.predict_prices, _LAKE),
     "price": (commands.quote_prices, (*_LAKE, "--by-line-no")),
     "stream": (commands.run_stream, ("stream", "--source", *_LAKE, "--every", "--by-line-no")),
+    "queries": (commands.list_queries, ()),
     "query": (commands.run_query, ("query", "--data", "--output")),
 }
 

@@ -205,6 +205,12 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     _stream_job(spark, args).start(**trigger).awaitTermination()
 
 
+def list_queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries with their purpose."""
+    for name, query in named_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of raw tables."""
     return named_queries()[args.query](spark, args.data)

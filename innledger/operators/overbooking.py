@@ -2,7 +2,8 @@
 
 Two clean bookings of any status conflict if they have the same room and different ids, and
 each checks in strictly before the other checks out. Only the alerts enumerate booking pairs.
-Flags and clusters sweep over a room's distinct date spans, which the calendar bounds.
+Flags and clusters sweep over the distinct date spans of one room and stretch of the calendar,
+which do not grow with the room's bookings.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from innledger.scratch import materialize
 SPAN = ("room_id", "checkin_date", "checkout_date")
 STAY = (*SPAN, "booking_id")
 
+STRETCH_DAYS = 256
+
 
 def comparable(bookings: DataFrame) -> DataFrame:
     """The bookings that can conflict at all: those with a room, an id and both dates."""
@@ -91,9 +94,15 @@ def new_alerts(rows: DataFrame) -> DataFrame:
 
 
 def _spans(stays: DataFrame) -> DataFrame:
-    """Each room's distinct date spans. The two extreme ids tell one booking from several."""
-    return stays.groupBy(*SPAN).agg(
-        F.min("booking_id").alias("low_id"), F.max("booking_id").alias("high_id")
+    """Each room's distinct date spans, once for every ``stretch`` that they touch.
+
+    So two spans that overlap meet in some stretch. The extreme ids tell one booking from several.
+    """
+    first, last = (F.floor(F.unix_date(day) / STRETCH_DAYS) for day in SPAN[1:])
+    return (
+        stays.groupBy(*SPAN)
+        .agg(F.min("booking_id").alias("low_id"), F.max("booking_id").alias("high_id"))
+        .withColumn("stretch", F.explode(F.sequence(first, last)))
     )
 
 
@@ -110,7 +119,7 @@ def _rivals(spans: DataFrame) -> DataFrame:
     """
     checkin, checkout, arrives = F.col("checkin_date"), F.col("checkout_date"), F.col("arrives")
     earlier = (
-        Window.partitionBy("room_id")
+        Window.partitionBy("room_id", "stretch")
         .orderBy(F.when(arrives, checkin).otherwise(checkout), arrives, checkin, checkout)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -124,7 +133,11 @@ def _rivals(spans: DataFrame) -> DataFrame:
         .withColumn("has_several", F.max(F.when(arrives, shared_until)).over(earlier) > checkin)
         .where(~arrives & (rival_checkout > checkin))
         .where(F.col("has_several") | _has_id_other_than(rival_id))
-        .select(*SPAN, rival_id.alias("rival_id"), "has_several")
+        .groupBy(*SPAN)
+        .agg(
+            F.min(rival_id).alias("rival_id"),
+            (F.bool_or("has_several") | (F.min(rival_id) != F.max(rival_id))).alias("has_several"),
+        )
     )
 
 
@@ -143,9 +156,9 @@ def _contested_spans(stays: DataFrame) -> DataFrame:
     the first to arrive checks in, and its last ends when one other than the last checks out.
     """
     checkin, checkout = F.col("checkin_date"), F.col("checkout_date")
-    room = Window.partitionBy("room_id").orderBy(F.unix_date(checkin))
+    room = Window.partitionBy("room_id", "stretch").orderBy(F.unix_date(checkin))
     taken_until = F.max(checkout).over(room.rangeBetween(Window.unboundedPreceding, -1))
-    run = Window.partitionBy("room_id", "run_start")
+    run = Window.partitionBy("room_id", "stretch", "run_start")
     opening = F.when(_has_id_other_than(F.col("first_id")), checkin)
     closing = F.when(_has_id_other_than(F.col("last_id")), checkout)
     return (

@@ -51,6 +51,13 @@ def test_no_layer_is_rewritten_beside_another_run(lake):
         main(["gold", "--lake", lake.root.uri])
 
 
+def test_every_query_is_listed_with_its_purpose(spark, capsys):
+    main(["queries"])
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert "daily_revenue" in purposes
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_query_is_written_to_a_new_folder(spark, data_dir, tmp_path):
     main(["query", "load_audit", "--data", data_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5

@@ -38,6 +38,11 @@ def bookings(request, spark):
     return clean_bookings(raw(spark, "bookings", *rows, *rng.choices(rows, k=60)))
 
 
+@pytest.fixture(params=[overbooking.STRETCH_DAYS, 3])
+def any_stretch(request, monkeypatch):
+    monkeypatch.setattr(overbooking, "STRETCH_DAYS", request.param)
+
+
 @pytest.mark.parametrize("arrivals_per_task", [intervals.ARRIVALS_PER_TASK, 2])
 def test_alerts_are_all_conflicting_pairs(bookings, monkeypatch, arrivals_per_task):
     monkeypatch.setattr(intervals, "ARRIVALS_PER_TASK", arrivals_per_task)
@@ -49,7 +54,7 @@ def test_alerts_are_all_conflicting_pairs(bookings, monkeypatch, arrivals_per_ta
     assert_same_rows(overbooking.overbooking_alerts(bookings), expected)
 
 
-def test_flagged_rows_are_those_in_an_alert(bookings):
+def test_flagged_rows_are_those_in_an_alert(bookings, any_stretch):
     rows = bookings.collect()
     in_alerts = {row.line_no for a, b, _, _ in all_conflicts(rows) for row in (a, b)}
     flags = overbooking.with_overbooked_flag(bookings).select("line_no", "is_overbooked")
@@ -63,7 +68,7 @@ def test_new_alerts_are_those_with_a_new_row(bookings):
     assert_same_rows(alerts, [pair for pair in pairs if max(pair) >= 300])
 
 
-def test_clusters_are_the_connected_alerts(bookings):
+def test_clusters_are_the_connected_alerts(bookings, any_stretch):
     alerts = [
         ((a.room_id, a.booking_id), (b.room_id, b.booking_id), start, end)
         for a, b, start, end in all_conflicts(bookings.collect())
