@@ -49,7 +49,11 @@ _OPTIONS = {
     "--changes": {"required": True, "help": "URI of a Parquet batch of the reservation feed"},
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--min-leaf-rows": {"type": int, "default": ForestSettings.min_leaf_rows},
     "--seed": {"type": int, "default": ForestSettings.seed},
+    "--log-target": {"action": "store_true", "help": "learn the logarithm of the price"},
+    "--numeric": {"nargs": "+", "default": ForestSettings.numeric, "metavar": "FEATURE"},
+    "--categorical": {"nargs": "*", "default": ForestSettings.categorical, "metavar": "FEATURE"},
     "stream": {"choices": commands.STREAMS},
     "--source": {
         "required": True,
@@ -65,6 +69,8 @@ _LAKE = ("--lake", "--format")
 _LANDING = ("--landing", "--tables-are-folders")
 _LOAD = (*_LANDING, *_LAKE, "--run-time")
 _READING = ("--by-line-no", "--null-words", "--date-format")
+_FOREST = ("--trees", "--max-depth", "--min-leaf-rows", "--seed")
+_LEARNING = (*_LAKE, *_FOREST, "--log-target", "--numeric", "--categorical")
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "audit": (commands.audit_landing, (*_LANDING, "--output")),
     "bronze": (commands.load_bronze, _LOAD),
@@ -76,8 +82,9 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "merge": (commands.merge_changes, (*_LAKE, "--changes")),
     "add-customers": (commands.add_customers, _LOAD),
     "profile": (commands.profile_prices, _LAKE),
-    "train": (commands.train_forest, (*_LAKE, "--trees", "--max-depth", "--seed")),
-    "tune": (commands.tune_forest, _LAKE),
+    "train": (commands.train_forest, _LEARNING),
+    "tune": (commands.tune_forest, _LEARNING),
+    "compare": (commands.compare_forests, _LEARNING),
     "predict": (commands.predict_prices, _LAKE),
     "price": (commands.quote_prices, (*_LAKE, "--by-line-no")),
     "stream": (commands.run_stream, ("stream", "--source", *_LAKE, "--every", "--by-line-no")),

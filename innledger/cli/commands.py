@@ -54,6 +54,18 @@ def _spelling(args: Namespace) -> Spelling:
     return Spelling(args.null_words, args.date_format)
 
 
+def _forest(args: Namespace) -> ForestSettings:
+    return ForestSettings(
+        trees=args.trees,
+        max_depth=args.max_depth,
+        min_leaf_rows=args.min_leaf_rows,
+        seed=args.seed,
+        log_target=args.log_target,
+        numeric=tuple(args.numeric),
+        categorical=tuple(args.categorical),
+    )
+
+
 def _registry(lake: Lake) -> ModelRegistry:
     return ModelRegistry(lake.models("price"))
 
@@ -145,23 +157,31 @@ def profile_prices(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_forest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the price forest on Silver and publish it."""
     lake = _lake(spark, args)
-    settings = ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
-    return price_model.train(_star_tables(lake), _registry(lake), settings)
+    return price_model.train(_star_tables(lake), _registry(lake), _forest(args))
 
 
 def tune_forest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Choose the forest's depth by cross-validation and publish the winner."""
-    lake = _lake(spark, args)
-    rows = features.with_split(features.training_rows(_star_tables(lake)))
-    return experiments.tune_depth(rows, _registry(lake))
+    """Cross-validate a third, two thirds and all of the forest's depth, and publish the winner."""
+    lake, settings = _lake(spark, args), _forest(args)
+    rows = features.training_rows(_star_tables(lake), settings.columns)
+    depths = sorted({settings.max_depth * thirds // 3 for thirds in (1, 2, 3)})
+    return experiments.tune_depth(rows, _registry(lake), depths, base=settings)
+
+
+def compare_forests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Test whether log prices or the hotel's country would improve the forest."""
+    settings, tables = _forest(args), _star_tables(_lake(spark, args))
+    rows = features.training_rows(tables, (*settings.columns, "hotel_country"))
+    return experiments.compare_variants(rows, settings)
 
 
 def predict_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the published forest's predictions, importances and error tables to Gold."""
     lake = _lake(spark, args)
-    model, rows = _registry(lake).load(), features.training_rows(_star_tables(lake))
+    model = _registry(lake).load()
     lake.gold("price_feature_importance").replace(importance_ranking(spark, model.importances()))
-    return price_model.publish_diagnostics(price_model.publish_predictions(model, rows, lake), lake)
+    predictions = price_model.publish_predictions(model, _star_tables(lake), lake)
+    return price_model.publish_diagnostics(predictions, lake)
 
 
 def quote_prices(spark: SparkSession, args: Namespace) -> None:

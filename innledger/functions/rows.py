@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql.types import StructType
 
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator for ``select`` that yields one row per record, with the records' columns."""
+    records = list(records)
+    names = {name: F.lit(name) for name in records[0]}
     structs = [
-        F.struct(*(value.alias(name) for name, value in record.items())) for record in records
+        F.named_struct(*chain.from_iterable((label, record[name]) for name, label in names.items()))
+        for record in records
     ]
     return F.inline(F.array(*structs))
 

@@ -1,7 +1,7 @@
 """Silver to Gold: the five KPI tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +10,23 @@ from pyspark.sql import functions as F
 from innledger.jobs.stages import Stages, run_directly
 from innledger.operators import kpis
 from innledger.operators.overbooking import overbooking_alerts
-from innledger.scratch import cached
+from innledger.scratch import cached, scratch_scope
 from innledger.sources.lake import Lake
-from innledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 SILVER_INPUTS = ("bookings", "payments", "customers")
 
 
-def compute_kpis(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five KPI tables by name, from clean bookings, payments and customers."""
-    bookings = silver["bookings"]
+def kpi_makers(silver: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """What computes each of the five KPIs from clean bookings, payments and customers."""
+    bookings, payments, customers = (silver[table] for table in SILVER_INPUTS)
     return {
-        "daily_revenue": kpis.daily_revenue(bookings),
-        "cancellation_rate_by_source": kpis.cancellation_rate_by_source(bookings),
-        "collection_rate_by_hotel": kpis.collection_rate_by_hotel(bookings, silver["payments"]),
-        "overbooking_alerts": overbooking_alerts(bookings),
-        "customer_value": kpis.customer_value(bookings, silver["customers"]),
+        "overbooking_alerts": partial(overbooking_alerts, bookings),
+        "daily_revenue": partial(kpis.daily_revenue, bookings),
+        "cancellation_rate_by_source": partial(kpis.cancellation_rate_by_source, bookings),
+        "collection_rate_by_hotel": partial(kpis.collection_rate_by_hotel, bookings, payments),
+        "customer_value": partial(kpis.customer_value, bookings, customers),
     }
 
 
@@ -46,18 +45,17 @@ def publish(lake: Lake, *, skip_empty: bool = True, run: Stages = run_directly)
 
     An empty KPI is not written and its earlier table stays, unless ``skip_empty`` is off.
     """
-    results = compute_kpis(lake.read("silver", *SILVER_INPUTS))
-    stages = {
-        f"gold.{kpi}": partial(_store, rows, reading_order(kpi), lake.gold(kpi), skip_empty)
-        for kpi, rows in results.items()
-    }
-    return dict(zip(results, run(lake.spark, stages).values(), strict=True))
-
-
-def _store(rows: DataFrame, order: list[Column], table: Table, skip_empty: bool) -> int:
-    # Cached, because the test for rows, the sort's sampling and the write each run the query.
-    with cached(rows):
-        if skip_empty and rows.isEmpty():
-            log.warning("The KPI for %s is empty; the earlier table stays", table.folder)
-            return 0
-        return table.replace(rows.orderBy(*order) if order else rows)
+    makers = kpi_makers(lake.read("silver", *SILVER_INPUTS))
+
+    def store(kpi: str) -> int:
+        rows, order = makers[kpi](), reading_order(kpi)
+        # The test for rows, the sort's sampling and the write would each run the query.
+        with cached(rows):
+            if skip_empty and rows.isEmpty():
+                log.warning("The KPI %s is empty; the earlier table stays", kpi)
+                return 0
+            return lake.gold(kpi).replace(rows.orderBy(*order) if order else rows)
+
+    with scratch_scope(lake.spark):
+        counts = run(lake.spark, {f"gold.{kpi}": partial(store, kpi) for kpi in makers})
+    return dict(zip(makers, counts.values(), strict=True))

@@ -64,8 +64,11 @@ def train(
     return scores
 
 
-def publish_predictions(model: PriceModel, rows: DataFrame, lake: Lake) -> DataFrame:
-    """Replace Gold ``bookings_with_predictions`` by the scored training ``rows``; returns it."""
+def publish_predictions(
+    model: PriceForest, tables: Mapping[str, DataFrame], lake: Lake
+) -> DataFrame:
+    """Replace Gold ``bookings_with_predictions`` by the scored training rows, and return it."""
+    rows = features.training_rows(tables, (*_PREDICTION_COLUMNS, *model.encoding.inputs))
     scored = with_residuals(model.predict(rows))
     table = lake.gold("bookings_with_predictions")
     table.replace(scored.select(*features.present(scored, _PREDICTION_COLUMNS)))

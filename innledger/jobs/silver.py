@@ -47,15 +47,11 @@ def refresh(
 
     ``order`` names the columns that decide which of several rows is the first.
     """
-    bronze = read_bronze(lake, order, spelling)
-    payments = bronze.pop("payments")
-    cleaned = cleaning.clean_tables(bronze, order)
+    cleaned = cleaning.clean_tables(read_bronze(lake, order, spelling), order)
     run(
         lake.spark,
         {f"silver.{name}": partial(lake.silver(name).replace, cleaned[name]) for name in cleaned},
     )
-    flagged = cleaning.clean_payments(payments, lake.silver("bookings").read(), order)
-    run(lake.spark, {"silver.payments": partial(lake.silver("payments").replace, flagged)})
 
 
 def log_repairs(raw_bookings: DataFrame, lake: Lake, order: Sequence[str] = LANDING_ORDER) -> Table:

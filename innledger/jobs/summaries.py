@@ -11,7 +11,7 @@ from innledger import schemas
 from innledger.functions.arithmetic import count_sum, money_sum
 from innledger.functions.rows import rows_of, small_table
 from innledger.jobs.bronze import stamp
-from innledger.jobs.gold import SILVER_INPUTS, compute_kpis
+from innledger.jobs.gold import SILVER_INPUTS, kpi_makers
 from innledger.operators.cleaning import apply_types
 from innledger.operators.features import present
 from innledger.operators.keys import union_all
@@ -30,21 +30,20 @@ _CONTROL_COLUMNS = {
 
 def bronze_summary(lake: Lake, tables: Iterable[str], run_time: datetime) -> DataFrame:
     """Rows, filled values and characters per Bronze table and header column."""
+    row_count, ingestion_date = F.count("*"), F.coalesce(F.max(INGESTION_DATE), stamp(run_time))
 
     def describe(table: str, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            rows_of(
-                {
-                    "table_name": F.lit(table),
-                    "column_name": F.lit(header),
-                    "row_count": F.count("*"),
-                    "filled_count": F.count(column),
-                    "char_count": count_sum(F.length(column)),
-                    INGESTION_DATE: F.coalesce(F.max(INGESTION_DATE), stamp(run_time)),
-                }
-                for header, column in header_columns(rows).items()
-            )
+        columns = rows_of(
+            {
+                "column_name": F.lit(header),
+                "row_count": row_count,
+                "filled_count": F.count(column),
+                "char_count": count_sum(F.length(column)),
+                INGESTION_DATE: ingestion_date,
+            }
+            for header, column in header_columns(rows).items()
         )
+        return rows.select(F.lit(table).alias("table_name"), columns)
 
     nothing = small_table(
         lake.spark,
@@ -57,15 +56,15 @@ def bronze_summary(lake: Lake, tables: Iterable[str], run_time: datetime) -> Dat
 
 def silver_summary(lake: Lake) -> DataFrame:
     """Rows before and after cleaning, nulls and raised flags per Silver table and column."""
+    row_count, no_flag = F.count("*"), F.lit(None).cast("bigint")
 
     def describe(table: str, rows: DataFrame) -> DataFrame:
         names = present(rows, ["line_no", *schemas.TABLES[table], *schemas.PAYMENT_FLAGS])
-        no_flag = F.lit(None).cast("bigint")
         columns = rows_of(
             {
                 "column_name": F.lit(name),
-                "silver_rows": F.count("*"),
-                "null_count": F.count("*") - F.count(name),
+                "silver_rows": row_count,
+                "null_count": row_count - F.count(name),
                 "true_count": F.count_if(name) if name in schemas.PAYMENT_FLAGS else no_flag,
             }
             for name in names
@@ -73,7 +72,7 @@ def silver_summary(lake: Lake) -> DataFrame:
         return rows.select(columns).select(
             F.lit(table).alias("table_name"),
             "column_name",
-            lake.bronze(table).read().agg(F.count("*")).scalar().alias("bronze_rows"),
+            lake.bronze(table).read().agg(row_count).scalar().alias("bronze_rows"),
             "silver_rows",
             "null_count",
             "true_count",
@@ -84,10 +83,12 @@ def silver_summary(lake: Lake) -> DataFrame:
 
 def _published(lake: Lake, kpi_rows: Mapping[str, int]) -> dict[str, DataFrame]:
     """The KPIs of one run. An empty one was not stored, and an earlier table is not its result."""
-    if all(kpi_rows.values()):
-        return lake.read("gold", *kpi_rows)
-    kpis = compute_kpis(lake.read("silver", *SILVER_INPUTS))
-    return {kpi: lake.gold(kpi).read() if n else kpis[kpi].limit(0) for kpi, n in kpi_rows.items()}
+
+    def empty(kpi: str) -> DataFrame:
+        silver = {name: rows.limit(0) for name, rows in lake.read("silver", *SILVER_INPUTS).items()}
+        return kpi_makers(silver)[kpi]()
+
+    return {kpi: lake.gold(kpi).read() if rows else empty(kpi) for kpi, rows in kpi_rows.items()}
 
 
 def gold_summary(lake: Lake, kpi_rows: Mapping[str, int]) -> DataFrame:

@@ -31,11 +31,14 @@ class _Extent(NamedTuple):
         """A bin holds its start, and the last one its end too. Decimals are binned exactly."""
         if self.low is None:
             return F.lit(None).cast("int")
-        is_float = isinstance(self.low, float)
-        low, high = (end if is_float else Decimal(end) for end in self)
-        offset, width = (F.col(column) - low) * bins, F.lit(high - low)
-        whole_bins = F.floor(offset / width) if is_float else whole_quotient(offset, width)
-        return F.when(whole_bins >= bins, bins).otherwise(whole_bins + 1).cast("int")
+        value, width = F.col(column), self.high - self.low
+        if isinstance(width, float):
+            whole_bins = F.floor((value - self.low) * bins / width)
+        else:
+            units = 10 ** -Decimal(width).as_tuple().exponent
+            offset = ((value - Decimal(self.low)) * units).cast("bigint")
+            whole_bins = whole_quotient(offset * bins, F.lit(int(width * units)))
+        return F.when(value.isNotNull(), F.least(whole_bins + 1, F.lit(bins))).cast("int")
 
 
 def _extents(rows: DataFrame, columns: Iterable[str]) -> dict[str, _Extent]:

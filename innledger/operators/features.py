@@ -1,7 +1,7 @@
 """From bookings, rooms, hotels and customers to the rows that the price model learns from."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,9 @@ _DIMENSIONS = {
 
 
 def present(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    """Those of ``names`` that are columns of ``rows``."""
+    """Those of ``names`` that are columns of ``rows``, each once."""
     columns = set(rows.columns)
-    return [name for name in names if name in columns]
+    return [name for name in dict.fromkeys(names) if name in columns]
 
 
 def available_features(rows: DataFrame, names: Sequence[str]) -> list[str]:
@@ -66,14 +66,17 @@ def available_features(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return found
 
 
-def star_join(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each booking with its room, hotel and customer; one that lacks any of them drops out.
+def star_join(
+    tables: Mapping[str, DataFrame], dimensions: Iterable[str] = tuple(_DIMENSIONS)
+) -> DataFrame:
+    """Each booking with its row of each of the ``dimensions``; one that lacks any drops out.
 
     The tables may be raw or clean; a repeated dimension row repeats its bookings. The hotel
     is the booking's, not the room's. Line numbers, where the tables have them, come first.
     """
     joined = tables["bookings"]
-    for table, (key, prefix, attributes) in _DIMENSIONS.items():
+    for table in dimensions:
+        key, prefix, attributes = _DIMENSIONS[table]
         dimension = tables[table].select(key, *present(tables[table], ["line_no", *attributes]))
         renames = {name: f"{prefix}_{name}" for name in ("line_no", "country")}
         joined = lookup(joined, dimension.withColumnsRenamed(renames), key)
@@ -126,7 +129,7 @@ def joined_rows(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> Data
     rows = with_stay_features(star_join(tables))
     if "split" in columns:
         rows = with_split(rows)
-    kept = dict.fromkeys(present(rows, [*columns, TARGET]))
+    kept = present(rows, [*columns, TARGET])
     return materialize(rows.select(*kept, is_valid().alias("is_valid")))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from innledger.operators import cleaning, features
-from innledger.operators.keys import keep_first, lookup
+from innledger.operators.keys import keep_first
 from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_residuals
 from innledger.schemas import EXPORT_ORDER
 from innledger.scratch import materialize
@@ -36,14 +36,16 @@ def price_scoring_stream(
 
     A message needs its room and hotel among the clean ones, but no customer and no amount.
     """
-    rooms = materialize(rooms.select("room_id", "room_type_desc", "max_occupancy"))
-    stars = materialize(keep_first(hotels, "hotel_id", order).select("hotel_id", "stars"))
+    dimensions = {
+        "rooms": materialize(rooms),
+        "hotels": materialize(keep_first(hotels, "hotel_id", order)),
+    }
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. Continuing in the lake's
         # session lets the joins be split when a batch is dominated by one room or hotel.
-        stays = materialize(batch, session=lake.spark)
-        stays = lookup(lookup(stays, rooms, "room_id"), stars, "hotel_id")
+        arrived = materialize(batch, session=lake.spark)
+        stays = features.star_join({"bookings": arrived, **dimensions}, dimensions)
         scored = with_residuals(model.predict(stays.where(features.is_priceable())))
         lake.live("gold", "scored_bookings").write(scored.select(*_SCORED_COLUMNS), batch_id)
 

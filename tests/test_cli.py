@@ -8,6 +8,7 @@ from innledger.jobs.journal import LakeBusyError, exclusive_lease
 from innledger.jobs.reporting import QualityError
 from innledger.plans import kpis_sql
 from innledger.plans.cleaning_sql import FOREIGN_KEY_CHECK
+from innledger.pricing.registry import ModelRegistry
 from innledger.sources.exports import read_exports
 from innledger.sources.lake import Lake
 from innledger.sources.landing import deliver_exports
@@ -89,6 +90,15 @@ def test_reports_from_the_lake_equal_those_from_the_raw_tables(trained_lake, dat
         assert_matches_sql(trained_lake.gold(name).read(), sql, data_dir)
 
 
+def test_a_forest_can_be_tuned_on_other_features(trained_lake, caplog):
+    options = ["--trees", "2", "--max-depth", "2", "--categorical", "source", "view"]
+    main(["tune", "--lake", trained_lake.root.uri, *options])
+    registry = ModelRegistry(trained_lake.models("price"))
+    assert registry.features()["categorical"] == ["source"]
+    assert registry.features(version=1)["categorical"] == ["room_type_desc", "season", "is_weekend"]
+    assert "the input lacks: view" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("command", "tables"),
     [

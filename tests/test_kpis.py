@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from innledger.jobs.gold import compute_kpis
+from innledger.jobs.gold import kpi_makers
 from innledger.operators import kpis, reports
 from innledger.operators.cleaning import clean_bookings, clean_tables
 from innledger.plans import kpis as plans
@@ -45,7 +45,7 @@ def gold(spark):
         {"last_name": "Again"},
     )
     tables = {"bookings": bookings, "payments": payments, "customers": customers}
-    return compute_kpis(clean_tables(tables))
+    return {kpi: make() for kpi, make in kpi_makers(clean_tables(tables)).items()}
 
 
 def test_daily_revenue_counts_bookings_without_an_amount(gold):

@@ -43,8 +43,9 @@ def registry(spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, registry, rows):
-    return price_model.publish_predictions(registry.load(), rows, Lake.temporary(spark))
+def predictions(spark, data_dir, registry):
+    tables = star_tables(spark, data_dir)
+    return price_model.publish_predictions(registry.load(), tables, Lake.temporary(spark))
 
 
 def test_the_default_forest_has_200_deep_trees_open_to_every_feature(spark):
