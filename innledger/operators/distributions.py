@@ -124,7 +124,9 @@ def density(
 
     bandwidth = spread * size**-0.2
     if resolution is None:
-        masses = values.groupBy(value).count()
+        # The counts take so few bytes that Spark would leave all their kernels to one task.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        masses = values.groupBy(value).count().repartition(cores)
     else:
         cell = F.floor((value - low) / bandwidth * resolution)
         masses = values.groupBy(cell).agg(F.avg(value).alias("value"), F.count("*").alias("count"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -69,17 +68,16 @@ def tune_depth(
     booking = F.coalesce("booking_id", F.xxhash64(*rows.columns).cast("string"))
     fold_of_row = F.pmod(F.xxhash64(booking), F.lit(folds))
 
-    def fold_error(trial: tuple[int, int]) -> float:
-        depth, fold = trial
-        model = PriceForest.fit(train.where(fold_of_row != fold), replace(base, max_depth=depth))
-        error = _rmse(model, train.where(fold_of_row == fold))
-        if error is None:
+    def fold_errors(fold: int) -> list[float]:
+        models = PriceForest.fit_depths(train.where(fold_of_row != fold), base, depths)
+        held_out = train.where(fold_of_row == fold)
+        errors = map_concurrently(spark, lambda model: _rmse(model, held_out), models)
+        if None in errors:
             raise ValueError(f"There are too few bookings for {folds} folds")
-        return error
+        return errors
 
-    trials = list(product(depths, range(folds)))
-    errors = dict(zip(trials, map_concurrently(spark, fold_error, trials), strict=True))
-    cv_rmse = {depth: fmean(errors[depth, fold] for fold in range(folds)) for depth in depths}
+    per_depth = zip(*map_concurrently(spark, fold_errors, range(folds)), strict=True)
+    cv_rmse = dict(zip(depths, map(fmean, per_depth), strict=True))
     best = min(depths, key=lambda depth: (cv_rmse[depth], depth))
 
     winner = PriceForest.fit(train, replace(base, max_depth=best))
