@@ -69,11 +69,13 @@ def booking_history_stream(changes: DataFrame, lake: Lake) -> StreamJob:
 def payment_flags_stream(payments: DataFrame, totals: DataFrame, lake: Lake) -> StreamJob:
     """Append payments to live Silver ``payments``, and flagged ones to Gold ``payment_alerts``.
 
-    ``totals`` comes from ``stored_booking_totals``.
+    ``totals`` comes from ``stored_booking_totals``. It is cut down to a batch's own bookings
+    before the outer join, so a small batch scans it but does not shuffle it.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        flagged = cleaning.flag_payments(batch, totals)
+        paid_for = totals.join(batch.select("booking_id").distinct(), "booking_id", "left_semi")
+        flagged = cleaning.flag_payments(batch, paid_for)
         stored = lake.live("silver", "payments").write(flagged, batch_id)
         alerts = stored.where(F.col("dq_orphan") | F.col("dq_over_amount"))
         lake.live("gold", "payment_alerts").write(alerts, batch_id)
