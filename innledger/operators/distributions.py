@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import whole_quotient
 from innledger.functions.rows import rows_of, small_table
-from innledger.operators.keys import combined_key
+from innledger.operators.keys import combined_key, spread
 from innledger.operators.quantiles import QUARTILES, Number, fences, grouped_quantiles
 from innledger.scratch import materialize
 
@@ -116,17 +116,15 @@ def density(
     """
     values = rows.select(F.col(column).cast("double").alias("value")).dropna()
     value = F.col("value")
-    size, low, high, spread = values.agg(
+    size, low, high, deviation = values.agg(
         F.count("*"), F.min(value), F.max(value), F.stddev_samp(value)
     ).first()
     if low == high:
         return small_table(rows.sparkSession, [], _DENSITY)
 
-    bandwidth = spread * size**-0.2
+    bandwidth = deviation * size**-0.2
     if resolution is None:
-        # The counts take so few bytes that Spark would leave all their kernels to one task.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        masses = values.groupBy(value).count().repartition(cores)
+        masses = spread(values.groupBy(value).count())
     else:
         cell = F.floor((value - low) / bandwidth * resolution)
         masses = values.groupBy(cell).agg(F.avg(value).alias("value"), F.count("*").alias("count"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innledger.operators.keys import spread
+
 PERIOD_DAYS = 16
 ARRIVALS_PER_TASK = 256
 MAX_SALTED_CELLS = 50_000
@@ -47,8 +49,11 @@ def arrivals_during(stays: DataFrame, arrivals: DataFrame) -> DataFrame:
     guests = guests.join(crowded, cell_hash, "left").select(
         *_CELL, "later", F.pmod(F.xxhash64("later"), salts).alias("salt")
     )
+    # A broadcast would undo the salting, and leave all pairs to the few tasks that read the stays.
+    keys = [*_CELL, "salt"]
     return (
-        hosts.join(guests, [*_CELL, "salt"])
+        spread(hosts, *keys)
+        .join(spread(guests, *keys).hint("merge"), keys)
         .where(F.col("earlier.checkin_date") <= F.col("later.checkin_date"))
         .where(F.col("later.checkin_date") < F.col("earlier.checkout_date"))
         .where(F.col("earlier.checkin_date") < F.col("later.checkout_date"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_COPIES_IN_PLACE = 100
+
 
 def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The row that comes first by ``order`` for each key; null counts as one key."""
@@ -51,18 +53,29 @@ def combined_key(columns: Sequence[str]) -> Column:
     return F.concat(*(F.coalesce(part, F.lit("-")) for part in parts))
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, which must be at least 1.
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal ``rows`` out over all tasks, before a step whose work is far larger than their bytes.
+
+    Adaptive execution goes by bytes and would merge the partitions, unless their number is given.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def repeat_rows(rows: DataFrame, times: str, at_most: int) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is from 1 to ``at_most``.
 
-    A row is first cut into about sqrt(times) pieces that are dealt out over all tasks, so
-    that no task or array has to hold all copies of one row.
+    If that can be many, a row is first cut into about sqrt(times) pieces that are dealt out over
+    all tasks, so that no task or array has to hold all copies of one row.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, first = F.col(times), F.col("_first_copy")
+    if at_most <= MAX_COPIES_IN_PLACE:
+        return rows.withColumn(times, F.explode(F.sequence(F.lit(1), total))).drop(times)
     piece = F.ceil(F.sqrt(total))
+    pieces = rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), total, piece)))
     return (
-        rows.withColumn("_first_copy", F.explode(F.sequence(F.lit(1), total, piece)))
-        .repartition(width, *rows.columns, first)
+        spread(pieces, *pieces.columns)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + piece - 1, total))))
         .drop(times, "_first_copy", "_copy")
     )

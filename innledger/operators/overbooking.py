@@ -6,7 +6,7 @@ Flags and clusters sweep over the distinct date spans of one room and stretch of
 which do not grow with the room's bookings.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import holds
@@ -65,9 +65,11 @@ def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     Copies of a booking are compared once and multiplied out afterwards, so they are never
     compared with each other.
     """
-    stays = materialize(comparable(bookings).groupBy(*STAY).agg(F.count("*").alias("copies")))
-    copies = (F.col("first.copies") * F.col("second.copies")).alias("copies")
-    return repeat_rows(conflicts(stays, stays).select(*alert_columns(), copies), "copies")
+    stays, most = comparable(bookings).groupBy(*STAY).count(), Observation()
+    stays = materialize(stays.observe(most, F.max("count").alias("copies")))
+    copies = (F.col("first.count") * F.col("second.count")).alias("copies")
+    alerts = conflicts(stays, stays).select(*alert_columns(), copies)
+    return repeat_rows(alerts, "copies", at_most=(most.get["copies"] or 1) ** 2)
 
 
 def new_alerts(rows: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ def hotel_monthly_yield(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     rooms = rooms.select("room_id", "hotel_id").dropna()
 
     def earned_before(day: Column) -> Column:
-        share = F.col("total_amount") * 100 * F.datediff(day, checkin)
+        share = (F.col("total_amount") * 100).cast("bigint") * F.datediff(day, checkin)
         return whole_quotient(share, F.datediff(checkout, checkin)) * Decimal("0.01")
 
     first_month = F.trunc(checkin, "month")

@@ -100,11 +100,12 @@ def test_joins_split_a_key_with_a_third_of_the_rows(
         assert "skew=true" in plan_of(rows, capsys)
 
 
-def test_the_pairs_of_one_crowded_room_are_found_by_many_tasks(spark):
+@pytest.mark.parametrize("settings", [AS_IF_LARGE, {"spark.sql.shuffle.partitions": "32"}])
+def test_the_pairs_of_one_crowded_room_are_found_by_many_tasks(spark, settings):
     stays = raw(spark, "bookings", *(stay(f"B{n}", n % 3, n % 3 + 1) for n in range(4000)))
-    stays = cleaning.clean_bookings(stays).select(*overbooking.STAY)
-    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
-        assert largest_task_share(overbooking.conflicts(stays, stays)) < 0.25
+    with session_settings(spark, settings):
+        alerts = overbooking.overbooking_alerts(cleaning.clean_bookings(stays))
+        assert largest_task_share(alerts) < 0.25
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
