@@ -23,6 +23,7 @@ FEATURE_BITS = 22
 PREFIX_LENGTHS = (8, 7, 6, 5, 4, 3)
 SUFFIX_LENGTH = 4
 COPIED_RUN = 4
+MIN_CUE_TEXTS = 3
 WEIGHT_DECAY = 0.1
 ITERATIONS = 20
 # Until documents show otherwise, one toxic word makes a text toxic.
@@ -219,34 +220,47 @@ def fit_from_document_labels(
 
 
 def _tokens_with_cues(chain: Chain, toxic_texts: np.ndarray, purity: float) -> np.ndarray:
-    """Take the best-supported cue, set its tokens aside, and repeat while any beats chance.
+    """Look for cues, and again in the toxic texts that show none, where rarer ones stand out."""
+    text = np.searchsorted(chain.borders, np.arange(len(chain.word)), side="right") - 1
+    tagged, is_word = np.zeros(len(text), bool), chain.ends > chain.starts
+    tokens = np.flatnonzero(is_word & ~_copied(chain))
+    while (cued := _cued_words(chain, chain.word[tokens], text[tokens], toxic_texts, purity)).any():
+        tagged |= cued[chain.word] & is_word
+        explained = toxic_texts & np.logical_or.reduceat(tagged, chain.borders[:-1])
+        tokens = tokens[~explained[text[tokens]]]
+    return tagged
+
 
-    Setting tokens aside keeps a harmless prefix from living on the credit of one toxic word.
+def _cued_words(
+    chain: Chain, words: np.ndarray, texts: np.ndarray, toxic_texts: np.ndarray, purity: float
+) -> np.ndarray:
+    """Take the best-supported cue, set its words aside, and go on while any beats chance.
+
+    Setting words aside keeps a harmless prefix from living on the credit of one toxic word.
     """
-    text = np.searchsorted(chain.borders, np.arange(len(chain.word)), side="right") - 1
-    tagged = np.zeros(len(text), bool)
-    tokens = np.flatnonzero(~_copied(chain) & (chain.ends > chain.starts))
-    share = (toxic_texts[text[tokens]].sum() + 1) / (len(tokens) + 2)
+    share = (toxic_texts[texts].sum() + 1) / (len(texts) + 2)
     log_ratio = np.log(np.where(toxic_texts, purity / share, min(1, (1 - purity) / (1 - share))))
 
     def evidence(features: np.ndarray, texts: np.ndarray) -> pd.Series:
         # Repeats within a text are not independent, so they count by their square root.
         keys, counts = np.unique(features * len(toxic_texts) + texts, return_counts=True)
         features, texts = np.divmod(keys, len(toxic_texts))
-        sums = pd.Series(np.sqrt(counts) * log_ratio[texts]).groupby(features).sum()
+        per_text = pd.Series(np.sqrt(counts) * log_ratio[texts]).groupby(features)
+        sums = per_text.sum()[per_text.size() >= MIN_CUE_TEXTS]
         return sums[(sums > np.log(chain.features.size)) & (sums.index != 0)]
 
     candidates = [
         (-support, row, cue)
         for row, features in enumerate(chain.features[:-2])
-        for cue, support in evidence(features[chain.word[tokens]], text[tokens]).items()
+        for cue, support in evidence(features[words], texts).items()
     ]
+    cued = np.zeros(chain.features.shape[1], bool)
     for _, row, cue in sorted(candidates):
-        shows_cue = (chain.features[row] == cue)[chain.word]
-        unexplained = tokens[(shows_cue & ~tagged)[tokens]]
-        if len(evidence(np.full(len(unexplained), cue), text[unexplained])):
-            tagged |= shows_cue & (chain.ends > chain.starts)
-    return tagged
+        new = (chain.features[row] == cue) & ~cued
+        uses = texts[new[words]]
+        if len(evidence(np.full(len(uses), cue), uses)):
+            cued |= new
+    return cued
 
 
 def _copied(chain: Chain) -> np.ndarray:
