@@ -178,11 +178,13 @@ def _readings(texts: Sequence[str], word_types: pd.Series) -> Iterator[Template]
     separator = points.folded[starts - 1]
     gap = starts - np.roll(ends, 1)
     adjoins = (gap == 0) | (gap == 1) & ((separator == ord(" ")) | (separator == ord("-")))
-    listed[(listed == UNIT) & ~(adjoins & (np.roll(listed, 1) == NUMBER))] = 0
+    text = points.text_of(starts)
+    follows_number = (np.roll(listed, 1) == NUMBER) & (gap >= 0) & (np.roll(text, 1) == text)
+    listed[(listed == UNIT) & ~follows_number] = 0
     is_name = (listed == 0) & (points.kinds[starts] == UPPER) & (points.kinds[ends - 1] != UPPER)
     listed[listed == OPENER] = 0
 
-    text, words = points.text_of(starts), mix(words)
+    words = mix(words)
     for types in (np.where(is_name, np.uint8(NAME), listed), listed):
         # "Mary Jane" and "twenty-five" each fill one slot.
         continues = adjoins & (types == np.roll(types, 1)) & ((types == NAME) | (types == NUMBER))
