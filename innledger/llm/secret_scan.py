@@ -8,7 +8,7 @@ words next to it. MLlib grows the trees, which then run as one SQL expression wi
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +108,7 @@ class SecretForest:
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed
         ).fit(examples.coalesce(1))
-        return cls(tuple(_tree_sql(tree.toDebugString) for tree in forest.trees))
+        return cls(tuple(map(tree_sql, forest.trees)))
 
     def scores(self, feature_arrays: str) -> Column:
         """The share of trees that vote for a secret, for each entry of the named column."""
@@ -116,9 +116,9 @@ class SecretForest:
         return F.expr(f"transform({feature_arrays}, x -> double({votes}) / {len(self.trees)})")
 
 
-def _tree_sql(description: str) -> str:
-    """MLlib lists a tree in preorder, and that description is its only view from Python."""
-    nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d)", description)
+def tree_sql(tree: DecisionTreeClassificationModel) -> str:
+    """A tree as SQL over the array ``x``. Python sees its nodes only as a listing in preorder."""
+    nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d)", tree.toDebugString)
 
     def subtree() -> str:
         feature, threshold, vote = next(nodes).groups()
