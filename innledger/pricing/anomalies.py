@@ -21,11 +21,7 @@ def rows_to_check(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def price_anomalies(model: PriceModel, rows: DataFrame, tolerance: float = 2.0) -> DataFrame:
-    """Mark each row 'high' or 'low' if its price is off by more than a factor of ``tolerance``.
-
-    The model never predicts more than its dearest train row, so a fairly priced but very long
-    stay is marked too.
-    """
+    """Mark each row 'high' or 'low' if its price is off by more than a factor of ``tolerance``."""
     price_ratio = ratio(F.col(TARGET), F.col(PREDICTION))
     anomaly = F.when(price_ratio > tolerance, "high").when(price_ratio < 1 / tolerance, "low")
     return model.predict(rows).select(

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.functions.arithmetic import clamp, mean
+from innledger.functions.arithmetic import mean
 from innledger.operators.features import CATEGORICAL_FEATURES, TARGET
 from innledger.pricing.encoding import Encoding
 from innledger.pricing.evaluation import PREDICTION
@@ -56,11 +56,9 @@ class RateModel:
         return cls(encoding, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Priceable ``rows`` with ``predicted_price``, held within the prices of the train rows."""
+        """Priceable ``rows`` with ``predicted_price``, which may exceed every train price."""
         estimate = F.exp(self.intercept + self.encoding.dot(self.coefficients))
-        price = clamp(F.col(PREDICTION), *self.encoding.price_range)
-        estimated = _with_logarithms(rows).withColumn(PREDICTION, estimate)
-        return estimated.select(*rows.columns, price.alias(PREDICTION))
+        return _with_logarithms(rows).select(*rows.columns, estimate.alias(PREDICTION))
 
     def save(self, folder: Location) -> None:
         weights = {"intercept": self.intercept, "coefficients": self.coefficients}
