@@ -7,7 +7,7 @@ from functools import partial
 from innledger.jobs import bronze, gold, silver
 from innledger.jobs.journal import RunJournal, exclusive_lease
 from innledger.operators.cleaning import STANDARD_SPELLING, Spelling
-from innledger.schemas import LANDING_ORDER
+from innledger.schemas import LANDING_ORDER, TABLES
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
 
@@ -24,6 +24,7 @@ def full_refresh(
 ) -> dict[str, int]:
     """Rebuild all three layers, each from the stored one before it; returns the KPIs' rows.
 
+    A delivery that lacks one of the five tables changes nothing, so old and new are never mixed.
     A stage that fails twice ends the run with its error, and the later layers stay as they
     were. The next call picks up an unfinished run at its first unfinished stage, keeping its
     ingestion date; pass ``resume=False`` to start over, as after correcting a delivery.
@@ -33,7 +34,8 @@ def full_refresh(
         journal = RunJournal.open(
             lake.root / "_runs", run_time, resume=resume, should_stop=should_stop
         )
-        journal.run(lake.spark, {"bronze": partial(bronze.ingest, landing, lake, journal.run_time)})
+        ingest = partial(bronze.ingest, landing, lake, journal.run_time, required=TABLES)
+        journal.run(lake.spark, {"bronze": ingest})
         silver.refresh(lake, order, spelling, run=journal.run)
         kpi_rows = gold.publish(lake, run=journal.run)
         journal.finish()
