@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's names for object stores that Arrow knows by another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def as_literal(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -39,6 +49,11 @@ class Location:
         """The full, percent-encoded URI, with the default file system filled in."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The URI by which Arrow's file systems, in a task, reach the same place."""
+        uri = urlparse(self.qualified_uri())
+        return uri._replace(scheme=_ARROW_SCHEMES.get(uri.scheme, uri.scheme)).geturl()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
@@ -53,6 +68,29 @@ class Location:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def hidden_files(self) -> dict[str, int]:
+        """The files below this folder with '_' or '.' at the start of their or a folder's name.
+
+        Each relative path has its time of last write in milliseconds. The file system does the
+        matching, level by level, so the other files are never handled here.
+        """
+        root, found = self.absolute_path().rstrip("/") + "/", {}
+        level = Location(self.spark, as_literal(self.uri))
+        while (level / "*")._glob():
+            pending = list((level / "[_.]*")._glob())
+            while pending:
+                entry = pending.pop()
+                if entry.isDirectory():
+                    pending.extend(self._file_system.listStatus(entry.getPath()))
+                else:
+                    path = entry.getPath().toUri().getPath()
+                    found[path.removeprefix(root)] = entry.getModificationTime()
+            level /= "[!_.]*"
+        return found
+
+    def _glob(self) -> Sequence[JavaObject]:
+        return self._file_system.globStatus(self._path) or ()
+
     def modified_at(self) -> float:
         """The time of the last write, in seconds since the epoch."""
         return self._file_system.getFileStatus(self._path).getModificationTime() / 1000

@@ -26,12 +26,14 @@ class StreamJob:
     """A stream, the folder with its progress, and what to do with each numbered batch.
 
     ``handle`` writes only to the folders of its own batch and reads only earlier ones. So a
-    batch that is replayed after a crash has the same effect as one that ran once.
+    batch that is replayed after a crash has the same effect as one that ran once. ``gather``
+    runs at the start and after each batch, to bring in what the source cannot find by itself.
     """
 
     rows: DataFrame
     progress: Location
     handle: Callable[[DataFrame, int], object]
+    gather: Callable[[], object] = lambda: None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with one of Spark's triggers, such as ``processingTime="1 minute"``.
@@ -39,6 +41,7 @@ class StreamJob:
         A query copies the session's settings as it starts. The defaults for its state are set
         only for that moment, and only where the session has no value of its own.
         """
+        self.gather()
         settings = self.rows.sparkSession.conf
         writer = self.rows.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         with _starting:
@@ -58,6 +61,7 @@ class StreamJob:
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.rows.sparkSession):
             self.handle(batch, batch_id)
+        self.gather()
 
 
 def once_per_message(changes: DataFrame) -> DataFrame:
