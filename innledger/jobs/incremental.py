@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger import schemas
-from innledger.functions.calendar import date_range
 from innledger.jobs import bronze
 from innledger.operators import cleaning, kpis, records
 from innledger.operators.keys import keep_last, lookup, union_all
@@ -15,6 +14,8 @@ from innledger.scratch import materialize
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
 
+_REVENUE_COLUMNS = ("booking_id", "checkin_date", "status", "total_amount")
+
 
 def newest_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """The row that each booking named in ``changes`` should have in clean ``bookings``.
@@ -36,19 +37,16 @@ def merge_booking_changes(lake: Lake, changes: DataFrame) -> None:
     table.upsert(newest_versions(table.read(), changes), "booking_id")
 
 
-def update_daily_revenue(lake: Lake, bookings: DataFrame, versions: DataFrame) -> None:
-    """Recompute the Gold days on which ``versions`` take revenue from or add it to ``bookings``.
+def update_daily_revenue(lake: Lake, versions: DataFrame) -> None:
+    """Recompute the Gold days on which ``versions`` change the revenue of the Silver bookings.
 
-    Days are recomputed, not adjusted, so repeating an update cannot count anything twice. Their
-    range reaches the scan, which skips the stored bookings of other times.
+    Days are recomputed, not adjusted, so repeating an update cannot count anything twice. Of the
+    stored bookings, little more is read than the changed ones and those of their days.
     """
-    changed = versions.select("booking_id")
-    old_and_new = union_all([lookup(bookings, changed, "booking_id", "left_semi"), versions])
+    table, changed = lake.silver("bookings"), versions.select("booking_id")
+    old_and_new = union_all([table.rows_with(changed, "booking_id", _REVENUE_COLUMNS), versions])
     days = materialize(kpis.daily_revenue(old_and_new).select("date"))
-    checkin = F.col("checkin_date")
-    on_those_days = bookings.where(checkin.between(*date_range(days, "date"))).join(
-        days, checkin == F.col("date"), "left_semi"
-    )
+    on_those_days = table.rows_with(days.toDF("checkin_date"), "checkin_date", _REVENUE_COLUMNS)
     current = union_all([lookup(on_those_days, changed, "booking_id", "left_anti"), versions])
     lake.gold("daily_revenue").upsert(kpis.daily_revenue(current), "date", delete=days)
 
@@ -56,7 +54,7 @@ def update_daily_revenue(lake: Lake, bookings: DataFrame, versions: DataFrame) -
 def update_payment_flags(lake: Lake, versions: DataFrame) -> DataFrame:
     """Judge the Silver payments of changed bookings again; returns those whose flags changed."""
     table = lake.silver("payments")
-    payments = table.read()
+    payments = table.rows_with(versions, "booking_id", table.read().columns)
     totals = versions.select("booking_id", F.col("total_amount").alias("booking_total"))
     judged = materialize(
         lookup(payments, totals, "booking_id")
@@ -78,9 +76,8 @@ def apply_booking_changes(lake: Lake, changes: DataFrame) -> DataFrame:
     were on. Returns the payments whose flags changed.
     """
     table = lake.silver("bookings")
-    bookings = table.read()
-    versions = materialize(newest_versions(bookings, changes))
-    update_daily_revenue(lake, bookings, versions)
+    versions = materialize(newest_versions(table.read(), changes))
+    update_daily_revenue(lake, versions)
     reflagged = update_payment_flags(lake, versions)
     table.upsert(versions, "booking_id")
     return reflagged

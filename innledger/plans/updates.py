@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from innledger import schemas
 from innledger.jobs import incremental
 from innledger.operators import cleaning, kpis, reports
-from innledger.plans.inputs import RUN_TIME, clean, clean_table, lake_with, landing_folder
+from innledger.plans.inputs import RUN_TIME, clean, lake_with, landing_folder
 from innledger.scratch import materialize
 from innledger.sources.exports import read_export
 from innledger.sources.feeds import arrival_batches
@@ -25,11 +25,11 @@ def bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stored revenue after and before the reservation feed was applied to it."""
-    bookings = clean_table(spark, data_dir, "bookings")
-    lake = lake_with(spark, "gold", {"daily_revenue": kpis.daily_revenue(bookings)})
+    lake = lake_with(spark, "silver", clean(spark, data_dir, "bookings"))
+    lake.gold("daily_revenue").replace(kpis.daily_revenue(lake.silver("bookings").read()))
     before = lake.gold("daily_revenue").read()
     versions = cleaning.latest_versions(read_export(spark, data_dir, "booking_changes"))
-    incremental.update_daily_revenue(lake, bookings, materialize(versions))
+    incremental.update_daily_revenue(lake, materialize(versions))
     return reports.revenue_changes(before, lake.gold("daily_revenue").read())
 
 
@@ -38,7 +38,7 @@ def payment_flags_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = clean(spark, data_dir, "payments", "bookings")["payments"]
     lake = lake_with(spark, "silver", {"payments": payments})
     versions = cleaning.latest_versions(read_export(spark, data_dir, "booking_changes"))
-    return incremental.update_payment_flags(lake, versions)
+    return incremental.update_payment_flags(lake, materialize(versions))
 
 
 def customers_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

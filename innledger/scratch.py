@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,7 +46,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, *partition_by: str, session: SparkSession | None = None
+    rows: DataFrame,
+    *partition_by: str,
+    session: SparkSession | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table, and continue from there.
 
@@ -56,7 +59,7 @@ def materialize(
     """
     spark = session or rows.sparkSession
     table = (_scope.get() or scratch_folder(spark, "step")) / uuid.uuid4().hex
-    rows.write.partitionBy(*partition_by).parquet(table.uri)
+    rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(table.uri)
     return spark.read.schema(rows.schema).parquet(table.uri)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innledger.operators.keys import lookup, union_all
+from innledger.sources import clustered
 from innledger.storage import Location
 
 log = logging.getLogger(__name__)
@@ -102,7 +105,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later upserts do not alter the returned frame."""
-        rows = self.read_base()
+        return self._with_changes(self.read_base())
+
+    def rows_with(self, keys: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        """The ``columns`` of the current rows whose ``key`` is in ``keys``, from a partial read.
+
+        The first such call after a ``replace`` stores those columns once more, clustered by
+        ``key``. They must include the key by which the table is merged.
+        """
+        digest = hashlib.sha256(" ".join(columns).encode()).hexdigest()[:12]
+        copy = self.folder / "_clustered" / f"{key}-{digest}"
+        rows = clustered.by_key(self.read_base().select(*columns), key)
+        if not _is_complete(copy):
+            rows.write.options(**clustered.WRITE_OPTIONS).parquet(copy.uri, mode="overwrite")
+        stored = self.folder.spark.read.schema(rows.schema).parquet(copy.uri)
+        near = self._with_changes(stored.where(clustered.in_slots_of(keys, key)))
+        wanted = keys.select(_text_key(key)).distinct()
+        return lookup(near.select(*columns, _text_key(key)), wanted, "_key", "semi").drop("_key")
+
+    def _with_changes(self, rows: DataFrame) -> DataFrame:
         for key in (self.folder / "_changes").names():
             if (changes := _unfolded(BatchFolders(self.folder / "_changes" / key))) is not None:
                 touched = changes.select(_text_key(key)).distinct()
@@ -163,10 +184,10 @@ class BatchFolders:
     def next_id(self) -> int:
         return max(self._started_ids(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int, **options: str) -> DataFrame:
         """Store one batch and return its stored rows."""
         batch = self._batch(batch_id)
-        rows.write.parquet(batch.uri, mode="overwrite")
+        rows.write.options(**options).parquet(batch.uri, mode="overwrite")
         return self.folder.spark.read.schema(rows.schema).parquet(batch.uri)
 
     def read(

@@ -1,6 +1,7 @@
 """Streams that fill Bronze and Silver as files, messages and payments arrive."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from innledger.operators import cleaning, records
 from innledger.operators.keys import union_all
 from innledger.schemas import EXPORT_ORDER
 from innledger.scratch import materialize
+from innledger.sources import clustered
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
 from innledger.streaming.job import StreamJob, once_per_message
@@ -24,6 +26,7 @@ def bronze_stream(
     clock: Callable[[], datetime] = bronze.utc_now,
 ) -> StreamJob:
     """Append each landed CSV file once to its live Bronze table or, if over-long, quarantine."""
+    landing = replace(landing, mirror=lake.progress("bronze_mirror"))
 
     def append(files: DataFrame, batch_id: int) -> None:
         bronze.load(
@@ -34,7 +37,7 @@ def bronze_stream(
         )
 
     files = landing.file_stream(maxFilesPerTrigger=files_per_batch)
-    return StreamJob(files, lake.progress("bronze"), append)
+    return StreamJob(files, lake.progress("bronze"), append, landing.reveal_hidden)
 
 
 def loaded_files(lake: Lake) -> DataFrame:
@@ -69,12 +72,12 @@ def booking_history_stream(changes: DataFrame, lake: Lake) -> StreamJob:
 def payment_flags_stream(payments: DataFrame, totals: DataFrame, lake: Lake) -> StreamJob:
     """Append payments to live Silver ``payments``, and flagged ones to Gold ``payment_alerts``.
 
-    ``totals`` comes from ``stored_booking_totals``. It is cut down to a batch's own bookings
-    before the outer join, so a small batch scans it but does not shuffle it.
+    ``totals`` comes from ``stored_booking_totals``. A batch reads only the parts of it that
+    can hold its own bookings.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        paid_for = totals.join(batch.select("booking_id").distinct(), "booking_id", "left_semi")
+        paid_for = totals.where(clustered.in_slots_of(batch, "booking_id"))
         flagged = cleaning.flag_payments(batch, paid_for)
         stored = lake.live("silver", "payments").write(flagged, batch_id)
         alerts = stored.where(F.col("dq_orphan") | F.col("dq_over_amount"))
@@ -85,4 +88,5 @@ def payment_flags_stream(payments: DataFrame, totals: DataFrame, lake: Lake) ->
 
 def stored_booking_totals(bookings: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """The totals of clean ``bookings``, worked out once instead of for every batch."""
-    return materialize(cleaning.booking_totals(bookings, order))
+    totals = clustered.by_key(cleaning.booking_totals(bookings, order), "booking_id")
+    return materialize(totals, options=clustered.WRITE_OPTIONS)

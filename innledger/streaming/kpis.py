@@ -139,7 +139,9 @@ def overbooking_stream(bookings: DataFrame, lake: Lake) -> StreamJob:
     Stays that ended before a batch's first check-in cannot matter to it. Snapshots are sorted
     by check-out, so Parquet's statistics let the scan skip nearly all of them.
     """
-    history = History(lake, "stays", "room_id", fold=lambda stays: stays.orderBy("checkout_date"))
+    history = History(
+        lake, "stays", "room_id", lambda stays: stays.orderBy("checkout_date"), keeps_order=True
+    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
         rows = history.record(batch, batch_id)

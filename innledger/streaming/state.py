@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.operators.keys import lookup
+from innledger.operators.keys import lookup, union_all
+from innledger.sources import clustered
 from innledger.sources.lake import Lake
 from innledger.sources.tables import BatchFolders
 
@@ -35,14 +36,16 @@ def running_totals(
 class History:
     """The few columns that a stream keeps of each batch, for later batches to look up by ``key``.
 
-    Every ``BATCHES_PER_SNAPSHOT`` batches, ``fold`` reduces all rows so far to a snapshot. So
-    a batch reads one snapshot and a bounded number of folders, however long the stream has run.
+    They are stored clustered by that key, so a batch reads little more than the rows it meets.
+    Every ``BATCHES_PER_SNAPSHOT`` batches, ``fold`` reduces all rows so far to a snapshot, which
+    bounds the folders to open. With ``keeps_order``, snapshots stay in the order of ``fold``.
     """
 
     lake: Lake
     name: str
     key: str
     fold: Callable[[DataFrame], DataFrame]
+    keeps_order: bool = False
 
     @property
     def _batches(self) -> BatchFolders:
@@ -54,11 +57,18 @@ class History:
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch. Returns its rows, marked ``is_new``, and earlier ones of their keys."""
-        new = self._batches.write(rows, batch_id)
-        old = lookup(self._before(batch_id, new), new.select(self.key).distinct(), self.key, "semi")
-        return old.withColumn("is_new", F.lit(False)).unionByName(
-            new.withColumn("is_new", F.lit(True))
-        )
+        new = self._write(self._batches, rows, batch_id)
+        old = self._before(batch_id, new)
+        if not self.keeps_order:
+            old = old.where(clustered.in_slots_of(new, self.key))
+        old = lookup(old, new.select(self.key).distinct(), self.key, "semi")
+        both = old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))
+        return union_all(both).drop(clustered.SLOT)
+
+    def _write(self, folders: BatchFolders, rows: DataFrame, batch_id: int) -> DataFrame:
+        if self.keeps_order:
+            return folders.write(rows, batch_id)
+        return folders.write(clustered.by_key(rows, self.key), batch_id, **clustered.WRITE_OPTIONS)
 
     def _before(self, batch_id: int, like: DataFrame) -> DataFrame:
         """All rows of earlier batches. A snapshot's number is the first batch that it lacks."""
@@ -68,5 +78,5 @@ class History:
         if snapshot is not None:
             rows = rows.unionByName(self._snapshots.read([snapshot], like))
         if batch_id - since >= BATCHES_PER_SNAPSHOT:
-            return self._snapshots.write(self.fold(rows), batch_id)
+            return self._write(self._snapshots, self.fold(rows.drop(clustered.SLOT)), batch_id)
         return rows

@@ -1,6 +1,7 @@
 """What keeps the queries fast on large tables: their plans, and their balance under hot keys."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from innledger.operators import cleaning, features, kpis, overbooking
 from innledger.plans.catalog import named_queries
 from innledger.scratch import materialize
 from innledger.sources.exports import read_exports
+from innledger.streaming.state import History, added_up
 from tests.building import land, raw, session_settings, stay
 
 # Thresholds at which the small test tables count as too large to broadcast, and as skewed.
@@ -34,6 +36,16 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet scans of a query deliver, before any filter."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parq" in s.nodeName())
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -113,3 +125,28 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     landing = land(spark, tmp_path, {"rooms.csv": text}, whole_file_bytes=1000)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
         assert largest_task_share(landing.chunks().select(F.explode("records"))) < 0.25
+
+
+def test_a_large_file_is_read_without_python(spark, tmp_path, capsys):
+    landing = land(spark, tmp_path, {"rooms.csv": "room_id\n" + "R1\n" * 99}, whole_file_bytes=100)
+    assert not re.findall("Python|Arrow", plan_of(landing.chunks(), capsys))
+
+
+def long_history(spark) -> DataFrame:
+    return spark.range(1_500_000).selectExpr("'BK' || id AS booking_id", "xxhash64(id) AS amount")
+
+
+def test_a_small_batch_reads_a_small_share_of_a_streams_history(spark, lake):
+    history = History(lake, "sums", "booking_id", partial(added_up, keys=["booking_id"]))
+    history.record(long_history(spark), 0)
+    met = history.record(long_history(spark).limit(3), 1)
+    assert met.count() == 6 and 0 < rows_scanned(met) < 150_000
+
+
+def test_a_small_change_reads_a_small_share_of_a_stored_table(spark, lake):
+    table, keys = lake.silver("bookings"), materialize(long_history(spark).limit(12))
+    table.replace(long_history(spark))
+    table.upsert(keys.where("booking_id = 'BK1'").withColumn("amount", F.lit(7)), "booking_id")
+    found = table.rows_with(keys, "booking_id", keys.columns)
+    assert found.count() == 12 and ("BK1", 7) in found.collect()
+    assert 0 < rows_scanned(found) < 750_000
