@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,9 @@ def publish(lake: Lake, *, skip_empty: bool = True, run: Stages = run_directly)
 
     def store(kpi: str) -> int:
         rows, order = makers[kpi](), reading_order(kpi)
-        # The test for rows, the sort's sampling and the write would each run the query.
-        with cached(rows):
+        # The test for rows, the sort's sampling and the write would each run an aggregate anew.
+        # The unsorted alerts can outnumber the bookings, and are not kept.
+        with cached(rows) if order else nullcontext():
             if skip_empty and rows.isEmpty():
                 log.warning("The KPI %s is empty; the earlier table stays", kpi)
                 return 0

@@ -119,25 +119,18 @@ def is_valid() -> Column:
     return (F.col(TARGET) > 0) & is_priceable()
 
 
-def joined_rows(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """The joined bookings with their price, ``is_valid`` and those of ``columns`` that exist.
+def valid_rows(
+    tables: Mapping[str, DataFrame], columns: Sequence[str] = TRAINING_COLUMNS
+) -> DataFrame:
+    """The valid joined bookings, outliers too, with their price and the ``columns`` that exist.
 
     ``columns`` may name any column of the ``star_join``, any stay feature, and ``split``. The
     result is materialized, because every use takes several passes; name no more than is needed.
-    Filters belong after it, or Catalyst would copy the parsing of dates into each condition.
     """
-    rows = with_stay_features(star_join(tables))
+    rows = with_stay_features(star_join(tables)).where(is_valid())
     if "split" in columns:
         rows = with_split(rows)
-    kept = present(rows, [*columns, TARGET])
-    return materialize(rows.select(*kept, is_valid().alias("is_valid")))
-
-
-def valid_rows(
-    tables: Mapping[str, DataFrame], columns: Sequence[str] = TRAINING_COLUMNS
-) -> DataFrame:
-    """The valid ``joined_rows``, price outliers included."""
-    return joined_rows(tables, columns).where("is_valid").drop("is_valid")
+    return materialize(rows.select(*present(rows, [*columns, TARGET])))
 
 
 def price_quartiles(valid: DataFrame) -> tuple[Column, Column]:
@@ -155,7 +148,7 @@ def is_ordinary_price(valid: DataFrame) -> Column:
 def training_rows(
     tables: Mapping[str, DataFrame], columns: Sequence[str] = TRAINING_COLUMNS
 ) -> DataFrame:
-    """The valid ``joined_rows`` without price outliers."""
+    """The ``valid_rows`` without price outliers."""
     valid = valid_rows(tables, columns)
     return valid.where(is_ordinary_price(valid))
 
