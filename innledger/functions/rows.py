@@ -29,6 +29,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def array_literal(values: Iterable[str | float], kind: str) -> Column:
+def array_literal(values: Iterable[object], kind: str) -> Column:
     """A constant array, sent in one call. ``lit`` would make one for each of the ``values``."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -14,16 +14,20 @@ from innledger.operators.keys import union_all
 from innledger.schemas import EXPORT_ORDER
 
 
-def load_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows and columns of each table."""
-    return union_all(
-        rows.agg(
+def load_audit(delivered: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and columns of each raw table as delivered, and which are missing or extra."""
+
+    def audit(table: str, rows: DataFrame) -> DataFrame:
+        found, expected = set(rows.columns), set(schemas.RAW_TABLES[table])
+        return rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
+            F.lit(len(found)).alias("column_count"),
+            F.lit(",".join(sorted(expected - found))).alias("missing_columns"),
+            F.lit(",".join(sorted(found - expected))).alias("extra_columns"),
         )
-        for table, rows in tables.items()
-    )
+
+    return union_all(audit(table, rows) for table, rows in delivered.items())
 
 
 def rule_report(raw: Mapping[str, DataFrame], order: Sequence[str] = EXPORT_ORDER) -> DataFrame:

@@ -203,8 +203,10 @@ def hotel_monthly_yield(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
 
     Unlike the daily revenue, this spreads the price of a confirmed stay over the months of its
     nights, in shares that add up to the cent. A booking counts for the hotel of its room, and
-    one without a price counts for the nights but not for the average rate.
+    one without a price counts for the nights but not for the average rate. Exact copies of a
+    booking count once.
     """
+    sold = bookings.where(kpis.is_confirmed()).select(*schemas.BOOKINGS).distinct()
     checkin, checkout, month = F.col("checkin_date"), F.col("checkout_date"), F.col("month_start")
     rooms = rooms.select("room_id", "hotel_id").dropna()
 
@@ -218,7 +220,7 @@ def hotel_monthly_yield(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     start, end = F.greatest(checkin, month), F.least(checkout, F.add_months(month, 1))
     nights = F.datediff(end, start)
     months = (
-        lookup(bookings.where(kpis.is_confirmed()).drop("hotel_id"), rooms, "room_id")
+        lookup(sold.drop("hotel_id"), rooms, "room_id")
         .withColumn("offset", F.explode(offsets))
         .withColumn("month_start", F.add_months(first_month, F.col("offset")))
         .groupBy("hotel_id", month)

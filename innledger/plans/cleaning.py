@@ -6,7 +6,7 @@ from innledger import schemas
 from innledger.jobs import silver
 from innledger.operators import quality
 from innledger.plans.inputs import clean, clean_table
-from innledger.sources.exports import read_export, read_exports
+from innledger.sources.exports import read_as_delivered, read_export, read_exports
 from innledger.sources.lake import Lake
 
 
@@ -36,8 +36,9 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of each export, to check against what the sender announced."""
-    return quality.load_audit(read_exports(spark, data_dir, *schemas.TABLES))
+    """Rows and columns of each export as delivered, with those that are missing or extra."""
+    delivered = {table: read_as_delivered(spark, data_dir, table) for table in schemas.TABLES}
+    return quality.load_audit(delivered)
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,9 +61,18 @@ CLEAN_TABLES = {
     "payments": CLEAN_PAYMENTS,
 }
 
+
+def _listed_without(names: str, others: str) -> str:
+    remaining = f"list_filter({names}, lambda name: NOT list_contains({others}, name))"
+    return f"coalesce(array_to_string(list_sort({remaining}), ','), '')"
+
+
 LOAD_AUDIT = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) AS row_count,
-        (SELECT count(*)::INT FROM (DESCRIBE {table})) AS column_count FROM {table}"""
+    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count,
+        len(found)::INT AS column_count, {_listed_without("expected", "found")} AS missing_columns,
+        {_listed_without("found", "expected")} AS extra_columns
+    FROM (SELECT list(column_name) AS found, {list(schemas.RAW_TABLES[table])} AS expected
+        FROM (DESCRIBE {table}))"""
     for table in schemas.TABLES
 )
 

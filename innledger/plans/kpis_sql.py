@@ -130,7 +130,8 @@ sizes AS (SELECT hotel_id, count(*) AS room_count FROM known GROUP BY hotel_id),
 nights AS (
     SELECT known.hotel_id, checkin_date, (total_amount * 100)::BIGINT AS cents,
         checkout_date - checkin_date AS stay, unnest(range(checkout_date - checkin_date)) AS n
-    FROM ({CLEAN_BOOKINGS}) JOIN known USING (room_id) WHERE status = 'confirmed')
+    FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM ({CLEAN_BOOKINGS}))
+    JOIN known USING (room_id) WHERE status = 'confirmed')
 SELECT hotel_id, date_trunc('month', checkin_date + n::INT)::DATE AS month_start,
     room_count * day(last_day(month_start)) AS available_nights, count(*) AS sold_nights,
     {total("(cents * (n + 1) // stay - cents * n // stay) * 0.01")} AS revenue,

@@ -16,6 +16,11 @@ def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(RAW_TABLES[table])).parquet(export_path(data_dir, table))
 
 
+def read_as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One raw table with the columns that its files really have."""
+    return spark.read.parquet(export_path(data_dir, table), mergeSchema=True)
+
+
 def read_exports(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Several raw tables by name."""
     return {table: read_export(spark, data_dir, table) for table in tables}
