@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innledger.functions.rows import array_literal
 from innledger.llm.batches import text_udf
 from innledger.operators.components import connected_components
 from innledger.operators.keys import lookup, spread, union_all
@@ -92,21 +93,22 @@ def fingerprint(text: str, shingle_words: int) -> int:
 class Chain:
     """One way round the ring: the bits that must agree, then longer stretches and their budgets."""
 
-    agreed: int
+    max_distance: int
+    agreed: int = 0
     budgets: tuple[tuple[int, int], ...] = ()
 
-    def refined(self, max_distance: int) -> list["Chain"]:
+    def refined(self) -> list["Chain"]:
         """The chains of a new ring over the bits in which members of a bucket can still differ."""
         free = [1 << bit for bit in range(64) if not self.agreed >> bit & 1]
-        count = min(2 * max_distance + 1, len(free))
+        count = min(2 * self.max_distance + 1, len(free))
         segments = [sum(free[first::count]) for first in range(count)]
         chains = []
         for start in range(count):
             stretches = enumerate(accumulate(segments[start:] + segments[:start]), 1)
-            budgets = [(mask, length * max_distance // count) for length, mask in stretches]
+            budgets = [(mask, length * self.max_distance // count) for length, mask in stretches]
             agreed = max((mask for mask, budget in budgets if budget == 0), default=0)
             longer = tuple((mask, budget) for mask, budget in budgets[:-1] if budget > 0)
-            chains.append(Chain(self.agreed | agreed, longer))
+            chains.append(Chain(self.max_distance, self.agreed | agreed, longer))
         return chains
 
 
@@ -121,9 +123,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, bucket_limit: int)
     halves = [F.conv(F.substring("fingerprint", at, 8), 16, 10).cast("long") for at in (1, 9)]
     value = F.shiftleft(halves[0], 32).bitwiseOR(halves[1])
     pending = distinct.select(value.alias("value"), F.lit(0).alias("chain"))
-    chains, to_refine, small = [Chain(0)], [0], []
+    chains, to_refine, small = [Chain(max_distance)], [0], []
     while to_refine:
-        entries = _bucket_entries(pending, _refine(chains, to_refine, max_distance))
+        entries = _bucket_entries(pending, chains, to_refine)
         crowded, found = materialize_counted(
             entries.groupBy(BUCKET).count().where(F.col("count") > bucket_limit).select(BUCKET)
         )
@@ -140,7 +142,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, bucket_limit: int)
             carried = rows[:, (rows[:2] == rows[:2, -1:]).all(axis=0)]
             for number in np.unique(rows[0]):
                 _, keys, values = rows[:, rows[0] == number].astype(np.uint64)
-                roots = _link_buckets(keys, values, chains[number], max_distance)
+                roots = _link_buckets(keys, values, chains[number])
                 linked = np.flatnonzero(roots != np.arange(len(roots)))
                 ends = [[f"{x:016x}" for x in values[i].tolist()] for i in (linked, roots[linked])]
                 yield pa.record_batch([pa.array(end, pa.string()) for end in ends], ["src", "dst"])
@@ -152,36 +154,26 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, bucket_limit: int)
     )
 
 
-def _refine(
-    chains: list[Chain], parents: list[int], max_distance: int
-) -> list[tuple[int, int, int]]:
-    """Add the parents' refinements to ``chains``; return parent, number and key mask of each."""
-    added = []
+def _bucket_entries(pending: DataFrame, chains: list[Chain], parents: list[int]) -> DataFrame:
+    """Each fingerprint once for every refinement of its chain. These are added to ``chains``."""
+    refinements = [[] for _ in chains]
     for parent in parents:
-        for chain in chains[parent].refined(max_distance):
-            added.append((parent, len(chains), (chain.agreed + 2**63 & ALL_BITS) - 2**63))
+        for chain in chains[parent].refined():
+            signed_mask = (chain.agreed + 2**63 & ALL_BITS) - 2**63
+            refinements[parent].append({"chain": len(chains), "mask": signed_mask})
             chains.append(chain)
-    return added
+    by_parent = array_literal(refinements, "array<struct<chain: int, mask: bigint>>")
+    entries = pending.select("value", F.inline(by_parent[F.col("chain")]))
+    return entries.selectExpr("chain", "value & mask AS key", "value")
 
 
-def _bucket_entries(pending: DataFrame, refinements: list[tuple[int, int, int]]) -> DataFrame:
-    rows = ", ".join(f"({parent}, {child}, {mask}L)" for parent, child, mask in refinements)
-    masks = pending.sparkSession.sql(f"VALUES {rows} AS masks(chain, child, mask)")
-    # The number of chains is bounded by the 64 bits, whatever the size of the corpus.
-    return pending.join(F.broadcast(masks), "chain").select(
-        F.col("child").alias("chain"), F.expr("value & mask").alias("key"), "value"
-    )
-
-
-def _link_buckets(
-    keys: np.ndarray, values: np.ndarray, chain: Chain, max_distance: int
-) -> np.ndarray:
+def _link_buckets(keys: np.ndarray, values: np.ndarray, chain: Chain) -> np.ndarray:
     """For entries sorted by key, the first entry that links within their bucket lead to."""
     roots = np.arange(len(keys))
     left, apart = np.flatnonzero(keys[:-1] == keys[1:]), 1
     while len(left):
         close = left[roots[left] != roots[left + apart]]
-        for mask, budget in (*chain.budgets, (ALL_BITS, max_distance)):
+        for mask, budget in (*chain.budgets, (ALL_BITS, chain.max_distance)):
             differences = (values[close] ^ values[close + apart]) & np.uint64(mask)
             close = close[np.bitwise_count(differences) <= budget]
         roots = _united(roots, close, close + apart)

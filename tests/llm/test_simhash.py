@@ -43,11 +43,11 @@ def plain_components(rows: list[tuple]) -> list[tuple]:
 @given(st.integers(0, 5), st.data())
 def test_some_chain_passes_every_close_pair_at_every_depth(distance, data):
     differences = sum(1 << bit for bit in data.draw(st.sets(st.integers(0, 63), max_size=distance)))
-    chain = simhash.Chain(0)
+    chain = simhash.Chain(distance)
     while 64 - chain.agreed.bit_count() > distance:
         chain = next(
             finer
-            for finer in chain.refined(distance)
+            for finer in chain.refined()
             if not differences & finer.agreed
             and finer.agreed != chain.agreed
             and all((differences & mask).bit_count() <= most for mask, most in finer.budgets)
