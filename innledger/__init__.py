@@ -1,3 +1,3 @@
 """Hotel booking analytics on Spark: a three-layer lake, its KPIs and a price model."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
