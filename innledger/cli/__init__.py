@@ -3,11 +3,12 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from innledger import schemas
 from innledger.cli import commands
 from innledger.plans.catalog import named_queries
+from innledger.pricing.demand import Horizon
 from innledger.pricing.forest import ForestSettings
 from innledger.session import build_session
 
@@ -51,9 +52,13 @@ _OPTIONS = {
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
     "--min-leaf-rows": {"type": int, "default": ForestSettings.min_leaf_rows},
     "--seed": {"type": int, "default": ForestSettings.seed},
+    "--partitions": {"type": int, "help": "tasks per grove of trees (default: by the rows)"},
     "--log-target": {"action": "store_true", "help": "learn the logarithm of the price"},
     "--numeric": {"nargs": "+", "default": ForestSettings.numeric, "metavar": "FEATURE"},
     "--categorical": {"nargs": "*", "default": ForestSettings.categorical, "metavar": "FEATURE"},
+    "--as-of": {"type": date.fromisoformat, "help": "the first night to price (default: today)"},
+    "--nights": {"type": int, "default": Horizon.nights, "help": "how many nights to price"},
+    "--experiments": {"help": "URI of the logged price offers, to learn elasticities from"},
     "stream": {"choices": commands.STREAMS},
     "--source": {
         "required": True,
@@ -69,14 +74,16 @@ _LAKE = ("--lake", "--format")
 _LANDING = ("--landing", "--tables-are-folders")
 _LOAD = (*_LANDING, *_LAKE, "--run-time")
 _READING = ("--by-line-no", "--null-words", "--date-format")
-_FOREST = ("--trees", "--max-depth", "--min-leaf-rows", "--seed")
+_FOREST = ("--trees", "--max-depth", "--min-leaf-rows", "--seed", "--partitions")
 _LEARNING = (*_LAKE, *_FOREST, "--log-target", "--numeric", "--categorical")
+_OUTLOOK = ("--as-of", "--nights", "--experiments")
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "audit": (commands.audit_landing, (*_LANDING, "--output")),
     "bronze": (commands.load_bronze, _LOAD),
     "silver": (commands.refresh_silver, (*_LAKE, *_READING)),
     "gold": (commands.publish_gold, (*_LAKE, "--write-empty")),
     "refresh": (commands.refresh_all, (*_LOAD, *_READING, "--start-over")),
+    "trace": (commands.trace_records, (*_LANDING, *_LAKE)),
     "check": (commands.check_quality, (*_LAKE, *_READING, "--max-failed-pct")),
     "report": (commands.publish_reports, (*_LAKE, *_READING)),
     "merge": (commands.merge_changes, (*_LAKE, "--changes")),
@@ -86,7 +93,8 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "tune": (commands.tune_forest, _LEARNING),
     "compare": (commands.compare_forests, _LEARNING),
     "predict": (commands.predict_prices, _LAKE),
-    "price": (commands.quote_prices, (*_LAKE, "--by-line-no")),
+    "export": (commands.export_forest, _LAKE),
+    "price": (commands.quote_prices, (*_LAKE, "--by-line-no", *_OUTLOOK)),
     "stream": (commands.run_stream, ("stream", "--source", *_LAKE, "--every", "--by-line-no")),
     "queries": (commands.list_queries, ()),
     "query": (commands.run_query, ("query", "--data", "--output")),

@@ -5,10 +5,12 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger import schemas
+from innledger.functions.rows import small_table
 from innledger.jobs import (
     bronze,
     gold,
     incremental,
+    lineage,
     price_model,
     refresh,
     reporting,
@@ -20,6 +22,7 @@ from innledger.operators import features, records
 from innledger.operators.cleaning import Spelling
 from innledger.plans.catalog import named_queries
 from innledger.pricing import experiments
+from innledger.pricing.demand import Horizon
 from innledger.pricing.forest import ForestSettings, importance_ranking
 from innledger.pricing.registry import ModelRegistry
 from innledger.sources.feeds import read_feed
@@ -60,6 +63,7 @@ def _forest(args: Namespace) -> ForestSettings:
         max_depth=args.max_depth,
         min_leaf_rows=args.min_leaf_rows,
         seed=args.seed,
+        partitions=args.partitions,
         log_target=args.log_target,
         numeric=tuple(args.numeric),
         categorical=tuple(args.categorical),
@@ -119,6 +123,12 @@ def refresh_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return summaries.control_totals(lake, kpi_rows)
 
 
+def trace_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write what became of every landed record, or name the files that are not accounted for."""
+    table = lineage.publish_lineage(_landing(spark, args), _lake(spark, args))
+    return table.read().groupBy("table_name", "outcome").count()
+
+
 def check_quality(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the quality reports, and optionally fail if too many rows break a rule."""
     lake = _lake(spark, args)
@@ -185,9 +195,22 @@ def predict_prices(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def quote_prices(spark: SparkSession, args: Namespace) -> None:
-    """Write price anomalies, the rate card and nightly recommendations to Gold."""
+    """Write price anomalies, the rate card, the demand forecast and nightly prices to Gold."""
+    lake, schema = _lake(spark, args), schemas.ddl(schemas.PRICE_OFFERS)
+    tables = _star_tables(lake)
+    horizon = Horizon(args.as_of or bronze.utc_now().date(), args.nights)
+    if args.experiments:
+        offers = spark.read.schema(schema).parquet(args.experiments)
+    else:
+        offers = small_table(spark, [], schema)
+    price_model.publish_pricing(tables, lake, args.order)
+    price_model.publish_recommendations(tables, offers, lake, horizon, args.order)
+
+
+def export_forest(spark: SparkSession, args: Namespace) -> None:
+    """Save the published forest as one MLlib pipeline, and print where."""
     lake = _lake(spark, args)
-    price_model.publish_pricing(_star_tables(lake), lake, args.order)
+    print(price_model.export(_registry(lake).load(), lake.models("price_pipeline")))
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:

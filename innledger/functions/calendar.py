@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SATURDAY = 5
+SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 
 
 def season(month: Column) -> Column:

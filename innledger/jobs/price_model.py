@@ -4,19 +4,23 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators import features, profiling
 from innledger.operators.features import TARGET, in_split
-from innledger.operators.keys import union_all
-from innledger.pricing import anomalies, evaluation, quotes
+from innledger.operators.keys import keep_first, spread, union_all
+from innledger.pricing import anomalies, demand, evaluation, quotes
+from innledger.pricing.demand import Horizon
 from innledger.pricing.evaluation import PREDICTION, RESIDUAL, PriceModel, with_residuals
+from innledger.pricing.export import as_pipeline
 from innledger.pricing.forest import ForestSettings, PriceForest
 from innledger.pricing.rates import RateModel
 from innledger.pricing.registry import ModelRegistry
 from innledger.scratch import materialize
 from innledger.sources.lake import Lake
+from innledger.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -127,12 +131,59 @@ def publish_anomalies(model: PriceModel, rows: DataFrame, lake: Lake) -> DataFra
 
 
 def publish_pricing(tables: Mapping[str, DataFrame], lake: Lake, order: Sequence[str]) -> None:
-    """Fit the rate model on the four clean tables and write all that is priced with it to Gold."""
+    """Fit the rate model on the four clean tables; write anomalies and the rate card to Gold."""
     rows = anomalies.rows_to_check(tables)
     model = RateModel.fit(in_split(rows, "train"))
     offers = quotes.offers(tables["rooms"], tables["hotels"], order)
     publish_anomalies(model, rows, lake)
     lake.gold("price_rate_card").replace(quotes.rate_card(model, offers))
-    lake.gold("price_recommendations").replace(
-        quotes.recommend_prices(model, offers, tables["rooms"], tables["bookings"])
-    )
+
+
+def publish_forecast(
+    tables: Mapping[str, DataFrame], lake: Lake, horizon: Horizon, order: Sequence[str]
+) -> DataFrame:
+    """Replace Gold ``room_demand_forecast`` by that of the clean tables, and return it."""
+    bookings, rooms, hotels = (tables[name] for name in ("bookings", "rooms", "hotels"))
+    table = lake.gold("room_demand_forecast")
+    table.replace(demand.room_demand_forecast(bookings, rooms, hotels, horizon, order))
+    return table.read()
+
+
+def publish_recommendations(
+    tables: Mapping[str, DataFrame],
+    price_offers: DataFrame,
+    lake: Lake,
+    horizon: Horizon,
+    order: Sequence[str],
+) -> DataFrame:
+    """Write the forecast, the elasticities and the nightly prices to Gold; returns the prices.
+
+    Base prices, demand and elasticities all rest on what was known before the horizon begins.
+    """
+    known = {**tables, "bookings": horizon.known(tables["bookings"])}
+    model = RateModel.fit(features.training_rows(known, features.MODEL_FEATURES))
+    forecast = publish_forecast(tables, lake, horizon, order)
+    elasticities, prices = lake.gold("price_elasticity"), lake.gold("price_recommendations")
+    hotels = tables["hotels"]
+    elasticities.replace(demand.price_elasticity(price_offers, hotels, horizon.as_of, order))
+    offers = quotes.offers(tables["rooms"], hotels, order)
+    prices.replace(quotes.recommend_prices(model, offers, forecast, elasticities.read(), horizon))
+    return prices.read()
+
+
+def export(model: PriceForest, folder: Location) -> Location:
+    """Save ``model`` as one MLlib pipeline in a new numbered folder, which becomes the current."""
+    version = max((int(name) for name in folder.names() if name.isdigit()), default=0) + 1
+    as_pipeline(model).save((folder / str(version)).uri)
+    (folder / "CURRENT").write_text(str(version))
+    return folder / str(version)
+
+
+def score_bookings(
+    pipeline: PipelineModel, tables: Mapping[str, DataFrame], order: Sequence[str]
+) -> DataFrame:
+    """The priceable clean bookings with the price that an exported ``pipeline`` expects."""
+    hotels = keep_first(tables["hotels"], "hotel_id", order)
+    joined = features.star_join({**tables, "hotels": hotels}, ["rooms", "hotels"])
+    stays = features.with_stay_features(joined).where(features.is_priceable())
+    return with_residuals(pipeline.transform(spread(stays)))

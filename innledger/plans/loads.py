@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger import schemas
-from innledger.jobs import bronze, gold, refresh, silver, summaries
+from innledger.jobs import bronze, gold, lineage, refresh, silver, summaries
 from innledger.jobs.journal import RunStopped
 from innledger.operators import chunks, cleaning, records
 from innledger.plans.inputs import RUN_TIME, clean, lake_with, landing_folder
@@ -78,3 +78,11 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             landing, lake, RUN_TIME, should_stop=lambda stage: stage == "silver.payments"
         )
     return summaries.control_totals(lake, refresh.full_refresh(landing, lake, bronze.utc_now()))
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files into Bronze and Silver, and report what became of every record."""
+    landing, lake = landing_folder(spark, data_dir), Lake.temporary(spark)
+    bronze.ingest(landing, lake, RUN_TIME, required=schemas.TABLES)
+    silver.refresh(lake)
+    return lineage.publish_lineage(landing, lake).read()

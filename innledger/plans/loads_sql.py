@@ -161,3 +161,22 @@ FULL_REFRESH_RESTART = _control_totals(
 SILVER_CSV_ROUNDTRIP = (
     f"WITH customers AS ({CLEAN_TABLES['customers']}) {_through_csv('customers')}"
 )
+
+RECORD_LINEAGE = f"""
+WITH judged AS (
+    SELECT *,
+        CASE WHEN len(fields) > len(header) THEN 'quarantined'
+            WHEN table_name NOT IN {tuple(schemas.TABLES)} THEN 'bronze_only'
+            WHEN table_name = 'hotels' AND {_field("country")} = 'XX' THEN 'invalid_country'
+            END AS dropped,
+        CASE table_name WHEN 'rooms' THEN {_field("room_id")}
+            WHEN 'customers' THEN {_field("customer_id")}
+            ELSE record_no || ' ' || file_path END AS identity
+    FROM ({LANDED_RECORDS}) WHERE record_no > 0)
+SELECT file_path, record_no, table_name,
+    coalesce(dropped, if(row_number() OVER alike = 1, 'kept', 'repeated_id')) AS outcome,
+    if(dropped IS NULL, first(file_path) OVER alike, NULL) AS kept_file_path,
+    if(dropped IS NULL, first(record_no) OVER alike, NULL) AS kept_record_no
+FROM judged
+WINDOW alike AS (
+    PARTITION BY table_name, dropped, identity ORDER BY modified_at, file_path, record_no)"""

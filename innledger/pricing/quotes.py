@@ -7,174 +7,114 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions import calendar
-from innledger.functions.arithmetic import clamp, holds, ratio
+from innledger.functions.arithmetic import clamp, ratio
 from innledger.operators.keys import keep_first, lookup
-from innledger.operators.overbooking import STAY, comparable
-from innledger.operators.reports import with_nights
+from innledger.pricing.demand import DEFAULT_ELASTICITY, ROOM_TYPE, Horizon
 from innledger.pricing.evaluation import PREDICTION, PriceModel
-from innledger.schemas import CANCELLED, EXPORT_ORDER
-from innledger.scratch import materialize
+from innledger.schemas import EXPORT_ORDER
 
 # The stay that a rate card quotes.
 QUOTED_NIGHTS = 3
 QUOTED_DAYS_AHEAD = 30
 
-_ROOM_TYPE = ["hotel_id", "room_type_desc"]
-_LOST_STATUSES = (CANCELLED, "no_show")
-
 
 def offers(rooms: DataFrame, hotels: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:
     """Each clean hotel's kinds of room, by type and size, with their number and its stars."""
     stars = keep_first(hotels, "hotel_id", order).select("hotel_id", "stars")
-    kinds = rooms.groupBy(*_ROOM_TYPE, "max_occupancy").agg(F.count("*").alias("room_count"))
+    kinds = rooms.groupBy(*ROOM_TYPE, "max_occupancy").agg(F.count("*").alias("room_count"))
     return lookup(kinds.dropna(), stars, "hotel_id")
 
 
-def quote(model: PriceModel, offers: DataFrame) -> DataFrame:
-    """``offers`` once per month and weekday or weekend arrival, with the ``quoted_price``."""
-    stays = (
-        offers.withColumn("booking_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .withColumn("is_weekend", F.explode(F.lit([0, 1])))
-        .withColumns(
-            {
-                "season": calendar.season(F.col("booking_month")),
-                "duration_of_stay": F.lit(QUOTED_NIGHTS),
-                "days_in_advance": F.lit(QUOTED_DAYS_AHEAD),
-            }
-        )
-    )
+def _quote(model: PriceModel, stays: DataFrame) -> DataFrame:
+    """Offers with a month, kind of arrival day and lead time, priced for the standard stay."""
+    season = calendar.season(F.col("booking_month"))
+    stays = stays.withColumns({"season": season, "duration_of_stay": F.lit(QUOTED_NIGHTS)})
     return model.predict(stays).withColumnRenamed(PREDICTION, "quoted_price")
 
 
 def rate_card(model: PriceModel, offers: DataFrame) -> DataFrame:
     """The price of the standard stay for every offer, month and kind of arrival day."""
-    key = (*_ROOM_TYPE, "max_occupancy", "booking_month", "is_weekend")
-    return quote(model, offers).select(*key, "stars", "season", "quoted_price")
+    stays = (
+        offers.withColumn("booking_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("is_weekend", F.explode(F.lit([0, 1])))
+        .withColumn("days_in_advance", F.lit(QUOTED_DAYS_AHEAD))
+    )
+    key = (*ROOM_TYPE, "max_occupancy", "booking_month", "is_weekend")
+    return _quote(model, stays).select(*key, "stars", "season", "quoted_price")
 
 
 @dataclass(frozen=True)
 class PricingPolicy:
-    """The assumptions behind a recommendation.
+    """How far a recommendation may move from the base price: as far as the experiments went."""
 
-    Bookings show what guests paid, not what they would have done at another price, so the
-    elasticities are the revenue manager's to set: the percentage of demand lost per percent of
-    price rise, for an empty and for a full house.
-
-    Attributes:
-        night_weight: How far a night's own bookings count against its month's average.
-        prior_bookings: How many bookings at the group's cancellation rate are added to each
-            hotel's own, so that a few bookings cannot make an extreme rate.
-    """
-
-    elasticity_when_empty: float = 1.3
-    elasticity_when_full: float = 0.6
-    lowest_factor: float = 0.8
+    lowest_factor: float = 0.7
     highest_factor: float = 1.3
-    night_weight: float = 0.5
-    prior_bookings: int = 20
 
 
 def recommend_prices(
     model: PriceModel,
     offers: DataFrame,
-    rooms: DataFrame,
-    bookings: DataFrame,
+    forecast: DataFrame,
+    elasticities: DataFrame,
+    horizon: Horizon,
     policy: PricingPolicy = PricingPolicy(),
 ) -> DataFrame:
-    """The price that maximises expected revenue per hotel, room type and night.
+    """The price that maximises expected revenue, for every offered room type and coming night.
 
-    It covers every night of the months in which the room type was asked for. The base price is
-    the model's quote per night. Demand at that price is the bookings still held, less expected
-    cancellations; it falls linearly as the price rises, and sales cannot exceed the rooms.
+    The base price is the model's quote per night. Demand at that price is the ``forecast`` of
+    bookings still to come, less cancellations, and falls linearly as ``elasticities`` say. Sales
+    cannot exceed the rooms that are free or expected to be cancelled. Where no price would earn
+    more, the base price stays.
     """
-    room_types = rooms.select("room_id", *_ROOM_TYPE, "max_occupancy").dropna()
-    stays = comparable(bookings).groupBy(*STAY).agg(
-        holds(F.bool_or(F.col("status").isin(*_LOST_STATUSES))).alias("is_lost")
+    night, rooms = F.col("stay_date"), F.col("room_count")
+    stays = offers.withColumn("stay_date", horizon.stay_dates()).withColumns(
+        {
+            "booking_month": F.month(night),
+            "is_weekend": calendar.is_weekend(night),
+            "days_in_advance": F.datediff(night, F.lit(horizon.as_of)),
+        }
     )
-    stays = materialize(lookup(stays, room_types, "room_id"))
-
-    room_count = F.sum("room_count")
-    nightly_quote = F.sum(F.col("quoted_price") * F.col("room_count")) / room_count / QUOTED_NIGHTS
-    base_prices = (
-        quote(model, offers)
-        .groupBy(*_ROOM_TYPE, "booking_month", "is_weekend")
-        .agg(room_count.alias("room_count"), nightly_quote.alias("base_price"))
+    base_price = F.sum(F.col("quoted_price") * rooms) / F.sum(rooms) / QUOTED_NIGHTS
+    staying = 1 - F.col("cancel_rate")
+    outlook = forecast.select(
+        *ROOM_TYPE,
+        night,
+        (F.col("expected_bookings") * staying).alias("expected_demand"),
+        (rooms - (rooms - F.col("free_rooms")) * staying).alias("sellable_rooms"),
     )
     nights = (
-        _held_per_night(stays)
-        .join(base_prices, [*_ROOM_TYPE, "booking_month", "is_weekend"])
-        .join(_cancellation_rates(stays, policy.prior_bookings), "hotel_id")
+        _quote(model, stays)
+        .groupBy(*ROOM_TYPE, night, F.zeroifnull("stars").alias("stars"), "season")
+        .agg(base_price.alias("base_price"))
+        .join(elasticities.select("stars", "season", "elasticity"), ["stars", "season"], "left")
+        .join(outlook, [*ROOM_TYPE, "stay_date"], "left")
+        .fillna({"elasticity": DEFAULT_ELASTICITY, "expected_demand": 0.0, "sellable_rooms": 0.0})
     )
     return _with_best_price(nights, policy)
 
 
-def _held_per_night(stays: DataFrame) -> DataFrame:
-    """The bookings held on each night of a room type's months, and their monthly average."""
-    night, month = F.col("stay_date"), F.col("month")
-    return (
-        with_nights(stays)
-        .groupBy(*_ROOM_TYPE, night)
-        .agg(F.count_if(~F.col("is_lost")).alias("held"))
-        .groupBy(*_ROOM_TYPE, F.trunc(night, "month").alias("month"))
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(night, "held"))).alias("held_on"),
-            F.sum("held").alias("held_in_month"),
-        )
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.day(F.last_day(month)) - 1)))
-        .withColumn("stay_date", F.date_add(month, "day"))
-        .select(
-            *_ROOM_TYPE,
-            night,
-            F.month(night).alias("booking_month"),
-            calendar.is_weekend(night).alias("is_weekend"),
-            F.coalesce(F.col("held_on")[night], F.lit(0)).alias("held_bookings"),
-            (F.col("held_in_month") / F.day(F.last_day(month))).alias("usually_held"),
-        )
-    )
-
-
-def _cancellation_rates(stays: DataFrame, prior_bookings: int) -> DataFrame:
-    """Each hotel's share of cancellations and no-shows, drawn towards that of the group."""
-    group_rate = stays.agg(F.avg(F.col("is_lost").cast("int"))).scalar()
-    rate = (F.col("lost") + prior_bookings * group_rate) / (F.col("stays") + prior_bookings)
-    return (
-        stays.groupBy("hotel_id")
-        .agg(F.count_if("is_lost").alias("lost"), F.count("*").alias("stays"))
-        .select("hotel_id", rate.alias("cancellation_rate"))
-    )
-
-
 def _with_best_price(nights: DataFrame, policy: PricingPolicy) -> DataFrame:
-    rooms, demand, factor = F.col("room_count"), F.col("expected_demand"), F.col("price_factor")
-    held = policy.night_weight * F.col("held_bookings")
-    held += (1 - policy.night_weight) * F.col("usually_held")
-    occupancy = F.least(demand / rooms, F.lit(1.0))
-    elasticity = (1 - occupancy) * policy.elasticity_when_empty
-    elasticity += occupancy * policy.elasticity_when_full
+    rooms, demand, factor = F.col("sellable_rooms"), F.col("expected_demand"), F.col("price_factor")
+    elasticity = F.col("elasticity")
 
     def revenue_at(factor: Column) -> Column:
-        sold = F.least(demand * F.greatest(1 - elasticity * (factor - 1), F.lit(0.0)), rooms)
+        sold = F.least(demand * F.greatest(1 + elasticity * (factor - 1), F.lit(0.0)), rooms)
         return F.col("base_price") * factor * sold
 
     # Revenue peaks at the top of its parabola, or where demand meets the rooms if that is higher.
-    peak = (1 + elasticity) / (2 * elasticity)
-    sells_out = 1 + (1 - ratio(rooms, demand)) / elasticity
+    peak = (elasticity - 1) / (2 * elasticity)
+    sells_out = 1 + (ratio(rooms, demand) - 1) / elasticity
     best = clamp(F.greatest(peak, sells_out), policy.lowest_factor, policy.highest_factor)
-    return (
-        nights.withColumn("expected_demand", held * (1 - F.col("cancellation_rate")))
-        .withColumn("price_factor", best)
-        .select(
-            *_ROOM_TYPE,
-            "stay_date",
-            rooms,
-            "held_bookings",
-            "cancellation_rate",
-            demand,
-            occupancy.alias("expected_occupancy"),
-            "base_price",
-            factor,
-            (F.col("base_price") * factor).alias("recommended_price"),
-            revenue_at(F.lit(1.0)).alias("base_revenue"),
-            revenue_at(factor).alias("expected_revenue"),
-        )
+    can_sell = (demand > 0) & (rooms > 0)
+    return nights.withColumn("price_factor", F.when(can_sell, best).otherwise(1.0)).select(
+        *ROOM_TYPE,
+        "stay_date",
+        rooms,
+        demand,
+        elasticity,
+        "base_price",
+        factor,
+        (F.col("base_price") * factor).alias("recommended_price"),
+        revenue_at(F.lit(1.0)).alias("base_revenue"),
+        revenue_at(factor).alias("expected_revenue"),
     )

@@ -53,6 +53,17 @@ PAYMENTS = {
     "currency": "string",
     "transaction_date": "date",
 }
+PRICE_OFFERS = {
+    "offer_id": "bigint",
+    "shown_at": "timestamp_ntz",
+    "hotel_id": "string",
+    "room_type_desc": "string",
+    "checkin_date": "date",
+    "list_price": MONEY,
+    "offered_price": MONEY,
+    "currency": "string",
+    "booked": "boolean",
+}
 TABLES = {
     "hotels": HOTELS,
     "rooms": ROOMS,
@@ -97,6 +108,7 @@ RAW_TABLES = {
     "payments": PAYMENTS,
     "booking_changes": _MESSAGE | _BOOKINGS_AS_TYPED_IN,
     "landing_files": {"file_path": "string", "modified_at": "timestamp_ntz", "file_text": "string"},
+    "price_offers": PRICE_OFFERS,
 }
 
 

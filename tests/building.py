@@ -16,6 +16,7 @@ from innledger.storage import Location
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "tinyint": pa.int8(),
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -68,6 +69,14 @@ _DEFAULTS = {
         "transaction_date": date(2025, 1, 2),
     },
     "landing_files": {"modified_at": datetime(2025, 1, 1)},
+    "price_offers": {
+        "shown_at": datetime(2024, 6, 1),
+        "hotel_id": "H1",
+        "checkin_date": date(2025, 3, 1),
+        "list_price": "100",
+        "offered_price": "100",
+        "booked": True,
+    },
 }
 
 _DELIVERED_RECORDS = {
@@ -102,7 +111,7 @@ def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """A raw table from rows that state only what is special; they are numbered from 1."""
     columns = schemas.RAW_TABLES[table]
     filled = [
-        {"line_no": number, "change_id": number, **_DEFAULTS[table], **row}
+        {"line_no": number, "change_id": number, "offer_id": number, **_DEFAULTS[table], **row}
         for number, row in enumerate(rows, start=1)
     ]
     for row in filled:

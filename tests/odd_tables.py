@@ -100,6 +100,18 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         times = {"changed_at": changed_at, "received_at": changed_at + delay}
         return booking() | times | {"change_id": number, "booking_id": f"B{rng.randint(240, 330)}"}
 
+    def offer(number: int) -> dict:
+        price = pick([49.99, 50, 90, 100, 110, 200, 200.01])
+        return {
+            "offer_id": number,
+            "shown_at": pick([datetime(2024, 6, 30)] * 20 + [datetime(2024, 7, 1), None]),
+            "hotel_id": some_id("H", 6),
+            "checkin_date": pick([day(0)] * 10 + [day(1), None]),
+            "list_price": pick(["100"] * 20 + ["0", None]),
+            "offered_price": str(price),
+            "booked": pick([rng.random() < 40 / price] * 20 + [None]),
+        }
+
     makers = {
         "hotels": hotel,
         "rooms": room,
@@ -146,6 +158,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         {"file_path": path, "modified_at": pick(landing_times), "file_text": text}
         for path, text in files.items()
     ]
+    tables["price_offers"] = [offer(number) for number in range(4000)] * 2
     for table, rows in tables.items():
         numbers = rng.sample(range(1, 3 * len(rows)), len(rows))
         numbered = [row | {"line_no": n} for row, n in zip(rows, numbers, strict=True)]

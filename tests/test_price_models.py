@@ -1,24 +1,35 @@
 """The learned models, judged on held-out bookings against the nightly-rate baseline."""
 
 import math
+from pathlib import Path
 from statistics import median
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from innledger.jobs import price_model
-from innledger.operators.features import MODEL_FEATURES, ROW_KEY, TRAINING_COLUMNS, in_split
+from innledger.operators.features import (
+    MODEL_FEATURES,
+    ROW_KEY,
+    STAR_TABLES,
+    TRAINING_COLUMNS,
+    in_split,
+)
 from innledger.plans import models, streams
 from innledger.plans.baseline_sql import REGRESSION_METRICS
 from innledger.plans.inputs import star_tables, training_rows
 from innledger.plans.model_input_sql import SPLIT_ROWS, VALID_ROWS
 from innledger.plans.streams_sql import PRICEABLE_MESSAGES
-from innledger.pricing import experiments
+from innledger.pricing import anomalies, experiments
 from innledger.pricing.forest import ForestSettings, PriceForest, importance_ranking
 from innledger.pricing.rates import RateModel
 from innledger.pricing.registry import ModelRegistry
 from innledger.sources.lake import Lake
+from tests.building import write_raw
 from tests.comparing import assert_same_rows, sql_rows
 
 # Two groves, so that these tests take the same path as the full forest.
@@ -110,6 +121,8 @@ class TestEitherModel:
         )
         prices = model.predict(odd).select(*ROW_KEY, "predicted_price").collect()
         lowest, highest = model.encoding.price_range
+        if isinstance(model, RateModel):
+            lowest, highest = 1, math.inf
         assert all(lowest <= row.predicted_price <= highest for row in prices)
         reloaded = type(model).load(lake.root).predict(odd)
         assert_same_rows(reloaded.select(*ROW_KEY, "predicted_price"), prices)
@@ -128,8 +141,85 @@ def test_the_trees_do_not_depend_on_how_the_rows_are_partitioned(rows):
     assert fits[0] == pytest.approx(fits[1])
 
 
-def test_variants_are_judged_on_prices(rows, baseline_rmse):
-    variants = experiments.compare_variants(rows).collect()
+def test_neither_the_cores_nor_an_unused_column_change_the_trees(spark, monkeypatch):
+    rows = spark.range(90_000).selectExpr("id % 97 AS a", "id % 89 AS b", "id % 83 AS total_amount")
+    settings = ForestSettings(trees=2, max_depth=3, numeric=("a", "b"), categorical=())
+    first = PriceForest.fit(rows, settings)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    second = PriceForest.fit(rows.withColumn("unused", F.hash("a")), settings)
+    assert first.importances() == pytest.approx(second.importances())
+    assert first.settings.partitions == second.settings.partitions == 3
+
+
+def test_the_leaf_minimum_counts_rows_even_if_they_are_equal(spark):
+    rows = spark.range(4000).selectExpr("1 + id % 2 * 4 AS stars", "100 * stars AS total_amount")
+    settings = ForestSettings(trees=3, min_leaf_rows=20, numeric=("stars",), categorical=())
+    prices = PriceForest.fit(rows, settings).predict(rows).distinct()
+    assert_same_rows(prices, [(1, 100, 100.0), (5, 500, 500.0)])
+
+
+def test_the_exported_pipeline_alone_gives_the_forests_prices(registry, rows, lake):
+    model = registry.load()
+    price_model.export(model, lake.root)
+    pipeline = PipelineModel.load(price_model.export(model, lake.root).uri)
+    assert (lake.root / "CURRENT").read_text() == "2"
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in pipeline.stages)
+
+    odd = {"stars": F.lit(None).cast("int"), "room_type_desc": F.lit("Ig'loo")}
+    stays = rows.union(rows.withColumns(odd)).select(*MODEL_FEATURES).distinct()
+    assert set(pipeline.transform(stays).collect()) == set(model.predict(stays).collect())
+
+
+class TestReadyMadeQueries:
+    @pytest.fixture(autouse=True)
+    def trainings(self, monkeypatch):
+        """Make the queries' forest a small one, and watch how often it is trained."""
+        monkeypatch.setattr(models, "SETTINGS", ForestSettings(trees=2, max_depth=7))
+        monkeypatch.setattr(price_model, "train", Mock(wraps=price_model.train))
+        return price_model.train
+
+    def test_one_saved_model_serves_them_all(self, spark, data_dir, trainings, baseline_rmse):
+        scores = models.price_model_train(spark, data_dir).first()
+        scored = models.bookings_with_predictions(spark, data_dir)
+        assert scored.count() == scores.train_count + scores.test_count
+        assert models.price_feature_importance(spark, data_dir).first().importance_rank == 1
+        report = models.price_model_diagnostics(spark, data_dir).first()
+        assert report.rmse == pytest.approx(scores.test_rmse)
+
+        landed = models.price_model_export(spark, data_dir).collect()
+        assert all(row.predicted_price > 0 for row in landed)
+        assert median(abs(r.price_difference) for r in landed if r.total_amount) < baseline_rmse
+        assert trainings.call_count == 1
+
+    def test_other_input_gets_a_model_of_its_own(self, spark, tmp_path, trainings):
+        for price in (400, 90):
+            for table in STAR_TABLES:
+                write_raw(tmp_path / f"{table}.parquet", table, [{"total_amount": str(price)}])
+            scored = models.bookings_with_predictions(spark, str(tmp_path))
+            assert scored.first().predicted_price == price
+        assert trainings.call_count == 2
+
+
+def test_a_fair_long_stay_is_no_anomaly_but_a_hundredfold_price_is(rows):
+    model = RateModel.fit(in_split(rows, "train"))
+    nights = model.predict(rows.where("duration_of_stay = 1"))
+    night = nights.orderBy(F.desc("predicted_price")).limit(1)
+    stays = night.select("*", F.explode(F.lit([30, 3000])).alias("times")).withColumns(
+        {"duration_of_stay": F.lit(30), "total_amount": F.expr("times * predicted_price")}
+    )
+    marked = anomalies.price_anomalies(model, stays.drop("predicted_price")).collect()
+    assert [row.anomaly for row in marked] == ["none", "high"]
+    assert marked[0].predicted_price > 2 * model.encoding.price_range[1]
+
+
+def test_the_ready_made_tuning_tries_three_depths(spark, data_dir):
+    depths = models.price_model_tuning(spark, str(Path(data_dir).with_name("sf0.001"))).collect()
+    assert [row.max_depth for row in depths] == [5, 10, 15]
+    assert [row for row in depths if row.is_best] == [min(depths, key=lambda row: row.cv_rmse)]
+
+
+def test_variants_are_judged_on_prices(spark, data_dir, baseline_rmse):
+    variants = models.price_model_variants(spark, data_dir).collect()
     assert [row.variant for row in variants] == ["base", "log_target", "with_country"]
     assert all(row.test_mae <= row.test_rmse <= 1.1 * baseline_rmse for row in variants)
     assert [row for row in variants if row.is_best] == [min(variants, key=lambda r: r.test_rmse)]

@@ -1,14 +1,21 @@
-"""Nightly price recommendations, checked by trying every price."""
+"""Demand, elasticities and nightly prices: by hand, against what came true, and by brute force."""
+
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from innledger.functions.rows import small_table
 from innledger.operators.cleaning import clean_bookings
-from innledger.pricing import quotes
+from innledger.plans import models
+from innledger.plans.models_sql import ACTUAL_ROOM_DEMAND
+from innledger.pricing import demand, quotes
 from tests.building import day, raw, stay
+from tests.comparing import assert_same_rows, duckdb_over
 
 POLICY = quotes.PricingPolicy()
+HORIZON = demand.Horizon(day(1), 70)
 
 
 class HundredANight:
@@ -17,36 +24,106 @@ class HundredANight:
 
 
 @pytest.fixture(scope="module")
-def nights(spark):
-    """March for two like rooms: overbooked on the 1st, half full on the 2nd, else empty."""
-    rooms = raw(spark, "rooms", {}, {"room_id": "R2"}, {"room_id": "R3", "room_type_desc": None})
-    held = [stay(f"B{n}", 1, 2) for n in range(5)] + [stay("B5", 1, 3, room_id="R2")] * 2
-    lost = [stay("B6", 3, 4, status="cancelled"), stay("B7", 3, 4, status="no_show")]
-    unusable = [stay("B8", 5, 6, room_id="R3"), stay("B9", 5, 6, room_id=None)]
-    bookings = clean_bookings(raw(spark, "bookings", *held, *lost, *unusable))
+def rooms(spark):
+    others = {"room_id": "R3", "room_type_desc": None}, {"room_id": "R4", "room_type_desc": "Suite"}
+    return raw(spark, "rooms", {}, {"room_id": "R2"}, *others)
+
+
+def forecast_of(spark, rooms, *more):
+    """Two doubles, sold four times on each of ten past nights: half on the day, half 3 days ahead.
+
+    Both are taken on the first coming night and one on the second. Nobody books the suite.
+    """
+    past = [
+        stay(f"P{night} {n}", night, night + 1, created_at=str(day(night - lead)))
+        for night in range(-9, 1)
+        for n, lead in enumerate([0, 0, 3, 3])
+    ]
+    held = [stay("B1", 1, 2), stay("B2", 1, 2), *[stay("B3", 1, 3, room_id="R2")] * 2]
+    unusable = [stay("B5", 5, 6, room_id="R3"), stay("B6", 5, 6, created_at=None)]
+    cancelled = stay("B4", 3, 4, status="cancelled")
+    bookings = raw(spark, "bookings", *past, *held, cancelled, *unusable, *more)
+    hotels = raw(spark, "hotels", {}, {})
+    return demand.room_demand_forecast(clean_bookings(bookings), rooms, hotels, HORIZON)
+
+
+@pytest.fixture(scope="module")
+def forecast(spark, rooms):
+    return forecast_of(spark, rooms).cache()
+
+
+@pytest.fixture(scope="module")
+def nights(spark, rooms, forecast):
     offers = quotes.offers(rooms, raw(spark, "hotels", {}))
-    advice = quotes.recommend_prices(HundredANight(), offers, rooms, bookings, POLICY)
-    return {row.stay_date: row for row in advice.collect()}
+    columns = "stars int, season string, elasticity double"
+    elastic = small_table(spark, [(4, "Spring", -2.0)], columns)
+    advice = quotes.recommend_prices(HundredANight(), offers, forecast, elastic, HORIZON, POLICY)
+    return {(row.room_type_desc, row.stay_date): row for row in advice.collect()}
+
 
+def test_the_forecast_is_the_steadied_rate_times_the_share_that_books_this_late(forecast):
+    rate = (40 + 60 * 2 * 4 / 3) / (10 + 60)
+    first = forecast.where((F.col("stay_date") <= day(4)) & (F.col("room_type_desc") == "Double"))
+    assert_same_rows(
+        first.drop("hotel_id", "room_type_desc"),
+        [(day(n), 2, min(n - 1, 2), 1 / 44, rate if n == 4 else rate / 2) for n in range(1, 5)],
+    )
 
-def test_every_night_of_the_month_is_priced_from_what_is_held(nights):
-    assert [nights[day(n)].held_bookings for n in range(1, 32)] == [6, 1] + [0] * 29
-    assert {(n.room_count, n.base_price, n.cancellation_rate) for n in nights.values()} == {
-        (2, 100.0, 0.25)
-    }
+
+def test_later_bookings_change_nothing(spark, rooms, forecast):
+    later = [stay(f"L{n}", -3, 9, created_at=str(day(1 + n))) for n in range(3)]
+    assert_same_rows(forecast_of(spark, rooms, *later), forecast)
+
+
+def test_the_forecast_beats_any_constant_on_the_bookings_that_came(spark, data_dir):
+    keys = ["hotel_id", "room_type_desc", "stay_date"]
+    order = [(key, "ascending") for key in keys]
+    found = models.room_demand_forecast(spark, data_dir).toArrow().sort_by(order)
+    with duckdb_over(data_dir) as connection:
+        actual = connection.sql(ACTUAL_ROOM_DEMAND).to_arrow_table().sort_by(order)
+    for name in actual.column_names[:-1]:
+        assert found[name].equals(actual[name]), name
+    expected, came = found["expected_bookings"].to_numpy(), actual["later_bookings"].to_numpy()
+    assert expected.sum() == pytest.approx(came.sum(), rel=0.1)
+    assert expected.min() >= 0 and ((expected - came) ** 2).mean() < came.var()
+
+
+def test_elasticity_falls_back_from_the_group_to_all_offers_to_the_default(spark):
+    hotels = raw(spark, "hotels", {}, {"hotel_id": "H2", "stars": None})
+    cheap = [{"offered_price": "90", "booked": n < 300} for n in range(500)]
+    dear = [{"offered_price": "110", "booked": n < 200} for n in range(500)]
+    ignored = [{"offered_price": "200.01"}, {"shown_at": datetime(2025, 3, 1)}, {"booked": None}]
+    offers = raw(spark, "price_offers", *cheap, *dear, *ignored, cheap[0] | {"offer_id": 1})
+
+    found = {row[:2]: row[2:] for row in demand.price_elasticity(offers, hotels, day(1)).collect()}
+    assert len(found) == 8
+    assert found[4, "Spring"] == (1000, 500, pytest.approx(-2), "group")
+    assert found[0, "Winter"] == (0, 0, pytest.approx(-2), "overall")
+    too_few = demand.price_elasticity(offers.where("offer_id > 1"), hotels, day(1))
+    assert {row[4:] for row in too_few.collect()} == {(-1, "default")}
+
+
+def test_every_offer_has_every_night_also_in_unbooked_months(nights):
+    assert set(nights) == {(kind, day(n)) for kind in ("Double", "Suite") for n in range(1, 71)}
+    assert {night.base_price for night in nights.values()} == {100.0}
 
 
 def test_full_nights_cost_more_and_empty_ones_less(nights):
-    full, half, empty = (nights[day(n)].recommended_price for n in (1, 2, 3))
+    full, half, empty = (nights["Double", day(n)].recommended_price for n in (1, 2, 3))
     assert full > 100 > empty and full > half > empty
 
 
 def test_no_allowed_price_earns_more_than_the_recommended_one(nights):
-    factors = np.linspace(POLICY.lowest_factor, POLICY.highest_factor, 5001)
-    elasticities = [POLICY.elasticity_when_empty, POLICY.elasticity_when_full]
+    factors = np.linspace(POLICY.lowest_factor, POLICY.highest_factor, 20_001)
     for night in nights.values():
-        elasticity = np.interp(night.expected_occupancy, [0, 1], elasticities)
-        demand = night.expected_demand * (1 - elasticity * (factors - 1))
-        best = (100 * factors * np.minimum(demand, night.room_count)).max()
+        wanted = night.expected_demand * (1 - 2 * (factors - 1))
+        best = (100 * factors * np.minimum(wanted, night.sellable_rooms)).max()
         assert night.expected_revenue == pytest.approx(best, rel=1e-4)
         assert night.expected_revenue >= night.base_revenue
+
+
+def test_the_ready_made_query_prices_the_whole_horizon(spark, data_dir):
+    prices = models.dynamic_pricing(spark, data_dir)
+    per_type = prices.groupBy(demand.ROOM_TYPE).agg(F.min("stay_date"), F.count("*"))
+    assert {row[2:] for row in per_type.collect()} == {(models.HORIZON.as_of, 180)}
+    assert prices.where("recommended_price <= 0 OR expected_revenue < base_revenue").isEmpty()

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from innledger import schemas
-from innledger.jobs import bronze, gold, silver, summaries
+from innledger.jobs import bronze, gold, lineage, silver, summaries
 from innledger.jobs.journal import LakeBusyError, RunJournal, RunStopped, exclusive_lease
 from innledger.jobs.refresh import full_refresh
 from innledger.operators.cleaning import clean_tables
+from innledger.scratch import materialize
 from innledger.sources.lake import Lake
 from innledger.sources.landing import deliver_exports
 from innledger.sources.tables import MissingTableError
@@ -138,6 +139,36 @@ def test_a_failed_layer_stops_the_later_ones(spark, tmp_path, lake):
     assert not (lake.root / "gold").exists()
 
 
+def test_a_delivery_without_payments_changes_nothing_in_a_used_lake(spark, tmp_path, landing, lake):
+    full_refresh(landing, lake, MONDAY)
+    files = set(Path(lake.root.uri).rglob("*.parquet"))
+    with pytest.raises(MissingTableError, match="payments"):
+        full_refresh(land(spark, tmp_path / "in", DELIVERY | {"payments.csv": ""}), lake, TUESDAY)
+    assert set(Path(lake.root.uri).rglob("*.parquet")) == files
+
+
+def test_lineage_names_files_whose_records_are_not_where_they_should_be(spark, tmp_path, lake):
+    landing = land(spark, tmp_path / "in", DELIVERY | {"_spa.csv": "x\n1\n2,3"})
+    bronze.ingest(landing, lake, MONDAY)
+    silver.refresh(lake)
+    assert_same_rows(
+        lineage.publish_lineage(landing, lake).read().where("outcome != 'kept'"),
+        [
+            ("_spa.csv", 1, "_spa", "bronze_only", None, None),
+            ("_spa.csv", 2, "_spa", "quarantined", None, None),
+            ("hotels.csv", 2, "hotels", "invalid_country", None, None),
+            ("rooms.csv", 2, "rooms", "repeated_id", "rooms.csv", 1),
+            ("customers.csv", 2, "customers", "repeated_id", "customers.csv", 1),
+        ],
+    )
+
+    land(spark, tmp_path / "in", {"late/gym.csv": "x\n1"})
+    payments = lake.silver("payments")
+    payments.replace(materialize(payments.read().where("payment_id = 'P1'")))
+    with pytest.raises(lineage.UnaccountedFilesError, match="2 files.*late/gym.csv.*payments.csv"):
+        lineage.publish_lineage(landing, lake)
+
+
 def test_a_failing_stage_is_tried_exactly_twice(spark, lake):
     journal = RunJournal.open(lake.root / "runs", MONDAY)
     outcomes = iter([OSError("blip"), "done", OSError("first"), OSError("second"), "never"])
