@@ -13,8 +13,11 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+HIDDEN_PATH = "(^|/)[_.]"
+
 # Hadoop's names for object stores that Arrow knows by another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -71,22 +74,30 @@ class Location:
     def hidden_files(self) -> dict[str, int]:
         """The files below this folder with '_' or '.' at the start of their or a folder's name.
 
-        Each relative path has its time of last write in milliseconds. The file system does the
-        matching, level by level, so the other files are never handled here.
+        Each relative path has its time of last write in milliseconds.
         """
+        try:
+            pending = self._hidden_entries()
+        except IllegalArgumentException:
+            # Hadoop cannot match patterns in a folder that holds a name with a colon.
+            pending = list(self._file_system.listStatus(self._path))
         root, found = self.absolute_path().rstrip("/") + "/", {}
-        level = Location(self.spark, as_literal(self.uri))
+        while pending:
+            entry = pending.pop()
+            path = entry.getPath().toUri().getPath().removeprefix(root)
+            if entry.isDirectory():
+                pending.extend(self._file_system.listStatus(entry.getPath()))
+            elif re.search(HIDDEN_PATH, path):
+                found[path] = entry.getModificationTime()
+        return found
+
+    def _hidden_entries(self) -> list[JavaObject]:
+        """The topmost hidden files and folders, which the file system picks out level by level."""
+        level, entries = Location(self.spark, as_literal(self.uri)), []
         while (level / "*")._glob():
-            pending = list((level / "[_.]*")._glob())
-            while pending:
-                entry = pending.pop()
-                if entry.isDirectory():
-                    pending.extend(self._file_system.listStatus(entry.getPath()))
-                else:
-                    path = entry.getPath().toUri().getPath()
-                    found[path.removeprefix(root)] = entry.getModificationTime()
+            entries += (level / "[_.]*")._glob()
             level /= "[!_.]*"
-        return found
+        return entries
 
     def _glob(self) -> Sequence[JavaObject]:
         return self._file_system.globStatus(self._path) or ()
