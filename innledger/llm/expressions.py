@@ -17,17 +17,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
     """The running totals of an array, by doubling strides; appending would copy quadratically."""
 
-    def stride(totals: Column, power: Column) -> Column:
-        step = F.pow(F.lit(2), power).cast("int")
+    def stride(totals: Column, step: Column) -> Column:
         return F.transform(
             totals,
             lambda total, i: F.when(i >= step, combine(totals[i - step], total)).otherwise(total),
         )
 
-    def powers(array: Column) -> Column:
-        return F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1))).cast("int"))
+    def steps(array: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1))).cast("int"))
+        return F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
 
-    return let(values, lambda array: F.aggregate(powers(array), array, stride))
+    return let(values, lambda array: F.aggregate(steps(array), array, stride))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -26,6 +26,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+SHORT_LIST = 64
 REMOVED = "[REMOVED]"
 SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
@@ -38,7 +39,7 @@ def first_letters(term: Column) -> Column:
 def sanitize(
     documents: DataFrame,
     max_disclosure: float = 0.8,
-    min_support: int = 2,
+    min_support: int = 1,
     context_terms: int = 8,
     protected_terms: Sequence[str] = (),
     generalise: Callable[[Column], Column] = first_letters,
@@ -185,11 +186,17 @@ def _term_spans(
         .agg((F.count("unsafe") == 0).alias("safe"))
         .select("digest", "term", F.when(F.col("safe"), F.col("broader")).alias("broader"))
     )
+
+    def may_reveal(use: Column) -> Column:
+        """Searching a short list spares the join most terms; a long one is left to the join."""
+        return (F.size("terms") > SHORT_LIST) | F.array_contains("terms", F.lower(use["value"]))
+
+    all_uses = matches(F.col("text"), f"[{TERM_CHARACTERS}]+")
     uses = (
-        exposed.join(verdicts, "digest", "left_semi")
-        .select("digest", "text")
-        .distinct()
-        .select("digest", F.explode(matches(F.col("text"), f"[{TERM_CHARACTERS}]+")).alias("use"))
+        exposed.select("digest", "text")
+        .dropDuplicates(["digest"])
+        .join(verdicts.groupBy("digest").agg(F.collect_list("term").alias("terms")), "digest")
+        .select("digest", F.explode(F.filter(all_uses, may_reveal)).alias("use"))
         .select("digest", F.lower("use.value").alias("term"), "use.start", "use.end")
     )
     kind = F.when(F.col("broader").isNull(), "removed").otherwise("generalised")

@@ -58,7 +58,7 @@ CLINIC = [
 
 
 def test_revealing_terms_are_generalised_or_removed_all_over_the_text(spark):
-    found = by_id(pii.sanitize(documents(spark, CLINIC)))
+    found = by_id(pii.sanitize(documents(spark, CLINIC), min_support=2))
     assert found[0].sanitized == (
         "[REMOVED] the har*: write to [EMAIL] or to the desk. " + "so " * 20 + "Ask [REMOVED]."
     )
@@ -76,7 +76,7 @@ def test_the_threshold_applies_to_mutual_information_over_content(spark, margin,
         return F.when(word.isin("harpist", "harbour"), "musician")
 
     found = by_id(pii.sanitize(documents(spark, texts), disclosure + margin, generalise=taxonomy))
-    assert found[1].sanitized == f"the {term} [REMOVED] is at [EMAIL]"
+    assert found[1].sanitized == f"the {term} [REMOVED] [REMOVED] [REMOVED] [EMAIL]"
     assert found[20].sanitized == "a harpist played"
 
 
@@ -85,7 +85,7 @@ def test_odd_rows_overlaps_and_very_long_runs(spark):
     many = "see 10.0.0.1, " * 20_000
     texts = [None, "", long, many, "+1 234 567.8.9.10@x.yz!", "Flu, or FLU? fluid"]
     texts += [(None, CARD)] * 2
-    rows = pii.sanitize(documents(spark, texts), protected_terms=["flu", ""]).collect()
+    rows = pii.sanitize(documents(spark, texts), min_support=2, protected_terms=["flu", ""]).collect()
     found = {row.doc_id: row.sanitized for row in rows}
     assert len(rows) == 8
     assert found == {
@@ -107,10 +107,11 @@ def test_an_empty_table_and_an_entity_that_is_everywhere(spark):
 
 def test_the_report_counts_and_digests_the_entities(spark, data_dir):
     report = by_id(queries.personal_data_report(spark, data_dir))
+    assert any("generalised" in row.spans for row in report.values())
     for document in queries.read_table(spark, data_dir, "documents").collect():
         spans, row = plain_spans(document.text), report.pop(document.doc_id)
         listing = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert row[1:5] == tuple(listing.count(kind) for kind in PLAIN_PATTERNS)
         assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
-        assert row.spans.startswith(listing)
+        assert row.spans.startswith(listing) and bool(row.spans) == bool(listing)
     assert not report
