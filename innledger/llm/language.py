@@ -187,7 +187,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, whose language is known with ``min_score`` or more."""
+    """The rows, with all their columns, whose language is known with ``min_score`` or more.
+
+    A model that had nothing to learn from rejects only the texts without a letter.
+    """
+    if model.between_families is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return documents.where(
         let(
             _prediction(model),
