@@ -22,6 +22,8 @@ from innledger.llm.fitting import labelled_sample, minimize
 FEATURE_BITS = 22
 PREFIX_LENGTHS = (8, 7, 6, 5, 4, 3)
 SUFFIX_LENGTH = 4
+# Neighbours count for less than the word itself, lest two of them condemn any word in between.
+NEIGHBOUR_VALUE = 0.5
 COPIED_RUN = 4
 MIN_CUE_TEXTS = 3
 WEIGHT_DECAY = 0.1
@@ -66,14 +68,15 @@ class Chain:
     def emissions(self, weights: np.ndarray, bias: float) -> np.ndarray:
         """The score of the toxic tag for each token, from a weight for each of ``features``."""
         scores = weights[:-2].sum(axis=0, dtype=np.float64)[self.word] + bias
-        scores[1:] += weights[-2][self.word[:-1]]
-        scores[:-1] += weights[-1][self.word[1:]]
+        scores[1:] += NEIGHBOUR_VALUE * weights[-2][self.word[:-1]]
+        scores[:-1] += NEIGHBOUR_VALUE * weights[-1][self.word[1:]]
         scores[self.borders] = -np.inf
         return scores
 
     def feature_totals(self, values: np.ndarray) -> np.ndarray:
         """For each of ``features``, the sum of ``values`` over the tokens that have it."""
-        uses = [(self.word, values), (self.word[:-1], values[1:]), (self.word[1:], values[:-1])]
+        shared = NEIGHBOUR_VALUE * values
+        uses = [(self.word, values), (self.word[:-1], shared[1:]), (self.word[1:], shared[:-1])]
         own, *neighbours = (np.bincount(*use, minlength=self.features.shape[1]) for use in uses)
         return np.stack([own] * (len(self.features) - 2) + neighbours)
 

@@ -76,7 +76,7 @@ def test_the_threshold_applies_to_mutual_information_over_content(spark, margin,
         return F.when(word.isin("harpist", "harbour"), "musician")
 
     found = by_id(pii.sanitize(documents(spark, texts), disclosure + margin, generalise=taxonomy))
-    assert found[1].sanitized == f"the {term} [REMOVED] [REMOVED] [REMOVED] [EMAIL]"
+    assert found[1].sanitized == f"the {term} [REMOVED] is [REMOVED] [EMAIL]"
     assert found[20].sanitized == "a harpist played"
 
 
@@ -85,7 +85,8 @@ def test_odd_rows_overlaps_and_very_long_runs(spark):
     many = "see 10.0.0.1, " * 20_000
     texts = [None, "", long, many, "+1 234 567.8.9.10@x.yz!", "Flu, or FLU? fluid"]
     texts += [(None, CARD)] * 2
-    rows = pii.sanitize(documents(spark, texts), min_support=2, protected_terms=["flu", ""]).collect()
+    corpus = documents(spark, texts)
+    rows = pii.sanitize(corpus, min_support=2, protected_terms=["flu", ""]).collect()
     found = {row.doc_id: row.sanitized for row in rows}
     assert len(rows) == 8
     assert found == {
