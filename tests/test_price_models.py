@@ -194,7 +194,8 @@ class TestReadyMadeQueries:
     def test_other_input_gets_a_model_of_its_own(self, spark, tmp_path, trainings):
         for price in (400, 90):
             for table in STAR_TABLES:
-                write_raw(tmp_path / f"{table}.parquet", table, [{"total_amount": str(price)}])
+                row = {"booking_id": None, "total_amount": str(price)}
+                write_raw(tmp_path / f"{table}.parquet", table, [row])
             scored = models.bookings_with_predictions(spark, str(tmp_path))
             assert scored.first().predicted_price == price
         assert trainings.call_count == 2
@@ -247,7 +248,10 @@ def test_anomalies_cover_the_outliers_and_catch_misplaced_decimals(spark, data_d
     errors = [float(row.total_amount) - row.predicted_price for row in test]
     assert math.hypot(*errors) / math.sqrt(len(test)) <= baseline_rmse
     assert np.mean([row.anomaly == "none" for row in test]) > 0.98
-    assert {row.anomaly for row in marked if row.total_amount > 20_000} == {"high"}
+    stays = f"SELECT line_no, duration_of_stay FROM ({VALID_ROWS}) WHERE total_amount > 20000"
+    nights = dict(sql_rows(stays, data_dir))
+    verdicts = {(nights[row.line_no] > 30, row.anomaly) for row in marked if row.line_no in nights}
+    assert verdicts == {(False, "high"), (True, "none")}
 
 
 def test_quotes_lie_among_the_prices_of_like_stays(spark, data_dir, rows):
