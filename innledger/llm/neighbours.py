@@ -52,7 +52,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive and confidence between 0 and 1")
     vectors, queries = _usable(vectors), _usable(queries)
     shards, blocks = (
-        ceil((rows.agg(F.sum("dimension")).first()[0] or 1) / tile_components)
+        ceil((rows.agg(F.sum(F.size("embedding"))).first()[0] or 1) / tile_components)
         for rows in (vectors, queries)
     )
     blocks = max(blocks, ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards))
@@ -85,15 +85,17 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return rows.where(usable).select(
-        F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimension")
-    )
+    return rows.where(usable)
 
 
 def _tiled(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    tiles = rows.select(
-        # New aliases tell the two sides apart when the queries are rows of the same table.
-        *(F.col(name).alias(name) for name in rows.columns),
+    """Each id once, in one of its ``own`` parts, against each of the ``other`` side's parts."""
+    distinct = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    tiles = distinct.select(
+        # A new alias tells the two sides apart when the queries are rows of the same table.
+        F.col("vec_id").cast("long").alias("vec_id"),
+        "embedding",
+        F.size("embedding").alias("dimension"),
         F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
     )
@@ -101,14 +103,10 @@ def _tiled(rows: DataFrame, own: str, parts: int, other: str, other_parts: int)
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and their vectors."""
-    ids = table["vec_id"].to_numpy()
-    matrix = table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    distinct, rows = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort(matrix.T[::-1])
-        rows = order[np.unique(ids[order], return_index=True)[1]]
-    return distinct, matrix[rows].astype(np.float64)
+    """The ids in order, and their vectors."""
+    table = table.sort_by("vec_id")
+    components = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    return table["vec_id"].to_numpy(), components.reshape(len(table), -1)
 
 
 def _fewest_copies(ids: np.ndarray, matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
