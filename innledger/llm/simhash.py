@@ -65,13 +65,19 @@ def drop_near_duplicates(
 
     Rows that share an id count as one document, and so do all rows without an id.
     """
-    firsts = (
+    stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    exceptions = materialize(
         near_duplicates(documents, shingle_words, max_distance)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select("component_id")
+        .groupBy(F.col("doc_id").alias("listed_id"))
+        .agg(stays.alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1")
     )
-    is_first = documents["doc_id"].eqNullSafe(firsts["component_id"])
-    return documents.join(firsts, is_first, "left_semi").dropDuplicates(["doc_id"])
+    is_listed = documents["doc_id"].eqNullSafe(exceptions["listed_id"])
+    kept, repeated = documents.join(exceptions, is_listed, "left_anti"), exceptions.where("stays")
+    if repeated.isEmpty():
+        return kept
+    once = documents.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(once)
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
