@@ -19,6 +19,11 @@ SETTINGS = {
     "spark.kryoserializer.buffer.max": "1g",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and passes repeat their plans, and 100 generated classes are too few to reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every name in generated code is looked up over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
