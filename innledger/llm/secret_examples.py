@@ -4,14 +4,19 @@ None of them is a real credential: the values are hashes of a row number, cut to
 credentials and their harmless look-alikes have.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innledger.functions.rows import array_literal
+from innledger.llm.expressions import let
 from innledger.llm.secret_scan import DICTIONARY
 
 SECRET_NAMES = "token password api_key apiKey secret client_secret ACCESS_TOKEN DB_PASSWORD auth"
 HARMLESS_NAMES = "sha256 sha1 md5 commit checksum digest etag integrity request_id uuid revision"
 OTHER_NAMES = "name title url class path note version date label type status see"
+ISSUERS = "ghp_ sk- sk_live_ xoxb- AIza glpat- eyJ npm_"
 STAND_INS = "<your-key> os.environ[ changeme [SECRET] required"
 SYLLABLES = "an ch con der eau en er ght ing ion keit la ment nd ou pro que re sch st th tr ung wh"
 PATHS = ".env config/prod.yaml src/main.py tests/test_api.py docs/setup.md yarn.lock forum web news"
@@ -19,78 +24,111 @@ PATHS = ".env config/prod.yaml src/main.py tests/test_api.py docs/setup.md yarn.
 
 def starter_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
     """``count`` findings with ``value``, ``before``, ``after``, ``path`` and ``is_secret``."""
-    prose = F.concat_ws(" ", _word("first", 2), _pick("second", DICTIONARY[::3]), _word("third", 2))
-    sign = _pick("sign", ["=", " = ", ' = "', '="', ": ", '": "', " = '"])
-    secret, harmless, other = (
-        F.concat(prose, F.lit(" "), _pick("name", names.split()), sign)
-        for names in (SECRET_NAMES, HARMLESS_NAMES, OTHER_NAMES)
-    )
-    bare = F.concat(prose, F.lit(" "))
-    after_keyword = F.concat(bare, _pick("keyword", ["key ", "token ", "secret. ", "password, "]))
-    anywhere = _pick("place", [secret, other, bare, bare, after_keyword])
-
-    digest = F.sha2(F.col("id").cast("string"), 512)
-    base64 = F.regexp_replace(F.base64(F.unhex(digest)), r"[\s=]", "")
-    base62 = F.regexp_replace(base64, "[+/]", "")
-    length = _pick("length", [20, 24, 32, 32, 40, 40, 48, 64])
-    hexadecimal = _in_any_case(F.left(digest, length))
-    short = F.left(_pick("alphabet", [hexadecimal, base62]), _pick("short", [*range(10, 20)]))
-    issuer = _pick("issuer", ["ghp_", "sk-", "sk_live_", "xoxb-", "AIza", "glpat-", "eyJ", "npm_"])
-    words = [_pick(f"word {i}", DICTIONARY) for i in range(5)]
-    joiner = _pick("joiner", ["_", "-", "/", "."])
-    phrase = F.concat(words[0], joiner, words[1], joiner, words[2], joiner, words[3])
-    mask = F.repeat(_pick("mask", [*"xX*0"]), length)
-    number = F.regexp_replace(digest, "[a-f]", "")
-    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-
-    secrets = [
-        (secret, hexadecimal),
-        (secret, F.left(base64, length)),
-        (secret, short),
-        (secret, F.concat(short, _pick("tail", ["!", "#$", "!!", "***", "@1"]))),
-        (secret, F.concat(F.initcap(_word("phrase", 3)), F.left(number, F.lit(3)), F.lit("!"))),
-        (anywhere, F.concat(issuer, F.left(base62, length))),
-        (anywhere, F.concat(F.lit("AKIA"), F.upper(F.left(base62, F.lit(16))))),
-        (_pick("unnamed", [bare, other]), F.left(base64, length + 12)),
-        (F.lit("Authorization: Bearer "), _pick("bearer", [hexadecimal, F.left(base62, length)])),
-        (F.lit("postgres://admin:"), F.concat(short, F.lit("@db.example.com/app"))),
-    ]
-    look_alikes = [
-        (harmless, _pick("checksum", [hexadecimal, F.left(base64, length), uuid])),
-        (_pick("unnamed", [bare, other]), _pick("id", [hexadecimal, uuid, F.left(number, length)])),
-        (anywhere, _in_any_case(phrase)),
-        (anywhere, F.concat(*map(F.initcap, words), _pick("suffix", ["", "", "2", "V1", "64"]))),
-        (secret, F.format_string("${%s_%s}", F.upper(words[0]), F.upper(words[1]))),
-        (secret, _pick("stand-in", STAND_INS.split())),
-        (anywhere, F.concat(_pick("masked", ["", issuer]), mask)),
-        (_pick("in prose", [bare, after_keyword]), _in_any_case(_word("long", 9))),
-        (_pick("unnamed", [bare, other]), _in_any_case(_word("longer", 12))),
-        (other, _pick("plain", [_word("plain", 4), F.left(number, F.lit(10)), "2024-03-09T12"])),
-    ]
+    rows = spark.range(count, numPartitions=1)
+    for parts in (_raw_material, _places, _shapes):
+        rows = rows.withColumns(parts())
     kinds = [
         F.struct(value.alias("value"), before.alias("before"), F.lit(is_secret).alias("is_secret"))
-        for is_secret, group in ((True, secrets), (False, look_alikes))
+        for is_secret, group in ((True, _secrets(rows)), (False, _look_alikes(rows)))
         for before, value in group
     ]
-    return spark.range(count, numPartitions=1).select(
+    return rows.select(
         F.inline(F.array(_pick("kind", kinds))),
-        _pick("after", ['"', "\n", F.concat(F.lit(" "), prose)]).alias("after"),
+        _pick("after", ['"', "\n", F.concat(F.lit(" "), rows.prose)]).alias("after"),
         _pick("path", PATHS.split()).alias("path"),
     )
 
 
-def _pick(purpose: str, options: list) -> Column:
+def _raw_material() -> dict[str, Column]:
+    prose = _word("first", 2), _pick("second", DICTIONARY[::3]), _word("third", 2), F.lit("")
+    return {
+        "prose": F.concat_ws(" ", *prose),
+        "sign": _pick("sign", ["=", " = ", ' = "', '="', ": ", '": "', " = '"]),
+        "digest": F.sha2(F.col("id").cast("string"), 512),
+        "length": _pick("length", [20, 24, 32, 32, 40, 40, 48, 64]),
+        "issuer": _pick("issuer", ISSUERS.split()),
+        "words": _picks("words", DICTIONARY, 5),
+    }
+
+
+def _places() -> dict[str, Column]:
+    """The texts that stand before a value."""
+    names = {"secret": SECRET_NAMES, "harmless": HARMLESS_NAMES, "other": OTHER_NAMES}
+    keyword = _pick("keyword", ["key ", "token ", "secret. ", "password, "])
+    return {"after_keyword": F.concat("prose", keyword)} | {
+        kind: F.concat("prose", _pick("name", names[kind].split()), "sign") for kind in names
+    }
+
+
+def _shapes() -> dict[str, Column]:
+    base64 = F.regexp_replace(F.base64(F.unhex("digest")), r"[\s=]", "")
+    base62 = F.regexp_replace(base64, "[+/]", "")
+    hexadecimal = _in_any_case(F.left("digest", "length"))
+    places = [F.col(name) for name in ("prose", "other", "prose", "secret", "after_keyword")]
+    return {
+        "unnamed": _pick("unnamed", places[:2]),
+        "anywhere": _pick("anywhere", places),
+        "base64": base64,
+        "base62": F.left(base62, "length"),
+        "hex": hexadecimal,
+        "short": F.left(_pick("alphabet", [hexadecimal, base62]), _pick("short", [*range(10, 20)])),
+        "number": F.regexp_replace("digest", "[a-f]", ""),
+        "uuid": F.regexp_replace("digest", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
+    }
+
+
+def _secrets(row: DataFrame) -> list[tuple[Column, Column]]:
+    """Pairs of the text before a credential, and the credential."""
+    return [
+        (row.secret, row.hex),
+        (row.secret, F.left(row.base64, row.length)),
+        (row.secret, row.short),
+        (row.secret, F.concat(row.short, _pick("tail", ["!", "#$", "!!", "***", "@1"]))),
+        (row.secret, F.concat(F.initcap(_word("phrase", 3)), row.number.substr(1, 3), F.lit("!"))),
+        (row.anywhere, F.concat(row.issuer, row.base62)),
+        (row.anywhere, F.concat(F.lit("AKIA"), F.upper(row.base62.substr(1, 16)))),
+        (row.unnamed, F.left(row.base64, row.length + 12)),
+        (F.lit("Authorization: Bearer "), _pick("bearer", [row.hex, row.base62])),
+        (F.lit("postgres://admin:"), F.concat(row.short, F.lit("@db.example.com/app"))),
+    ]
+
+
+def _look_alikes(row: DataFrame) -> list[tuple[Column, Column]]:
+    """Pairs of the text before a harmless value, and that value."""
+    phrase = F.replace(F.array_join(F.slice(row.words, 1, 4), " "), F.lit(" "), _pick("by", "_-/."))
+    identifier = F.replace(F.initcap(F.array_join(row.words, " ")), F.lit(" "))
+    mask = F.repeat(_pick("mask", "xX*0"), row.length)
+    return [
+        (row.harmless, _pick("checksum", [row.hex, F.left(row.base64, row.length), row.uuid])),
+        (row.unnamed, _pick("id", [row.hex, row.uuid, F.left(row.number, row.length)])),
+        (row.anywhere, _in_any_case(phrase)),
+        (row.anywhere, F.concat(identifier, _pick("suffix", ["", "", "2", "V1", "64"]))),
+        (row.secret, F.upper(F.format_string("${%s_%s}", row.words[0], row.words[1]))),
+        (row.secret, _pick("stand-in", STAND_INS.split())),
+        (row.anywhere, F.concat(_pick("masked", ["", row.issuer]), mask)),
+        (_pick("in prose", [row.prose, row.after_keyword]), _in_any_case(_word("long", 9))),
+        (row.unnamed, _in_any_case(_word("longer", 12))),
+        (row.other, _pick("plain", [_word("plain", 4), row.number.substr(1, 10), "2024-03-09T12"])),
+    ]
+
+
+def _pick(purpose: str, options: Sequence) -> Column:
     """One of ``options`` for each row, independent of the picks for other purposes."""
     if all(isinstance(option, str) for option in options):
-        choices = F.split(F.lit("\0".join(options)), "\0")
-    else:
-        choices = F.array(*map(F.lit, options))
-    return choices[F.expr(f"int(pmod(xxhash64(id, '{purpose}'), {len(options)}))")]
+        return _picks(purpose, options, 1)[0]
+    choice = F.expr(f"int(pmod(xxhash64(id, '{purpose}'), {len(options)}))")
+    return F.array(*map(F.lit, options))[choice]
+
+
+def _picks(purpose: str, options: Sequence[str], count: int) -> Column:
+    draw = f"int(pmod(xxhash64(id, '{purpose}', n), {len(options)}))"
+    choices = F.expr(f"transform(sequence(1, {count}), n -> {draw})")
+    return F.transform(choices, lambda choice: array_literal(options, "string")[choice])
 
 
 def _word(purpose: str, syllables: int) -> Column:
-    return F.concat(*(_pick(f"{purpose} {i}", SYLLABLES.split()) for i in range(syllables)))
+    return F.array_join(_picks(purpose, SYLLABLES.split(), syllables), "")
 
 
 def _in_any_case(value: Column) -> Column:
-    return _pick("case", [value, value, F.upper(value), F.initcap(value)])
+    return let(value, lambda text: _pick("case", [text, text, F.upper(text), F.initcap(text)]))
