@@ -44,27 +44,28 @@ ITERATIONS = 40
 MARGIN_SLOPE = 4.0
 
 
-def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Square roots of the n-gram shares of each text, and whether the text has a letter."""
-    points = CodePoints(texts)
-    in_word = points.kinds >= MARK
-    has_letter = np.logical_or.reduceat(points.kinds >= LOWER, points.offsets[:-1])
+def _count_per_text(points: CodePoints, mask: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(mask, points.offsets[:-1], dtype=np.int64)
+
 
+def _features(points: CodePoints) -> np.ndarray:
+    """For each text, the square roots of the shares of its hashed n-grams."""
+    in_word = points.kinds >= MARK
     # Each run of other characters shrinks to one blank, and a text begins with a blank of its own.
     kept = in_word | np.roll(in_word, 1)
-    sizes = np.add.reduceat(kept, points.offsets[:-1], dtype=np.int64)
+    sizes = _count_per_text(points, kept)
     starts = np.cumsum(sizes) - sizes
     symbols = np.insert((points.folded * in_word)[kept], starts, 0) + np.uint32(1)
-    row = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, sizes + 1)
+    row = np.repeat(np.arange(len(sizes), dtype=np.uint32) << FEATURE_BITS, sizes + 1)
 
-    counts = np.zeros(len(texts) << FEATURE_BITS, np.float32)
+    counts = np.zeros(len(sizes) << FEATURE_BITS, np.float32)
     hashes = np.zeros(len(symbols) + 1, np.uint32)
     for extra in range(min(LONGEST_NGRAM, len(symbols))):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[extra:]) * np.uint32(HASH_MULTIPLIER)
         cells = row[extra:] | (hashes >> (32 - FEATURE_BITS))
         counts += np.bincount(cells[row[extra:] == row[: len(hashes)]], minlength=len(counts))
-    counts = counts.reshape(len(texts), -1)
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True)), has_letter
+    counts = counts.reshape(len(sizes), -1)
+    return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 
 def _support_vector_machine(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
@@ -112,22 +113,31 @@ class Duels:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The duels between families, and for each family those between its languages."""
+    """The letters seen, the duels between families, and those within each family."""
 
+    alphabet: np.ndarray
     between_families: Duels | None
     within_family: Mapping[str, Duels]
 
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The language, the confidence and the family of each text."""
+        """The language, the confidence and the family of each text.
+
+        Some language always wins the duels, so the confidence is scaled by the share of letters
+        that any of them uses. A text in another script thus scores 0.
+        """
         languages, families = np.full((2, len(texts)), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.between_families is not None:
-            features, known = _features(texts)
+            points = CodePoints(texts)
+            letters = _count_per_text(points, points.kinds >= LOWER)
+            features, known = _features(points), letters > 0
             families[known], scores[known] = self.between_families.decide(features[known])
             for family, duels in self.within_family.items():
                 rows = known & (families == family)
                 languages[rows], confidence = duels.decide(features[rows])
                 scores[rows] *= confidence
+            familiar = _count_per_text(points, np.isin(points.folded, self.alphabet, kind="table"))
+            scores *= familiar / np.maximum(letters, 1)
         return languages, scores, families
 
 
@@ -151,16 +161,20 @@ def fit_language_model(
         if any(map(str.isalpha, text))
     ]
     if not examples:
-        return LanguageModel(None, {})
+        return LanguageModel(np.zeros(0, np.uint32), None, {})
 
     texts, languages = zip(*examples, strict=True)
     features = np.empty((len(texts), 1 << FEATURE_BITS), np.float32)
+    alphabet = np.zeros(0, np.uint32)
     for rows in batch_slices([len(text) for text in texts]):
-        features[rows] = _features(texts[rows])[0]
+        points = CodePoints(texts[rows])
+        features[rows] = _features(points)
+        alphabet = np.union1d(alphabet, points.folded[points.kinds >= LOWER])
     family_of = {language: name for name, members in families.items() for language in members}
     family = np.array([family_of.get(language, language) for language in languages], object)
     language = np.array(languages, object)
     return LanguageModel(
+        alphabet,
         Duels.fit(features, family),
         {name: Duels.fit(features[family == name], language[family == name]) for name in {*family}},
     )

@@ -58,8 +58,13 @@ def test_odd_rows_and_a_long_text_that_begins_in_another_language(spark, model):
     assert language.keep_identified(rows, model).collect() == rows.collect()[3:]
 
 
+def test_a_text_in_a_script_that_was_never_seen_is_rejected(spark, model):
+    rows = documents(spark, ["你好世界", "αβγδεζηθικλ que", "la de que mente ción"])
+    assert [row.doc_id for row in language.keep_identified(rows, model).collect()] == [2]
+
+
 def test_with_one_language_or_none_to_learn(spark):
-    texts = documents(spark, ["words"])
+    texts = documents(spark, ["deal"])
     for rows, expected in (([], ("und", 0.0)), ([("la de", "es")], ("es", 1.0))):
         model = language.fit_language_model(labelled(spark, rows))
         assert language.identify_languages(texts, model).first()[1:3] == expected
