@@ -5,12 +5,15 @@ Its result is written as Parquet to the cluster's shared folder and read again b
 lost executor costs at most part of one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.llm import decontamination, language, queries, secret_scan, simhash
 from innledger.llm.secret_examples import starter_findings
 from innledger.scratch import materialize
+from innledger.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, redact and pack a corpus of documents.")
+    parser.add_argument("data", help="URI of the folder with documents and benchmark")
+    parser.add_argument("output", help="URI of a new folder for the packing plan")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
