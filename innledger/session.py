@@ -37,6 +37,19 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that cuts a file into the same blocks in every scan.
+
+    Spark otherwise sizes them by the cores of the moment, and executors come and go.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:
