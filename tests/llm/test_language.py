@@ -69,7 +69,7 @@ def test_with_one_language_or_none_to_learn(spark):
         model = language.fit_language_model(labelled(spark, rows))
         assert language.identify_languages(texts, model).first()[1:3] == expected
         assert language.identify_languages(documents(spark, []), model).collect() == []
-        assert language.keep_identified(documents(spark, ["12", "words"]), model).count() == 1
+        assert language.keep_identified(documents(spark, ["12", "deal"]), model).count() == 1
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
