@@ -6,6 +6,7 @@ Components at Scale via Local Contractions", 2018). The graph shrinks by a const
 pass and finished components leave it, so the total work is about twice that of the first pass.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,18 @@ from pyspark.sql import functions as F
 from innledger.operators.keys import lookup
 from innledger.scratch import materialize, materialize_counted
 
+MAX_EDGES_TO_FINISH = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``node`` and ``component`` for every node that an edge links to another node.
 
     ``edges`` has the text columns ``src`` and ``dst``. A component is named after one of its
-    nodes; which one is arbitrary, but the same in every run.
+    nodes; which one is arbitrary, but the same in every run. The last passes see few edges. So
+    once contraction has left at most ``MAX_EDGES_TO_FINISH``, a ``finish`` that gives their
+    components in one step may take over.
     """
     remaining = materialize(_simplified(edges))
     passes = []
@@ -29,6 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining, size = materialize_counted(_simplified(_redrawn(remaining, merges)))
         if size == 0:
             break
+        if finish and size <= MAX_EDGES_TO_FINISH:
+            passes.append(materialize(finish(remaining)))
+            break
 
     components = passes.pop()
     for merges in reversed(passes):
