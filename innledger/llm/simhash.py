@@ -48,7 +48,8 @@ def near_duplicates(
     )
     rows = materialize(documents.select("doc_id", hashed("text")["hex"].alias("fingerprint")))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(fingerprint_links(distinct, max_distance, bucket_limit))
+    links = fingerprint_links(distinct, max_distance, bucket_limit)
+    components = connected_components(links, finish=_components_of_few)
     members = materialize(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = lookup(members, names, "component").select("fingerprint", "component_id")
@@ -97,7 +98,7 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 @dataclass(frozen=True)
 class Chain:
-    """One way round the ring: the bits that must agree, then longer stretches and their budgets."""
+    """One way along the ring: the bits that must agree, then longer stretches and their budgets."""
 
     max_distance: int
     agreed: int = 0
@@ -189,6 +190,17 @@ def _link_buckets(keys: np.ndarray, values: np.ndarray, chain: Chain) -> np.ndar
     return roots
 
 
+def _components_of_few(edges: DataFrame) -> DataFrame:
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays(table["src"].chunks + table["dst"].chunks).dictionary_encode()
+        nodes = ends.dictionary
+        roots = _united(np.arange(len(nodes)), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch([nodes, nodes.take(roots)], ["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(unite, "node string, component string")
+
+
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     while (roots[left] != roots[right]).any():
         ends = np.stack([roots[left], roots[right]])

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from innledger.functions.rows import small_table
 from innledger.llm import queries, simhash
+from innledger.operators import components
 from tests.building import session_settings
 from tests.comparing import assert_same_rows, groups_by_search
 from tests.llm.building import documents, prose
@@ -67,6 +68,16 @@ def test_links_connect_what_all_pairs_would_even_in_crowded_buckets(spark, dista
     assert set(groups_by_search(links)) == plain_groups(names, distance)
 
 
+@pytest.mark.parametrize("edges_to_finish", [3, 1000])
+def test_a_drifting_text_links_through_its_versions(spark, monkeypatch, edges_to_finish):
+    monkeypatch.setattr(components, "MAX_EDGES_TO_FINISH", edges_to_finish)
+    words = prose(random.Random(22), 1200).split()
+    rows = [(start, " ".join(words[start : start + 1000])) for start in range(200)]
+    expected = plain_components(rows)
+    assert len({row[1] for row in expected}) > 5 * len({row[2] for row in expected})
+    assert_same_rows(simhash.near_duplicates(documents(spark, rows)), expected)
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     long = prose(random.Random(16), 70_000)
