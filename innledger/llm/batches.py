@@ -5,13 +5,25 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BATCH_BYTES = 1 << 19
 BATCH_ROWS = 512
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 3 << 20
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small portions, unless the session has its own limit.
+
+    Ten thousand texts at a time leave large buffers behind, off the heap and in every worker. The
+    plan runs later, so the setting stays.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
 
 def batch_slices(
@@ -27,20 +39,32 @@ def batch_slices(
         first = last
 
 
+def text_batches(
+    texts: pa.Array, max_bytes: int = BATCH_BYTES, max_rows: int = BATCH_ROWS
+) -> Iterator[tuple[slice, pa.Array]]:
+    """The rows of each batch and their texts, nulls as empty ones.
+
+    Workers outlive their tasks, so what Arrow took for the batches is given back afterwards.
+    """
+    for rows in batch_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes, max_rows):
+        yield rows, texts[rows].fill_null("")
+    pa.default_memory_pool().release_unused()
+
+
 def text_udf(analyse: Callable[[list[str]], Sequence], fields: str) -> Callable[..., Column]:
     """A function from a text column to a struct of ``fields``.
 
     ``analyse`` gets a batch of whole texts, nulls as empty ones, and returns one sequence per
     field with a value for each text.
     """
+    limit_transfers(SparkSession.active())
     result_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(result_type)
 
     def analyse_column(column: pa.Array) -> pa.Array:
-        texts = column.fill_null("")
         parts = [pa.array([], arrow_type)]
-        for rows in batch_slices(pc.binary_length(texts).to_numpy()):
-            results = zip(analyse(texts[rows].to_pylist()), arrow_type, strict=True)
+        for _, texts in text_batches(column):
+            results = zip(analyse(texts.to_pylist()), arrow_type, strict=True)
             arrays = [pa.array(values, field.type) for values, field in results]
             parts.append(pa.StructArray.from_arrays(arrays, fields=list(arrow_type)))
         return pa.concat_arrays(parts)

@@ -11,11 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.llm.batches import batch_slices, offsets_of, ranges
+from innledger.llm.batches import limit_transfers, offsets_of, ranges, text_batches
 from innledger.llm.codepoints import DIGIT, MARK, UPPER, CodePoints, StretchHashes, mix
 from innledger.scratch import materialize, materialize_counted
 
@@ -202,6 +201,7 @@ def _windows(
     rows: DataFrame, choose: Callable[[Template], Iterator[tuple[np.ndarray, np.ndarray]]]
 ) -> DataFrame:
     """For rows of a key and a text, the windows whose first tokens and widths ``choose`` gives."""
+    limit_transfers(rows.sparkSession)
     key = rows.schema[0]
     names = [key.name, *(field.split()[0] for field in WINDOW_FIELDS.split(","))]
 
@@ -225,9 +225,8 @@ def _windows(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_types = _word_types()
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            for part in batch_slices(pc.binary_length(texts).to_numpy()):
-                for reading, template in enumerate(_readings(texts[part].to_pylist(), word_types)):
+            for part, texts in text_batches(batch["text"]):
+                for reading, template in enumerate(_readings(texts.to_pylist(), word_types)):
                     yield from chosen(batch[0][part], template, reading)
 
     return rows.mapInArrow(cut, f"{key.name} {key.dataType.simpleString()}, {WINDOW_FIELDS}")

@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from innledger.llm.batches import batch_slices, split_words
+from innledger.llm.batches import limit_transfers, split_words, text_batches
 
 ID_BYTES = 4
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 BATCH_ROWS = 1 << 13
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 PIECE_FIELDS = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
 # A plain word is a run of these Latin-1 letters and then a run of these signs. The apostrophe
@@ -40,14 +40,14 @@ def token_pieces(
     token. Only a longer one than ``max_tokens`` is cut, into pieces of that length and a rest.
     ``ids`` holds little-endian unsigned 32-bit numbers. Repeated rows each get their pieces.
     """
+    limit_transfers(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Tokenizer.from_buffer(definition.value))
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            for rows in batch_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES, BATCH_ROWS):
-                encoded = (ids + _packed([end_id]) for ids in encoder.encode(texts[rows]))
+            for rows, texts in text_batches(batch["text"], BATCH_BYTES, BATCH_ROWS):
+                encoded = (ids + _packed([end_id]) for ids in encoder.encode(texts))
                 owners, *columns = zip(*_pieces(encoded, max_tokens), strict=True)
                 arrays = map(pa.array, columns, PIECE_FIELDS.values())
                 doc_ids = batch["doc_id"][rows].take(list(owners))
