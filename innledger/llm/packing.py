@@ -49,9 +49,13 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_shard: int = 16_384) -> Da
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Pieces that fitted nowhere belong to no sequence, so no row ever exceeds the capacity.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return placed.groupBy("sequence_id").agg(
+    sequences = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
+    return sequences.agg(
         _concatenated(pieces["ids"]).alias("ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),

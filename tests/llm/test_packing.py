@@ -106,6 +106,13 @@ def test_repeated_rows_null_ids_and_impossible_lengths(spark):
     assert {(row.row, row.shard) for row in placed} == {("extra", "extra")}
 
 
+def test_pieces_that_fit_nowhere_are_not_assembled_into_a_sequence(spark):
+    rows = [(1, 0, 2, bytes(8)), (2, 0, 3, bytes(12)), (3, 0, 3, bytes(12))]
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint, ids binary")
+    sequences = packing.assemble_sequences(packing.pack(pieces, 2)).collect()
+    assert [(row.doc_ids, row.ids) for row in sequences] == [([1], bytes(8))]
+
+
 def test_no_documents_make_no_sequences(spark):
     assert queries.packing_plan(documents(spark, [])).collect() == []
 
