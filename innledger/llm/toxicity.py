@@ -4,6 +4,7 @@ The field learns from tokens tagged toxic or not. The tags come from annotated s
 only whole documents are labelled, from the words and word beginnings that give them away.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,8 @@ from innledger.llm.codepoints import DIGIT, CodePoints, StretchHashes, mix, runs
 from innledger.llm.crf import forward_backward
 from innledger.llm.fitting import labelled_sample, minimize
 
+log = logging.getLogger(__name__)
+
 FEATURE_BITS = 22
 PREFIX_LENGTHS = (8, 7, 6, 5, 4, 3)
 SUFFIX_LENGTH = 4
@@ -94,6 +97,7 @@ class Field:
     def fit(cls, chain: Chain, toxic: np.ndarray) -> "Field":
         """Maximise the likelihood of the tags ``toxic``. Without any, nothing will be toxic."""
         if not toxic.any():
+            log.warning("The labels show no toxic word, so every text will score 0")
             return cls(np.zeros(0, np.int32), np.zeros(0, np.float32), -np.inf, 0.0)
         slots, features = pd.factorize(chain.features.ravel())
 

@@ -86,9 +86,10 @@ def test_annotated_spans_teach_words_that_offend_only_together(spark):
     assert [span[:2] for span in found[0].spans] == [(3, 13)] and found[1].spans == []
 
 
-def test_without_labels_nothing_is_toxic(spark):
+def test_without_labels_nothing_is_toxic(spark, caplog):
     empty = documents(spark, [])
     tagger = toxicity.fit_from_document_labels(empty, small_table(spark, [], LABELS))
+    assert "every text will score 0" in caplog.text
     assert toxicity.tag_toxicity(empty, tagger).collect() == []
     assert toxicity.tag_toxicity(documents(spark, ["grakk"]), tagger).first().score == 0
 
