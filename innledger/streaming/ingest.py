@@ -30,7 +30,7 @@ def bronze_stream(
 
     def append(files: DataFrame, batch_id: int) -> None:
         bronze.load(
-            landing.chunks_of(files),
+            landing.chunks_of(files, bare=True),
             clock(),
             store=lambda name, rows: lake.live("bronze", name).write(rows, batch_id),
             set_aside=lambda rows: lake.live("quarantine", "landing").write(rows, batch_id),
