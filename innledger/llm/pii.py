@@ -1,6 +1,6 @@
 """Sanitising personal data and the terms that would give it away, in Spark SQL alone.
 
-Patterns find the protected entities. Masking one is not enough if the words around it occur
+Patterns find the protected entities. Masking one is not enough if other words of its text occur
 hardly anywhere else. So a term's disclosure of an entity is measured over the corpus, as their
 pointwise mutual information over the entity's information content (Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", 2016). At 1, the term
@@ -10,7 +10,7 @@ alone tells that the entity is there.
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.llm.expressions import let, matches, replace_spans, text_or_empty
@@ -40,7 +40,6 @@ def sanitize(
     documents: DataFrame,
     max_disclosure: float = 0.8,
     min_support: int = 1,
-    context_terms: int = 8,
     protected_terms: Sequence[str] = (),
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
@@ -50,27 +49,33 @@ def sanitize(
     ``email``, ``ip``, ``card``, ``phone`` and, for ``protected_terms`` in any case, ``protected``.
     Each kind is matched on its own, so spans of two kinds may overlap.
 
-    A term co-occurs with an entity within ``context_terms`` terms of it, and that counts once it
-    happens in ``min_support`` different texts. If its disclosure exceeds ``max_disclosure``, it
-    goes from all of each such text: ``generalised`` if ``generalise`` gives a broader term that
-    stays within the limit, else ``removed``. Texts without an entity are never changed or
-    shuffled. A null text is empty; repeated rows and null ids are returned as they come.
+    A term co-occurs with an entity anywhere in the same text, and that counts once it happens in
+    ``min_support`` different texts. If its disclosure exceeds ``max_disclosure``, it goes from
+    every text that holds the entity: ``generalised`` if ``generalise`` gives a broader term that
+    stays within the limit, else ``removed``. A use inside an entity goes with that and has no span
+    of its own. Texts without an entity are never changed or shuffled. A null text is empty;
+    repeated rows and null ids are returned as they come.
     """
     patterns = dict(PATTERNS)
     if names := sorted(filter(None, protected_terms), key=len, reverse=True):
         choices = "|".join(map(re.escape, names))
         patterns["protected"] = f"(?iu)(?<![{TERM_CHARACTERS}])(?:{choices})(?![{TERM_CHARACTERS}])"
     text = F.col("text")
-    mentions = F.concat(*(_mentions(text, *item, context_terms) for item in patterns.items()))
+    mentions = F.concat(*(_mentions(text, *item) for item in patterns.items()))
     has_mentions = (F.lit(bool(names)) | text.rlike("[0-9@]")) & (F.size(mentions) > 0)
 
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     exposed = materialize(
         texts.where(has_mentions).withColumns({"digest": F.md5(text), "mentions": mentions})
     )
-    disclosures = _disclosures(texts, exposed, min_support, generalise)
-    revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure))
-    term_spans = _term_spans(exposed, revealing, generalise)
+    distinct = materialize(
+        exposed.groupBy("digest").agg(
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("text", "mentions")),
+        )
+    )
+    revealing = _revealing(texts, distinct, max_disclosure, min_support, generalise)
+    term_spans = _term_spans(distinct, materialize(revealing), generalise)
 
     no_spans = F.array().cast(SPANS)
     spans = F.concat(F.col("mentions.span"), F.coalesce("term_spans", no_spans))
@@ -82,16 +87,14 @@ def sanitize(
     return changed.union(texts.where(~has_mentions).select("doc_id", "text", no_spans))
 
 
-def _mentions(text: Column, kind: str, pattern: str, context_terms: int) -> Column:
-    """The valid matches of one kind, each with its ``span``, ``entity`` and nearby ``terms``."""
+def _mentions(text: Column, kind: str, pattern: str) -> Column:
+    """The valid matches of one kind, each with its ``span`` and ``entity``."""
 
     def mention(match: Column) -> Column:
         value = _digits(match["value"]) if kind in ("card", "phone") else F.lower(match["value"])
-        sides = F.reverse(_terms(match["before"])), _terms(match["after"])
         return F.struct(
             _span(match, F.lit(kind), F.lit(f"[{kind.upper()}]")).alias("span"),
             F.concat(F.lit(f"{kind}:"), value).alias("entity"),
-            F.concat(*(F.slice(side, 1, context_terms) for side in sides)).alias("terms"),
         )
 
     found = F.filter(matches(text, pattern), lambda match: _is_valid(kind, match["value"]))
@@ -137,51 +140,62 @@ def _with_broader(terms: Column, generalise: Callable[[Column], Column]) -> Colu
     return let(F.array_distinct(terms), extended)
 
 
-def _co_occurrences(exposed: DataFrame, expand: Callable[[Column], Column]) -> DataFrame:
-    """``digest``, ``entity`` and ``term``, once for each row in which the two are near."""
-
-    # Pairs are joined into texts, because Spark finds the distinct ones among structs pair by pair.
-    def pairs(mention: Column) -> Column:
-        start = F.concat(mention["entity"], F.lit("\0"))
-        return F.transform(expand(mention["terms"]), lambda term: F.concat(start, term))
+def _entities(distinct: DataFrame) -> DataFrame:
+    """Each text's ``digest`` and ``copies`` with each ``entity`` and its rows, ``with_entity``.
 
-    distinct = F.array_distinct(F.flatten(F.transform("mentions", pairs)))
-    halves = F.split("pair", "\0", 2)
-    return exposed.select("digest", F.explode(distinct).alias("pair")).select(
-        "digest", halves[0].alias("entity"), halves[1].alias("term")
+    Entities that occur in just the same texts are disclosed alike, so they go by one name. A list
+    of addresses is then paired with its terms once, and not once for each address.
+    """
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    held = distinct.select("digest", "copies", entity)
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)]
+    counts = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.concat_ws(" ", *hashes).alias("texts")
     )
+    named = lookup(held, counts, "entity").withColumn("entity", F.col("texts"))
+    return named.drop("texts").distinct()
 
 
-def _disclosures(
-    texts: DataFrame, exposed: DataFrame, min_support: int, generalise: Callable[[Column], Column]
+def _revealing(
+    texts: DataFrame,
+    distinct: DataFrame,
+    max_disclosure: float,
+    min_support: int,
+    generalise: Callable[[Column], Column],
 ) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` or broader term that it goes with."""
-    together = (
-        _co_occurrences(exposed, lambda terms: _with_broader(terms, generalise))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
-    entities = exposed.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    terms = texts.select(F.explode(_with_broader(_terms(F.col("text")), generalise)).alias("term"))
-    for name, uses in (("entity", entities), ("term", terms)):
-        counts = uses.groupBy(name).agg(F.count("*").alias(f"with_{name}"))
-        together = lookup(together, counts, name)
-
+    """For each ``digest``, every ``term`` or broader term that discloses an ``entity`` in it."""
     content = F.log(texts.count() / F.col("with_entity"))
-    mutual = content + F.log(F.col("with_both") / F.col("with_term"))
-    return together.select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
+
+    def discloses(with_both: Column) -> Column:
+        mutual = content + F.log(with_both / F.col("with_term"))
+        return F.try_divide(mutual, content) > max_disclosure
+
+    term = F.explode(_with_broader(_terms(F.col("text")), generalise)).alias("term")
+    counts = texts.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    # The two share at most all rows of the rarer one. If even that is within the limit, the pair
+    # needs no counting, which spares the common terms.
+    pairs = materialize(
+        lookup(distinct.select("digest", term), counts, "term")
+        .join(_entities(distinct), "digest")
+        .where(discloses(F.least("with_entity", "with_term")))
+    )
+    disclosed = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+        .where((F.col("support") >= min_support) & discloses(F.col("with_both")))
+        .select("term", "entity")
+    )
+    return lookup(pairs.select("digest", "term", "entity"), disclosed, ["term", "entity"])
 
 
 def _term_spans(
-    exposed: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
+    distinct: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
 ) -> DataFrame:
-    """For each distinct text with revealing terms, the ``term_spans`` of all their uses."""
-    pairs = lookup(_co_occurrences(exposed, F.array_distinct), revealing, ["term", "entity"])
-    broader = revealing.selectExpr("entity", "term AS broader", "true AS unsafe")
-    pairs = pairs.withColumn("broader", generalise(F.col("term")))
+    """For each distinct text, the ``term_spans`` of its revealing terms outside its entities."""
+    broader = revealing.selectExpr("digest", "entity", "term AS broader", "true AS unsafe")
+    pairs = revealing.withColumn("broader", generalise(F.col("term")))
     verdicts = materialize(
-        lookup(pairs, broader, ["broader", "entity"], "left")
+        pairs.join(broader, ["digest", "broader", "entity"], "left")
         .groupBy("digest", "term", "broader")
         .agg((F.count("unsafe") == 0).alias("safe"))
         .select("digest", "term", F.when(F.col("safe"), F.col("broader")).alias("broader"))
@@ -193,13 +207,20 @@ def _term_spans(
 
     all_uses = matches(F.col("text"), f"[{TERM_CHARACTERS}]+")
     uses = (
-        exposed.select("digest", "text")
-        .dropDuplicates(["digest"])
+        distinct.select("digest", "text")
         .join(verdicts.groupBy("digest").agg(F.collect_list("term").alias("terms")), "digest")
         .select("digest", F.explode(F.filter(all_uses, may_reveal)).alias("use"))
         .select("digest", F.lower("use.value").alias("term"), "use.start", "use.end")
     )
     kind = F.when(F.col("broader").isNull(), "removed").otherwise("generalised")
     span = _span(F.struct("start", "end"), kind, F.coalesce("broader", F.lit(REMOVED)))
-    found = uses.join(verdicts, ["digest", "term"])
-    return found.groupBy("digest").agg(F.collect_list(span).alias("term_spans"))
+    found = uses.join(verdicts, ["digest", "term"]).select("digest", "start", span.alias("span"))
+    masks = distinct.select("digest", F.inline("mentions.span")).select("digest", "start", "end")
+    masked_to = F.max("end").over(Window.partitionBy("digest").orderBy("start"))
+    return (
+        found.unionByName(masks, allowMissingColumns=True)
+        .withColumn("masked_to", F.coalesce(masked_to, F.lit(0)))
+        .where(F.col("span.end") > F.col("masked_to"))
+        .groupBy("digest")
+        .agg(F.collect_list("span").alias("term_spans"))
+    )

@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
 from innledger.llm import pii, queries
-from tests.llm.building import assert_runs_in_the_jvm, by_id, documents
+from tests.llm.building import assert_runs_in_the_jvm, by_id, documents, prose
 
 CARD = "4111 1111-1111 1111"
 PLAIN_PATTERNS = {
@@ -80,6 +81,50 @@ def test_the_threshold_applies_to_mutual_information_over_content(spark, margin,
     assert found[20].sanitized == "a harpist played"
 
 
+def test_a_revealing_term_goes_however_far_it_stands_from_the_entity(spark):
+    filler = "so " * 30
+    texts = [
+        f"Qwyx {filler}ann@example.com",
+        "Zorv bob@example.com",
+        f"bob@example.com {filler}Zorv",
+        f"Jyx 12 so {CARD}",
+        *["so 12"] * 20,
+    ]
+    found = by_id(pii.sanitize(documents(spark, texts)))
+    assert [found[n].sanitized for n in range(4)] == [
+        f"[REMOVED] {filler}[EMAIL]",
+        "[REMOVED] [EMAIL]",
+        f"[EMAIL] {filler}[REMOVED]",
+        "[REMOVED] 12 so [CARD]",
+    ]
+
+
+def test_the_spans_are_those_of_counting_every_pair(spark):
+    rng = random.Random(3)
+    addresses = [f"u{n}@x.yz" for n in range(25)] + ["a@x.yz b@x.yz"]
+    texts = [" ".join([prose(rng, 30), *rng.sample(addresses, n % 3)]) for n in range(60)]
+    texts += texts[:10]
+    found = by_id(pii.sanitize(documents(spark, texts)))
+
+    words = [set(re.findall(r"\w+", text)) for text in texts]
+    terms = [own | {f"{word[:3]}*" for word in own} for own in words]
+    entities = [{text[start:end] for start, end, _ in plain_spans(text)} for text in texts]
+    rows = Counter(one for own in terms + entities for one in own)
+    both = Counter((e, t) for held, own in zip(entities, terms) for e in held for t in own)
+
+    def reveals(term, entity):
+        return 1 + log(both[entity, term] / rows[term]) / log(len(texts) / rows[entity]) > 0.8
+
+    for number, text in enumerate(texts):
+        masks, expected = plain_spans(text), []
+        for use in re.finditer(r"\w+", text):
+            revealed = [entity for entity in entities[number] if reveals(use[0], entity)]
+            if revealed and not any(start <= use.start() < end for start, end, _ in masks):
+                unsafe = any(reveals(f"{use[0][:3]}*", entity) for entity in revealed)
+                expected.append((*use.span(), "removed" if unsafe else "generalised"))
+        assert [span[:3] for span in found[number].spans] == sorted(masks + expected)
+
+
 def test_odd_rows_overlaps_and_very_long_runs(spark):
     long = "a" * 300_000 + " " + "1" * 300_000 + " x@" + "y." * 100_000 + "z"
     many = "see 10.0.0.1, " * 20_000
