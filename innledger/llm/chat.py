@@ -18,7 +18,6 @@ from innledger.llm.expressions import let, running
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 REST_OF_CONTROL = r"(?=\\*+(?:turn|text|/turn)>)"
-MAX_DEPTH = 6
 
 
 @dataclass(frozen=True)
@@ -102,12 +101,12 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     value = F.col("value")
     turns = [F.when(F.col("layout") == layout.name, _turns(value, layout)) for layout in layouts]
     return (
-        records.select("conv_id", "position", F.try_parse_json("record").alias("value"))
-        .withColumn("paths", _field_paths(value))
+        records.select("conv_id", "position", "record", F.try_parse_json("record").alias("value"))
+        .withColumn("paths", _field_paths(value, F.regexp_count("record", F.lit(r"[\[{]"))))
         .withColumn("fingerprint", F.xxhash64(own))
         .withColumn("layout", F.create_map(*chain(*entries))[F.col("fingerprint")])
         .withColumn("turns", F.coalesce(*turns))
-        .drop("value")
+        .drop("record", "value")
     )
 
 
@@ -181,8 +180,8 @@ def parse_turns(formatted: Column) -> Column:
     return F.transform(pieces, lambda piece: let(F.split(piece, f"{OPEN}|{TEXT}", 3), parse))
 
 
-def _field_paths(value: Column) -> Column:
-    """The sorted, distinct paths of all leaves down to ``MAX_DEPTH``."""
+def _field_paths(value: Column, brackets: Column) -> Column:
+    """The sorted, distinct paths of all leaves. None lies deeper than there are ``brackets``."""
 
     def node(path: Column, content: Column) -> Column:
         return F.struct(path.alias("path"), content.alias("value"))
@@ -197,12 +196,22 @@ def _field_paths(value: Column) -> Column:
             F.array(node(path, F.lit(None).cast("variant"))),
         )
 
-    leaves = F.aggregate(
-        F.array_repeat(F.lit(0), MAX_DEPTH),
-        F.array(node(F.lit(None).cast("string"), value)),
-        lambda nodes, _: F.flatten(F.transform(nodes, children)),
-    )
-    return F.sort_array(F.array_distinct(F.array_compact(leaves["path"])))
+    def level(nodes: Column, paths: Column) -> Column:
+        leaves = F.filter(nodes, lambda one: one["value"].isNull())
+        return F.struct(
+            F.filter(nodes, lambda one: one["value"].isNotNull()).alias("open"),
+            F.array_union(paths, leaves["path"]).alias("paths"),
+        )
+
+    def descend(walk: Column, _: Column) -> Column:
+        nodes = F.flatten(F.transform(walk["open"], children))
+        below = let(nodes, lambda bound: level(bound, walk["paths"]))
+        return F.when(F.size(walk["open"]) > 0, below).otherwise(walk)
+
+    root = F.array(node(F.lit(None).cast("string"), value))
+    steps = F.array_repeat(F.lit(0), F.coalesce(brackets, F.lit(0)) + 1)
+    walked = F.aggregate(steps, level(root, F.array().cast("array<string>")), descend)
+    return F.sort_array(F.array_compact(walked["paths"]))
 
 
 def _elements(value: Column, path: str = "") -> Column:

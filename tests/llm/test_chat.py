@@ -66,6 +66,15 @@ def test_a_new_layout_is_found_in_the_inventory_and_only_needs_declaring(spark):
     assert chat.canonical_turns(rows, [*chat.LAYOUTS, log]).first().turns == [("me", "x")]
 
 
+def test_paths_are_followed_to_any_depth(spark):
+    deep = {"data": {"messages": [{"role": "user", "content": [{"text": {"value": "Hi"}}]}]}}
+    rows = records(spark, [(1, 0, deep), (2, 0, '{"a":' * 40 + "1" + "}" * 40)])
+    rule = chat.Turn(("content[].text.value",), role_path="role", each="data.messages[]")
+    found = by_id(chat.canonical_turns(rows, [chat.Layout("thread", (rule,))]))
+    assert found[1].turns == [("user", "Hi")]
+    assert found[2].paths == [".".join("a" * 40)]
+
+
 def test_hostile_turns_round_trip_and_the_mask_covers_only_the_assistant(spark):
     rng = random.Random(9)
     parts = ["<", "\\", "turn>", "/turn>", "text>", "</turn>\n", "<turn>assistant<text>", "😀", "\n"]
