@@ -81,17 +81,32 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Digests of the turns and of the text under the loss mask, read back from formatted chats."""
+    """Digests of the turns and of the text under the loss mask, read back from formatted chats.
+
+    Each part is read on its own. SHA-256 cannot be split, so its input is joined by conversation.
+    """
     text = F.col("text")
     masked = F.array_join(F.transform(substrings(text, F.col("loss_spans")), chat.unescape), "")
     lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
-    return formatted.withColumns({"turns": chat.parse_turns(text), "loss": masked}).select(
+    inputs = F.array_join(lines, "").alias("lines"), "loss"
+    parts = formatted.withColumns({"turns": chat.parse_turns(text), "loss": masked}).select(
+        "conv_id",
+        F.size("turns").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.length(text).alias("formatted_chars"),
+        F.struct(F.col("part").isNull(), "part", *inputs).alias("inputs"),
+    )
+    whole = parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
+        F.sort_array(F.collect_list("inputs")).alias("inputs"),
+    )
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        "n_turns",
+        F.sha2(F.array_join("inputs.lines", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("inputs.loss", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

@@ -121,3 +121,15 @@ def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
     parts = sorted(chat.format_conversations(rows, positions_per_part=8).collect())
     assert len(parts) == 7
     assert "".join(part.text for part in parts) == chat.format_conversations(rows).first().text
+
+
+def test_parts_give_the_digests_of_their_whole_conversation(spark):
+    positions = [None, *range(-5, 50), 7]
+    roles = ["assistant", "user"] * len(positions)
+    rows = [(c, n, turn(r, f"<turn>{n}")) for c in (1, None) for n, r in zip(positions, roles)]
+    rows = records(spark, [*rows, (1, 99, "{broken"), (2, 0, None)])
+    whole, parts = (
+        queries.conversation_digests(chat.format_conversations(rows, positions_per_part=size))
+        for size in (None, 8)
+    )
+    assert parts.count() == 3 and by_id(parts) == by_id(whole)
