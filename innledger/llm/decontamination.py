@@ -3,10 +3,14 @@
 Texts become templates, in which those are typed placeholders and case and punctuation are gone.
 Windows of templates are hashed and joined. Where windows line up, the slots must be consistent:
 what is one value in the item must be one value in the document.
+
+An item with too few words to be told by its template is also looked for with its own values. A
+short item, whose windows a single changed word can spoil, is also compared token by token.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,12 +42,25 @@ WORD_TYPES = {
     " what when where which while who why with you",
 }
 
+WITH_NAMES, WITHOUT_NAMES, VERBATIM = range(3)
+# Starts and ends of the scripts without spaces: Thai and Lao, Burmese, Khmer, kana and ideographs.
+UNSPACED = (
+    *(0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800),
+    *(0x3040, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000),
+)
+BARE_NUMBER = r"^\s*+[0-9][0-9.,]*+\s*+$"
+
 MIN_LITERAL_WORDS = 3
 MAX_FILTER_BITS = 22
 FILTER_SHIFTS = (32, 38, 44, 50)
 WINDOW_FIELDS = (
     "hash long, reading int, position long, width long, start long, end long, slots array<long>"
 )
+TOKEN_FIELDS = ("symbols", "slots", "starts", "ends")
+PIECE_FIELDS = "hash long, reading int, width long, " + ", ".join(
+    f"{name} array<long>" for name in TOKEN_FIELDS
+)
+DETAIL_FIELDS = "coverage double, reparameterised boolean, start long, end long"
 
 
 def benchmark_matches(
@@ -52,6 +69,7 @@ def benchmark_matches(
     window: int = 8,
     min_tokens: int = 13,
     min_consistency: float = 0.85,
+    min_share: float = 0.85,
 ) -> DataFrame:
     """A row for every document and every item of ``benchmark`` (``item_id``, ``text``) in it.
 
@@ -60,22 +78,20 @@ def benchmark_matches(
     ``min_tokens`` of the item, or all of a shorter one. Aligned windows count only if the item's
     distinct slot values, over the distinct pairs of values, reach ``min_consistency``.
 
-    A window needs three words besides placeholders, so an item like "42" matches nothing, nor
-    does a null or empty text. Items with equal texts go by their smallest id. Documents that
-    share an id count as one, and so do all without.
+    An item of under ``min_tokens + window`` tokens also matches if tokens were changed, added or
+    left out, as long as its size less their number is ``min_share`` of its size.
+
+    A window with under three words besides placeholders matches only with the item's own values.
+    A bare number like "42" is no question and matches nothing, nor does a null or empty text.
+    Items with equal texts go by their smallest id. Documents that share an id count as one, and
+    so do all without.
     """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    questions = benchmark.where(~F.col("text").rlike(BARE_NUMBER))
+    items = questions.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("key")).alias("item"), "text")
+    texts = documents.select("doc_id", "text")
     index, size = materialize_counted(_item_windows(items, window))
-    widths = [row.width for row in index.select("width").distinct().collect()]
-    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(index, size))
-
-    def likely_windows(template: Template) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for width in widths:
-            firsts = _may_contain(bloom.value, template.all_hashes(width))
-            yield firsts, np.full(len(firsts), width)
-
-    candidates = _windows(documents.select("doc_id", "text"), likely_windows)
+    candidates = _windows(texts, _likely_in(index, size))
     # Pairs are joined into texts, because Spark finds the distinct ones among structs pair by pair.
     slot_pairs = F.zip_with(
         "item_slots", "slots", lambda was, now: F.when(was != 0, F.concat_ws(" ", was, now))
@@ -100,12 +116,19 @@ def benchmark_matches(
         F.max("end").alias("end"),
     )
     closeness = F.struct("details.coverage", ~F.col("details.reparameterised"), "reading")
-    return (
+    found = (
         alignments.where(F.size(F.array_distinct(item_values)) >= min_consistency * F.size("pairs"))
         .groupBy("doc_id", "item", "reading", "item_size")
         .agg(covered.alias("matched"), details.alias("details"))
         .where(F.col("matched") >= F.least("item_size", F.lit(min_tokens)))
-        .groupBy("doc_id", "item")
+        .select("doc_id", "item", "reading", "details")
+    )
+    pieces, count = materialize_counted(_item_pieces(items, min_tokens + window, min_share))
+    if count:
+        near = _pieces(texts, _likely_in(pieces, count), 2 * (min_tokens + window))
+        found = found.union(_edited_copies(near, pieces, min_share, min_consistency))
+    return (
+        found.groupBy("doc_id", "item")
         .agg(F.max_by("details", closeness).alias("details"))
         .select("doc_id", "item.item_id", "details.*")
     )
@@ -136,6 +159,7 @@ def drop_contaminated(documents: DataFrame, matches: DataFrame) -> DataFrame:
 class Template:
     """The tokens of some texts: in which text and where they stand, and what fills each slot."""
 
+    reading: int
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -147,10 +171,18 @@ class Template:
         count = max(0, len(self.text) - width + 1)
         return mix(self.symbols.of(slice(0, count), slice(width, width + count)))
 
-    def is_window(self, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    def in_one_text(self, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        return self.text[firsts] == self.text[firsts + widths - 1]
+
+    def is_specific(self, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
         literal = offsets_of(self.types == 0)
-        specific = literal[firsts + widths] - literal[firsts] >= MIN_LITERAL_WORDS
-        return specific & (self.text[firsts] == self.text[firsts + widths - 1])
+        needed = 1 if self.reading == VERBATIM else MIN_LITERAL_WORDS
+        return literal[firsts + widths] - literal[firsts] >= needed
+
+
+# Picks stretches from the readings of some texts, by their first tokens and widths.
+Stretches = Iterator[tuple[Template, np.ndarray, np.ndarray]]
+Choice = Callable[[Iterator[Template]], Stretches]
 
 
 def _word_types() -> pd.Series:
@@ -161,7 +193,7 @@ def _word_types() -> pd.Series:
 
 
 def _readings(texts: Sequence[str], word_types: pd.Series) -> Iterator[Template]:
-    """Two templates: one that trusts capitals to mark names, and one for texts that lost them."""
+    """Templates that trust capitals to mark names, that do not, and that have no slots at all."""
     points = CodePoints(texts)
     classes = np.minimum(points.kinds, MARK)
     between_digits = np.flatnonzero((classes[:-2] == DIGIT) & (classes[2:] == DIGIT)) + 1
@@ -184,7 +216,7 @@ def _readings(texts: Sequence[str], word_types: pd.Series) -> Iterator[Template]
     listed[listed == OPENER] = 0
 
     words = mix(words)
-    for types in (np.where(is_name, np.uint8(NAME), listed), listed):
+    for reading, types in enumerate((np.where(is_name, np.uint8(NAME), listed), listed)):
         # "Mary Jane" and "twenty-five" each fill one slot.
         continues = adjoins & (types == np.roll(types, 1)) & ((types == NAME) | (types == NUMBER))
         first, last = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
@@ -194,51 +226,108 @@ def _readings(texts: Sequence[str], word_types: pd.Series) -> Iterator[Template]
         slots[filled] = letters.of(start[filled], end[filled])
         symbols = StretchHashes(np.where(kinds > 0, kinds, words[first]))
         origin = points.offsets[text[first]]
-        yield Template(text[first], start - origin, end - origin, kinds, slots, symbols)
+        yield Template(reading, text[first], start - origin, end - origin, kinds, slots, symbols)
+
+    # Without spaces, a copy may begin or end at any letter.
+    high = np.flatnonzero(points.folded >= UNSPACED[0])
+    unspaced = high[np.searchsorted(UNSPACED, points.folded[high], side="right") % 2 == 1]
+    edges = np.union1d(edges, np.append(unspaced, unspaced + 1)) if len(unspaced) else edges
+    tokens = np.flatnonzero(classes[edges])
+    start, end = edges[tokens], edges[tokens + 1]
+    text, blank = points.text_of(start), np.zeros(len(start), np.uint64)
+    origin, symbols = points.offsets[text], StretchHashes(mix(letters.of(start, end)))
+    yield Template(VERBATIM, text, start - origin, end - origin, blank, blank, symbols)
 
 
-def _windows(
-    rows: DataFrame, choose: Callable[[Template], Iterator[tuple[np.ndarray, np.ndarray]]]
+def _stretches(
+    rows: DataFrame, choose: Choice, describe: Callable[..., tuple[np.ndarray, list]], fields: str
 ) -> DataFrame:
-    """For rows of a key and a text, the windows whose first tokens and widths ``choose`` gives."""
+    """For rows of a key and a text, the ``fields`` that ``describe`` gives to chosen stretches."""
     limit_transfers(rows.sparkSession)
     key = rows.schema[0]
-    names = [key.name, *(field.split()[0] for field in WINDOW_FIELDS.split(","))]
-
-    def chosen(keys: pa.Array, template: Template, reading: int) -> Iterator[pa.RecordBatch]:
-        for firsts, widths in choose(template):
-            valid = template.is_window(firsts, widths)
-            firsts, widths = firsts[valid], widths[valid]
-            text, slots = template.text[firsts], template.slots[ranges(firsts, widths)]
-            columns = [
-                keys.take(text),
-                mix(template.symbols.of(firsts, firsts + widths)).view(np.int64),
-                np.full(len(firsts), reading, np.int32),
-                firsts - np.searchsorted(template.text, text),
-                widths,
-                template.starts[firsts],
-                template.ends[firsts + widths - 1],
-                pa.ListArray.from_arrays(offsets_of(widths), slots.view(np.int64)),
-            ]
-            yield pa.record_batch(columns, names)
+    names = [key.name, *(field.split()[0] for field in fields.split(","))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_types = _word_types()
         for batch in batches:
             for part, texts in text_batches(batch["text"]):
-                for reading, template in enumerate(_readings(texts.to_pylist(), word_types)):
-                    yield from chosen(batch[0][part], template, reading)
+                for template, firsts, widths in choose(_readings(texts.to_pylist(), word_types)):
+                    valid = template.in_one_text(firsts, widths)
+                    text, columns = describe(template, firsts[valid], widths[valid])
+                    yield pa.record_batch([batch[0][part].take(text), *columns], names)
+
+    return rows.mapInArrow(cut, f"{key.name} {key.dataType.simpleString()}, {fields}")
+
 
-    return rows.mapInArrow(cut, f"{key.name} {key.dataType.simpleString()}, {WINDOW_FIELDS}")
+def _windows(rows: DataFrame, choose: Choice) -> DataFrame:
+    """The chosen stretches that have enough words to tell an item by."""
+
+    def describe(template: Template, firsts: np.ndarray, widths: np.ndarray) -> tuple:
+        valid = template.is_specific(firsts, widths)
+        firsts, widths = firsts[valid], widths[valid]
+        text, slots = template.text[firsts], template.slots[ranges(firsts, widths)]
+        return text, [
+            mix(template.symbols.of(firsts, firsts + widths)).view(np.int64),
+            np.full(len(firsts), template.reading, np.int32),
+            firsts - np.searchsorted(template.text, text),
+            widths,
+            template.starts[firsts],
+            template.ends[firsts + widths - 1],
+            pa.ListArray.from_arrays(offsets_of(widths), slots.view(np.int64)),
+        ]
+
+    return _stretches(rows, choose, describe, WINDOW_FIELDS)
+
+
+def _pieces(rows: DataFrame, choose: Choice, reach: int) -> DataFrame:
+    """The chosen stretches, each with the tokens of its text within ``reach`` of its first."""
+
+    def describe(template: Template, firsts: np.ndarray, widths: np.ndarray) -> tuple:
+        text = template.text[firsts]
+        low = np.maximum(firsts - reach, np.searchsorted(template.text, text))
+        high = np.minimum(firsts + reach, np.searchsorted(template.text, text, side="right"))
+        near, offsets = ranges(low, high - low), offsets_of(high - low)
+        values = [template.symbols.of(near, near + 1)]
+        values += [one[near] for one in (template.slots, template.starts, template.ends)]
+        return text, [
+            mix(template.symbols.of(firsts, firsts + widths)).view(np.int64),
+            np.full(len(firsts), template.reading, np.int32),
+            widths,
+            *(pa.ListArray.from_arrays(offsets, one.view(np.int64)) for one in values),
+        ]
+
+    return _stretches(rows, choose, describe, PIECE_FIELDS)
+
+
+def _likely_in(index: DataFrame, size: int) -> Choice:
+    """Chooses all stretches that are in ``index``, and few others."""
+    shapes = [tuple(row) for row in index.select("reading", "width").distinct().collect()]
+    readings = max((reading + 1 for reading, _ in shapes), default=0)
+    bloom = index.sparkSession.sparkContext.broadcast(_bloom_filter(index, size))
+
+    def likely(templates: Iterator[Template]) -> Stretches:
+        for template in islice(templates, readings):
+            for width in (width for reading, width in shapes if reading == template.reading):
+                firsts = _may_contain(bloom.value, template.all_hashes(width))
+                yield template, firsts, np.full(len(firsts), width)
+
+    return likely
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
     """Each distinct window of each item, with the ``tokens`` of the item that it covers."""
 
-    def every_window(template: Template) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        widths = np.minimum(np.bincount(template.text)[template.text], window)
-        firsts = np.flatnonzero(np.arange(len(widths)) + widths <= len(widths))
-        yield firsts, widths[firsts]
+    def every_window(templates: Iterator[Template]) -> Stretches:
+        vague = []
+        for template in templates:
+            widths = np.minimum(np.bincount(template.text)[template.text], window)
+            firsts = np.flatnonzero(np.arange(len(widths)) + widths <= len(widths))
+            firsts = firsts[template.in_one_text(firsts, widths[firsts])]
+            if template.reading == WITHOUT_NAMES:
+                vague = template.text[firsts[~template.is_specific(firsts, widths[firsts])]]
+            elif template.reading == VERBATIM:
+                firsts = firsts[np.isin(template.text[firsts], vague)]
+            yield template, firsts, widths[firsts]
 
     first = F.min("position")
     template, start = Window.partitionBy("item", "reading"), F.col("tokens")[0]
@@ -255,6 +344,66 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _item_pieces(items: DataFrame, below: int, min_share: float) -> DataFrame:
+    """Items of under ``below`` tokens in one piece more than they may have edits: one survives."""
+
+    def pieces(templates: Iterator[Template]) -> Stretches:
+        for template in templates:
+            sizes = np.bincount(template.text)
+            counts = sizes - np.ceil(min_share * sizes).astype(np.int64) + 1
+            short = np.flatnonzero((sizes < below) & (counts > 1))
+            text = np.repeat(short, counts[short])
+            numbers, widths = ranges(0 * short, counts[short]), sizes[text] // counts[text]
+            yield template, offsets_of(sizes)[text] + numbers * widths, widths
+
+    names = {"symbols": "item_symbols", "slots": "item_slots"}
+    return _pieces(items, pieces, below).drop("starts", "ends").withColumnsRenamed(names)
+
+
+def _edited_copies(
+    near: DataFrame, pieces: DataFrame, min_share: float, min_consistency: float
+) -> DataFrame:
+    """The ``details`` of each short item that stands, but for a few edits, around its piece."""
+
+    @F.udf(DETAIL_FIELDS)
+    def compare(item, item_slots, symbols, slots, starts, ends):
+        edits, equal = _align(item, symbols)
+        pairs = {(item_slots[i], slots[j]) for i, j in equal if item_slots[i]}
+        changed = any(was != now for was, now in pairs)
+        literal = sum(not NUMBER <= item[i] <= PRONOUN for i, _ in equal)
+        if (
+            len(item) - edits < min_share * len(item)
+            or len({was for was, _ in pairs}) < min_consistency * len(pairs)
+            or (changed and literal < MIN_LITERAL_WORDS)
+        ):
+            return None
+        return len(equal) / len(item), changed, starts[equal[0][1]], ends[equal[-1][1]]
+
+    present = F.filter("item_symbols", lambda symbol: F.array_contains("symbols", symbol))
+    joined = near.join(pieces, ["hash", "reading", "width"])
+    likely = materialize(joined.where(F.size(present) >= min_share * F.size("item_symbols")))
+    # The mark keeps Catalyst from comparing again for the filter.
+    details = compare.asNondeterministic()("item_symbols", "item_slots", *TOKEN_FIELDS)
+    compared = likely.select("doc_id", "item", "reading", details.alias("details"))
+    return compared.where(F.col("details").isNotNull())
+
+
+def _align(item: Sequence[int], tokens: Sequence[int]) -> tuple[int, tuple[tuple[int, int], ...]]:
+    """The fewest edits that make ``item`` a stretch of ``tokens``, and the places that agree."""
+    row = [(0, 0, ())] * (len(tokens) + 1)
+    for i, wanted in enumerate(item):
+        above, row = row, [(i + 1, 0, ())]
+        for j, token in enumerate(tokens):
+            edits, rank, equal = min(above[j], above[j + 1], row[j])
+            best = edits + 1, rank, equal
+            if token == wanted:
+                edits, rank, equal = above[j]
+                best = min(best, (edits, rank - 1, (*equal, (i, j))))
+            row.append(best)
+    edits, _, equal = min(row)
+    return edits, equal
+
+
 def _bloom_filter(index: DataFrame, size: int) -> np.ndarray:
     """A filter of at most 32 MB that sets four bits of one word for each hash.
 

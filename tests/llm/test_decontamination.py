@@ -42,7 +42,7 @@ def corpus(spark):
         "Please, name the tallest tree. Who first climbed the north face in winter?",
         INCONSISTENT,
         ORIGINAL[:47],
-        "42, that is 1 2 3 4 5 6 7 8 9 and 10",
+        "42, that is 9 8 7 6 5 4 3 2 1 and 10",
         None,
         "",
         *[(None, ORIGINAL)] * 2,
@@ -70,6 +70,42 @@ def test_inconsistent_slots_fragments_and_odd_texts_are_left_alone(corpus, match
     assert decontamination.flag_contaminated(corpus, matches).count() == corpus.count()
 
 
+def test_items_of_few_words_are_found_with_their_own_values(spark):
+    items = [*BENCHMARK, (8, "What is 12345 + 67890?"), (9, "世界上最高的树是什么？")]
+    texts = [
+        "Quiz: what is 12345 + 67890? Go.",
+        "请问世界上最高的树是什么呢",
+        "42, that is 1 2 3 4 5 6 7 8 9 and 10",
+        "What is 2 + 3?",
+    ]
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark(spark, items))
+    assert sorted(found.collect()) == [
+        (0, 8, 1.0, False, 6, 27),
+        (1, 9, 1.0, False, 2, 12),
+        (2, 7, 1.0, False, 12, 36),
+    ]
+
+
+def test_a_short_item_is_found_with_any_one_word_changed_added_or_left_out(spark):
+    letters = "abcdefghijklmnopqrstu"
+    items = {size: [f"q{letters[size]}{one}" for one in letters[:size]] for size in range(7, 21)}
+    copies = [
+        (size, " ".join(["so", *words[:at], *edit, *words[at + 1 :], "on"]))
+        for size, words in items.items()
+        for at in range(size)
+        for edit in (["other"], ["other", words[at]], [])
+    ]
+    halves = [" ".join(words[size // 2 :] + words[: size // 2]) for size, words in items.items()]
+    found = decontamination.benchmark_matches(
+        documents(spark, [text for _, text in copies] + halves),
+        benchmark(spark, [(size, " ".join(words)) for size, words in items.items()]),
+    )
+    expected = [(number, size) for number, (size, _) in enumerate(copies)]
+    # Swapped halves are no small edit. They count only where each fills a window of its own.
+    expected += [(len(copies) + n, size) for n, size in enumerate(items) if size >= 16]
+    assert sorted(row[:2] for row in found.collect()) == expected
+
+
 def test_a_saturated_filter_changes_no_result(spark, corpus, matches, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 0)
     unfiltered = decontamination.benchmark_matches(corpus, benchmark(spark))
