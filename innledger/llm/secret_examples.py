@@ -55,7 +55,9 @@ def _places() -> dict[str, Column]:
     """The texts that stand before a value."""
     names = {"secret": SECRET_NAMES, "harmless": HARMLESS_NAMES, "other": OTHER_NAMES}
     keyword = _pick("keyword", ["key ", "token ", "secret. ", "password, "])
-    return {"after_keyword": F.concat("prose", keyword)} | {
+    gap = _pick("gap", [" ", "  ", "\t", " => ", ":   ", " -> "])
+    spaced = F.concat("prose", _pick("name", SECRET_NAMES.split()), gap)
+    return {"after_keyword": F.concat("prose", keyword), "spaced": spaced} | {
         kind: F.concat("prose", _pick("name", names[kind].split()), "sign") for kind in names
     }
 
@@ -68,6 +70,7 @@ def _shapes() -> dict[str, Column]:
     return {
         "unnamed": _pick("unnamed", places[:2]),
         "anywhere": _pick("anywhere", places),
+        "announced": _pick("announced", [F.col("secret"), F.col("spaced")]),
         "base64": base64,
         "base62": F.left(base62, "length"),
         "hex": hexadecimal,
@@ -79,7 +82,10 @@ def _shapes() -> dict[str, Column]:
 
 def _secrets(row: DataFrame) -> list[tuple[Column, Column]]:
     """Pairs of the text before a credential, and the credential."""
+    broken = F.concat(row.short, _pick("break", [",", ";", " ", ", "]), row.base62.substr(-6, 6))
     return [
+        (row.spaced, _pick("spaced", [row.short, row.short, row.hex])),
+        (row.announced, _pick("odd", [broken, F.left(row.base62, _pick("tiny", [6, 7, 8, 9]))])),
         (row.secret, row.hex),
         (row.secret, F.left(row.base64, row.length)),
         (row.secret, row.short),
@@ -98,7 +104,11 @@ def _look_alikes(row: DataFrame) -> list[tuple[Column, Column]]:
     phrase = F.replace(F.array_join(F.slice(row.words, 1, 4), " "), F.lit(" "), _pick("by", "_-/."))
     identifier = F.replace(F.initcap(F.array_join(row.words, " ")), F.lit(" "))
     mask = F.repeat(_pick("mask", "xX*0"), row.length)
+    word = _pick("word", [row.words[0], *(_word("word", size) for size in (1, 2, 3, 5))])
+    sentence = F.array_join(F.slice(row.words, 1, 3), " ")
     return [
+        (row.spaced, F.concat(_in_any_case(word), _pick("stop", ["", "", "", ".", "?", ":"]))),
+        (row.announced, _pick("setting", [word, sentence, row.number.substr(1, 2), "{", "...)"])),
         (row.harmless, _pick("checksum", [row.hex, F.left(row.base64, row.length), row.uuid])),
         (row.unnamed, _pick("id", [row.hex, row.uuid, F.left(row.number, row.length)])),
         (row.anywhere, _in_any_case(phrase)),

@@ -1,6 +1,6 @@
 """Finding credentials in texts, with a random forest against false alarms, in Spark SQL alone.
 
-A generous pattern proposes candidates. The forest judges each by its length, its transitions
+Two generous patterns propose candidates. The forest judges each by its length, its transitions
 between kinds of characters, how much of it is dictionary words, the path of its document and the
 words next to it. MLlib grows the trees, which then run as one SQL expression without a shuffle.
 """
@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.expressions import let, matches, replace_spans, text_or_empty
+from innledger.llm.expressions import let, matches, replace_spans, running, text_or_empty
 from innledger.scratch import materialize_counted
 
 # An assigned value of eight characters or more, or any run of twenty from the alphabet of keys.
@@ -43,6 +43,16 @@ HARMLESS_WORDS = "sha[0-9]*|md5|hash|checksum|digest|commit|revision|integrity|e
 SAMPLE_PATHS = "test|example|sample|fixture|mock|docs?/|readme|[.]md$|lock"
 SETTINGS_PATHS = "[.]env|config|settings|secret|credential|deploy|prod"
 
+# A value of any length after a credential word and a short separator; a quoted one runs to its
+# closing quote. One separating character is tried apart, which keeps the search fast in prose.
+SIGNS, MAX_SEPARATOR = r"""\s=:>,(\]"'`""", 16
+ANNOUNCED = (
+    rf"(?<=[{SIGNS}])(?i:(?<=(?:{SECRET_WORDS})[{SIGNS}])"
+    rf"|(?<=[{SIGNS}-]{{2}})(?<=(?:{SECRET_WORDS})[{SIGNS}-]{{2,{MAX_SEPARATOR}}}))"
+    r"""(?:(?<=[\s=:>,(](["'`]))(?![),;]*+\s)(?s:(?!\1)[^\\]|\\.)++(?=\1)"""
+    rf"""|(?![{SIGNS}]|->)[^\s"'`,;]++)"""
+)
+
 
 def _features(finding: Column, path: Column) -> Column:
     value, before, after = finding["value"], F.lower(finding["before"]), F.lower(finding["after"])
@@ -61,7 +71,7 @@ def _features(finding: Column, path: Column) -> Column:
         per_character("[^A-Za-z0-9]"),
         1 - F.length(F.regexp_replace(value, f"(?i){words}", "")) / length,
         value.rlike(f"^(?:{ISSUER_PREFIXES})"),
-        before.rlike(rf"(?:{SECRET_WORDS})\W{{1,6}}\z|://\w+:\z"),
+        before.rlike(rf"(?:{SECRET_WORDS})\W{{1,{MAX_SEPARATOR}}}\z|://\w+:\z"),
         before.rlike(rf"(?:{HARMLESS_WORDS})\W{{1,6}}\z"),
         before.rlike(r"[=:]\W{0,2}\z"),
         after.rlike(r"^\W*(?:example|placeholder|replace|dummy)"),
@@ -139,8 +149,23 @@ def _judged(documents: DataFrame, forest: SecretForest, path_column: str | None)
 
         return F.transform(found, widened)
 
+    def in_order(found: Column) -> Column:
+        """By position, the longer of two first, and what both patterns found only once."""
+        keyed = F.transform(
+            found, lambda one, i: F.struct(one["start"], -one["end"], i, one.alias("match"))
+        )
+        return let(F.sort_array(keyed)["match"], once)
+
+    def once(ordered: Column) -> Column:
+        def is_new(one: Column, i: Column) -> Column:
+            last = F.get(ordered, i - 1)
+            return (i == 0) | (one["start"] != last["start"]) | (one["end"] != last["end"])
+
+        return F.filter(ordered, is_new)
+
     path = F.col(path_column) if path_column else F.lit(None)
-    candidates = let(matches(text_or_empty(), CANDIDATE), with_context)
+    proposed = (let(matches(text_or_empty(), one), with_context) for one in (CANDIDATE, ANNOUNCED))
+    candidates = in_order(F.concat(*proposed))
     features = F.transform("candidates", lambda one: _features(one, F.col("path")))
     findings = F.zip_with(
         "candidates", forest.scores("features"), lambda one, score: one.withField("score", score)
@@ -156,6 +181,16 @@ def _judged(documents: DataFrame, forest: SecretForest, path_column: str | None)
     )
 
 
+def _secrets(min_score: float) -> Column:
+    """The ``findings`` that reach ``min_score`` and lie within no other that does."""
+
+    def outermost(accepted: Column) -> Column:
+        reach = F.array_prepend(running(accepted["end"], F.greatest), 0)
+        return let(reach, lambda ends: F.filter(accepted, lambda one, i: one["end"] > ends[i]))
+
+    return let(F.filter("findings", lambda one: one["score"] >= min_score), outermost)
+
+
 def find_secrets(
     documents: DataFrame,
     forest: SecretForest,
@@ -180,7 +215,7 @@ def scan_secrets(
     min_score: float = 0.5,
 ) -> DataFrame:
     """For every row, ``n_secrets``, ``n_candidates`` and the secrets' ``spans``, without values."""
-    secrets = F.filter("findings", lambda one: one["score"] >= min_score)
+    secrets = _secrets(min_score)
     return _judged(documents, forest, path_column).select(
         "row.doc_id",
         F.size(secrets).cast("long").alias("n_secrets"),
@@ -196,7 +231,7 @@ def redact_secrets(
     min_score: float = 0.5,
 ) -> DataFrame:
     """Every row with all its columns, and ``[SECRET]`` for each secret. A null text stays null."""
-    secrets = F.filter("findings", lambda one: one["score"] >= min_score)
+    secrets = _secrets(min_score)
     spans = F.transform(secrets, lambda one: one.withField("replacement", F.lit(REDACTED)))
     redacted = replace_spans(F.col("row.text"), spans)
     row = F.col("row")

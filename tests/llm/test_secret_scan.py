@@ -51,6 +51,19 @@ def test_secrets_are_told_from_their_look_alikes(spark, forest):
     assert [case for n, case in enumerate(cases) if found[n].n_secrets != case[0]] == []
 
 
+def test_the_whole_value_after_a_credential_word_is_redacted(spark, forest):
+    key, tail = made_up(HEX, 18, 2), made_up(BASE62, 6, 3)
+    leads = ["password:  ", "password\t", "password => ", "run --password ", "PWD =         "]
+    cases = [(f"{lead}{{}} now", key) for lead in leads] + [("password={}", "x7Qp2Z9")]
+    cases += [('"password": "{}", "a": 1', f"{key}{sign}{tail}") for sign in (*",; '", '\\"')]
+    harmless = ["the key is under the mat", "a password reset link", 'input("password: ") or "x"']
+    rows = documents(spark, [text.format(value) for text, value in cases] + harmless)
+    redacted = [row.text for row in secret_scan.redact_secrets(rows, forest).collect()]
+    assert redacted == [text.format("[SECRET]") for text, _ in cases] + harmless
+    counts = [row.n_secrets for row in secret_scan.scan_secrets(rows, forest).collect()]
+    assert counts == [1] * len(cases) + [0] * len(harmless)
+
+
 def test_redaction_keeps_all_rows_and_columns(spark, forest):
     key, long = made_up(HEX, 32, 1), prose(random.Random(14), 200_000)
     texts = [None, "", f"{long} 😀 token={key}", f"secret='{key}'\n" * 3000, "a" * 500_000]
