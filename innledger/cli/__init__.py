@@ -52,7 +52,7 @@ _OPTIONS = {
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
     "--min-leaf-rows": {"type": int, "default": ForestSettings.min_leaf_rows},
     "--seed": {"type": int, "default": ForestSettings.seed},
-    "--partitions": {"type": int, "help": "tasks per grove of trees (default: by the rows)"},
+    "--partitions": {"type": int, "help": "tasks that draw the rows (default: by their number)"},
     "--log-target": {"action": "store_true", "help": "learn the logarithm of the price"},
     "--numeric": {"nargs": "+", "default": ForestSettings.numeric, "metavar": "FEATURE"},
     "--categorical": {"nargs": "*", "default": ForestSettings.categorical, "metavar": "FEATURE"},

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.rows import small_table
-from innledger.operators.features import TARGET, in_split
+from innledger.operators.features import TARGET, in_split, present
 from innledger.pricing import evaluation
 from innledger.pricing.evaluation import PREDICTION, with_residuals
 from innledger.pricing.forest import ForestSettings, PriceForest
@@ -66,7 +66,9 @@ def tune_depth(
     spark, train = rows.sparkSession, in_split(rows, "train")
     # Rows without an id are different bookings, and are spread over the folds by their values.
     booking = F.coalesce("booking_id", F.xxhash64(*rows.columns).cast("string"))
-    fold_of_row = F.pmod(F.xxhash64(booking), F.lit(folds))
+    train = train.withColumn("_fold", F.pmod(F.xxhash64(booking), F.lit(folds)))
+    needed = present(train, [*base.numeric, *base.categorical, TARGET, "_fold"])
+    train, fold_of_row = materialize(train.select(needed)), F.col("_fold")
 
     def fold_errors(fold: int) -> list[float]:
         models = PriceForest.fit_depths(train.where(fold_of_row != fold), base, depths)
