@@ -29,9 +29,11 @@ def compare_variants(rows: DataFrame, base: ForestSettings = TRIAL_FOREST) -> Da
     }
     train, test = in_split(rows, "train"), in_split(rows, "test")
     train_count = train.count()
+    bins = variants["with_country"].bins_for(train)
 
     def judge(settings: ForestSettings) -> dict:
-        predictions = PriceForest.fit(train, settings).predict(test)
+        own_bins = bins.with_categories(settings.categorical)
+        predictions = PriceForest.fit(train, settings, own_bins).predict(test)
         scored = with_residuals(materialize(predictions.select("split", TARGET, PREDICTION)))
         scores = evaluation.regression_metrics(scored).first()
         spread = evaluation.heteroskedasticity(scored).first()
