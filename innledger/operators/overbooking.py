@@ -19,6 +19,7 @@ SPAN = ("room_id", "checkin_date", "checkout_date")
 STAY = (*SPAN, "booking_id")
 
 STRETCH_DAYS = 256
+SCREENING_DAYS = 64
 
 
 def comparable(bookings: DataFrame) -> DataFrame:
@@ -59,13 +60,35 @@ def alert_columns() -> list[Column | str]:
     ]
 
 
+def _overlapped_stays(bookings: DataFrame) -> DataFrame:
+    """Every stay that may overlap another row, with the ``count`` of its copies.
+
+    Most stays have their room to themselves, which one sweep shows more cheaply than a join.
+    """
+    checkin, checkout = F.col("checkin_date"), F.col("checkout_date")
+    first, last = (F.floor(F.unix_date(day) / SCREENING_DAYS) for day in (checkin, checkout))
+    in_order = Window.partitionBy("room_id", "stretch").orderBy(checkin, checkout)
+    taken_until = F.max(checkout).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (taken_until > checkin) | (F.lead(checkin).over(in_order) < checkout)
+    return (
+        comparable(bookings)
+        .select(*STAY, F.explode(F.sequence(first, last)).alias("stretch"))
+        .withColumn("overlaps", overlaps)
+        .where(F.col("overlaps"))
+        .groupBy(*STAY, "stretch")
+        .count()
+        .drop("stretch")
+        .distinct()
+    )
+
+
 def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     """One row per pair of conflicting booking rows, with the days on which they overlap.
 
     Copies of a booking are compared once and multiplied out afterwards, so they are never
     compared with each other.
     """
-    stays, most = comparable(bookings).groupBy(*STAY).count(), Observation()
+    stays, most = _overlapped_stays(bookings), Observation()
     stays = materialize(stays.observe(most, F.max("count").alias("copies")))
     copies = (F.col("first.count") * F.col("second.count")).alias("copies")
     alerts = conflicts(stays, stays).select(*alert_columns(), copies)

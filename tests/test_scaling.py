@@ -150,3 +150,11 @@ def test_a_small_change_reads_a_small_share_of_a_stored_table(spark, lake):
     found = table.rows_with(keys, "booking_id", keys.columns)
     assert found.count() == 12 and ("BK1", 7) in found.collect()
     assert 0 < rows_scanned(found) < 750_000
+
+
+def test_stays_that_have_their_room_to_themselves_never_reach_the_join(spark):
+    alone = [stay(f"B{n}", 3 * n, 3 * n + 3) for n in range(500)]
+    stays = raw(spark, "bookings", *alone, stay("late", 4, 5))
+    alerts = overbooking.overbooking_alerts(cleaning.clean_bookings(stays))
+    assert [row[1:3] for row in alerts.collect()] == [("B1", "late")]
+    assert 0 < rows_scanned(alerts) < 20
