@@ -13,6 +13,7 @@ from innledger.operators import cleaning, records
 from innledger.operators.keys import union_all
 from innledger.schemas import EXPORT_ORDER
 from innledger.scratch import materialize
+from innledger.session import session_defaults
 from innledger.sources import clustered
 from innledger.sources.lake import Lake
 from innledger.sources.landing import LandingFolder
@@ -36,8 +37,15 @@ def bronze_stream(
             set_aside=lambda rows: lake.live("quarantine", "landing").write(rows, batch_id),
         )
 
-    files = landing.file_stream(maxFilesPerTrigger=files_per_batch)
-    return StreamJob(files, lake.progress("bronze"), append, landing.reveal_hidden)
+    # By default Spark lists each file of a batch in a task of its own, and reads 32 in one.
+    listing_tasks = 2 * lake.spark.sparkContext.defaultParallelism
+    many_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+    with session_defaults(lake.spark, many_files):
+        files = landing.file_stream(maxFilesPerTrigger=files_per_batch)
+    return StreamJob(files, lake.progress("bronze"), append, landing.reveal_hidden, many_files)
 
 
 def loaded_files(lake: Lake) -> DataFrame:
