@@ -143,10 +143,18 @@ def publish_forecast(
     tables: Mapping[str, DataFrame], lake: Lake, horizon: Horizon, order: Sequence[str]
 ) -> DataFrame:
     """Replace Gold ``room_demand_forecast`` by that of the clean tables, and return it."""
+    _store_forecast(tables, lake, horizon, order)
+    return lake.gold("room_demand_forecast").read()
+
+
+def _store_forecast(
+    tables: Mapping[str, DataFrame], lake: Lake, horizon: Horizon, order: Sequence[str]
+) -> DataFrame:
+    """Write the forecast to Gold. Unlike that table, the result is partitioned by room type."""
     bookings, rooms, hotels = (tables[name] for name in ("bookings", "rooms", "hotels"))
-    table = lake.gold("room_demand_forecast")
-    table.replace(demand.room_demand_forecast(bookings, rooms, hotels, horizon, order))
-    return table.read()
+    forecast = demand.room_demand_forecast(bookings, rooms, hotels, horizon, order)
+    lake.gold("room_demand_forecast").replace(forecast)
+    return forecast
 
 
 def publish_recommendations(
@@ -162,7 +170,7 @@ def publish_recommendations(
     """
     known = {**tables, "bookings": horizon.known(tables["bookings"])}
     model = RateModel.fit(features.training_rows(known, features.MODEL_FEATURES))
-    forecast = publish_forecast(tables, lake, horizon, order)
+    forecast = _store_forecast(tables, lake, horizon, order)
     elasticities, prices = lake.gold("price_elasticity"), lake.gold("price_recommendations")
     hotels = tables["hotels"]
     elasticities.replace(demand.price_elasticity(price_offers, hotels, horizon.as_of, order))

@@ -1,5 +1,6 @@
 """How many bookings are still to come, and how guests react to price, as known on a given day."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -25,6 +26,7 @@ HISTORY_NIGHTS = 364
 PRIOR_NIGHTS = 60
 MIN_OFFERS_PER_FIT = 1000
 DEFAULT_ELASTICITY = -1.0
+NIGHTS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,13 @@ class Horizon:
 
     def stay_dates(self) -> Column:
         """A generator for ``select`` of one row per night."""
-        first = F.unix_date(F.lit(self.as_of))
-        days = F.sequence(first, first + self.nights - 1)
-        return F.explode(F.transform(days, lambda day: F.date_from_unix_date(day)))
+        nights = (self.as_of + timedelta(days) for days in range(self.nights))
+        return F.explode(array_literal(map(date.isoformat, nights), "date"))
+
+    def tasks_for(self, room_types: DataFrame) -> int:
+        """Over how many tasks to deal ``room_types`` so that each can hold their nights."""
+        needed = math.ceil(room_types.count() * self.nights / NIGHTS_PER_TASK)
+        return max(needed, room_types.sparkSession.sparkContext.defaultParallelism)
 
     def known(self, bookings: DataFrame) -> DataFrame:
         """The clean ``bookings`` that had been made by then."""
@@ -56,6 +62,7 @@ def room_demand_forecast(
 
     The forecast is by pickup: the room type's bookings per night over the past year, times the
     month's factor, times the share of bookings that are made as late as it now is.
+    Everything is joined per room type, so the nights are never shuffled.
     """
     typed = rooms.select("room_id", *ROOM_TYPE).dropna()
     rooms = materialize(typed.join(hotels, "hotel_id", "semi"))
@@ -69,27 +76,38 @@ def room_demand_forecast(
         _nights_within(stays.where(kpis.is_confirmed()), horizon.as_of, horizon.nights)
         .groupBy(*ROOM_TYPE, "stay_date")
         .agg(F.count_distinct("room_id").alias("taken_rooms"))
+        .groupBy(ROOM_TYPE)
+        .agg(by_night(F.col("taken_rooms")).alias("taken"))
     )
     cancel_rate = ratio_or_zero(F.count_if(kpis.is_cancelled()), F.count("*")).alias("cancel_rate")
-    return (
+    room_types = materialize(
         rooms.groupBy(ROOM_TYPE)
         .agg(F.count("*").alias("room_count"))
         .join(sold, ROOM_TYPE, "left")
         .join(stays.groupBy("hotel_id").agg(cancel_rate), "hotel_id", "left")
-        .withColumn("stay_date", horizon.stay_dates())
-        .join(taken, [*ROOM_TYPE, "stay_date"], "left")
+        .join(taken, ROOM_TYPE, "left")
         .fillna(0)
+    )
+    taken_rooms = F.zeroifnull(F.try_element_at("taken", F.col("stay_date")))
+    return (
+        room_types.repartition(horizon.tasks_for(room_types), *ROOM_TYPE)
+        .withColumn("stay_date", horizon.stay_dates())
         .select(
             *ROOM_TYPE,
             "stay_date",
             "room_count",
-            (F.col("room_count") - F.col("taken_rooms")).alias("free_rooms"),
+            (F.col("room_count") - taken_rooms).alias("free_rooms"),
             "cancel_rate",
             _pickup(past, rooms.count(), horizon).alias("expected_bookings"),
         )
     )
 
 
+def by_night(value: Column) -> Column:
+    """An aggregate of one room type's rows: a map from ``stay_date`` to ``value``."""
+    return F.map_from_entries(F.collect_list(F.struct("stay_date", value)))
+
+
 def _nights_within(stays: DataFrame, first: date, nights: int) -> DataFrame:
     ends = {
         "checkin_date": F.greatest("checkin_date", F.lit(first)),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from innledger.functions import calendar
 from innledger.functions.arithmetic import clamp, ratio
 from innledger.operators.keys import keep_first, lookup
-from innledger.pricing.demand import DEFAULT_ELASTICITY, ROOM_TYPE, Horizon
+from innledger.pricing.demand import DEFAULT_ELASTICITY, ROOM_TYPE, Horizon, by_night
 from innledger.pricing.evaluation import PREDICTION, PriceModel
 from innledger.schemas import EXPORT_ORDER
+from innledger.scratch import materialize
 
 # The stay that a rate card quotes.
 QUOTED_NIGHTS = 3
@@ -65,29 +66,38 @@ def recommend_prices(
     bookings still to come, less cancellations, and falls linearly as ``elasticities`` say. Sales
     cannot exceed the rooms that are free or expected to be cancelled. Where no price would earn
     more, the base price stays.
+
+    Offers and forecast meet as one row per room type, and each task then prices its own nights.
     """
     night, rooms = F.col("stay_date"), F.col("room_count")
-    stays = offers.withColumn("stay_date", horizon.stay_dates()).withColumns(
-        {
-            "booking_month": F.month(night),
-            "is_weekend": calendar.is_weekend(night),
-            "days_in_advance": F.datediff(night, F.lit(horizon.as_of)),
-        }
-    )
-    base_price = F.sum(F.col("quoted_price") * rooms) / F.sum(rooms) / QUOTED_NIGHTS
     staying = 1 - F.col("cancel_rate")
-    outlook = forecast.select(
-        *ROOM_TYPE,
-        night,
+    figures = F.struct(
         (F.col("expected_bookings") * staying).alias("expected_demand"),
         (rooms - (rooms - F.col("free_rooms")) * staying).alias("sellable_rooms"),
     )
+    outlook = forecast.groupBy(ROOM_TYPE).agg(by_night(figures).alias("outlook"))
+    offers = materialize(offers)
+    stays = (
+        offers.repartition(horizon.tasks_for(offers.select(ROOM_TYPE).distinct()), *ROOM_TYPE)
+        .join(outlook.hint("merge"), ROOM_TYPE, "left")
+        .withColumn("stay_date", horizon.stay_dates())
+        .withColumns(
+            {
+                "outlook": F.try_element_at("outlook", night),
+                "booking_month": F.month(night),
+                "is_weekend": calendar.is_weekend(night),
+                "days_in_advance": F.datediff(night, F.lit(horizon.as_of)),
+            }
+        )
+    )
+    base_price = F.sum(F.col("quoted_price") * rooms) / F.sum(rooms) / QUOTED_NIGHTS
+    own = [F.max(f"outlook.{name}").alias(name) for name in ("expected_demand", "sellable_rooms")]
+    by_stars_and_season = F.broadcast(elasticities.select("stars", "season", "elasticity"))
     nights = (
         _quote(model, stays)
         .groupBy(*ROOM_TYPE, night, F.zeroifnull("stars").alias("stars"), "season")
-        .agg(base_price.alias("base_price"))
-        .join(elasticities.select("stars", "season", "elasticity"), ["stars", "season"], "left")
-        .join(outlook, [*ROOM_TYPE, "stay_date"], "left")
+        .agg(base_price.alias("base_price"), *own)
+        .join(by_stars_and_season, ["stars", "season"], "left")
         .fillna({"elasticity": DEFAULT_ELASTICITY, "expected_demand": 0.0, "sellable_rooms": 0.0})
     )
     return _with_best_price(nights, policy)

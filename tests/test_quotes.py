@@ -1,5 +1,6 @@
 """Demand, elasticities and nightly prices: by hand, against what came true, and by brute force."""
 
+import re
 from datetime import datetime
 
 import numpy as np
@@ -11,7 +12,7 @@ from innledger.operators.cleaning import clean_bookings
 from innledger.plans import models
 from innledger.plans.models_sql import ACTUAL_ROOM_DEMAND
 from innledger.pricing import demand, quotes
-from tests.building import day, raw, stay
+from tests.building import day, raw, session_settings, stay
 from tests.comparing import assert_same_rows, duckdb_over
 
 POLICY = quotes.PricingPolicy()
@@ -127,3 +128,14 @@ def test_the_ready_made_query_prices_the_whole_horizon(spark, data_dir):
     per_type = prices.groupBy(demand.ROOM_TYPE).agg(F.min("stay_date"), F.count("*"))
     assert {row[2:] for row in per_type.collect()} == {(models.HORIZON.as_of, 180)}
     assert prices.where("recommended_price <= 0 OR expected_revenue < base_revenue").isEmpty()
+
+
+def test_the_nights_of_the_horizon_are_never_shuffled(spark, rooms, capsys):
+    offers = quotes.offers(rooms, raw(spark, "hotels", {}))
+    elastic = small_table(spark, [], "stars int, season string, elasticity double")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        forecast = forecast_of(spark, rooms)
+        quotes.recommend_prices(HundredANight(), offers, forecast, elastic, HORIZON).explain()
+    shuffles = re.findall("Exchange hashpartitioning.*", capsys.readouterr().out)
+    assert len(shuffles) == 2
+    assert all("REPARTITION" in line and "stay_date" not in line for line in shuffles)
