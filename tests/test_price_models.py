@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from innledger.jobs import price_model
+from innledger.operators import features
 from innledger.operators.features import (
     MODEL_FEATURES,
     ROW_KEY,
@@ -200,6 +201,14 @@ class TestReadyMadeQueries:
             assert scored.first().predicted_price == price
         assert trainings.call_count == 2
 
+    def test_training_and_scoring_share_one_join(self, spark, tmp_path, trainings, monkeypatch):
+        for table in STAR_TABLES:
+            row = {"booking_id": None, "total_amount": "250"}
+            write_raw(tmp_path / f"{table}.parquet", table, [row])
+        monkeypatch.setattr(features, "star_join", Mock(wraps=features.star_join))
+        assert models.bookings_with_predictions(spark, str(tmp_path)).first().predicted_price == 250
+        assert trainings.call_count == features.star_join.call_count == 1
+
 
 def test_a_fair_long_stay_is_no_anomaly_but_a_hundredfold_price_is(rows):
     model = RateModel.fit(in_split(rows, "train"))

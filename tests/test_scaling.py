@@ -158,3 +158,9 @@ def test_stays_that_have_their_room_to_themselves_never_reach_the_join(spark):
     alerts = overbooking.overbooking_alerts(cleaning.clean_bookings(stays))
     assert [row[1:3] for row in alerts.collect()] == [("B1", "late")]
     assert 0 < rows_scanned(alerts) < 20
+
+
+def test_choosing_the_valid_rows_parses_a_date_only_once(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.setattr(features, "materialize", lambda rows: rows)
+    tables = cleaning.clean_tables(read_exports(spark, data_dir, *features.STAR_TABLES))
+    assert plan_of(features.valid_rows(tables), capsys).count("RLIKE(created_at#") == 1
