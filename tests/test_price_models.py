@@ -209,6 +209,14 @@ class TestReadyMadeQueries:
         assert models.bookings_with_predictions(spark, str(tmp_path)).first().predicted_price == 250
         assert trainings.call_count == features.star_join.call_count == 1
 
+    def test_a_first_error_report_finds_the_outliers_once(self, spark, tmp_path, monkeypatch):
+        for table in STAR_TABLES:
+            row = {"booking_id": None, "total_amount": "180"}
+            write_raw(tmp_path / f"{table}.parquet", table, [row])
+        monkeypatch.setattr(features, "price_quartiles", Mock(wraps=features.price_quartiles))
+        assert models.price_model_diagnostics(spark, str(tmp_path)).first()[:4] == (1, 180, 0, 0)
+        assert features.price_quartiles.call_count == 1
+
 
 def test_a_fair_long_stay_is_no_anomaly_but_a_hundredfold_price_is(rows):
     model = RateModel.fit(in_split(rows, "train"))
