@@ -25,7 +25,7 @@ from innledger.plans.baseline_sql import REGRESSION_METRICS
 from innledger.plans.inputs import star_tables, training_rows
 from innledger.plans.model_input_sql import SPLIT_ROWS, VALID_ROWS
 from innledger.plans.streams_sql import PRICEABLE_MESSAGES
-from innledger.pricing import anomalies, experiments
+from innledger.pricing import anomalies, experiments, trees
 from innledger.pricing.forest import ForestSettings, PriceForest, importance_ranking
 from innledger.pricing.rates import RateModel
 from innledger.pricing.registry import ModelRegistry
@@ -217,6 +217,33 @@ class TestReadyMadeQueries:
         assert models.price_model_diagnostics(spark, str(tmp_path)).first()[:4] == (1, 180, 0, 0)
         assert features.price_quartiles.call_count == 1
 
+    def test_a_first_error_report_walks_the_trees_once(self, spark, tmp_path, monkeypatch):
+        for table in STAR_TABLES:
+            row = {"booking_id": None, "total_amount": "170"}
+            write_raw(tmp_path / f"{table}.parquet", table, [row])
+        monkeypatch.setattr(trees, "predictions", Mock(wraps=trees.predictions))
+        monkeypatch.setattr(PriceForest, "load", Mock(wraps=PriceForest.load))
+        assert models.price_model_diagnostics(spark, str(tmp_path)).first()[:4] == (1, 170, 0, 0)
+        assert trees.predictions.call_count == PriceForest.load.call_count == 1
+
+    def test_an_error_report_tunes_only_a_session_of_its_own(self, spark, tmp_path, trainings):
+        for table in STAR_TABLES:
+            row = {"booking_id": None, "total_amount": "160"}
+            write_raw(tmp_path / f"{table}.parquet", table, [row])
+        plain, isolation = spark.newSession(), "spark.sql.artifact.isolation.enabled"
+        plain.conf.unset(isolation)
+        plain.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+        given = {"spark.sql.shuffle.partitions": "3", "spark.checkpoint.dir": f"{tmp_path}/shared"}
+        for name, value in given.items():
+            plain.conf.set(name, value)
+        plain.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
+
+        report = models.price_model_diagnostics(plain, str(tmp_path))
+        used = trainings.call_args.args[1].folder.spark.conf.getAll
+        assert used.items() >= (given | {isolation: "false"}).items()
+        assert report.sparkSession is plain and plain.conf.get(isolation, None) is None
+        assert report.first().mean_actual == 160
+
 
 def test_a_fair_long_stay_is_no_anomaly_but_a_hundredfold_price_is(rows):
     model = RateModel.fit(in_split(rows, "train"))
