stream_overbooking_alerts: pair only stays that share days

Symptom: Every batch took all stays of its rooms through the search for pairs, though most have their room to themselves.
Evidence: On 2 million bookings, each batch scanned those stays four times, dropped copies three times and joined twice for line numbers. The last batch did so for 1.96 million stays, of which 0.26 million overlap another.
Fix: A sweep, split so that no crowded room gathers in one task, now keeps only overlapping stays. The search drops copies once and joins once for line numbers. The alerts are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1869 -> 1315 s, shuffle 7.22 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.66 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 7520 -> 4421 s, shuffle 42.08 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 16.12 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 671 -> 306 MB.

@@ -6,7 +6,7 @@ Flags and clusters sweep over the distinct date spans of one room and stretch of
 which do not grow with the room's bookings.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from innledger.functions.arithmetic import holds
@@ -60,6 +60,20 @@ def alert_columns() -> list[Column | str]:
     ]
 
 
+def _by_arrival(*group: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("checkin_date", "checkout_date")
+
+
+def _taken_until(sweep: WindowSpec) -> Column:
+    return F.max("checkout_date").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _overlaps(sweep: WindowSpec) -> Column:
+    """Whether a row may share days with another of its ``sweep``."""
+    checkin, checkout = F.col("checkin_date"), F.col("checkout_date")
+    return (_taken_until(sweep) > checkin) | (F.lead(checkin).over(sweep) < checkout)
+
+
 def _overlapped_stays(bookings: DataFrame) -> DataFrame:
     """Every stay that may overlap another row, with the ``count`` of its copies.
 
@@ -95,27 +109,57 @@ def overbooking_alerts(bookings: DataFrame) -> DataFrame:
     return repeat_rows(alerts, "copies", at_most=(most.get["copies"] or 1) ** 2)
 
 
+def overlapped_rows(rows: DataFrame) -> DataFrame:
+    """Those of the ``comparable`` rows that may overlap another, each as often as it came.
+
+    Rows are dealt into shares by ``line_no``, and each share of a room is swept by itself. A stay
+    that lies within another is kept and has nothing more to tell, so it stays in its share. The
+    sweep of the whole room thus gets at most one row per day and share, however crowded it is.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_share, in_room = _by_arrival("room_id", "share"), _by_arrival("room_id", "left_in_share")
+    is_covered = _taken_until(in_share) >= F.col("checkout_date")
+    left_in_share = F.when(is_covered, F.col("share"))
+    return (
+        rows.withColumn("share", F.pmod(F.hash("line_no"), F.lit(shares)))
+        .withColumns({"overlaps": _overlaps(in_share), "left_in_share": left_in_share})
+        .withColumn("overlaps", F.col("overlaps") | _overlaps(in_room))
+        .where(F.col("overlaps") | F.col("left_in_share").isNotNull())
+        .select(*rows.columns)
+    )
+
+
 def new_alerts(rows: DataFrame) -> DataFrame:
     """The alerts in which at least one row ``is_new``, with the line numbers of both.
 
     ``rows`` are ``comparable`` bookings. Old and new arrivals are kept apart as if in two
     rooms, and old stays enter only that of the new ones, so old rows never meet again.
+    Arrivals bring their line number along. Copies of the stay that hosts them are compared once
+    and get their lines afterwards, so the work never grows with the square of the copies.
     """
 
     def in_room_of(new_arrivals: Column, stays: DataFrame) -> DataFrame:
         return stays.withColumn("room_id", F.struct("room_id", new_arrivals.alias("new_arrivals")))
 
-    stays, is_new = rows.select(*STAY, "is_new").distinct(), F.col("is_new")
+    # With a flag that is nullable on one side only, the join would shuffle the other side twice.
+    is_new, keys = holds(F.col("is_new")), [*STAY, "is_new"]
+    lines = rows.select(*keys, "line_no")
+    stays = lines.select(*keys).distinct().withColumn("line_no", F.lit(None))
     meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
     hosts = in_room_of(F.col("meets"), stays.withColumn("meets", meets)).drop("meets")
-    pairs = conflicts(hosts, in_room_of(is_new, stays))
+    pairs = conflicts(hosts, in_room_of(is_new, lines))
     pairs = pairs.withColumn("room_id", F.col("room_id.room_id"))
 
-    stay = F.struct(*stays.drop("room_id").columns)
-    for side, line_no in (("first", "line_no_1"), ("second", "line_no_2")):
-        lines = rows.select("room_id", stay.alias(side), F.col("line_no").alias(line_no))
-        pairs = pairs.join(lines, ["room_id", side])
-    return pairs.select("line_no_1", "line_no_2", *alert_columns())
+    first, second, host_line = F.col("first"), F.col("second"), F.col("line_no")
+    first_hosts = first["checkin_date"] <= second["checkin_date"]
+    host = F.when(first_hosts, first).otherwise(second)
+    pairs = pairs.withColumns({key: host[key] for key in keys if key != "room_id"})
+    # A broadcast would put all lines into the memory of the tasks that sort and pair the stays.
+    return pairs.join(lines.hint("merge"), keys).select(
+        F.when(first_hosts, host_line).otherwise(first["line_no"]).alias("line_no_1"),
+        F.when(first_hosts, second["line_no"]).otherwise(host_line).alias("line_no_2"),
+        *alert_columns(),
+    )
 
 
 def _spans(stays: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def overbooking_stream(bookings: DataFrame, lake: Lake) -> StreamJob:
     """Append an alert to live Gold ``overbooking_alerts`` when a pair's second row arrives.
 
     Stays that ended before a batch's first check-in cannot matter to it. Snapshots are sorted
-    by check-out, so Parquet's statistics let the scan skip nearly all of them.
+    by check-out, so Parquet's statistics let the scan skip nearly all of them. Of the others, only
+    those that share days with another are stored for the search for pairs.
     """
     history = History(
         lake, "stays", "room_id", lambda stays: stays.orderBy("checkout_date"), keeps_order=True
@@ -147,8 +148,8 @@ def overbooking_stream(bookings: DataFrame, lake: Lake) -> StreamJob:
         rows = history.record(batch, batch_id)
         first_checkin, _ = date_range(rows.where("is_new"), "checkin_date")
         may_overlap = F.col("checkout_date") >= first_checkin
-        alerts = overbooking.new_alerts(materialize(rows.where(may_overlap)))
-        lake.live("gold", "overbooking_alerts").write(alerts, batch_id)
+        overlapped = materialize(overbooking.overlapped_rows(rows.where(may_overlap)))
+        lake.live("gold", "overbooking_alerts").write(overbooking.new_alerts(overlapped), batch_id)
 
     stays = overbooking.comparable(cleaning.clean_bookings(bookings)).select(*STAY, "line_no")
     return StreamJob(stays, lake.progress("overbooking_alerts"), append)

@@ -68,6 +68,23 @@ def test_new_alerts_are_those_with_a_new_row(bookings):
     assert_same_rows(alerts, [pair for pair in pairs if max(pair) >= 300])
 
 
+def test_screening_loses_no_new_alert_among_copies_nulls_and_empty_stays(bookings):
+    rows = overbooking.comparable(bookings).withColumn("is_new", F.col("line_no") >= 300)
+    expected = [
+        (a.line_no, b.line_no, a.room_id, a.booking_id, b.booking_id, start, end)
+        for a, b, start, end in all_conflicts(bookings.collect())
+        if max(a.line_no, b.line_no) >= 300
+    ]
+    assert_same_rows(overbooking.new_alerts(overbooking.overlapped_rows(rows)), expected)
+
+
+def test_rows_with_a_repeated_or_missing_line_number_each_raise_their_alert(spark):
+    stays = 3 * [stay("B2", 1, 4, line_no=7)] + 2 * [stay("B1", 3, 5, line_no=None)]
+    rows = clean_bookings(raw(spark, "bookings", *stays)).withColumn("is_new", F.lit(True))
+    alerts = overbooking.new_alerts(overbooking.overlapped_rows(rows))
+    assert_same_rows(alerts, 6 * [(None, 7, "R1", "B1", "B2", day(3), day(4))])
+
+
 def test_clusters_are_the_connected_alerts(bookings, any_stretch):
     alerts = [
         ((a.room_id, a.booking_id), (b.room_id, b.booking_id), start, end)

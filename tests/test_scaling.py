@@ -160,6 +160,30 @@ def test_stays_that_have_their_room_to_themselves_never_reach_the_join(spark):
     assert 0 < rows_scanned(alerts) < 20
 
 
+@pytest.mark.parametrize(("ids", "days"), [(1, 1), (20_000, 30)], ids=["copies", "crowded room"])
+def test_the_rows_of_one_room_are_screened_by_many_tasks(spark, ids, days):
+    rows = spark.range(20_000).selectExpr(
+        "id AS line_no",
+        f"'B' || id % {ids} AS booking_id",
+        "'R1' AS room_id",
+        f"DATE '2025-03-01' + int(id % {days}) AS checkin_date",
+        f"checkin_date + int(1 + id DIV {days} % {days}) AS checkout_date",
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        kept = overbooking.overlapped_rows(materialize(rows))
+        assert kept.count() == 20_000 and largest_task_share(kept) < 0.25
+
+
+def test_new_alerts_drop_copies_once_and_shuffle_no_step_twice(spark, capsys):
+    rows = cleaning.clean_bookings(raw(spark, "bookings", stay("B1", 1, 4), stay("B2", 3, 5)))
+    rows = materialize(rows.withColumn("is_new", F.col("line_no") > 1))
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(overbooking.new_alerts(rows), capsys)
+    assert plan.count("Functions: []") == 2
+    assert len(re.findall(r"\) SortMergeJoin", plan)) == 2
+    assert len(re.findall("hashpartitioning.*salt#", plan)) == 2
+
+
 def test_choosing_the_valid_rows_parses_a_date_only_once(spark, data_dir, capsys, monkeypatch):
     monkeypatch.setattr(features, "materialize", lambda rows: rows)
     tables = cleaning.clean_tables(read_exports(spark, data_dir, *features.STAR_TABLES))
