@@ -2,10 +2,9 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from innledger.jobs.stages import Stages, run_directly
@@ -19,13 +18,21 @@ log = logging.getLogger(__name__)
 SILVER_INPUTS = ("bookings", "payments", "customers")
 
 
-def kpi_makers(silver: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """What computes each of the five KPIs from clean bookings, payments and customers."""
+def kpi_makers(
+    silver: Mapping[str, DataFrame], tally: DataFrame | None = None
+) -> dict[str, Callable[..., DataFrame]]:
+    """What computes each of the five KPIs from clean bookings, payments and customers.
+
+    Two of them start from the bookings' ``tally``; pass a cached one to compute it only once.
+    """
     bookings, payments, customers = (silver[table] for table in SILVER_INPUTS)
+    tally = kpis.booking_tally(bookings) if tally is None else tally
     return {
         "overbooking_alerts": partial(overbooking_alerts, bookings),
-        "daily_revenue": partial(kpis.daily_revenue, bookings),
-        "cancellation_rate_by_source": partial(kpis.cancellation_rate_by_source, bookings),
+        "daily_revenue": partial(kpis.daily_revenue, tally, tallied=True),
+        "cancellation_rate_by_source": partial(
+            kpis.cancellation_rate_by_source, tally, tallied=True
+        ),
         "collection_rate_by_hotel": partial(kpis.collection_rate_by_hotel, bookings, payments),
         "customer_value": partial(kpis.customer_value, bookings, customers),
     }
@@ -46,18 +53,26 @@ def publish(lake: Lake, *, skip_empty: bool = True, run: Stages = run_directly)
 
     An empty KPI is not written and its earlier table stays, unless ``skip_empty`` is off.
     """
-    makers = kpi_makers(lake.read("silver", *SILVER_INPUTS))
+    silver = lake.read("silver", *SILVER_INPUTS)
+    tally = kpis.booking_tally(silver["bookings"])
+    makers = kpi_makers(silver, tally)
+
+    def replace(kpi: str, rows: DataFrame, is_empty: Callable[[], bool]) -> int:
+        if skip_empty and is_empty():
+            log.warning("The KPI %s is empty; the earlier table stays", kpi)
+            return 0
+        return lake.gold(kpi).replace(rows)
 
     def store(kpi: str) -> int:
-        rows, order = makers[kpi](), reading_order(kpi)
+        if kpi == "overbooking_alerts":
+            # The alerts can outnumber the bookings, and are not kept.
+            screening = Observation()
+            return replace(kpi, makers[kpi](screening), lambda: not screening.get["has_alerts"])
+        rows = makers[kpi]()
         # The test for rows, the sort's sampling and the write would each run an aggregate anew.
-        # The unsorted alerts can outnumber the bookings, and are not kept.
-        with cached(rows) if order else nullcontext():
-            if skip_empty and rows.isEmpty():
-                log.warning("The KPI %s is empty; the earlier table stays", kpi)
-                return 0
-            return lake.gold(kpi).replace(rows.orderBy(*order) if order else rows)
-
-    with scratch_scope(lake.spark):
+        with cached(rows):
+            return replace(kpi, rows.orderBy(*reading_order(kpi)), rows.isEmpty)
+
+    with scratch_scope(lake.spark), cached(tally):
         counts = run(lake.spark, {f"gold.{kpi}": partial(store, kpi) for kpi in makers})
     return dict(zip(makers, counts.values(), strict=True))

@@ -7,7 +7,13 @@ belongs to no group. Each KPI reduces its input to one row per key before any jo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.functions.arithmetic import money_sum, ratio_or_zero, round_half_even
+from innledger.functions.arithmetic import (
+    count_sum,
+    money_or_zero,
+    money_sum,
+    ratio_or_zero,
+    round_half_even,
+)
 from innledger.operators.keys import lookup
 from innledger.schemas import CANCELLED, CONFIRMED
 
@@ -27,30 +33,51 @@ def earns_revenue() -> Column:
     return is_confirmed() & F.col("checkin_date").isNotNull()
 
 
-def daily_revenue(bookings: DataFrame, *by: Column | str) -> DataFrame:
+def booking_tally(bookings: DataFrame) -> DataFrame:
+    """Bookings added up per status and check-in day and, in other rows, per status and channel.
+
+    One scan thus serves the daily revenue and the cancellation rate. Each of the two leaves out
+    the other's rows, because its own key is null there.
+    """
+    groupings = [["status", "checkin_date"], ["status", "source"]]
+    return bookings.groupingSets(groupings, "status", "checkin_date", "source").agg(
+        F.sum("total_amount").alias("total_amount"),
+        F.count("*").alias("rows"),
+        F.count("booking_id").alias("rows_with_id"),
+    )
+
+
+def _booking_count(tallied: bool) -> Column:
+    return count_sum("rows_with_id") if tallied else F.count("booking_id")
+
+
+def daily_revenue(bookings: DataFrame, *by: Column | str, tallied: bool = False) -> DataFrame:
     """Confirmed revenue and bookings per check-in day, optionally split ``by`` more keys.
 
-    The whole price of a stay falls on its first day.
+    The whole price of a stay falls on its first day. Set ``tallied`` for a ``booking_tally``.
     """
+    # A sum of sums is a wider decimal, and narrowing it would make the stored column nullable.
+    revenue = money_or_zero(money_sum("total_amount"))
     return (
         bookings.where(earns_revenue())
         .groupBy(F.col("checkin_date").alias("date"), *by)
-        .agg(
-            money_sum("total_amount").alias("gross_revenue"),
-            F.count("booking_id").alias("bookings_count"),
-        )
+        .agg(revenue.alias("gross_revenue"), _booking_count(tallied).alias("bookings_count"))
     )
 
 
-def cancellation_rate_by_source(bookings: DataFrame) -> DataFrame:
-    """The percentage of cancelled bookings per sales channel, to two places."""
+def cancellation_rate_by_source(bookings: DataFrame, *, tallied: bool = False) -> DataFrame:
+    """The percentage of cancelled bookings per sales channel, to two places.
+
+    Set ``tallied`` for a ``booking_tally``.
+    """
+    rows = F.col("rows") if tallied else F.lit(1)
     share = ratio_or_zero(F.col("cancelled"), F.col("total_bookings"))
     return (
         bookings.where(F.col("source").isNotNull())
         .groupBy("source")
         .agg(
-            F.count("booking_id").alias("total_bookings"),
-            F.count_if(is_cancelled()).alias("cancelled"),
+            _booking_count(tallied).alias("total_bookings"),
+            count_sum(F.when(is_cancelled(), rows)).alias("cancelled"),
         )
         .withColumn("cancellation_rate_pct", round_half_even(share * 100, 2))
     )

@@ -78,35 +78,40 @@ def _overlapped_stays(bookings: DataFrame) -> DataFrame:
     """Every stay that may overlap another row, with the ``count`` of its copies.
 
     Most stays have their room to themselves, which one sweep shows more cheaply than a join.
+    A stay ``meets_rival`` if it arrives while the longest staying guest has another id. That is
+    always a conflict, and the first conflict of every room is of this kind.
     """
-    checkin, checkout = F.col("checkin_date"), F.col("checkout_date")
+    checkin, checkout, longest = F.col("checkin_date"), F.col("checkout_date"), F.col("longest")
     first, last = (F.floor(F.unix_date(day) / SCREENING_DAYS) for day in (checkin, checkout))
-    in_order = Window.partitionBy("room_id", "stretch").orderBy(checkin, checkout)
-    taken_until = F.max(checkout).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (taken_until > checkin) | (F.lead(checkin).over(in_order) < checkout)
+    in_order = _by_arrival("room_id", "stretch")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_rival = (longest["checkout_date"] > checkin) & (longest["booking_id"] != F.col("booking_id"))
     return (
         comparable(bookings)
         .select(*STAY, F.explode(F.sequence(first, last)).alias("stretch"))
-        .withColumn("overlaps", overlaps)
+        .withColumn("overlaps", _overlaps(in_order))
         .where(F.col("overlaps"))
+        .withColumn("longest", F.max(F.struct(checkout, "booking_id")).over(earlier))
         .groupBy(*STAY, "stretch")
-        .count()
-        .drop("stretch")
-        .distinct()
+        .agg(F.count("*").alias("count"), F.bool_or(is_rival).alias("meets_rival"))
+        .groupBy(*STAY, "count")
+        .agg(F.bool_or("meets_rival").alias("meets_rival"))
     )
 
 
-def overbooking_alerts(bookings: DataFrame) -> DataFrame:
+def overbooking_alerts(bookings: DataFrame, screening: Observation | None = None) -> DataFrame:
     """One row per pair of conflicting booking rows, with the days on which they overlap.
 
     Copies of a booking are compared once and multiplied out afterwards, so they are never
-    compared with each other.
+    compared with each other. A ``screening`` learns ``has_alerts`` before any pair is formed.
     """
-    stays, most = _overlapped_stays(bookings), Observation()
-    stays = materialize(stays.observe(most, F.max("count").alias("copies")))
+    screening = screening or Observation()
+    figures = F.max("count").alias("copies"), holds(F.bool_or("meets_rival")).alias("has_alerts")
+    stays = _overlapped_stays(bookings).observe(screening, *figures)
+    stays = materialize(stays.drop("meets_rival"))
     copies = (F.col("first.count") * F.col("second.count")).alias("copies")
     alerts = conflicts(stays, stays).select(*alert_columns(), copies)
-    return repeat_rows(alerts, "copies", at_most=(most.get["copies"] or 1) ** 2)
+    return repeat_rows(alerts, "copies", at_most=(screening.get["copies"] or 1) ** 2)
 
 
 def overlapped_rows(rows: DataFrame) -> DataFrame:

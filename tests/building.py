@@ -147,6 +147,21 @@ def column(rows: DataFrame, name: str, order: str = "line_no") -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plan of each action that it ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def recorded():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        actions = store.executionsList()
+        return [actions.apply(n) for n in range(actions.size())]
+
+    plans, last = [], max((action.executionId() for action in recorded()), default=-1)
+    yield plans
+    plans += [a.physicalPlanDescription() for a in recorded() if a.executionId() > last]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

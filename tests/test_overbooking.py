@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from innledger.operators import intervals, overbooking
@@ -54,6 +55,23 @@ def test_alerts_are_all_conflicting_pairs(bookings, monkeypatch, arrivals_per_ta
     assert_same_rows(overbooking.overbooking_alerts(bookings), expected)
 
 
+@pytest.mark.parametrize(
+    "stays",
+    [
+        [],
+        [stay("B1", 1, 5), stay("B1", 1, 5), stay("B1", 2, 9), stay("B2", 9, 11)],
+        [stay("B1", 1, 5), stay("B2", 1, 1), stay("B3", 5, 5), stay("B4", 5, 5), stay(None, 1, 5)],
+        [stay("B1", 1, 5), stay("B2", 3, 3)],
+        [stay("B1", 1, 200), stay("B1", 150, 151), stay("B2", 151, 152)],
+    ],
+    ids=["no rows", "one id", "touching or no id", "no nights inside", "behind its own id"],
+)
+def test_the_screening_knows_whether_there_is_an_alert(spark, stays):
+    bookings, screening = clean_bookings(raw(spark, "bookings", *stays)), Observation()
+    overbooking.overbooking_alerts(bookings, screening)
+    assert screening.get["has_alerts"] is bool(all_conflicts(bookings.collect()))
+
+
 def test_flagged_rows_are_those_in_an_alert(bookings, any_stretch):
     rows = bookings.collect()
     in_alerts = {row.line_no for a, b, _, _ in all_conflicts(rows) for row in (a, b)}
