@@ -1,6 +1,7 @@
 """The layer jobs and their restart, on a small made-up delivery."""
 
 import os
+import re
 import time
 from datetime import datetime
 from pathlib import Path
@@ -17,7 +18,7 @@ from innledger.scratch import materialize
 from innledger.sources.lake import Lake
 from innledger.sources.landing import deliver_exports
 from innledger.sources.tables import MissingTableError
-from tests.building import DELIVERY, land, raw
+from tests.building import DELIVERY, land, plans_run, raw
 from tests.comparing import assert_same_rows
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 5), datetime(2025, 1, 7, 5)
@@ -61,6 +62,24 @@ def test_bronze_keeps_text_and_origin_and_quarantines_long_records(spark, tmp_pa
     assert_same_rows(set_aside, [("a/rooms.csv", 2, ["R2", "x", "y"])])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
+def test_only_tables_with_over_long_records_are_read_again(spark, tmp_path, lake, whole_file_bytes):
+    def quarantine_plan(rooms):
+        files = {"rooms.csv": rooms, "hotels.csv": "hotel_id,stars\nH1\n,\nH1", "spa.csv": "x"}
+        landing = land(spark, tmp_path / "in", files, whole_file_bytes=whole_file_bytes)
+        with plans_run(spark) as plans:
+            assert bronze.ingest(landing, lake, MONDAY) == {"hotels": 3, "rooms": 0, "spa": 0}
+        (plan,) = [plan for plan in plans if "quarantine/landing" in plan]
+        return plan
+
+    set_aside = lake.quarantine("landing")
+    # Records with a field too many, made up for this test.
+    assert re.search(r"PartitionFilters: .*\(part#\w+ = ", quarantine_plan("room_id\nR1,x\n,"))
+    assert_same_rows(set_aside.read().select("fields"), [(["R1", "x"],), (["", ""],)])
+    assert "FileScan" not in quarantine_plan("room_id")
+    assert set_aside.read().isEmpty()
+
+
 def test_a_landing_without_csv_files_warns_and_succeeds(spark, tmp_path, lake, caplog):
     assert bronze.ingest(land(spark, tmp_path / "in", {"a.txt": "x"}), lake, MONDAY) == {}
     assert "No CSV file" in caplog.text
